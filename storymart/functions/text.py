@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Markup, and the wording that marks a description as a user story.
 TAG = r"<[^>]+>"
-NO_BREAK_SPACE_ENTITY = r"(?i)&nbsp;|&#160;"
+NO_BREAK_SPACE_ENTITY = r"(?i)&(?:nbsp|#160);"
 FEATURE_HEADING = r"(?i)feature\s*:"
 SCENARIO_HEADING = r"(?i)scenario\s*:"
 STEP_WORDS = (("given", "when", "then"), ("dado", "cuando", "entonces"))
@@ -25,6 +25,11 @@ TERM = r"[\p{L}\p{Nd}]+"
 WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 
 
+def _holds(text: Column | str, character: str) -> Column:
+    """A search for one byte, which costs next to nothing and spares most texts a regular expression."""
+    return F.contains(text, F.lit(character))
+
+
 def _without_tags(text: Column | str) -> Column:
     # Nothing after the last '>' can be a tag. Keeping that tail away from the pattern stops every stray
     # '<' in it from scanning to the end of the text.
@@ -41,17 +46,19 @@ def clean_text(text: Column | str) -> Column:
 
 def plain_text(text: Column | str) -> Column:
     """Each tag and no-break-space entity becomes a space and outer spaces go. Null gives ''."""
-    return F.trim(F.regexp_replace(_without_tags(text), NO_BREAK_SPACE_ENTITY, " "))
+    untagged = _without_tags(text)
+    blanked = F.when(_holds(text, "&"), F.regexp_replace(untagged, NO_BREAK_SPACE_ENTITY, " "))
+    return F.trim(blanked.otherwise(untagged))
 
 
 def has_feature(plain: Column | str) -> Column:
     """Whether the text has a 'Feature:' heading, in any case."""
-    return F.rlike(plain, F.lit(FEATURE_HEADING))
+    return _holds(plain, ":") & F.rlike(plain, F.lit(FEATURE_HEADING))
 
 
 def has_scenario(plain: Column | str) -> Column:
     """Whether the text has a 'Scenario:' heading, in any case."""
-    return F.rlike(plain, F.lit(SCENARIO_HEADING))
+    return _holds(plain, ":") & F.rlike(plain, F.lit(SCENARIO_HEADING))
 
 
 def has_steps(plain: Column | str) -> Column:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storymart.functions.sql import quoted, string_literal
+from storymart.functions.sql import exprs, quoted, string_literal
 from storymart.runtime import union_all
 
 
@@ -87,59 +86,67 @@ class ConstraintViolation(RuntimeError):
     """The data breaks a rule that a job depends on."""
 
 
-def dangling_values(
-    df: DataFrame, columns: Sequence[str], target: DataFrame, ref_columns: Sequence[str]
-) -> DataFrame:
-    """Each filled key of `df` that `target` lacks, as `key_0`, `key_1`, ..., with its row count `n`.
-
-    Both sides are reduced to distinct keys first, so a hot key is one row in the join.
-    """
-    keys = [f"key_{i}" for i in range(len(columns))]
-    used = df.selectExpr(*map(quoted, columns)).toDF(*keys)
-    counted = used.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys)
-    present = target.selectExpr(*map(quoted, ref_columns)).toDF(*keys).distinct()
-    return counted.agg(F.expr("count(*) AS n")).join(present, keys, "left_anti")
-
-
-def count_orphans(tables: Mapping[str, DataFrame], key: ForeignKey) -> DataFrame:
-    """One row with `n`, the number of rows that break `key`."""
-    dangling = dangling_values(tables[key.table], key.columns, tables[key.ref_table], key.ref_columns)
-    return dangling.selectExpr("coalesce(sum(n), 0) AS n")
-
-
 def audit(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: `table_name`, `rule_kind`, `rule_name` and `n_violations`.
+    """Per rule: its `rule_no` from 0, `table_name`, `rule_kind`, `rule_name` and `n_violations`.
 
-    All rules that look at one row at a time share a single scan of their table.
+    For the two kinds of key, `n_rows` is the number of rows that were checked. All rules share one shuffle, of
+    keys that each task has counted beforehand, so there is no join and a hot key weighs nothing.
     """
-
-    def finding(rule: Rule, n_violations: str) -> str:
-        labels = ", ".join(map(string_literal, (rule.table, rule.kind, rule.name)))
-        return f"{labels}, {n_violations}"
-
-    def report(df: DataFrame, *findings: str) -> DataFrame:
-        columns = "table_name, rule_kind, rule_name, n_violations"
-        return df.selectExpr(f"stack({len(findings)}, {', '.join(findings)}) AS ({columns})")
-
     if not rules:
         raise ValueError("An audit needs at least one rule")
-    reports, row_rules = [], {}
-    for rule in rules:
-        if isinstance(rule, Unique):
-            copies = tables[rule.table].groupBy(*map(quoted, rule.columns)).agg(F.expr("count(*) AS _copies"))
-            reports.append(report(copies.selectExpr("coalesce(sum(_copies - 1), 0) AS n"), finding(rule, "n")))
-        elif isinstance(rule, ForeignKey):
-            reports.append(report(count_orphans(tables, rule), finding(rule, "n")))
-        else:
-            row_rules.setdefault(rule.table, []).append(rule)
-    for table, own in row_rules.items():
-        counts = tables[table].selectExpr(*(f"count_if(NOT ({r.condition})) AS n{i}" for i, r in enumerate(own)))
-        reports.append(report(counts, *(finding(rule, f"n{i}") for i, rule in enumerate(own))))
-    return union_all(reports)
-
-
-def enforce(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> None:
-    """Raise `ConstraintViolation`, naming every broken rule, unless all rules hold."""
-    broken = audit(tables, rules).where("n_violations > 0").collect()
-    if broken:
-        raise ConstraintViolation("; ".join(f"{row.rule_name} fails in {row.n_violations} rows" for row in broken))
+
+    def per_rule(attribute: str) -> str:
+        return f"array({', '.join(string_literal(getattr(rule, attribute)) for rule in rules)})[rule_no]"
+
+    evidence = union_all(_evidence(tables, rules))
+    violations = f"""CASE {per_rule("kind")} WHEN '{Unique.kind}' THEN greatest(n - 1, 0)
+                     ELSE if(n_targets = 0, n, 0) END"""
+    return (
+        evidence.groupBy(*(name for name in evidence.columns if name != "is_target"))
+        .agg(*exprs("count_if(NOT is_target) AS n", "count_if(is_target) AS n_targets"))
+        .groupBy("rule_no")
+        .agg(*exprs(f"sum({violations}) AS n_violations", "sum(n) AS n_rows"))
+        .selectExpr(
+            "rule_no",
+            f"{per_rule('table')} AS table_name",
+            f"{per_rule('kind')} AS rule_kind",
+            f"{per_rule('name')} AS rule_name",
+            "n_violations",
+            f"if({per_rule('kind')} IN {Unique.kind, ForeignKey.kind}, n_rows, NULL) AS n_rows",
+        )
+    )
+
+
+def enforce(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> dict[str, int]:
+    """Raise `ConstraintViolation` unless all rules hold. Returns the row count of each table with a `Unique`."""
+    findings = sorted(audit(tables, rules).collect())
+    if broken := [f"{found.rule_name} fails in {found.n_violations} rows" for found in findings if found.n_violations]:
+        raise ConstraintViolation("; ".join(broken))
+    return {found.table_name: found.n_rows for found in findings if found.rule_kind == Unique.kind}
+
+
+def _evidence(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Iterator[DataFrame]:
+    """Rows to count: every key under a key rule, with those of its target, and every row that breaks a row rule."""
+    slots: dict[tuple[str, ...], str] = {}
+    row_rules: dict[str, dict[int, str]] = {}
+    for rule_no, rule in enumerate(rules):
+        if isinstance(rule, NotNull | Check):
+            row_rules.setdefault(rule.table, {})[rule_no] = f"NOT ({rule.condition})"
+            continue
+        sides = [(tables[rule.table], rule.columns, False)]
+        if isinstance(rule, ForeignKey):
+            filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in rule.columns)
+            sides = [(sides[0][0].where(filled), rule.columns, False), (tables[rule.ref_table], rule.ref_columns, True)]
+        # Keys of the same types share a column, which keeps the shuffled rows narrow.
+        types = dict(tables[rule.table].dtypes)
+        slot = slots.setdefault(tuple(types[name] for name in rule.columns), f"key_{len(slots)}")
+        for df, columns, is_target in sides:
+            key = (f"{quoted(name)} AS {slot}_{i}" for i, name in enumerate(columns))
+            yield df.selectExpr(f"{rule_no} AS rule_no", f"{is_target} AS is_target", *key)
+
+    for table, breaches in row_rules.items():
+        broken = ", ".join(f"if({breach}, {rule_no}, NULL)" for rule_no, breach in breaches.items())
+        offenders = tables[table].where(" OR ".join(breaches.values()))
+        yield offenders.selectExpr(f"explode(array_compact(array({broken}))) AS rule_no", "false AS is_target")
+    # A row that counts on neither side gives every rule its finding even when its table is empty.
+    yield tables[rules[0].table].sparkSession.range(0, len(rules), 1, 1).selectExpr("int(id) AS rule_no")

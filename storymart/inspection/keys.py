@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs, quoted, string_literal
 from storymart.functions.times import JSON_OPTIONS
-from storymart.inspection.constraints import ForeignKey, count_orphans, dangling_values
+from storymart.inspection.constraints import ForeignKey, audit
 from storymart.operators.ranking import require_positive, top_rows
-from storymart.runtime import materialize_measured, union_all
+from storymart.runtime import local_rows, materialize_measured, union_all
 
 # The keys that the ERP database declares. A dump to files loses them.
 ERP_KEYS = (
@@ -44,21 +44,26 @@ def foreign_keys(
     """
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {DIRECTIONS}, got '{direction}'")
-    no_keys = [f"{string_literal(None)} AS {label}" for label in KEY_LABELS]
-    reports = [tables[table].selectExpr(*no_keys, "0L AS n_orphans").limit(0)]
-    for key in keys:
-        lines = [
+    lines = {
+        key: [
             (side, key.name, key.table, column, key.ref_table, ref_column, key.on_delete, key.on_update)
             for side, end in (("outbound", key.table), ("inbound", key.ref_table))
             if end == table and direction in (side, "both")
             for column, ref_column in zip(key.columns, key.ref_columns)
         ]
-        if lines:
-            cells = ", ".join(string_literal(cell) for line in lines for cell in line)
-            listed = f"stack({len(lines)}, {cells}) AS ({', '.join(KEY_LABELS)})"
-            reports.append(count_orphans(tables, key).selectExpr(listed, "n AS n_orphans"))
-    # One row per declared column pair, so the report is sorted where it is.
-    return union_all(reports).coalesce(1).sortWithinPartitions("direction", "constraint_name", "column_name")
+        for key in keys
+    }
+    listed = [key for key in keys if lines[key]]
+    labels = local_rows(
+        tables[table].sparkSession,
+        [{"rule_no": no, **dict(zip(KEY_LABELS, line))} for no, key in enumerate(listed) for line in lines[key]],
+        ", ".join(["rule_no int", *(f"{label} string" for label in KEY_LABELS)]),
+    )
+    if not listed:
+        return labels.selectExpr(*KEY_LABELS, "0L AS n_orphans")
+    counted = audit(tables, listed).selectExpr("rule_no", "n_violations AS n_orphans").join(labels, "rule_no")
+    ordered = counted.orderBy("direction", "constraint_name", "column_name").limit(sum(map(len, lines.values())))
+    return ordered.selectExpr(*KEY_LABELS, "n_orphans")
 
 
 def orphans(
@@ -70,8 +75,10 @@ def orphans(
     whole row as JSON. Only the rows of the first few dangling values are read in full; none is shuffled.
     """
     require_positive(sample=sample)
-    dangling, measured = materialize_measured(dangling_values(df, [column], target, [ref_column]), total="sum(n)")
-    first_values = dangling.selectExpr("key_0 AS _bad_value").orderBy("_bad_value").limit(sample)
+    used = df.selectExpr(f"{quoted(column)} AS value").where("value IS NOT NULL").groupBy("value").count()
+    present = target.selectExpr(f"{quoted(ref_column)} AS value").distinct()
+    dangling, measured = materialize_measured(used.join(present, "value", "left_anti"), total="sum(count)")
+    first_values = dangling.selectExpr("value AS _bad_value").orderBy("_bad_value").limit(sample)
     rows = df.join(F.broadcast(first_values), F.expr(f"{quoted(column)} = _bad_value"), "left_semi").select(
         *map(quoted, key),
         *exprs(f"{quoted(column)} AS bad_value", f"{measured['total'] or 0}L AS n_orphans_total"),

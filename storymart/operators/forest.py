@@ -7,16 +7,33 @@ of a node and its ancestors, and every pass is materialized in the shared folder
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from storymart.functions.sql import exprs, quoted
 from storymart.runtime import fits_broadcast, materialize_measured, union_all
 
-STRETCH_BYTES = 48
+STRETCH = StructType(
+    [
+        StructField("_next", LongType()),  # the node after the stretch, or null where the path ends
+        StructField("_mark", LongType()),  # its first marked node
+        StructField("_top", LongType()),  # its last node
+        StructField("_trapped", BooleanType()),  # whether it has run into a cycle within one block
+        StructField("_nodes", LongType()),  # its length
+        StructField("_pieces", LongType()),  # the number of first stretches that were joined to make it
+    ]
+)
+STRETCH_BYTES = 64
+
+# Ids are unique, so a block of consecutive ids holds at most 2 ** this many rows, whatever the trees' shape.
+ID_BLOCK_BITS = 16
+ID_BLOCK = f"shiftright(id, {ID_BLOCK_BITS})"
 
 # A broadcast hop costs no shuffle, so a pass takes several. With shuffles, plain doubling moves least data.
 BROADCAST_HOPS = 7
@@ -46,23 +63,25 @@ def _each(links: Sequence[str], column: str) -> str:
 
 
 def climb(nodes: DataFrame, marked: str = "false") -> DataFrame:
-    """Add `root_id`, `depth` and `marked_id` to rows with a unique `id` and a `parent_id`.
+    """Add `root_id`, `depth`, `marked_id` and `has_child` to rows with a unique bigint `id` and a `parent_id`.
 
     A root is a node whose parent is null or not among the nodes. `marked_id` is the nearest node on the way
     up, the node itself included, for which the SQL condition `marked` holds. Nodes on or below a cycle reach
     no root and get three nulls. The other columns travel along, so they should be narrow.
     """
-    own = [quoted(name) for name in nodes.columns]
-    stretch = ["id", "_next", "_top", "_length", "_mark"]
-    progress = {"n_open": "count(_next)", "longest": "max(if(_next IS NULL, _length, 0))"}
+    own = [*map(quoted, nodes.columns), "has_child"]
+    progress = {"n_open": "count(_next)", "longest": "max(if(_next IS NULL, _pieces, 0))"}
+    first_paths, seen = materialize_measured(
+        _climb_within_blocks(nodes, marked), other_blocks=f"max({ID_BLOCK}) - min({ID_BLOCK})", **progress
+    )
+    if not seen["other_blocks"]:
+        return _outcome(first_paths, own, has_ended="true")
 
-    start = ["parent_id AS _next", "id AS _top", "1L AS _length", f"if({marked}, id, NULL) AS _mark"]
-    paths, seen = materialize_measured(nodes.selectExpr("*", *start), **progress)
-    stretches, n_stretches = paths.selectExpr(*stretch), seen["n_rows"]
+    paths, stretches, n_stretches = first_paths, first_paths.selectExpr("id", *STRETCH.names), seen["n_rows"]
     finished, span, longest = [], 1, 0
     for pass_no in count(1):
         longest = max(longest, seen["longest"] or 0)
-        # An open path that leads to a root would run through a finished one of `span - 1` nodes.
+        # An open path that had an end would run through a finished one of `span - 1` pieces.
         if not seen["n_open"] or longest < span - 1:
             break
         finished.append(paths.where("_next IS NULL"))
@@ -73,23 +92,76 @@ def climb(nodes: DataFrame, marked: str = "false") -> DataFrame:
         longer = chain.selectExpr(
             *(f"{links[0]}.{name}" for name in own),
             f"{links[-1]}._next",
-            f"coalesce({_each(links[::-1], '_top')}) AS _top",
-            " + ".join(f"coalesce({link}._length, 0)" for link in links) + " AS _length",
             f"coalesce({_each(links, '_mark')}) AS _mark",
+            *(f"coalesce({_each(links[::-1], name)}) AS {name}" for name in ("_top", "_trapped")),
+            *(" + ".join(f"nvl({link}.{name}, 0)" for link in links) + f" AS {name}" for name in ("_nodes", "_pieces")),
         )
         paths, seen = materialize_measured(longer, pass_no % PASSES_PER_TABLE == 0, **progress)
-        stretches = stretches.where("_next IS NULL").union(paths.selectExpr(*stretch))
+        stretches = stretches.where("_next IS NULL").union(paths.selectExpr("id", *STRETCH.names))
         n_stretches += seen["n_rows"]
         span *= len(links)
 
-    return union_all([*finished, paths]).selectExpr(
-        *own,
-        "if(_next IS NULL, _top, NULL) AS root_id",
-        "int(if(_next IS NULL, _length - 1, NULL)) AS depth",
-        "if(_next IS NULL, _mark, NULL) AS marked_id",
+    far_parents = first_paths.where("_next IS NOT NULL").selectExpr("_next AS _parent").distinct()
+    paths = union_all([*finished, paths]).join(far_parents, F.expr("id = _parent"), "left")
+    paths = paths.withColumn("has_child", F.expr("has_child OR _parent IS NOT NULL"))
+    return _outcome(paths, own, has_ended="_next IS NULL")
+
+
+def _outcome(paths: DataFrame, own: Sequence[str], has_ended: str) -> DataFrame:
+    found = {"root_id": "_top", "depth": "int(_nodes - 1)", "marked_id": "_mark"}
+    return paths.selectExpr(
+        *own, *(f"if({has_ended} AND NOT _trapped, {value}, NULL) AS {name}" for name, value in found.items())
     )
 
 
+def _climb_within_blocks(nodes: DataFrame, marked: str) -> DataFrame:
+    """Add each node's first `STRETCH`: as much of its path as lies within its own block of ids.
+
+    Where ids come from a sequence, most parents are in their child's block and most paths end here, before
+    any join. Any other numbering gives the same result after a few more passes.
+    """
+    schema = StructType([*nodes.schema, StructField("has_child", BooleanType()), *STRETCH])
+
+    def climb_blocks(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        ids, is_marked = rows["id"].to_numpy(), rows["_marked"].to_numpy()
+        parents, has_parent = rows["parent_id"].fill_null(0).to_numpy(), rows["parent_id"].is_valid().to_numpy()
+        here, above = np.arange(len(ids)), np.searchsorted(ids, parents).clip(max=len(ids) - 1)
+        goes_on = has_parent & (ids[above] == parents)
+        leaves_block = has_parent & ~goes_on & (parents >> ID_BLOCK_BITS != ids >> ID_BLOCK_BITS)
+
+        top, steps = np.where(goes_on, above, here), goes_on.astype(np.int64)
+        mark = np.where(is_marked, here, top)
+        for _ in range(len(ids).bit_length()):
+            top, steps, mark = top[top], steps + steps[top], mark[mark]
+        added = [
+            np.bincount(above[goes_on], minlength=len(ids)) > 0,
+            pa.array(parents[top], mask=~leaves_block[top]),
+            pa.array(ids[mark], mask=~is_marked[mark]),
+            ids[top],
+            goes_on[top],
+            steps + 1,
+            np.ones_like(steps),
+        ]
+        return pa.table([*rows.drop_columns("_marked").columns, *added], names=schema.names).to_batches()
+
+    def climb_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            blocks = batch["id"].to_numpy() >> ID_BLOCK_BITS
+            last_block_start = int(np.searchsorted(blocks, blocks[-1]))
+            if held and held[0]["id"][0].as_py() >> ID_BLOCK_BITS != blocks[-1]:
+                yield from climb_blocks([*held, batch[:last_block_start]])
+                held, batch = [], batch[last_block_start:]
+            held.append(batch)
+        if held:
+            yield from climb_blocks(held)
+
+    flagged = nodes.selectExpr("*", f"({marked}) IS TRUE AS _marked")
+    in_order = flagged.repartition(F.expr(ID_BLOCK)).sortWithinPartitions("id")
+    return in_order.mapInArrow(climb_partition, schema)
+
+
 def _still_wanted(stretches: DataFrame, open_paths: DataFrame, n_open: int) -> tuple[DataFrame, int]:
     """Keep the stretches that an open path points at. No later pass can need any other."""
     wanted = open_paths.selectExpr("_next AS id").distinct()

@@ -1,23 +1,42 @@
-"""The DuckDB statements that define what the jobs return. The tests compare every job with its statement."""
+"""The DuckDB statements that define what the jobs return. The tests compare every job with its statement.
+
+They are written to be obviously right, not fast: they walk trees level by level and compare all pairs. In a
+statement's header, `-- uses:` names the statements that it builds on, and `-- omits:` the job's columns that
+it leaves open, such as load times. `current_<name>` is `<name>` over the tasks with all changes applied.
+"""
 
 from __future__ import annotations
 
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+CURRENT = "current_"
 
 
 def definition(name: str) -> str:
-    """The statement in `<name>.sql`, preceded by the statements that its `-- uses:` line builds on."""
+    """The statement for `name`, complete with everything that it uses."""
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        text = _FILES[step].read_text(encoding="utf-8")
-        for line in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
-            for used in line.split(", "):
+        if step.startswith(CURRENT):
+            add("task_change_merge")
+            inner = definition(step.removeprefix(CURRENT))
+            steps[step] = f"WITH project_task AS (SELECT * FROM task_change_merge)\nSELECT * FROM ({inner})\n"
+        else:
+            for used in _header(step, "uses"):
                 add(used)
-        steps.setdefault(step, text)
+            steps[step] = FILES[step].read_text(encoding="utf-8")
 
     add(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+
+
+def omitted_columns(name: str) -> list[str]:
+    """The job's columns that its statement leaves open."""
+    return _header(name, "omits")
+
+
+def _header(name: str, label: str) -> list[str]:
+    found = re.search(rf"^-- {label}: (.+)$", FILES[name].read_text(encoding="utf-8"), flags=re.MULTILINE)
+    return found[1].split(", ") if found else []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storymart.runtime import concurrently, materialize, scratch_folder
+from storymart.runtime import concurrently, materialize, scratch_folder, spread
 from storymart.search.hybrid import build_search_index
 from storymart.sources.store import Store
 from storymart.sources.tables import read_table
@@ -42,7 +42,7 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 def groups_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The dump's group and node tables, computed on demand from one shared structure."""
     grouped = members(spark, data_dir)
-    return group_table(grouped), node_table(grouped)
+    return group_table(grouped), node_table(spread(grouped, "hu_id"))
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> str:

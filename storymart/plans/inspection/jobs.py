@@ -77,7 +77,7 @@ def external_id_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the `LAKE_RULES`."""
     lake = _read_tables(spark, data_dir, *{rule.table for rule in LAKE_RULES})
-    return audit(lake, LAKE_RULES).drop("rule_name")
+    return audit(lake, LAKE_RULES).select("table_name", "rule_kind", "n_violations")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

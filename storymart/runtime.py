@@ -22,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Inputs in this size range are worth a shuffle but may have fewer row groups than the cluster has cores.
 SPREAD_BYTES = range(1 << 20, 1 << 30)
+UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,10 +86,11 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Size of the largest input of `df`: exact for files, Spark's estimate for anything else."""
+    """The size of the files of the largest table that `df` reads, which Spark knows from listing them."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size()))
-    return max(int(size) for size in sizes)
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    sizes = (int(table.stats().sizeInBytes()) for table in tables)
+    return max((size for size in sizes if size < UNKNOWN_SIZE), default=0)
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:

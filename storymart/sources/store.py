@@ -1,15 +1,16 @@
 """The output folder of a job: Parquet tables that change together or not at all.
 
-Every write is an ordinary Spark write into a new subfolder. A small JSON listing says which subfolders make
-up each table, and a job publishes its work by adding the next listing. So a failed job changes nothing for
-readers, and an incremental job writes only the rows that changed. Nothing is ever overwritten or deleted;
-`unused_folders` says what a retention job may remove. A folder has one writer at a time.
+Every write is an ordinary Spark write into a new, numbered subfolder. A small JSON listing says which
+subfolders make up each table, and a job publishes its work by adding the next listing. So a failed job changes
+nothing for readers, and an incremental job writes only the rows that changed. Nothing is ever overwritten or
+deleted; `unused_folders` says what a retention job may remove. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
-import uuid
+import time
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -17,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storymart.runtime import union_all
 from storymart.sources.files import Folder
 
 LISTINGS = "_published"
 
-# A table is rewritten in one piece when it has gathered more changes than this.
-MAX_PARTS = 24
+# A table is rewritten in one piece when it has gathered more writes than this.
+MOST_WRITES = 32
 
 
 class Store:
@@ -32,101 +32,101 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._data = f"{self.root}/data"
         self._listings = Folder(spark, f"{self.root}/{LISTINGS}")
         published = [name for name in self._listings.names() if name.endswith(".json")]
         listing = json.loads(self._listings.read_text(published[-1])) if published else {}
         self._version: int = listing.get("version", 0)
         self._tables: dict[str, dict] = listing.get("tables", {})
         self.notes: dict[str, Any] = listing.get("notes", {})
+        # Counting on from the clock keeps clear of the folders that a failed job left behind.
+        self._write_numbers = itertools.count(max(time.time_ns(), listing.get("next_write", 0)))
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows: those of every part, less the keys that a later part dropped."""
+        """The table's rows: those of every write, less the keys that a later write dropped."""
         if table not in self:
             raise LookupError(f"{self.root} holds no table '{table}'")
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
-        rows = {i: part["rows"] for i, part in enumerate(entry["parts"]) if "rows" in part}
-        if not rows:
-            return self.spark.read.schema(schema).parquet()
-        drops = {i: part["drops"] for i, part in enumerate(entry["parts"]) if "drops" in part and i > min(rows)}
-        if not drops:
-            return self._scan(schema, *rows.values())
-
-        def numbered(folders: dict[int, str], *columns: str) -> DataFrame:
-            return union_all(self._scan(schema, f).selectExpr(*columns, f"{i} AS _part") for i, f in folders.items())
-
-        kept, dropped = numbered(rows, "*").alias("kept"), numbered(drops, *entry["key"]).alias("dropped")
-        same_key = " AND ".join(f"kept.{column} <=> dropped.{column}" for column in entry["key"])
-        return kept.join(dropped, F.expr(f"{same_key} AND kept._part < dropped._part"), "left_anti").drop("_part")
+        if not (entry["rows"] and entry["drops"]):
+            return self._scan(schema, entry["rows"])
+        rows, drops = (self._scan(schema, entry[side], basePath=self._data).alias(side) for side in ("rows", "drops"))
+        superseded = ["rows._write < drops._write", *(f"rows.{name} <=> drops.{name}" for name in entry["key"])]
+        return rows.join(drops, F.expr(" AND ".join(superseded)), "left_anti").drop("_table", "_write")
 
     def clear(self, table: str, schema: StructType | str) -> None:
         """Make the table empty, creating it if need be."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables[table] = {"schema": schema.jsonValue(), "parts": []}
+        self._tables[table] = {"schema": schema.jsonValue(), "rows": [], "drops": []}
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Like the other writes, returns them as read from their files."""
         folder = self._write(table, rows)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": [{"rows": folder}]}
-        return self._scan(rows.schema, folder)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "rows": [folder], "drops": []}
+        return self._scan(rows.schema, [folder])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table."""
-        self._require_schema(table, rows)
+        """Add `rows` to the table, whose column names and types they must have."""
+        if table not in self:
+            self.clear(table, rows.schema)
+        declared = StructType.fromJson(self._tables[table]["schema"]).simpleString()
+        if declared != rows.schema.simpleString():
+            raise ValueError(f"Table '{table}' has {declared}, not {rows.schema.simpleString()}")
         folder = self._write(table, rows)
-        self._tables[table]["parts"].append({"rows": folder})
-        return self._scan(rows.schema, folder)
+        self._tables[table]["rows"].append(folder)
+        return self._scan(rows.schema, [folder])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `rows` in place of all earlier rows with the same `key`. Null is a key like any other."""
-        self._require_schema(table, rows)
-        self._require_key(table, key)
-        folder = self._write(table, rows)
-        self._tables[table]["parts"].append({"rows": folder, "drops": folder})
-        return self._scan(rows.schema, folder)
+        written = self.append(table, rows)
+        self._drop(table, key, self._tables[table]["rows"][-1])
+        return written
 
     def drop_keys(self, tables: Iterable[str], keys: DataFrame) -> DataFrame:
         """Take from each of `tables` the rows that match a row of `keys` in all of its columns."""
         folder = self._write("dropped_keys", keys)
         for table in tables:
-            self._require_key(table, keys.columns)
-            self._tables[table]["parts"].append({"drops": folder})
-        return self._scan(keys.schema, folder)
+            self._drop(table, keys.columns, folder)
+        return self._scan(keys.schema, [folder])
 
     def publish(self) -> None:
         """Show all writes and notes to readers at once. Fails if another writer has published meanwhile."""
-        for table in [name for name, entry in self._tables.items() if len(entry["parts"]) > MAX_PARTS]:
-            self.replace(table, self.read(table).hint("rebalance"))
-        listing = {"version": self._version + 1, "tables": self._tables, "notes": self.notes}
+        for table, entry in list(self._tables.items()):
+            if len({*entry["rows"], *entry["drops"]}) > MOST_WRITES:
+                self.replace(table, self.read(table))
+        listing = {
+            "version": self._version + 1,
+            "next_write": next(self._write_numbers),
+            "tables": self._tables,
+            "notes": self.notes,
+        }
         self._listings.create_text(f"{listing['version']:012}.json", json.dumps(listing))
         self._version += 1
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table uses any more: replaced rows and the leftovers of failed jobs."""
-        used = {folder for entry in self._tables.values() for part in entry["parts"] for folder in part.values()}
-        return [self._path(name) for name in Folder(self.spark, self._path("")).names() if name not in used]
-
-    def _path(self, folder: str) -> str:
-        return f"{self.root}/data/{folder}"
+        used = {folder for entry in self._tables.values() for folder in (*entry["rows"], *entry["drops"])}
+        found = (
+            f"{table}/{write}"
+            for table in Folder(self.spark, self._data).names()
+            for write in Folder(self.spark, f"{self._data}/{table}").names()
+        )
+        return [f"{self._data}/{folder}" for folder in found if folder not in used]
 
     def _write(self, label: str, rows: DataFrame) -> str:
-        folder = f"{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._path(folder))
+        folder = f"_table={label}/_write={next(self._write_numbers)}"
+        rows.write.parquet(f"{self._data}/{folder}")
         return folder
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
-
-    def _require_schema(self, table: str, rows: DataFrame) -> None:
-        if table not in self:
-            self.clear(table, rows.schema)
-        stored = StructType.fromJson(self._tables[table]["schema"]).simpleString()
-        if stored != rows.schema.simpleString():
-            raise ValueError(f"Table '{table}' has {stored}, not {rows.schema.simpleString()}")
+    def _drop(self, table: str, key: Sequence[str], folder: str) -> None:
+        entry = self._tables[table]
+        if entry.setdefault("key", list(key)) != list(key):
+            raise ValueError(f"Table '{table}' is changed by {entry['key']}, not by {list(key)}")
+        entry["drops"].append(folder)
 
-    def _require_key(self, table: str, key: Sequence[str]) -> None:
-        if self._tables[table].setdefault("key", list(key)) != list(key):
-            raise ValueError(f"Table '{table}' is changed by {self._tables[table]['key']}, not by {list(key)}")
+    def _scan(self, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
+        paths = (f"{self._data}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)

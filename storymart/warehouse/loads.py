@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from storymart.functions.times import utc_now
 from storymart.inspection.constraints import ForeignKey, NotNull, Unique, enforce
-from storymart.runtime import concurrently, observed
+from storymart.runtime import concurrently, observed, spread
 from storymart.sources.store import Store
 from storymart.sources.watermarks import read_watermark, write_watermark
 from storymart.warehouse.changes import affected_groups, source_watermark, written_after
@@ -117,7 +117,7 @@ class Load:
             concurrently(
                 store.spark,
                 lambda: store.replace(GROUPS, group_table(members, self._now)),
-                lambda: store.replace(NODES, node_table(members, self._now)),
+                lambda: store.replace(NODES, node_table(spread(members, "hu_id"), self._now)),
                 lambda: store.replace(STRUCTURE, placed),
             )
             store.clear(EMBEDDING_INPUTS, EMBEDDING_INPUT_SCHEMA)
@@ -132,30 +132,28 @@ class Load:
         """Check the tables, store the watermark of the data that was loaded, and publish."""
         store = self._store
         tables = {name: store.read(name) for name in (GROUPS, NODES)}
-        _, group_rows, node_rows, watermark = concurrently(
-            store.spark,
-            lambda: enforce(tables, WAREHOUSE_RULES),
-            tables[GROUPS].count,
-            tables[NODES].count,
-            lambda: source_watermark(self._tasks, self._since),
-        )
-        write_watermark(store, self._process, watermark, self._now)
+        n_rows, watermark = concurrently(store.spark, lambda: enforce(tables, WAREHOUSE_RULES), self._advance_watermark)
         report = LoadReport(
             mode=self._mode,
             started_at=self._now,
             elapsed_seconds=round(time.monotonic() - self._clock, 3),
             watermark_before=self._watermark_before,
             watermark_after=watermark,
-            groups_rebuilt=group_rows if self._n_rebuilt is None else self._n_rebuilt,
+            groups_rebuilt=n_rows[GROUPS] if self._n_rebuilt is None else self._n_rebuilt,
             groups_removed=self._n_removed,
-            group_rows=group_rows,
-            node_rows=node_rows,
+            group_rows=n_rows[GROUPS],
+            node_rows=n_rows[NODES],
         )
         store.notes["last_load"] = json.loads(report.to_json())
         store.publish()
         log.info(report.to_json())
         return report
 
+    def _advance_watermark(self) -> datetime:
+        watermark = source_watermark(self._tasks, self._since)
+        write_watermark(self._store, self._process, watermark, self._now)
+        return watermark
+
 
 def replace_groups(
     store: Store,

@@ -43,14 +43,12 @@ def place(outlined: DataFrame) -> DataFrame:
     Tasks on or below a cycle are kept, without anchor, root and depth, since a later edit may free them.
     """
     classified = outlined.selectExpr("*", f"{' OR '.join(WORDING_FLAGS)} AS is_functional")
-    climbed = climb(classified, marked="is_functional")
-    parents = climbed.where("parent_id IS NOT NULL").selectExpr("parent_id AS parent").distinct()
-    return climbed.join(parents, F.expr("id = parent"), "left").selectExpr(
+    return climb(classified, marked="is_functional").selectExpr(
         "id AS task_id",
         "coalesce(marked_id, root_id) AS anchor_task_id",
         "root_id",
         "depth",
-        "parent IS NOT NULL AND NOT is_functional AS is_container",
+        "has_child AND NOT is_functional AS is_container",
         "is_functional",
         *WORDING_FLAGS,
         "parent_id",
