@@ -149,8 +149,8 @@ def _climb_within_blocks(nodes: DataFrame, marked: str) -> DataFrame:
         held = []
         for batch in batches:
             blocks = batch["id"].to_numpy() >> ID_BLOCK_BITS
-            last_block_start = int(np.searchsorted(blocks, blocks[-1]))
-            if held and held[0]["id"][0].as_py() >> ID_BLOCK_BITS != blocks[-1]:
+            if held and held[-1]["id"][-1].as_py() >> ID_BLOCK_BITS != blocks[-1]:
+                last_block_start = int(np.searchsorted(blocks, blocks[-1]))
                 yield from climb_blocks([*held, batch[:last_block_start]])
                 held, batch = [], batch[last_block_start:]
             held.append(batch)
