@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
 TEXTS_PER_CALL = 64
+TRIGRAMS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -34,13 +35,15 @@ class HashingEncoder:
     dim: int = 64
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        vectors = np.empty((len(texts), self.dim))
-        for row, text in enumerate(texts):
-            data = np.frombuffer(f"  {text} ".encode(), np.uint8).astype(np.uint64)
-            hashes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * 0x9E3779B97F4A7C15
-            # Weights are real numbers rather than signs, so the trigrams of a text do not cancel to zero.
-            weights = (hashes >> 16 & 0xFFFFFF) - 0xFFFFFF / 2
-            vectors[row] = np.bincount((hashes >> 40).astype(np.int64) % self.dim, weights, self.dim)
+        vectors = np.zeros((len(texts), self.dim))
+        for vector, text in zip(vectors, texts):
+            padded = np.frombuffer(f"\x02\x02{text}\x03".encode(), np.uint8)
+            for start in range(0, len(padded) - 2, TRIGRAMS_AT_ONCE):
+                data = padded[start : start + TRIGRAMS_AT_ONCE + 2].astype(np.uint64)
+                hashes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * 0x9E3779B97F4A7C15
+                # Weights are real numbers rather than signs, so the trigrams of a text do not cancel to zero.
+                weights = (hashes >> 16 & 0xFFFFFF) - 0xFFFFFF / 2
+                vector += np.bincount((hashes >> 40).astype(np.int64) % self.dim, weights, self.dim)
         return unit_length(vectors)
 
 

@@ -21,7 +21,7 @@ from storymart.functions.sql import exprs, string_literal
 from storymart.inspection.constraints import ForeignKey, Unique, enforce
 from storymart.operators.joins import lookup_table
 from storymart.operators.ranking import with_position
-from storymart.runtime import concurrently, materialize, union_all
+from storymart.runtime import concurrently, materialize, spread, union_all
 from storymart.sources.store import Store
 from storymart.warehouse.loads import EMBEDDING_INPUTS
 
@@ -54,7 +54,7 @@ def record_runs(store: Store, trials: DataFrame, notes: str | None = None) -> No
     """Store every run in `trials` that is not stored yet, and publish."""
     if RUNS in store:
         trials = trials.join(store.read(RUNS).select("run_id"), "run_id", "left_anti")
-    measured = materialize(measure_trials(trials))
+    measured = materialize(measure_trials(spread(trials)))
     headers = measured.groupBy("run_id").agg(
         *exprs(
             "min(called_at) AS created_at",

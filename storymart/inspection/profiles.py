@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs, quoted, string_literal
 from storymart.functions.times import period_start
-from storymart.operators.ranking import top_per_group, top_rows
+from storymart.operators.ranking import require_positive, top_per_group, top_rows
 from storymart.runtime import union_all
 
 DATE_UNITS = ("day", "week", "month", "quarter", "year")
@@ -81,6 +81,7 @@ def date_profile(df: DataFrame, column: str, units: Sequence[str] = ("month",),
     """Per unit, a 'summary' row with the column's range and then the latest `limit` periods that hold a row."""
     if not units or set(units) - set(DATE_UNITS):
         raise ValueError(f"units must be among {DATE_UNITS}, got {units}")
+    require_positive(limit=limit)
     days = (
         df.selectExpr(f"CAST({quoted(column)} AS timestamp_ntz) AS moment")
         .groupBy(period_start("moment", "day").alias("day"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,12 @@ from storymart.functions.numbers import SCORE_SCALE
 # These functions travel with the tasks that use them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Scores are computed about this many at a time, so that they are still in cache when the best are picked.
+SCORES_AT_ONCE = 1 << 21
+
+# Some rows of a block, and one query's scores for them.
+Candidates = tuple[np.ndarray, np.ndarray]
+
 
 def unit_length(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to Euclidean length 1. An all-zero row stays so, which makes its cosines 0."""
@@ -36,17 +44,76 @@ def vector_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def best_positions(scores: np.ndarray, k: int, above: float = -np.inf) -> np.ndarray:
-    """Where the `k` best scores greater than `above` lie. Ties, as in `best_first`, go to the earliest."""
-    floor = above
+def contenders(scores: np.ndarray, k: int, slack: float = 2 / SCORE_SCALE, above: float = -np.inf) -> np.ndarray:
+    """The positions of a few scores greater than `above`, among them all within `slack` of the `k` best."""
     n_stripes = 8 * max(k, 32)
     if len(scores) >= 2 * n_stripes:
         # The k-th best of the stripes' maxima is a cheap lower bound that rules out nearly everything.
         maxima = scores[: len(scores) // n_stripes * n_stripes].reshape(-1, n_stripes).max(axis=0)
-        floor = max(floor, np.partition(maxima, -k)[-k] - 2 / SCORE_SCALE)
-    found = np.flatnonzero(scores > floor)
-    if len(found) <= k:
-        return found
-    keys = np.rint(scores[found] * SCORE_SCALE)
-    last = np.partition(keys, -k)[-k]
-    return np.concatenate([found[keys > last], found[keys == last]])[:k]
+    else:
+        maxima = scores
+    if len(maxima) > k:
+        above = max(above, np.partition(maxima, -k)[-k] - slack)
+    return np.flatnonzero(scores > above)
+
+
+def best_of(candidates: Iterable[Candidates], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's `k` best candidates, as flat arrays of query number, row, score and rank from 1.
+
+    Scores tie as in `best_first`, and ties go to the lowest row.
+    """
+    rows, scores = [np.empty(0, np.int64)], [np.empty(0)]
+    for own_rows, own_scores in candidates:
+        best = np.lexsort((own_rows, -np.rint(own_scores * SCORE_SCALE)))[:k]
+        rows.append(own_rows[best])
+        scores.append(own_scores[best])
+    queries = np.arange(len(rows) - 1).repeat([len(own_rows) for own_rows in rows[1:]])
+    ranks = np.arange(len(queries)) - np.searchsorted(queries, queries) + 1
+    return queries, np.concatenate(rows), np.concatenate(scores), ranks.astype(np.int32)
+
+
+def first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
+    """The row numbers, ascending, that remain when only the first `k` of identical rows are kept."""
+    order = np.argsort(matrix.sum(axis=1), kind="stable")
+    starts_run = np.concatenate([[True], (matrix[order[1:]] != matrix[order[:-1]]).any(axis=1)])
+    place = np.arange(len(order))
+    return np.sort(order[place - np.maximum.accumulate(np.where(starts_run, place, 0)) < k])
+
+
+def compare_all(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candidates]:
+    """Per query, the corpus rows that can be among its `k` most similar, with their cosines.
+
+    Single precision sifts twice as fast. Whatever comes within its worst-case error is computed again in double.
+    """
+    left, right = unit_rows(queries["vector"]), unit_rows(corpus["vector"])
+    eligible = first_copies(right, k)
+    right = right[eligible]
+    slack = 2 * (right.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    coarse_right = right.astype(np.float32).T
+    coarse = np.empty((min(len(left), max(16, SCORES_AT_ONCE // len(right))), len(right)), np.float32)
+    for start in range(0, len(left), len(coarse)):
+        chunk = left[start : start + len(coarse)]
+        for query, scores in zip(chunk, np.matmul(chunk.astype(np.float32), coarse_right, out=coarse[: len(chunk)])):
+            rows = contenders(scores, k, slack) if query.any() else np.arange(min(k, len(right)))
+            yield eligible[rows], right[rows] @ query
+
+
+def compare_in_cells(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candidates]:
+    """Like `compare_all`, among the corpus rows whose `cell` is one of the query's `_cells`."""
+    left, right, cells = unit_rows(queries["vector"]), unit_rows(corpus["vector"]), corpus["cell"].to_numpy()
+    present, sizes = np.unique(cells, return_counts=True)
+    members = dict(zip(present.tolist(), np.split(np.argsort(cells, kind="stable"), sizes.cumsum())))
+    blocks = {cell: right[rows].T for cell, rows in members.items()}
+    probed = [[cell for cell in own if cell in members] for own in queries["_cells"].to_pylist()]
+    step = max(1, SCORES_AT_ONCE // max(1 + sum(len(members[cell]) for cell in own) for own in probed))
+    for start in range(0, len(left), step):
+        visitors = defaultdict(list)
+        for query, own in enumerate(probed[start : start + step], start):
+            for cell in own:
+                visitors[cell].append(query)
+        products = {cell: iter(left[own] @ blocks[cell]) for cell, own in visitors.items()}
+        for own in probed[start : start + step]:
+            rows = np.concatenate([np.empty(0, np.int64), *(members[cell] for cell in own)])
+            scores = np.concatenate([np.empty(0), *(next(products[cell]) for cell in own)])
+            close = contenders(scores, k)
+            yield rows[close], scores[close]

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from storymart.functions.numbers import best_first
 from storymart.functions.sql import exprs
-from storymart.operators.arrays import best_positions, unit_rows, vector_column
+from storymart.operators.arrays import Candidates, best_of, compare_all, unit_rows, vector_column
 from storymart.operators.joins import join_null_safe, lookup_table
 from storymart.operators.ranking import require_positive, top_per_group
 from storymart.runtime import union_all
 
 # A tile pairs one block of queries with one block of the corpus. These bound what a task holds in memory.
-QUERY_BLOCK_ROWS = 1 << 13
+QUERY_BLOCK_ROWS = 1 << 15
 CORPUS_BLOCK_ROWS = 1 << 17
 BLOCK_VALUES = 1 << 24
 
@@ -27,67 +26,64 @@ BLOCK_VALUES = 1 << 24
 SMALLEST_TILE = 1 << 20
 MOST_TASKS = 1 << 18
 
-# Scores are computed this many at a time, so that they are still in cache when the best are picked.
-SCORES_AT_ONCE = 1 << 21
-
 
 def nearest(
-    queries: DataFrame, corpus: DataFrame, k: int, by: Sequence[str] = (), exclude_self: bool = False
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    by: Sequence[str] = (),
+    exclude_self: bool = False,
+    compare: Callable[[pa.Table, pa.Table, int], Iterator[Candidates]] = compare_all,
 ) -> DataFrame:
     """For each query, exactly the `k` most similar corpus rows that agree with it in the `by` columns.
 
     `queries` has `query_id` and `vector`, and `corpus` has `match_id` and `vector`; their other columns are
     carried along. The result adds `cosine` and `rank_no`, with ties going to the lowest `match_id`. With
     `exclude_self`, a query never matches the row with its own id.
-    """
-    return best_matches(tile_matches(queries, corpus, k + exclude_self, by), k, by, exclude_self)
-
-
-def best_matches(matches: DataFrame, k: int, by: Sequence[str] = (), exclude_self: bool = False) -> DataFrame:
-    """Merge the `tile_matches` of each query into its ranked list."""
-    if exclude_self:
-        matches = matches.where("query_id != match_id")
-    return top_per_group(matches, ["query_id", *by], [best_first("cosine"), "match_id"], k)
 
-
-def tile_matches(queries: DataFrame, corpus: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each query's `k` best matches within every block of the corpus rows that share its `by` values.
-
-    Every scope is cut into as many blocks as its own size calls for, so a hot scope becomes many tiles and a
-    small one stays whole. A tile is one matrix product, and only its best matches leave the task. The inputs
-    are read twice, first to size the scopes.
+    Every scope of `by` is cut into as many blocks as its own size calls for, so a hot scope becomes many tiles
+    and a small one stays whole. `compare` scores a tile by matrix products, and only each query's best matches
+    leave the task. The inputs are read twice, first to size the scopes.
     """
     require_positive(k=k)
-    from_query = [name for name in queries.columns if name != "vector"]
+    from_query = [name for name in queries.columns if name != "vector" and not name.startswith("_")]
     from_match = [name for name in corpus.columns if name != "vector" and name not in by]
     rows = union_all([queries.selectExpr("*", "true AS _is_query"), corpus.selectExpr("*", "false AS _is_query")])
-    schema = StructType([*rows.select(*from_query, *from_match).schema, StructField("cosine", DoubleType())])
+    schema = rows.selectExpr(*from_query, *from_match, "0D AS cosine", "0 AS rank_no").schema.toNullable()
 
     def search(tile: pa.Table) -> pa.Table:
         asking = tile.filter(tile["_is_query"])
         stored = tile.filter(pc.invert(tile["_is_query"])).sort_by("match_id")
-        positions = np.empty((len(asking), min(k, len(stored))), np.int64)
-        cosines = np.empty(positions.shape)
-        if positions.size:
-            left, right = unit_rows(asking["vector"]), unit_rows(stored["vector"]).T
-            step = max(16, SCORES_AT_ONCE // len(stored))
-            for start in range(0, len(left), step):
-                for row, scores in enumerate(left[start : start + step] @ right, start):
-                    positions[row] = best = best_positions(scores, k)
-                    cosines[row] = scores[best]
-        repeated = asking.select(from_query).take(np.arange(len(asking)).repeat(positions.shape[1]))
-        matched = stored.select(from_match).take(positions.ravel())
-        return pa.table([*repeated.columns, *matched.columns, cosines.ravel()], names=schema.names)
-
-    return _tiles(rows, by).applyInArrow(search, schema)
+        candidates = compare(asking, stored, k + exclude_self) if len(asking) and len(stored) else ()
+        if exclude_self:
+            match_ids = stored["match_id"].to_numpy()
+            candidates = (
+                (found[match_ids[found] != own_id], cosines[match_ids[found] != own_id])
+                for own_id, (found, cosines) in zip(asking["query_id"].to_numpy(), candidates)
+            )
+        query, match, *ranking = best_of(candidates, k)
+        columns = [*asking.select(from_query).take(query).columns, *stored.select(from_match).take(match).columns]
+        return pa.table([*columns, *ranking], names=schema.names)
+
+    tiles, most_corpus_blocks = _tiles(rows, by)
+    matches = tiles.applyInArrow(search, schema)
+    return merge_matches(matches, k, by) if most_corpus_blocks > 1 else matches
+
+
+def merge_matches(matches: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Merge the lists that a query got from several parts of a corpus into its `k` best."""
+    return top_per_group(matches, ["query_id", *by], [best_first("cosine"), "match_id"], k)
 
 
 def _block_count(n_rows: str, most_rows: int) -> str:
     return f"ceil({n_rows} * greatest(1D / {most_rows}, dim / {BLOCK_VALUES}))"
 
 
-def _tiles(rows: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Copy each query into its row of its scope's grid of tiles, and each corpus row into its column."""
+def _tiles(rows: DataFrame, by: Sequence[str]) -> tuple[GroupedData, int]:
+    """Copy each query into its row of its scope's grid of tiles, and each corpus row into its column.
+
+    Also returns the number of columns of the widest grid.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = exprs("count_if(_is_query) AS asking", "count_if(NOT _is_query) AS held", "max(size(vector)) AS dim")
     for_idle_cores = f"least(ceil({cores} / _across), ceil(_work / {SMALLEST_TILE}))"
@@ -118,7 +114,7 @@ def _tiles(rows: DataFrame, by: Sequence[str]) -> GroupedData:
         f"""explode(if(_is_query, sequence({own_row}, {own_row} + _across - 1),
                                   sequence({own_column}, _down * _across - 1, _across))) AS _tile""",
     )
-    return deal_tiles(copies, by, n_tasks)
+    return deal_tiles(copies, by, n_tasks), total["across"] or 1
 
 
 def deal_tiles(rows: DataFrame, by: Sequence[str], n_tasks: int) -> GroupedData:

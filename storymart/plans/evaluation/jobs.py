@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storymart.embeddings.encoders import HashingEncoder
 from storymart.embeddings.inputs import embedding_inputs
+from storymart.embeddings.texts import group_texts
 from storymart.evaluation import benchmark, metrics, runs
 from storymart.plans import inputs
 from storymart.runtime import materialize, scratch_folder
@@ -29,6 +30,13 @@ def embedding_benchmark_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark.run_benchmark(texts, OFFLINE_MODELS, root, notes="Offline stand-in models")
 
 
+def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both offline models' two timed answers to every group's full text: the trials of a run without sampling."""
+    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir))
+    asked = texts.selectExpr("group_id", "project_id", "partner_id", "full_text AS embedding_text")
+    return benchmark.call_models(asked, OFFLINE_MODELS)
+
+
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lengths, norm, latency and self-consistency of every answered trial."""
     return metrics.item_stats(_measured(spark, data_dir))

@@ -46,8 +46,7 @@ def lake_profile_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP models with their labels, modules and lake tables."""
-    lake = _read_tables(spark, data_dir, *LAKE_SCHEMAS)
-    return census.model_map(lake["ir_model"], lake["ir_model_data"], lake["ir_module_module"], lake)
+    return census.model_map(_read_tables(spark, data_dir, *LAKE_SCHEMAS))
 
 
 def foreign_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,12 @@ def linked_ticket_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return offline.stage_recall(tickets, *inputs.nodes_and_search_index(spark, data_dir), vectors)
 
 
+def boost_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the final list would do under other project and customer boosts, to choose them on evidence."""
+    tickets, vectors = _tickets_and_vectors(spark, data_dir)
+    return offline.boost_calibration(tickets, *inputs.nodes_and_search_index(spark, data_dir), vectors)
+
+
 def retrieval_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search pilot's key figures."""
     return kpis.retrieval_kpis(*_log_and_feedback(spark, data_dir))

@@ -76,7 +76,8 @@ def project_partner_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stories, hours, tickets and people per project and customer."""
     members = inputs.members(spark, data_dir)
     partners = read_table(spark, data_dir, "res_partner")
-    return reports.project_partner_effort(tables.group_facts(members), tables.node_table(members), partners)
+    mentions = members.selectExpr("group_id", "helpdesk_ticket_id", "distinct_assignee_ids AS assignee_user_ids")
+    return reports.project_partner_effort(tables.group_facts(members), mentions, partners)
 
 
 def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

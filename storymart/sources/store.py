@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 import json
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from storymart.sources.files import Folder
 
-LISTINGS = "_published"
+# A stream publishes once per batch, so listings are shelved in subfolders that stay quick to list.
+LISTINGS_PER_SHELF = 500
 
 # A table is rewritten in one piece when it has gathered more writes than this.
 MOST_WRITES = 32
@@ -33,9 +34,8 @@ class Store:
         self.spark = spark
         self.root = str(root)
         self._data = f"{self.root}/data"
-        self._listings = Folder(spark, f"{self.root}/{LISTINGS}")
-        published = [name for name in self._listings.names() if name.endswith(".json")]
-        listing = json.loads(self._listings.read_text(published[-1])) if published else {}
+        self._listings = f"{self.root}/_published"
+        listing = self._latest_listing()
         self._version: int = listing.get("version", 0)
         self._tables: dict[str, dict] = listing.get("tables", {})
         self.notes: dict[str, Any] = listing.get("notes", {})
@@ -45,6 +45,9 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def read(self, table: str) -> DataFrame:
         """The table's rows: those of every write, less the keys that a later write dropped."""
         if table not in self:
@@ -103,7 +106,8 @@ class Store:
             "tables": self._tables,
             "notes": self.notes,
         }
-        self._listings.create_text(f"{listing['version']:012}.json", json.dumps(listing))
+        shelf = Folder(self.spark, f"{self._listings}/{listing['version'] // LISTINGS_PER_SHELF:08}")
+        shelf.create_text(f"{listing['version']:012}.json", json.dumps(listing))
         self._version += 1
 
     def unused_folders(self) -> list[str]:
@@ -116,6 +120,13 @@ class Store:
         )
         return [f"{self._data}/{folder}" for folder in found if folder not in used]
 
+    def _latest_listing(self) -> dict:
+        for shelf_name in reversed(Folder(self.spark, self._listings).names()):
+            shelf = Folder(self.spark, f"{self._listings}/{shelf_name}")
+            if published := [name for name in shelf.names() if name.endswith(".json")]:
+                return json.loads(shelf.read_text(published[-1]))
+        return {}
+
     def _write(self, label: str, rows: DataFrame) -> str:
         folder = f"_table={label}/_write={next(self._write_numbers)}"
         rows.write.parquet(f"{self._data}/{folder}")

@@ -1,8 +1,8 @@
-"""Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files."""
+"""Finding tables by name in a folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from storymart.runtime import concurrently
 from storymart.sources.files import Folder
 from storymart.sources.schemas import LAKE_SCHEMAS
+from storymart.sources.store import Store
 
 SUFFIX = ".parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A lake table under its declared schema."""
+    """The lake table `<folder>/<name>.parquet`, a file or a folder of files, under its declared schema."""
     return spark.read.schema(LAKE_SCHEMAS[name]).parquet(f"{folder}/{name}{SUFFIX}")
 
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Any table, with the columns that its files really have."""
+    """Any table kept like that, with the columns that its files really have."""
     return spark.read.parquet(f"{folder}/{name}{SUFFIX}")
 
 
-def scan_tables(spark: SparkSession, folder: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """`scan_table` for the named tables, or for all in the folder."""
-    if names is None:
-        names = [name.removesuffix(SUFFIX) for name in Folder(spark, folder).names() if name.endswith(SUFFIX)]
-    names = list(names)
-    return dict(zip(names, concurrently(spark, *(partial(scan_table, spark, folder, name) for name in names))))
+def scan_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """`scan_table` for several tables at once."""
+    scans = {name: partial(scan_table, spark, folder, name) for name in names}
+    return dict(zip(scans, concurrently(spark, *scans.values())))
+
+
+class Lake(Mapping[str, DataFrame]):
+    """All tables of a folder, whether they lie there as Parquet or a job published them. Each is opened on demand."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._store = Store(spark, folder)
+        files = [name.removesuffix(SUFFIX) for name in Folder(spark, folder).names() if name.endswith(SUFFIX)]
+        self._names = sorted({*files, *self._store})
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(f"{self._store.root} holds no table '{name}'")
+        return self._store.read(name) if name in self._store else scan_table(self._store.spark, self._store.root, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)

@@ -15,7 +15,7 @@ from storymart.inspection.texts import text_flags
 from storymart.operators.forest import climb, trace_cycles
 from storymart.operators.joins import lookup_table
 from storymart.runtime import union_all
-from storymart.warehouse.tasks import SCOPE_START, in_scope, raw_tasks
+from storymart.warehouse.tasks import SCOPE_START, assigned_tasks, in_scope
 
 WORDING_FLAGS = ("has_feature", "has_scenario", "has_gwt")
 STRUCTURE_FLAGS = ("is_container", "is_functional", *WORDING_FLAGS)
@@ -81,7 +81,7 @@ def group_members(
     if structure is None:
         structure = task_structure(tasks, since)
     grouped = structure.withColumnsRenamed({"task_id": "hu_id", "anchor_task_id": "group_id"})
-    return raw_tasks(tasks, links, since).join(grouped, "hu_id")
+    return assigned_tasks(tasks, links, since).join(grouped, "hu_id")
 
 
 def some_members(

@@ -114,7 +114,7 @@ def group_id_sets(members: DataFrame) -> DataFrame:
     Each task removes repeats before the shuffle, so a group never holds more than the ids that it returns.
     """
     return (
-        members.selectExpr("*", "explode_outer(assignee_user_ids) AS assignee_user_id")
+        members.selectExpr("*", "explode_outer(distinct_assignee_ids) AS assignee_user_id")
         .groupBy("group_id")
         .agg(*exprs(*(f"sort_array(collect_set({name})) AS {name}s" for name in LISTED_IDS)))
     )

@@ -30,20 +30,24 @@ def in_scope(since: datetime = SCOPE_START) -> Column:
 
 
 def assignee_lists(links: DataFrame) -> DataFrame:
-    """Per `task_id`, the users of its links in ascending order, repeats kept and nulls last."""
-    named = "sort_array(collect_list(user_id))"
-    unnamed = "array_repeat(bigint(NULL), int(count_if(user_id IS NULL)))"
-    return links.groupBy("task_id").agg(F.expr(f"concat({named}, {unnamed}) AS assignee_user_ids"))
+    """Per `task_id`, the users of its links in ascending order.
 
+    `assignee_user_ids` has one entry per link, repeats kept and nulls last. `distinct_assignee_ids` has
+    neither, so a job that reads only that column never gathers a flood of repeated links in one place.
+    """
+    unnamed = "array_repeat(bigint(NULL), int(count_if(user_id IS NULL)))"
+    return links.groupBy("task_id").agg(
+        F.expr(f"concat(sort_array(collect_list(user_id)), {unnamed}) AS assignee_user_ids"),
+        F.expr("sort_array(collect_set(user_id)) AS distinct_assignee_ids"),
+    )
 
-def raw_tasks(tasks: DataFrame, links: DataFrame | None = None, since: datetime = SCOPE_START) -> DataFrame:
-    """The tasks in scope, inactive ones included. `assignee_user_ids` is null for a task without links.
 
-    Jobs that have no use for assignees leave `links` out.
-    """
+def assigned_tasks(tasks: DataFrame, links: DataFrame | None = None, since: datetime = SCOPE_START) -> DataFrame:
+    """The `raw_tasks` with `distinct_assignee_ids`. Jobs that have no use for assignees leave `links` out."""
     scoped = tasks.where(in_scope(since))
     if links is None:
-        assigned = scoped.selectExpr("*", "CAST(NULL AS array<bigint>) AS assignee_user_ids")
+        nobody = F.expr("CAST(NULL AS array<bigint>)")
+        assigned = scoped.withColumns({"assignee_user_ids": nobody, "distinct_assignee_ids": nobody})
     else:
         assigned = scoped.join(assignee_lists(links), F.expr("id = task_id"), "left")
     return assigned.selectExpr(
@@ -54,4 +58,10 @@ def raw_tasks(tasks: DataFrame, links: DataFrame | None = None, since: datetime
         "assignee_user_ids",
         "description AS description_raw",
         *TASK_COLUMNS[TASK_COLUMNS.index("description") + 1 :],
+        "distinct_assignee_ids",
     )
+
+
+def raw_tasks(tasks: DataFrame, links: DataFrame, since: datetime = SCOPE_START) -> DataFrame:
+    """The tasks in scope, inactive ones included. `assignee_user_ids` is null for a task without links."""
+    return assigned_tasks(tasks, links, since).drop("distinct_assignee_ids")

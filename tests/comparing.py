@@ -32,7 +32,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
     def in_order(table: pa.Table) -> list[dict]:
         def key(row: dict) -> tuple:
-            inexact = [row[name] for name in names if isinstance(row[name], float)]
+            inexact = [round(row[name], 6) for name in names if isinstance(row[name], float)]
             return repr([row[name] for name in names if not isinstance(row[name], float)]), inexact
 
         return sorted(table.to_pylist(), key=key)

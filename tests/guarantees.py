@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import re
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from storymart.plans.definitions import definition
+from storymart.plans.evaluation.jobs import OFFLINE_MODELS
 from storymart.sources.schemas import LAKE_SCHEMAS, TASK_TYPES
 from tests.comparing import assert_same_rows, query
 
@@ -260,6 +262,16 @@ def embedding_benchmark_run(result, data_dir):
         assert 0 <= row["avg_latency_ms"] <= row["p95_latency_ms"]
 
 
+@check
+def embed_texts(result, data_dir):
+    bodies, rows = defined("full_text", data_dir, "group_id"), result.to_pylist()
+    assert sorted((row["group_id"], row["model_id"]) for row in rows) == sorted(product(bodies, OFFLINE_MODELS))
+    for row in rows:
+        assert bodies[row["group_id"]]["body"] in row["embedding_text"]
+        assert row["vector_1"] == row["vector_2"] == list(OFFLINE_MODELS[row["model_id"]]([row["embedding_text"]])[0])
+        assert min(row["latency_1_ms"], row["latency_2_ms"]) > 0
+
+
 @check
 def vector_clusters(result, data_dir):
     units = {g: unit(row["embedding"]) for g, row in stored_vectors(data_dir, "full").items() if any(row["embedding"])}
