@@ -16,7 +16,7 @@ from storymart.sources.schemas import LAKE_SCHEMAS
 FRAGMENTS = (
     *("login", "LOGIN", "factura", "Año", "año", "pedido42", "数据", "stock", "informe", "correo", "a_b", "𝐀given"),
     *("<p>", "</p>", "<b\nclass='x'>", "<>", "a < b", ">", "&nbsp;", "&NBSP;", "&#160;", "&amp;", "x²"),
-    *(" ", "  ", "\n", "\r", "\r\n", "\t", " ", " ", "\x1c", '"', ",", "\\", '\\"', "🙂", "\\N", "#"),
+    *(" ", "  ", "\n", "\r", "\r\n", "\t", "\xa0", "\u2028", "\x85", "\x0b", "\x1c", '"', ",", "\\", '\\"', "🙂", "\\N", "#"),
     *("forgiven", "dadoñ", "when", "then", "cuando", "feature", "scenario :"),
 )
 STORIES = ("Feature:", "SCENARIO \n:", "<b>feature</b>&nbsp;:", "then Given, WHEN", "dado-cuando🙂entonces")
@@ -112,7 +112,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "res_partner": [
             {
                 "id": partner_id,
-                "name": pick(None, "", " ", "Peña  SL", "PEÑA SL", " pena\tsl", "Otra"),
+                "name": pick(None, "", " ", "Peña  SL", "PEN\u0303A SL", " pena\tsl", "Otra"),
                 "vat": pick(None, " ", "X", " x ", *[f"v{place // 2}"] * 40),
                 "email": pick(None, "", "x", *[f"E{(place + 1) // 2}@example.test"] * 40),
             }

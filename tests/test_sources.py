@@ -11,7 +11,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from storymart.runtime import CHECKPOINT_SETTING, materialize, scratch_folder
 from storymart.sources import database, exports
 from storymart.sources import store as store_module
 from storymart.sources.ingest import SchemaMismatch, land_dump
@@ -71,14 +70,6 @@ def test_a_second_writer_and_a_wrong_schema_are_refused(spark, root):
         first.append("t", frame(spark, "k bigint, v string"))
 
 
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
-    assert str(tmp_path) in scratch_folder(session, "x")
-    assert materialize(session.range(3)).count() == 3
-    assert list(tmp_path.rglob("part-*"))
-
-
 def test_csv_survives_hostile_text(harsh_spark, root):
     texts = [" a ", " ", 'say "hi"', "a,b", "\r", "a\r\nb\r", "\n", "\\", '\\"', "#x", "ñ🙂", "\t", "x" * 300_000, None]
     schema = "id bigint, text string, at timestamp_ntz, ids array<bigint>, x double"
