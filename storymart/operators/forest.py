@@ -71,13 +71,14 @@ def climb(nodes: DataFrame, marked: str = "false") -> DataFrame:
     """
     own = [*map(quoted, nodes.columns), "has_child"]
     progress = {"n_open": "count(_next)", "longest": "max(if(_next IS NULL, _pieces, 0))"}
-    first_paths, seen = materialize_measured(
+    paths, seen = materialize_measured(
         _climb_within_blocks(nodes, marked), other_blocks=f"max({ID_BLOCK}) - min({ID_BLOCK})", **progress
     )
     if not seen["other_blocks"]:
-        return _outcome(first_paths, own, has_ended="true")
+        return _outcome(paths, own, has_ended="true")
 
-    paths, stretches, n_stretches = first_paths, first_paths.selectExpr("id", *STRETCH.names), seen["n_rows"]
+    far_parents = _pointed_at(paths, seen["n_open"]).toDF("_parent")
+    stretches, n_stretches = paths.selectExpr("id", *STRETCH.names), seen["n_rows"]
     finished, span, longest = [], 1, 0
     for pass_no in count(1):
         longest = max(longest, seen["longest"] or 0)
@@ -87,7 +88,10 @@ def climb(nodes: DataFrame, marked: str = "false") -> DataFrame:
         finished.append(paths.where("_next IS NULL"))
         paths = paths.where("_next IS NOT NULL")
         if not _fits(stretches, n_stretches):
-            stretches, n_stretches = _still_wanted(stretches, paths, seen["n_open"])
+            # No later pass can need a stretch that no open path points at now.
+            wanted = stretches.join(_pointed_at(paths, seen["n_open"]), "id", "left_semi")
+            stretches, kept = materialize_measured(wanted)
+            n_stretches = kept["n_rows"]
         chain, links = _hop(paths, stretches, n_stretches)
         longer = chain.selectExpr(
             *(f"{links[0]}.{name}" for name in own),
@@ -101,7 +105,6 @@ def climb(nodes: DataFrame, marked: str = "false") -> DataFrame:
         n_stretches += seen["n_rows"]
         span *= len(links)
 
-    far_parents = first_paths.where("_next IS NOT NULL").selectExpr("_next AS _parent").distinct()
     paths = union_all([*finished, paths]).join(far_parents, F.expr("id = _parent"), "left")
     paths = paths.withColumn("has_child", F.expr("has_child OR _parent IS NOT NULL"))
     return _outcome(paths, own, has_ended="_next IS NULL")
@@ -162,13 +165,10 @@ def _climb_within_blocks(nodes: DataFrame, marked: str) -> DataFrame:
     return in_order.mapInArrow(climb_partition, schema)
 
 
-def _still_wanted(stretches: DataFrame, open_paths: DataFrame, n_open: int) -> tuple[DataFrame, int]:
-    """Keep the stretches that an open path points at. No later pass can need any other."""
-    wanted = open_paths.selectExpr("_next AS id").distinct()
-    if _fits(wanted, n_open):
-        wanted = F.broadcast(wanted)
-    kept, seen = materialize_measured(stretches.join(wanted, "id", "left_semi"))
-    return kept, seen["n_rows"]
+def _pointed_at(paths: DataFrame, n_open: int) -> DataFrame:
+    """The distinct ids at which the `n_open` open paths go on."""
+    ids = paths.where("_next IS NOT NULL").selectExpr("_next AS id").distinct()
+    return F.broadcast(ids) if _fits(ids, n_open) else ids
 
 
 def trace_cycles(rootless: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH cells AS (
            unnest([state, stage_id::VARCHAR, partner_id::VARCHAR]) AS value_text, id
     FROM project_task
 ), summaries AS (
-    SELECT column_name, count(id) AS total, total - count(value_text) AS n_null, count(DISTINCT value_text) AS n_distinct
+    SELECT column_name, count(id) AS total, total - count(value_text) AS n_null,
+           count(DISTINCT value_text) AS n_distinct
     FROM (VALUES ('state'), ('stage_id'), ('partner_id')) profiled(column_name)
     LEFT JOIN cells USING (column_name)
     GROUP BY column_name

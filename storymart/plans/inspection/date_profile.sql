@@ -8,7 +8,8 @@ WITH units AS (
     GROUP BY ALL
 )
 SELECT bucket_unit, row_number() OVER (PARTITION BY bucket_unit ORDER BY bucket_start DESC)::INT AS rank_no,
-       'bucket' AS kind, bucket_start, n, NULL::TIMESTAMP AS first_at, NULL::TIMESTAMP AS last_at, NULL::BIGINT AS n_null
+       'bucket' AS kind, bucket_start, n, NULL::TIMESTAMP AS first_at, NULL::TIMESTAMP AS last_at,
+       NULL::BIGINT AS n_null
 FROM periods
 QUALIFY rank_no <= 60
 UNION ALL

@@ -1,7 +1,8 @@
 -- Spreads ids along shared values until nothing new is reached.
 WITH RECURSIVE held AS (
     SELECT id, unnest(['vat', 'email']) AS kind,
-           translate(trim(unnest([vat, email]), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS value
+           translate(trim(unnest([vat, email]), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS value
     FROM res_partner
 ), spokes AS (
     SELECT id, min(id) OVER (PARTITION BY kind, value) AS other FROM held WHERE value != ''

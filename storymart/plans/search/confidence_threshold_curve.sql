@@ -2,7 +2,8 @@
 -- uses: judged_searches
 WITH cut AS (
     SELECT threshold_pct::INT AS threshold_pct, search_id, useful,
-           [place::INT FOR place IN range(1, n_shown + 1) IF suggestions[place].confidence >= threshold_pct / 100] AS kept
+           [place::INT FOR place IN range(1, n_shown + 1)
+               IF suggestions[place].confidence >= threshold_pct / 100] AS kept
     FROM range(0, 100, 5) thresholds(threshold_pct)
     LEFT JOIN judged_searches ON true
 )

@@ -11,7 +11,10 @@ from storymart.functions.times import period_start, time_literal
 from storymart.plans import inputs
 from storymart.runtime import materialize, scratch_folder
 from storymart.search import evidence, fallback, hybrid, kpis, learning, lexical, offline, rerank, semantic
+from storymart.sources.store import Store
 from storymart.sources.tables import read_table
+from storymart.warehouse.structure import group_members
+from storymart.warehouse.tables import node_table
 
 # The pilot's reranker learns from what was known before this moment and is judged on the searches after it.
 TRAINING_END = datetime(2026, 3, 30)
@@ -19,14 +22,12 @@ TRAINING_END = datetime(2026, 3, 30)
 
 def lexical_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the word index over groups and return its term statistics."""
-    _, index = inputs.nodes_and_search_index(spark, data_dir)
-    return index.read(lexical.TERMS)
+    return _word_index(spark, data_dir).read(lexical.TERMS)
 
 
 def lexical_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's hundred best groups by word match."""
-    _, index = inputs.nodes_and_search_index(spark, data_dir)
-    return lexical.lexical_recall(read_table(spark, data_dir, "helpdesk_ticket"), index)
+    return lexical.lexical_recall(read_table(spark, data_dir, "helpdesk_ticket"), _word_index(spark, data_dir))
 
 
 def vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,7 @@ def ticket_project_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's sixty candidates, fused from its two vector lists and its word list."""
     tickets, vectors = _tickets_and_vectors(spark, data_dir)
-    _, index = inputs.nodes_and_search_index(spark, data_dir)
-    return hybrid.fuse(hybrid.recall_lists(tickets, index, vectors)).selectExpr(
+    return hybrid.fuse(hybrid.recall_lists(tickets, _word_index(spark, data_dir), vectors)).selectExpr(
         "ticket_id", "fused_rank AS rank_no", "group_id", *(f"{n}_rank" for n in hybrid.LISTS), "fused_score AS score"
     )
 
@@ -135,6 +135,14 @@ def learned_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     return reranked.select("search_id", "rank_no", "new_rank", "p_useful", "useful")
 
 
+def _word_index(spark: SparkSession, data_dir: str) -> Store:
+    nodes = node_table(group_members(inputs.tasks(spark, data_dir)))
+    index = Store(spark, scratch_folder(spark, "word_index"))
+    lexical.write_lexical_index(index, nodes)
+    index.publish()
+    return index
+
+
 def _tickets_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "helpdesk_ticket"), read_table(spark, data_dir, "group_vector")
 

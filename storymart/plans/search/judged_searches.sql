@@ -1,6 +1,7 @@
 -- Each distinct search with the distinct shown ranks that were clicked, useful and applied.
 WITH events AS (
-    SELECT search_id, list(DISTINCT {'kind': event_kind, 'place': rank_no}) AS events FROM search_feedback GROUP BY search_id
+    SELECT search_id, list(DISTINCT {'kind': event_kind, 'place': rank_no}) AS events
+    FROM search_feedback GROUP BY search_id
 )
 SELECT s.*, coalesce(len(suggestions), 0) AS n_shown,
        [e FOR e IN coalesce(events, []) IF e.place BETWEEN 1 AND n_shown] AS valid,

@@ -36,7 +36,8 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_write_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily histogram of task edits per project."""
     root = scratch_folder(spark, "write_activity")
-    backfill(partial(monitors.start_write_activity, root=root), inputs.changes(spark, data_dir))
+    start = partial(monitors.start_write_activity, root=root, state_partitions=spark.sparkContext.defaultParallelism)
+    backfill(start, inputs.changes(spark, data_dir))
     return Store(spark, root).read(monitors.WRITE_ACTIVITY)
 
 
@@ -54,7 +55,8 @@ def stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed calls, latency and stability of each embedding model, hour by hour."""
     root = scratch_folder(spark, "model_health")
-    backfill(partial(monitors.start_model_health, root=root), read_table(spark, data_dir, "embedding_trial"))
+    start = partial(monitors.start_model_health, root=root, state_partitions=spark.sparkContext.defaultParallelism)
+    backfill(start, read_table(spark, data_dir, "embedding_trial"))
     return Store(spark, root).read(monitors.MODEL_HEALTH)
 
 

@@ -5,4 +5,5 @@ WHERE change_kind != 'delete' AND partner_id IS NOT NULL AND partner_id NOT IN (
 UNION
 SELECT change_id, 'helpdesk_ticket_id', id, helpdesk_ticket_id, received_at
 FROM project_task_change
-WHERE change_kind != 'delete' AND helpdesk_ticket_id IS NOT NULL AND helpdesk_ticket_id NOT IN (SELECT id FROM helpdesk_ticket)
+WHERE change_kind != 'delete' AND helpdesk_ticket_id IS NOT NULL
+  AND helpdesk_ticket_id NOT IN (SELECT id FROM helpdesk_ticket)

@@ -10,7 +10,8 @@ WITH totals AS (
            count(*) FILTER (state = '1_done')::INT AS done_nodes,
            count(*) FILTER (state = '01_in_progress')::INT AS in_progress_nodes,
            count(*) FILTER (state = '1_canceled')::INT AS canceled_nodes,
-           list_sort(list_distinct(list(COLUMNS('^(helpdesk_ticket|sale_order|sale_line|owner_user)_id$')))) AS "\1_ids",
+           list_sort(list_distinct(list(COLUMNS('^(helpdesk_ticket|sale_order|sale_line|owner_user)_id$'))))
+               AS "\1_ids",
            list_sort(list_distinct(flatten(list(assignee_user_ids)))) AS assignee_user_ids
     FROM group_members
     GROUP BY group_id

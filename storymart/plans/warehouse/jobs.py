@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storymart.functions.times import period_start, time_literal
+from storymart.functions.times import period_start, time_literal, utc_now
 from storymart.inspection.census import row_census
 from storymart.plans import inputs
 from storymart.runtime import concurrently, local_rows, materialize, scratch_folder
@@ -16,8 +17,9 @@ from storymart.sources import exports
 from storymart.sources.ingest import land_dump
 from storymart.sources.store import Store
 from storymart.sources.tables import read_table
+from storymart.sources.watermarks import read_watermark
 from storymart.warehouse import changes, reports, structure, tables, tasks
-from storymart.warehouse.loads import GROUPS, NODES, Load, LoadReport, load_warehouse
+from storymart.warehouse.loads import GROUPS, NODES, PROCESS, LoadReport, load_warehouse, write_affected_groups
 
 
 def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,8 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon an incremental load after it has written its rows, then run it again."""
     root, current = inputs.warehouse_and_current_tasks(spark, data_dir)
     links = inputs.links(spark, data_dir)
-    Load(current, links, root, "incremental").write_tables()
+    abandoned, placed = Store(spark, root), structure.place(structure.outline(current))
+    write_affected_groups(abandoned, current, links, placed, read_watermark(abandoned, PROCESS), utc_now())
     report = load_warehouse(current, links, root, "incremental")
     return _mark_rebuilt(Store(spark, root).read(NODES), report)
 
@@ -165,14 +168,18 @@ def warehouse_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full load, then an incremental load for every calendar week in which changes arrived."""
     dumped, links, feed = (read(spark, data_dir) for read in (inputs.tasks, inputs.links, inputs.changes))
     root = scratch_folder(spark, "warehouse")
-    calendar = feed.select(period_start("received_at", "week")).distinct()
-    first, weeks = concurrently(spark, lambda: load_warehouse(dumped, links, root), calendar.collect)
+    mondays = sorted(day for (day,) in feed.select(period_start("received_at", "week")).distinct().collect())
 
+    def tasks_after_week(monday: date) -> DataFrame:
+        week_end = time_literal(datetime.combine(monday + timedelta(weeks=1), time()))
+        return materialize(changes.apply_changes(dumped, feed.where(F.col("received_at") < week_end)), as_table=True)
+
+    first, *sources = concurrently(
+        spark, lambda: load_warehouse(dumped, links, root), *(partial(tasks_after_week, day) for day in mondays)
+    )
     loads = [{"load_no": 0, "week_start": None, **asdict(first)}]
-    for (monday,) in sorted(weeks):
-        week_end = datetime.combine(monday + timedelta(weeks=1), time())
-        source = changes.apply_changes(dumped, feed.where(F.col("received_at") < time_literal(week_end)))
-        report = load_warehouse(materialize(source, as_table=True), links, root, "incremental")
+    for monday, source in zip(mondays, sources):
+        report = load_warehouse(source, links, root, "incremental")
         loads.append({"load_no": len(loads), "week_start": monday, **asdict(report)})
     return local_rows(spark, loads, f"load_no int, week_start date, {LoadReport.SCHEMA}").selectExpr(
         "load_no", "mode", "week_start", "* EXCEPT (load_no, mode, week_start, started_at, elapsed_seconds)"

@@ -22,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Inputs in this size range are worth a shuffle but may have fewer row groups than the cluster has cores.
 SPREAD_BYTES = range(1 << 20, 1 << 30)
+MOST_SPREAD_TASKS = 64
+
 UNKNOWN_SIZE = (1 << 63) - 1
 
 
@@ -94,10 +96,10 @@ def input_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a modest input before costly per-row work; large inputs have that already."""
+    """Share a modest input among several tasks before costly per-row work. A large one is shared already."""
     if input_bytes(df) not in SPREAD_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *key)
+    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, MOST_SPREAD_TASKS), *key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding tables by name in a folder."""
+"""Finding tables by name, in a folder or in the catalog."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storymart.functions.sql import quoted
 from storymart.runtime import concurrently
 from storymart.sources.files import Folder
 from storymart.sources.schemas import LAKE_SCHEMAS
@@ -31,6 +32,12 @@ def scan_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return dict(zip(scans, concurrently(spark, *scans.values())))
 
 
+def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The tables of a database in the session's catalog, in the form that the reports take."""
+    listed = (table.name for table in spark.catalog.listTables(database) if not table.isTemporary)
+    return {name: spark.table(f"{database}.{quoted(name)}") for name in listed}
+
+
 class Lake(Mapping[str, DataFrame]):
     """All tables of a folder, whether they lie there as Parquet or a job published them. Each is opened on demand."""
 

@@ -1,7 +1,7 @@
 """Live views of edits, dangling keys and model health.
 
 The two counting jobs remember every id that they have seen, since a copy may come at any time and a late row
-must still count. On a large feed, give them the RocksDB state store, which keeps that state on disk.
+must still count. `build_session` therefore chooses the RocksDB state store, which keeps that state on disk.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from storymart.evaluation.metrics import TRIAL_KEY, trial_measures
 from storymart.functions.sql import exprs, quoted, string_literal
 from storymart.runtime import union_all
 from storymart.sources.store import Store
-from storymart.streaming.sinks import AVAILABLE_NOW, Trigger, start_into_store, start_upserts
+from storymart.streaming.sinks import AVAILABLE_NOW, Trigger, start_aggregation, start_into_store
 from storymart.warehouse.tasks import DONE
 
 WRITE_ACTIVITY = "write_activity"
@@ -27,7 +27,9 @@ LATE_AFTER_HOURS = 24
 FINDING_SCHEMA = "change_id bigint, column_name string, task_id bigint, bad_value bigint, received_at timestamp_ntz"
 
 
-def start_write_activity(changes: DataFrame, root: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_write_activity(
+    changes: DataFrame, root: str, state_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Count task edits per day of writing and project, with how many finished a task and how many came late."""
     counts = (
         changes.where("change_kind != 'delete'")
@@ -43,10 +45,12 @@ def start_write_activity(changes: DataFrame, root: str, trigger: Trigger = AVAIL
             )
         )
     )
-    return start_upserts(counts, root, WRITE_ACTIVITY, ["write_day", "project_id"], trigger)
+    return start_aggregation(counts, root, WRITE_ACTIVITY, ["write_day", "project_id"], state_partitions, trigger)
 
 
-def start_model_health(trials: DataFrame, root: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_model_health(
+    trials: DataFrame, root: str, state_partitions: int | None = None, trigger: Trigger = AVAILABLE_NOW
+) -> StreamingQuery:
     """Per model and clock hour, count trials and failures and track the latency and stability of the rest."""
     hour_start = "CAST(to_date(called_at) AS timestamp_ntz) + make_dt_interval(0, hour(called_at)) AS hour_start"
     figures = (
@@ -64,7 +68,7 @@ def start_model_health(trials: DataFrame, root: str, trigger: Trigger = AVAILABL
             )
         )
     )
-    return start_upserts(figures, root, MODEL_HEALTH, ["model_id", "hour_start"], trigger)
+    return start_aggregation(figures, root, MODEL_HEALTH, ["model_id", "hour_start"], state_partitions, trigger)
 
 
 def start_orphan_monitor(

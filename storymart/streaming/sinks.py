@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ Trigger = Mapping[str, object]
 # Work off what has arrived and stop. A stream that keeps running takes, say, {"processingTime": "1 minute"}.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def start_into_store(
     stream: DataFrame,
@@ -46,10 +50,24 @@ def start_into_store(
     return writer.trigger(**trigger).foreachBatch(publish_batch).start()
 
 
-def start_upserts(
-    stream: DataFrame, root: str, table: str, key: list[str], trigger: Trigger = AVAILABLE_NOW
+def start_aggregation(
+    figures: DataFrame, root: str, table: str, key: list[str], state_partitions: int | None, trigger: Trigger
 ) -> StreamingQuery:
-    """Keep the stream's latest row per `key` in `table`. A batch must hold each key at most once."""
-    return start_into_store(
-        stream, root, table, lambda store, batch: store.upsert(table, batch, key), {table: stream.schema}, trigger
-    )
+    """Keep the rows of a streaming aggregation by `key` current in `table`.
+
+    The first start fixes the number of `state_partitions` for good, by default to the session's number of
+    shuffle partitions. Each costs a file per batch however little it holds, and none is ever merged.
+    """
+
+    def upsert(store: Store, batch: DataFrame) -> None:
+        store.upsert(table, batch, key)
+
+    # A query copies the session's settings as it starts, so the setting is changed for that moment only.
+    conf = figures.sparkSession.conf
+    with _starting:
+        usual = conf.get(SHUFFLE_PARTITIONS)
+        conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return start_into_store(figures, root, table, upsert, {table: figures.schema}, trigger)
+        finally:
+            conf.set(SHUFFLE_PARTITIONS, usual)

@@ -73,9 +73,12 @@ def start_warehouse_refresh(
         )
         unchanged = old.join(changed, "task_id", "left_anti").selectExpr("task_id AS id", "parent_id", *WORDING_FLAGS)
         placed = place(union_all([unchanged, outline(written.where("NOT is_deleted"), since)]))
-        new = rooted(store.upsert(STRUCTURE, placed, ["task_id"]))
-        affected = affected_groups(rooted(old), new, written.select("id"))
-        replace_groups(store, affected, live_tasks(store), links, new, now, since)
+        affected = affected_groups(rooted(old), rooted(placed), written.select("id"))
+        concurrently(
+            store.spark,
+            lambda: replace_groups(store, affected, live_tasks(store), links, rooted(placed), now, since),
+            lambda: store.upsert(STRUCTURE, placed, ["task_id"]),
+        )
 
     return start_into_store(changes, root, "warehouse_refresh", refresh, trigger=trigger)
 

@@ -73,86 +73,92 @@ class LoadReport:
         return json.dumps(asdict(self), default=datetime.isoformat)
 
 
-def load_warehouse(tasks: DataFrame, links: DataFrame, root: str, mode: str = "full", **options) -> LoadReport:
-    """Load the warehouse under `root` from the tasks and their assignee links. `options` are `Load`'s.
+def load_warehouse(
+    tasks: DataFrame,
+    links: DataFrame,
+    root: str,
+    mode: str = "full",
+    *,
+    now: datetime | None = None,
+    since: datetime = SCOPE_START,
+    process: str = PROCESS,
+) -> LoadReport:
+    """Load the warehouse under `root` from the tasks and their assignee links, and log the report as JSON.
 
     'full' replaces groups and nodes and empties the embedding inputs. 'incremental' rebuilds the
     `affected_groups` from all their members and drops their embedding inputs; other rows are not rewritten.
+    The new watermark comes from the tasks that were loaded, so no edit can slip in between.
     """
-    load = Load(tasks, links, root, mode, **options)
-    load.write_tables()
-    return load.finish()
-
-
-class Load:
-    """One load in its two halves. Nothing that `write_tables` does is visible before `finish` has returned."""
-
-    def __init__(
-        self,
-        tasks: DataFrame,
-        links: DataFrame,
-        root: str,
-        mode: str = "full",
-        *,
-        now: datetime | None = None,
-        since: datetime = SCOPE_START,
-        process: str = PROCESS,
-    ):
-        if mode not in MODES:
-            raise ValueError(f"mode must be one of {MODES}, got '{mode}'")
-        self._clock = time.monotonic()
-        self._tasks, self._links, self._mode = tasks, links, mode
-        self._now, self._since, self._process = now or utc_now(), since, process
-        self._store = Store(tasks.sparkSession, root)
-        self._watermark_before = read_watermark(self._store, process) if mode == "incremental" else None
-        self._n_rebuilt: int | None = None
-        self._n_removed = 0
-
-    def write_tables(self) -> None:
-        """Write the structure, groups and nodes."""
-        store = self._store
-        placed = place(outline(self._tasks, self._since))
-        if self._mode == "full" or STRUCTURE not in store:
-            members = group_members(self._tasks, self._links, rooted(placed), self._since)
-            concurrently(
-                store.spark,
-                lambda: store.replace(GROUPS, group_table(members, self._now)),
-                lambda: store.replace(NODES, node_table(spread(members, "hu_id"), self._now)),
-                lambda: store.replace(STRUCTURE, placed),
-            )
-            store.clear(EMBEDDING_INPUTS, EMBEDDING_INPUT_SCHEMA)
-        else:
-            old, new = rooted(store.read(STRUCTURE)), rooted(store.replace(STRUCTURE, placed))
-            affected = affected_groups(old, new, written_after(self._tasks, self._watermark_before))
-            self._n_rebuilt, self._n_removed = replace_groups(
-                store, affected, self._tasks, self._links, new, self._now, self._since
-            )
-
-    def finish(self) -> LoadReport:
-        """Check the tables, store the watermark of the data that was loaded, and publish."""
-        store = self._store
-        tables = {name: store.read(name) for name in (GROUPS, NODES)}
-        n_rows, watermark = concurrently(store.spark, lambda: enforce(tables, WAREHOUSE_RULES), self._advance_watermark)
-        report = LoadReport(
-            mode=self._mode,
-            started_at=self._now,
-            elapsed_seconds=round(time.monotonic() - self._clock, 3),
-            watermark_before=self._watermark_before,
-            watermark_after=watermark,
-            groups_rebuilt=n_rows[GROUPS] if self._n_rebuilt is None else self._n_rebuilt,
-            groups_removed=self._n_removed,
-            group_rows=n_rows[GROUPS],
-            node_rows=n_rows[NODES],
-        )
-        store.notes["last_load"] = json.loads(report.to_json())
-        store.publish()
-        log.info(report.to_json())
-        return report
-
-    def _advance_watermark(self) -> datetime:
-        watermark = source_watermark(self._tasks, self._since)
-        write_watermark(self._store, self._process, watermark, self._now)
-        return watermark
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, got '{mode}'")
+    clock, now = time.monotonic(), now or utc_now()
+    store = Store(tasks.sparkSession, root)
+    placed, before, after = concurrently(
+        store.spark,
+        lambda: place(outline(tasks, since)),
+        lambda: read_watermark(store, process) if mode == "incremental" else None,
+        lambda: source_watermark(tasks, since),
+    )
+    if mode == "incremental" and STRUCTURE in store:
+        n_rebuilt, n_removed = write_affected_groups(store, tasks, links, placed, before, now, since)
+    else:
+        write_all_groups(store, tasks, links, placed, now, since)
+        n_rebuilt, n_removed = None, 0
+
+    n_rows, _ = concurrently(
+        store.spark,
+        lambda: enforce({table: store.read(table) for table in (GROUPS, NODES)}, WAREHOUSE_RULES),
+        lambda: write_watermark(store, process, after, now),
+    )
+    report = LoadReport(
+        mode=mode,
+        started_at=now,
+        elapsed_seconds=round(time.monotonic() - clock, 3),
+        watermark_before=before,
+        watermark_after=after,
+        groups_rebuilt=n_rows[GROUPS] if n_rebuilt is None else n_rebuilt,
+        groups_removed=n_removed,
+        group_rows=n_rows[GROUPS],
+        node_rows=n_rows[NODES],
+    )
+    store.notes["last_load"] = json.loads(report.to_json())
+    store.publish()
+    log.info(report.to_json())
+    return report
+
+
+def write_all_groups(
+    store: Store, tasks: DataFrame, links: DataFrame, placed: DataFrame, now: datetime, since: datetime = SCOPE_START
+) -> None:
+    """The writes of a full load, unpublished. `placed` is what `place` makes of the tasks."""
+    members = group_members(tasks, links, rooted(placed), since)
+    concurrently(
+        store.spark,
+        lambda: store.replace(GROUPS, group_table(members, now)),
+        lambda: store.replace(NODES, node_table(spread(members, "hu_id"), now)),
+        lambda: store.replace(STRUCTURE, placed),
+    )
+    store.clear(EMBEDDING_INPUTS, EMBEDDING_INPUT_SCHEMA)
+
+
+def write_affected_groups(
+    store: Store,
+    tasks: DataFrame,
+    links: DataFrame,
+    placed: DataFrame,
+    watermark: datetime,
+    now: datetime,
+    since: datetime = SCOPE_START,
+) -> tuple[int, int]:
+    """The writes of an incremental load, unpublished. Returns the numbers of groups rebuilt and removed."""
+    new = rooted(placed)
+    affected = affected_groups(rooted(store.read(STRUCTURE)), new, written_after(tasks, watermark))
+    counts, _ = concurrently(
+        store.spark,
+        lambda: replace_groups(store, affected, tasks, links, new, now, since),
+        lambda: store.replace(STRUCTURE, placed),
+    )
+    return counts
 
 
 def replace_groups(

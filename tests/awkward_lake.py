@@ -16,7 +16,8 @@ from storymart.sources.schemas import LAKE_SCHEMAS
 FRAGMENTS = (
     *("login", "LOGIN", "factura", "Año", "año", "pedido42", "数据", "stock", "informe", "correo", "a_b", "𝐀given"),
     *("<p>", "</p>", "<b\nclass='x'>", "<>", "a < b", ">", "&nbsp;", "&NBSP;", "&#160;", "&amp;", "x²"),
-    *(" ", "  ", "\n", "\r", "\r\n", "\t", "\xa0", "\u2028", "\x85", "\x0b", "\x1c", '"', ",", "\\", '\\"', "🙂", "\\N", "#"),
+    *(" ", "  ", "\n", "\r", "\r\n", "\t", "\xa0", "\u2028", "\x85", "\x0b", "\x1c"),
+    *('"', ",", "\\", '\\"', "🙂", "\\N", "#"),
     *("forgiven", "dadoñ", "when", "then", "cuando", "feature", "scenario :"),
 )
 STORIES = ("Feature:", "SCENARIO \n:", "<b>feature</b>&nbsp;:", "then Given, WHEN", "dado-cuando🙂entonces")
@@ -119,7 +120,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for place, partner_id in enumerate(rng.sample(range(120), 120))
         ],
         "helpdesk_ticket": [
-            {"id": n, "ticket_text": pick(None, text(), text()), "embedding": pick(None, vector(4), vector(4)), **owners()}
+            {
+                "id": n,
+                "ticket_text": pick(None, text(), text()),
+                "embedding": pick(None, vector(4), vector(4)),
+                **owners(),
+            }
             for n in range(25)
         ],
         "group_vector": [

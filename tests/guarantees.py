@@ -86,7 +86,7 @@ def warehouse_weekly_loads(result, data_dir):
         placed = f"WITH project_task AS (SELECT * FROM source) SELECT * FROM ({definition('task_structure')})"
         new = {row["task_id"]: row for row in query(placed, data_dir, source=source).to_pylist()}
         written = {row["id"]: row["write_date"] for row in source.to_pylist() if row["write_date"]}
-        affected = {side[task]["anchor_task_id"] for side in (old, new) for task in side if old.get(task) != new.get(task)}
+        affected = {side[n]["anchor_task_id"] for side in (old, new) for n in side if old.get(n) != new.get(n)}
         if watermark:
             affected |= {new[task]["anchor_task_id"] for task in new if written.get(task, watermark) > watermark}
         groups = {row["anchor_task_id"] for row in new.values()}
@@ -337,7 +337,7 @@ def ticket_project_classifier(result, data_dir):
         ticket, predicted = tickets[row["ticket_id"]], row["predicted_project_id"]
         assert predicted in projects and row["given_project_id"] == ticket["project_id"]
         assert by_vector.setdefault(tuple(ticket["embedding"]), predicted) == predicted
-    right = [row["predicted_project_id"] == row["given_project_id"] for row in rows if row["given_project_id"] is not None]
+    right = pc.equal(result["predicted_project_id"], result["given_project_id"]).drop_null().to_pylist()
     if len(right) >= 50:
         assert np.mean(right) >= 0.7
         return np.mean(right)
@@ -346,12 +346,12 @@ def ticket_project_classifier(result, data_dir):
 @check
 def learned_text_encoder(result, data_dir):
     plain = "regexp_replace(description_clean, '&(nbsp|#160);', ' ', 'gi')"
-    texts = query(
-        rf"SELECT id, regexp_extract_all(lower({plain}), '[\p{{L}}\p{{Nd}}]+') FROM ({definition('text_flags')})", data_dir
-    )
+    split = rf"regexp_extract_all(lower({plain}), '[\p{{L}}\p{{Nd}}]+')"
+    texts = query(f"SELECT id, {split} FROM ({definition('text_flags')})", data_dir)
     terms = {task: tuple(own) for task, own in zip(*texts.to_pydict().values()) if own}
     vectors, by_terms = {row["id"]: np.array(row["embedding"]) for row in result.to_pylist()}, {}
-    assert dict(zip(result["id"].to_pylist(), result["n_terms"].to_pylist())) == {t: len(own) for t, own in terms.items()}
+    counted = sorted(zip(result["id"].to_pylist(), result["n_terms"].to_pylist()))
+    assert counted == sorted((task, len(own)) for task, own in terms.items())
     for task, vector in vectors.items():
         assert len(vector) == 64 and (not vector.any() or np.isclose(np.linalg.norm(vector), 1))
         assert (by_terms.setdefault(terms[task], vector) == vector).all()

@@ -99,7 +99,8 @@ def test_a_stopped_index_build_encodes_only_what_is_missing(spark, root, monkeyp
 
 def test_a_sync_keeps_fresh_vectors_and_the_next_build_fills_the_gaps(spark, root):
     stored = build_vector_index(inputs_of(spark, 3), HashingEncoder(8), root)
-    sync_vector_index(frame(spark, "group_id bigint, max_write_date timestamp_ntz", (0, WRITTEN), (1, LATER)), stored, root)
+    groups = frame(spark, "group_id bigint, max_write_date timestamp_ntz", (0, WRITTEN), (1, LATER))
+    sync_vector_index(groups, stored, root)
     store = Store(spark, root)
     assert rows_of(store.read(VECTORS), "group_id") == [(0,)]
     assert rows_of(store.read(WORK_LIST).groupBy("status").count()) == [("missing", 4), ("stale", 1)]
@@ -113,7 +114,7 @@ def test_a_stored_latent_model_puts_unseen_texts_near_their_theme(spark, root):
     model = latent.train(latent.with_terms(frame(spark, "id int, t string", *corpus), "t"), dim=3)
     latent.save(spark, model, root)
 
-    held_out = enumerate(["<p>FACTURA1</p>", "factura7", "stock3", "never seen"])
-    encoded = latent.encode(latent.with_terms(frame(spark, "id int, t string", *held_out), "t"), latent.load(spark, root))
+    held_out = frame(spark, "id int, t string", *enumerate(["<p>FACTURA1</p>", "factura7", "stock3", "never seen"]))
+    encoded = latent.encode(latent.with_terms(held_out, "t"), latent.load(spark, root))
     invoice, other_invoice, stock, unknown = (np.array(row[1]) for row in rows_of(encoded, "id", "embedding"))
     assert invoice @ other_invoice > 0.95 and abs(invoice @ stock) < 0.2 and not unknown.any()

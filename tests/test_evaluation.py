@@ -19,9 +19,10 @@ PROJECTS_AND_VECTORS = [(1, [1, 0]), (1, [1, 0]), (2, [1, 0]), (2, [0, 1]), (Non
 
 
 def trials(spark, run_id: int = 1, days_ago: int = 0):
-    shared = {"run_id": run_id, "model_id": "m", "embedding_text": "a b", "called_at": WRITTEN - timedelta(days_ago)}
+    called_at = WRITTEN - timedelta(days_ago)
+    shared = {"run_id": run_id, "model_id": "m", "embedding_text": "a b", "called_at": called_at, "latency_2_ms": 1 / 3}
     rows = [
-        {**shared, "group_id": n, "project_id": p, "vector_1": v, "vector_2": v, "latency_1_ms": n, "latency_2_ms": 1 / 3}
+        {**shared, "group_id": n, "project_id": p, "vector_1": v, "vector_2": v, "latency_1_ms": n}
         for n, (p, v) in enumerate(PROJECTS_AND_VECTORS, 1)
     ]
     return lake_table(spark, "embedding_trial", *rows, *rows[:2])

@@ -11,7 +11,7 @@ from storymart.functions.numbers import readable_size
 from storymart.functions.text import terms_of, word_count
 from storymart.inspection import census, duplicates, keys, profiles, texts
 from storymart.inspection.constraints import Check, ForeignKey, NotNull, Unique, audit
-from storymart.sources.tables import Lake
+from storymart.sources.tables import Lake, catalog_tables
 from tests.building import frame, rows_of
 
 COMPOSITE = ForeignKey("lines", ("a", "b"), "heads", ("x", "y"), on_delete="c")
@@ -65,7 +65,8 @@ def test_reports_accept_any_column_names(spark):
     df = frame(spark, "a int, b int, c int", (None, 1, 1), (None, None, 1)).toDF("n_total", "it's a.b", "`n`")
     assert rows_of(profiles.null_profile(df, 0.5)) == [(1, "n_total", 2, 2, 1.0), (2, "it's a.b", 1, 2, 0.5)]
     assert rows_of(census.column_census(df, only_used=True), "ord", "n_distinct") == [(2, 1), (3, 1)]
-    assert rows_of(census.profile_sweep({"t": df}), "column_name", "n_null") == [("`n`", 0), ("it's a.b", 1), ("n_total", 2)]
+    swept = census.profile_sweep({"t": df})
+    assert rows_of(swept, "column_name", "n_null") == [("`n`", 0), ("it's a.b", 1), ("n_total", 2)]
     assert rows_of(profiles.column_profile(df, ["it's a.b"]), "rank_no", "n", "pct") == [(0, 2, None), (1, 1, 50)]
     assert rows_of(duplicates.duplicates(df, ["`n`"], locator="1"), "n") == [(2,)]
 
@@ -86,6 +87,12 @@ def test_table_census_filters_by_name_and_leaves_sizes_out_unless_asked(spark, d
     assert rows_of(listed, "table_name", "total_size") == [("ir_model", None), ("ir_model_data", None)]
 
 
+def test_catalog_tables_can_be_inspected_too(spark):
+    spark.sql("CREATE DATABASE erp")
+    spark.range(7).write.saveAsTable("erp.things")
+    assert rows_of(census.table_census(catalog_tables(spark, "erp")), "table_name", "est_rows") == [("things", 7)]
+
+
 def test_sizes_are_readable(spark):
     sizes = {0: "0 bytes", 10239: "10239 bytes", 10240: "10 kB", 10752: "11 kB", 20 << 20: "20 MB", 1 << 54: "16384 TB"}
     assert rows_of(frame(spark, "n bigint", *zip(sizes)).select("n", readable_size("n"))) == list(sizes.items())
@@ -100,7 +107,7 @@ def test_date_profile_takes_dates_and_keeps_the_latest_periods(harsh_spark):
 
 
 def test_frequent_values_stand_out_from_a_long_tail(spark):
-    values = spark.range(400_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS v")
+    values = spark.range(400_000).selectExpr("if(id % 100 = 0, -1, if(id % 250 = 1, -2, id)) AS v")
     ((value, estimate),) = rows_of(profiles.frequent_values(values, ["v"]), "frequent_value", "est_count")
     assert value == -1 and abs(estimate - 4000) <= 400
 
@@ -112,8 +119,8 @@ def test_duplicates_over_several_columns(tables):
 
 
 def test_audit_counts_each_kind_of_violation(tables):
-    rules = [Unique("lines", ("a", "b")), NotNull("lines", "b"), Check("lines", "a < 2"), COMPOSITE, NotNull("heads", "x")]
-    found = rows_of(audit(tables, rules), "rule_no", "n_violations", "n_rows")
+    rules = [Unique("lines", ("a", "b")), NotNull("lines", "b"), Check("lines", "a < 2"), COMPOSITE]
+    found = rows_of(audit(tables, [*rules, NotNull("heads", "x")]), "rule_no", "n_violations", "n_rows")
     assert found == [(0, 2, 6), (1, 2, None), (2, 2, None), (3, 2, 3), (4, 0, None)]
 
 
@@ -124,7 +131,8 @@ def test_a_composite_key_is_listed_once_per_column_pair(tables):
 
 
 @pytest.mark.parametrize(
-    ("declared", "complaint"), [([], "0 declared keys"), ([COMPOSITE] * 2, "2 declared keys"), ([COMPOSITE], "composite")]
+    ("declared", "complaint"),
+    [([], "0 declared keys"), ([COMPOSITE] * 2, "2 declared keys"), ([COMPOSITE], "composite")],
 )
 def test_a_target_must_be_one_simple_key(tables, declared, complaint):
     with pytest.raises(ValueError, match=complaint):

@@ -55,6 +55,13 @@ def test_a_ticket_alone_gets_what_it_gets_among_others(lake, suggestions):
     assert rows_of(alone) == rows_of(suggestions.where(f"ticket_id = {ticket_id}"))
 
 
+def test_approximate_vector_lists_change_few_suggestions(lake, suggestions):
+    tickets, _, index, vectors = lake
+    approximate = hybrid.search(tickets, index, vectors, hybrid.SearchSettings(vector_recall=0.9))
+    exact = set(rows_of(suggestions, "ticket_id", "group_id"))
+    assert len(exact & set(rows_of(approximate, "ticket_id", "group_id"))) >= 0.9 * len(exact)
+
+
 def test_without_boosts_the_fused_order_stands(lake):
     tickets, _, index, vectors = lake
     settings = hybrid.SearchSettings(list_size=7, candidates=4, top_k=2, project_boost=0, partner_boost=0)
@@ -86,7 +93,9 @@ def test_a_project_with_one_vector_can_be_predicted(spark):
 def test_later_feedback_never_reaches_the_reranker(spark, data_dir):
     log, feedback = (read_table(spark, data_dir, name) for name in ("search_log", "search_feedback"))
     until = datetime(2026, 3, 1)
-    hindsight = log.selectExpr("search_id", "2 AS rank_no", "'useful' AS event_kind", f"TIMESTAMP_NTZ '{until}' AS received_at")
+    hindsight = log.selectExpr(
+        "search_id", "2 AS rank_no", "'useful' AS event_kind", f"TIMESTAMP_NTZ '{until}' AS received_at"
+    )
     weights = learning.train_reranker(log, feedback, until)
     assert weights == learning.train_reranker(log, feedback.unionByName(hindsight, allowMissingColumns=True), until)
 

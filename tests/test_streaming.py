@@ -45,7 +45,8 @@ def delete(change_id: int, task_id: int) -> dict:
 
 def test_a_late_upsert_never_brings_a_deleted_task_back(spark, changes, root):
     seed_tasks(tasks(spark, task(1), task(2), task(3)), root)
-    for batch in ([delete(5, 1), delete(6, 2), delete(7, 9)], [upsert(4, task(1)), upsert(8, task(2)), upsert(3, task(9))]):
+    deletes = [delete(5, 1), delete(6, 2), delete(7, 9)]
+    for batch in (deletes, [upsert(4, task(1)), upsert(8, task(2)), upsert(3, task(9))]):
         changes.deliver(*batch)
         start_task_upserts(changes.stream, root).awaitTermination()
     assert rows_of(live_tasks(Store(spark, root)), "id", "last_change_id") == [(2, 8), (3, None)]
@@ -78,7 +79,8 @@ def test_every_batch_leaves_the_warehouse_as_a_rebuild_would(spark, changes, roo
     untouched = [task(1, None, "Feature: a"), task(2, 1)]
     waiting_for_a_parent = [task(10, 99), task(11, 10)]
     on_a_cycle = [task(20, 21), task(21, 20), task(22, 21)]
-    dumped = tasks(spark, *untouched, *waiting_for_a_parent, *on_a_cycle, task(30), task(31, 30), task(32, 31), task(40))
+    chain = [task(30), task(31, 30), task(32, 31)]
+    dumped = tasks(spark, *untouched, *waiting_for_a_parent, *on_a_cycle, *chain, task(40))
     assignees = links(spark, (11, 5), (22, 6))
     load_warehouse(dumped, assignees, root, now=CREATED)
     load_inputs(spark, root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from storymart.sources.store import Store
 from storymart.sources.tables import read_table
 from storymart.sources.watermarks import WATERMARKS, read_watermark, write_watermark
 from storymart.warehouse.changes import apply_changes, soft_delete_merge
-from storymart.warehouse.loads import EMBEDDING_INPUTS, GROUPS, NODES, PROCESS, Load, load_warehouse
+from storymart.warehouse.loads import EMBEDDING_INPUTS, GROUPS, NODES, PROCESS, load_warehouse
 from storymart.warehouse.structure import group_members, outline, task_structure
 from storymart.warehouse.tables import group_table, node_table
 from tests.building import CREATED, LATER, WRITTEN, frame, lake_table, links, rows_of, task, tasks
@@ -155,17 +156,23 @@ def test_an_incremental_load_rebuilds_only_affected_groups(spark, assignees, loa
     assert [refresh_inputs(spark, loaded), refresh_inputs(spark, loaded)] == [3, 0]
 
 
-def test_a_stopped_or_rejected_load_leaves_the_warehouse_as_it_was(spark, assignees, loaded):
+def test_a_stopped_or_rejected_load_leaves_the_warehouse_as_it_was(spark, assignees, loaded, monkeypatch):
     def visible() -> list:
         store = Store(spark, loaded)
         return [rows_of(store.read(table)) for table in (GROUPS, NODES, WATERMARKS)]
 
-    before = visible()
-    Load(tasks(spark, task(2, write_date=LATER)), assignees, loaded, "incremental").write_tables()
+    before, current = visible(), tasks(spark, task(2, write_date=LATER))
+    for stopping_point in ("append", "publish"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(Store, stopping_point, Mock(side_effect=InterruptedError))
+            load_warehouse(current, assignees, loaded, "incremental")
     with pytest.raises(ConstraintViolation, match="nodes_node_id_key"):
         load_warehouse(tasks(spark, task(1, write_date=LATER), task(1)), assignees, loaded)
     assert visible() == before
 
+    load_warehouse(current, assignees, loaded, "incremental")
+    assert rows_of(Store(spark, loaded).read(NODES), "node_id", "group_id") == [(2, 2)]
+
 
 def test_a_full_load_replaces_everything_but_other_watermarks(spark, assignees, loaded):
     store = Store(spark, loaded)
