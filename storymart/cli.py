@@ -64,7 +64,9 @@ def _embed(spark: SparkSession, args: Namespace) -> str:
     """Drop outdated vectors and encode the texts that have none."""
     warehouse, index = Store(spark, args.warehouse), Store(spark, args.vectors)
     if VECTORS in index:
-        sync_vector_index(warehouse.read(GROUPS), index.read(VECTORS), args.vectors)
+        # A move or a delete rebuilds a group without a newer write date, so the load's own time decides.
+        groups = warehouse.read(GROUPS).selectExpr("group_id", "updated_at AS max_write_date")
+        sync_vector_index(groups, index.read(VECTORS), args.vectors)
     stored = build_vector_index(warehouse.read(EMBEDDING_INPUTS), _encoder(args.model, args.url), args.vectors)
     return f"The index holds {stored.count()} vectors"
 

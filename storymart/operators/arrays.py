@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +118,25 @@ def compare_in_cells(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Ca
             scores = np.concatenate([np.empty(0), *(next(products[cell]) for cell in own)])
             close = contenders(scores, k)
             yield rows[close], scores[close]
+
+
+def count_shared(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candidates]:
+    """Per query, the `k` rows of its `_cell` whose `vector`, a list of distinct values, shares most with its own.
+
+    The corpus must be in order of `cell`.
+    """
+    values, n_rows = pc.list_flatten(corpus["vector"]).combine_chunks().dictionary_encode(), len(corpus)
+    # Sorted by value and then row, the rows of one cell that hold one value lie together.
+    held = np.sort(values.indices.to_numpy() * np.int64(n_rows) + pc.list_parent_indices(corpus["vector"]).to_numpy())
+    sought = pc.index_in(pc.list_flatten(queries["vector"]), values.dictionary).fill_null(-1).to_numpy()
+    n_sought = pc.list_value_length(queries["vector"]).to_numpy()
+    cells, own_cells = corpus["cell"].to_numpy(), queries["_cell"].to_numpy()
+    edges = np.searchsorted(cells, own_cells, "left"), np.searchsorted(cells, own_cells, "right")
+    spans = map(slice, *(np.searchsorted(held, sought * np.int64(n_rows) + edge.repeat(n_sought)) for edge in edges))
+    holders = held % n_rows
+    for first, end, n_values in zip(*edges, n_sought):
+        met = np.concatenate([holders[:0], *(holders[span] for span in islice(spans, n_values))])
+        counts = np.bincount(met - first, minlength=end - first)
+        bar = np.partition(counts, -k)[-k] if len(counts) > k else 0
+        rows = np.concatenate([np.flatnonzero(counts > bar), np.flatnonzero(counts == bar)[:k]])
+        yield first + rows, counts[rows]

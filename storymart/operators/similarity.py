@@ -3,128 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from storymart.functions.numbers import best_first
 from storymart.functions.sql import exprs
-from storymart.operators.arrays import Candidates, best_of, compare_all, unit_rows, vector_column
+from storymart.operators.arrays import compare_all, unit_rows, vector_column
 from storymart.operators.joins import join_null_safe, lookup_table
-from storymart.operators.ranking import require_positive, top_per_group
-from storymart.runtime import union_all
+from storymart.operators.tiles import best_matches, block_count
 
-# A tile pairs one block of queries with one block of the corpus. These bound what a task holds in memory.
-QUERY_BLOCK_ROWS = 1 << 15
-CORPUS_BLOCK_ROWS = 1 << 17
-BLOCK_VALUES = 1 << 24
-
-# Tiles are made smaller to occupy idle cores, but not below this many comparisons.
-SMALLEST_TILE = 1 << 20
-MOST_TASKS = 1 << 18
+SUMMARY_BLOCK_ROWS = 1 << 15
 
 
 def nearest(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    by: Sequence[str] = (),
-    exclude_self: bool = False,
-    compare: Callable[[pa.Table, pa.Table, int], Iterator[Candidates]] = compare_all,
+    queries: DataFrame, corpus: DataFrame, k: int, by: Sequence[str] = (), exclude_self: bool = False
 ) -> DataFrame:
-    """For each query, exactly the `k` most similar corpus rows that agree with it in the `by` columns.
-
-    `queries` has `query_id` and `vector`, and `corpus` has `match_id` and `vector`; their other columns are
-    carried along. The result adds `cosine` and `rank_no`, with ties going to the lowest `match_id`. With
-    `exclude_self`, a query never matches the row with its own id.
-
-    Every scope of `by` is cut into as many blocks as its own size calls for, so a hot scope becomes many tiles
-    and a small one stays whole. `compare` scores a tile by matrix products, and only each query's best matches
-    leave the task. The inputs are read twice, first to size the scopes.
-    """
-    require_positive(k=k)
-    from_query = [name for name in queries.columns if name != "vector" and not name.startswith("_")]
-    from_match = [name for name in corpus.columns if name != "vector" and name not in by]
-    rows = union_all([queries.selectExpr("*", "true AS _is_query"), corpus.selectExpr("*", "false AS _is_query")])
-    schema = rows.selectExpr(*from_query, *from_match, "0D AS cosine", "0 AS rank_no").schema.toNullable()
-
-    def search(tile: pa.Table) -> pa.Table:
-        asking = tile.filter(tile["_is_query"])
-        stored = tile.filter(pc.invert(tile["_is_query"])).sort_by("match_id")
-        candidates = compare(asking, stored, k + exclude_self) if len(asking) and len(stored) else ()
-        if exclude_self:
-            match_ids = stored["match_id"].to_numpy()
-            candidates = (
-                (found[match_ids[found] != own_id], cosines[match_ids[found] != own_id])
-                for own_id, (found, cosines) in zip(asking["query_id"].to_numpy(), candidates)
-            )
-        query, match, *ranking = best_of(candidates, k)
-        columns = [*asking.select(from_query).take(query).columns, *stored.select(from_match).take(match).columns]
-        return pa.table([*columns, *ranking], names=schema.names)
-
-    tiles, most_corpus_blocks = _tiles(rows, by)
-    matches = tiles.applyInArrow(search, schema)
-    return merge_matches(matches, k, by) if most_corpus_blocks > 1 else matches
-
-
-def merge_matches(matches: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Merge the lists that a query got from several parts of a corpus into its `k` best."""
-    return top_per_group(matches, ["query_id", *by], [best_first("cosine"), "match_id"], k)
-
-
-def _block_count(n_rows: str, most_rows: int) -> str:
-    return f"ceil({n_rows} * greatest(1D / {most_rows}, dim / {BLOCK_VALUES}))"
-
-
-def _tiles(rows: DataFrame, by: Sequence[str]) -> tuple[GroupedData, int]:
-    """Copy each query into its row of its scope's grid of tiles, and each corpus row into its column.
-
-    Also returns the number of columns of the widest grid.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = exprs("count_if(_is_query) AS asking", "count_if(NOT _is_query) AS held", "max(size(vector)) AS dim")
-    for_idle_cores = f"least(ceil({cores} / _across), ceil(_work / {SMALLEST_TILE}))"
-    grids = (
-        rows.groupBy(*by)
-        .agg(*sizes)
-        .where("asking > 0 AND held > 0")
-        .selectExpr("*", "double(asking) * held AS _work", f"{_block_count('held', CORPUS_BLOCK_ROWS)} AS _across")
-        .selectExpr(
-            *by,
-            "_across",
-            f"greatest({_block_count('asking', QUERY_BLOCK_ROWS)}, {for_idle_cores}) AS _down",
-            f"_work / {QUERY_BLOCK_ROWS * CORPUS_BLOCK_ROWS} + (asking + held) / {CORPUS_BLOCK_ROWS} AS _load",
-        )
-    )
-    grids, total = lookup_table(
-        grids, load="sum(_load)", tiles="sum(_down * _across)", down="max(_down)", across="max(_across)"
-    )
-    if by:
-        rows = join_null_safe(rows, grids.drop("_load"), by)
-    else:
-        rows = rows.selectExpr("*", f"{total['down'] or 1}L AS _down", f"{total['across'] or 1}L AS _across")
-
-    n_tasks = min(max(min(cores, total["tiles"] or 1), math.ceil(total["load"] or 0)), MOST_TASKS)
-    own_row, own_column = "pmod(xxhash64(query_id), _down) * _across", "pmod(xxhash64(match_id), _across)"
-    copies = rows.selectExpr(
-        "* EXCEPT (_down, _across)",
-        f"""explode(if(_is_query, sequence({own_row}, {own_row} + _across - 1),
-                                  sequence({own_column}, _down * _across - 1, _across))) AS _tile""",
-    )
-    return deal_tiles(copies, by, n_tasks), total["across"] or 1
-
-
-def deal_tiles(rows: DataFrame, by: Sequence[str], n_tasks: int) -> GroupedData:
-    """Group rows by `by` and `_tile`, dealing consecutive tiles to consecutive tasks.
-
-    Tiles are small in bytes and large in work, so neither hashing nor sizing tasks by bytes would balance them.
-    """
-    first_task = f"hash({', '.join(by)})" if by else "0"
-    dealt = rows.selectExpr("*", f"int(pmod({first_task} + bigint(_tile), {n_tasks})) AS _task")
-    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", "_tile", *by)
+    """The `best_matches` by `cosine` of the vectors, exactly. An all-zero vector has cosine 0 with every other."""
+    return best_matches(queries, corpus, compare_all, k, by, exclude_self).withColumnRenamed("score", "cosine")
 
 
 def pairwise_cosine(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -134,7 +32,7 @@ def pairwise_cosine(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
     centred before they are merged (Chan, Golub and LeVeque, 1979), which keeps a deviation near 0 accurate.
     """
     sizes = vectors.groupBy(*by).agg(*exprs("count(*) AS n", "max(size(vector)) AS dim"))
-    blocks, _ = lookup_table(sizes.selectExpr(*by, f"{_block_count('n', CORPUS_BLOCK_ROWS)} AS _blocks"))
+    blocks, _ = lookup_table(sizes.selectExpr(*by, f"{block_count('n', 'dim', SUMMARY_BLOCK_ROWS)} AS _blocks"))
     scope = ", ".join(f"{name} {data_type}" for name, data_type in vectors.select(*by).dtypes)
 
     def summarize(block: pa.Table) -> pa.Table:

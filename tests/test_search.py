@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from storymart.operators import tiles
 from storymart.plans.inputs import nodes_and_search_index
 from storymart.runtime import materialize
 from storymart.search import evidence, hybrid, learning, lexical, rerank, semantic
@@ -41,9 +42,10 @@ def test_word_search_is_the_same_in_many_tiles(lake, data_dir, monkeypatch):
     assert_matches_definition(lexical.lexical_recall(tickets, index).toArrow(), "lexical_recall", data_dir)
 
 
-def test_evidence_is_the_same_when_groups_are_salted(lake, suggestions, data_dir, monkeypatch):
+def test_evidence_is_the_same_when_groups_span_many_tiles(lake, suggestions, data_dir, monkeypatch):
     tickets, nodes, index, _ = lake
-    monkeypatch.setattr(evidence, "MEMBERS_PER_SALT", 2)
+    monkeypatch.setattr(tiles, "CORPUS_BLOCK_ROWS", 100)
+    monkeypatch.setattr(tiles, "QUERY_BLOCK_ROWS", 100)
     found = evidence.evidence_nodes(suggestions, tickets, nodes, index)
     assert_matches_definition(found.toArrow(), "evidence_nodes", data_dir)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from storymart.functions.vectors import cosine
-from storymart.operators import cells, similarity
+from storymart.operators import cells, similarity, tiles
 from storymart.operators.arrays import unit_length
 from tests.building import frame, rows_of
 
@@ -15,8 +15,9 @@ from tests.building import frame, rows_of
 @pytest.fixture(params=["whole", "tiled"])
 def tiling(request, monkeypatch):
     if request.param == "tiled":
-        monkeypatch.setattr(similarity, "QUERY_BLOCK_ROWS", 200)
-        monkeypatch.setattr(similarity, "CORPUS_BLOCK_ROWS", 90)
+        monkeypatch.setattr(tiles, "QUERY_BLOCK_ROWS", 200)
+        monkeypatch.setattr(tiles, "CORPUS_BLOCK_ROWS", 90)
+        monkeypatch.setattr(similarity, "SUMMARY_BLOCK_ROWS", 90)
         monkeypatch.setattr(cells, "SHARD_ROWS_PER_MATCH", 20)
 
 
