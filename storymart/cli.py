@@ -16,7 +16,7 @@ from storymart.evaluation.benchmark import SAMPLE_SIZE, run_benchmark
 from storymart.evaluation.runs import purge_runs, run_expiry, run_history
 from storymart.inspection import census, duplicates, keys, profiles, texts
 from storymart.search.hybrid import SearchSettings, build_search_index, write_suggestions
-from storymart.search.semantic import encode_tickets
+from storymart.search.semantic import IndexedVectors, encode_tickets
 from storymart.session import build_session
 from storymart.sources import exports
 from storymart.sources.ingest import land_dump
@@ -101,6 +101,8 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
         tickets = encode_tickets(tickets, _encoder(args.model, args.url))
     vectors = Store(spark, args.vectors).read(VECTORS) if args.vectors else lake["group_vector"]
     settings = SearchSettings(**{setting.name: getattr(args, setting.name) for setting in fields(SearchSettings)})
+    if args.vector_recall < 1:
+        vectors = IndexedVectors(vectors, tickets, settings.list_size, recall=args.vector_recall)
     return write_suggestions(tickets, Store(spark, args.index), vectors, args.suggestions, settings)
 
 
@@ -150,7 +152,7 @@ def _parser() -> ArgumentParser:
     job(_runs, "runs", keep_days={"type": int})
     job(_index, "warehouse", "index")
     funnel = {setting.name: number(setting.default) for setting in fields(SearchSettings)}
-    job(_search, "lake", "index", "suggestions", vectors={}, model={}, url={}, **funnel)
+    job(_search, "lake", "index", "suggestions", vectors={}, vector_recall=number(1.0), model={}, url={}, **funnel)
 
     reports = commands.add_parser("inspect", help="Read-only reports.").add_subparsers(required=True, metavar="report")
 

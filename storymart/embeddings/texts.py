@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymart.operators.joins import lookup_table
-from storymart.runtime import union_all
+from storymart.operators.ranking import require_positive, with_running_total
+from storymart.runtime import materialize, union_all
 from storymart.warehouse.tasks import DONE
 
 FULL, SOLUTION, DESCRIPTION = EMBEDDING_TYPES = ("full", "solution", "hu_description")
@@ -20,6 +21,8 @@ MIN_ANCHOR_CHARS = 80
 # Groups with more members are put together from segments that many tasks prepare.
 LARGE_GROUP = 10_000
 
+PART_CHARS = 2000
+
 FULL_FACTS = {
     "group_id": "Group",
     "project_id": "Project",
@@ -68,6 +71,29 @@ def describing_nodes(nodes: DataFrame, min_anchor_chars: int = MIN_ANCHOR_CHARS)
     return anchors.unionByName(nodes.where("parent_id = group_id").join(poor, "group_id", "left_semi"))
 
 
+def body_parts(nodes: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Each group's `full_body` in consecutive parts, for groups too long for a model or for one value.
+
+    A part's `text` begins at `start_char` of the body, counted from 0. It holds the `n_nodes` descriptions that
+    begin within one span of `part_chars` characters, each of them whole. No task ever holds a whole group.
+    """
+    require_positive(part_chars=part_chars)
+    described = nodes.where("description_clean != ''")
+    sizes = described.selectExpr("group_id", "depth", "create_date", "node_id", "length(description_clean) + 1 AS size")
+    starts = with_running_total(materialize(sizes), ["group_id"], ["depth", "create_date", "node_id"], "size")
+    return (
+        described.join(starts.selectExpr("node_id", "running_total - size AS start"), "node_id")
+        .groupBy("group_id", F.expr(f"start DIV {part_chars}"))
+        .agg(F.expr("sort_array(collect_list(struct(start, description_clean AS text))) AS members"))
+        .selectExpr(
+            "group_id",
+            "members[0].start AS start_char",
+            "size(members) AS n_nodes",
+            "array_join(members.text, '\\n') AS text",
+        )
+    )
+
+
 def _member_texts(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per group, the ordered descriptions of all, of the done and the open members, the anchor and its children.
 

@@ -75,6 +75,7 @@ def climb(nodes: DataFrame, marked: str = "false") -> DataFrame:
         _climb_within_blocks(nodes, marked), other_blocks=f"max({ID_BLOCK}) - min({ID_BLOCK})", **progress
     )
     if not seen["other_blocks"]:
+        # A parent outside the only block does not exist.
         return _outcome(paths, own, has_ended="true")
 
     far_parents = _pointed_at(paths, seen["n_open"]).toDF("_parent")

@@ -40,11 +40,23 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int, rank:
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `group_size`. `by` may be empty.
+    """Add each row's `position` in its group, from 1, and the `group_size`. `by` may be empty."""
+    position = "_earlier + _row - _first_row + 1 AS position"
+    return _sliced(df, by, order, "1L").selectExpr(*map(quoted, df.columns), position, "_whole AS group_size")
 
-    A range shuffle cuts the sorted rows into even slices, so a hot group spans many tasks. Rows are numbered
-    within their slice, and only the slices' sizes meet in a window. `order` should end in a unique column,
-    because rows that tie cannot be split.
+
+def with_running_total(df: DataFrame, by: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Add `running_total`, the sum of the SQL expression `value` over the group's rows up to and with each row."""
+    within_slice = f"sum({value}) OVER (PARTITION BY {', '.join([*by, '_slice'])} ORDER BY _row)"
+    total = f"_earlier + {within_slice} AS running_total"
+    return _sliced(df, by, order, value).selectExpr(*map(quoted, df.columns), total)
+
+
+def _sliced(df: DataFrame, by: Sequence[str], order: Order, value: str) -> DataFrame:
+    """The rows in sorted slices, with the sum of `value` over their group's `_earlier` slices and its `_whole`.
+
+    A range shuffle cuts the rows into even slices, so a hot group spans many tasks, and only the slices' sums
+    meet in a window over the group. `order` should end in a unique column, as rows that tie cannot be split.
     """
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     numbered = materialize(
@@ -53,16 +65,11 @@ def with_position(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     slices = (
         numbered.groupBy(*by, "_slice")
-        .agg(*exprs("count(*) AS _size", "min(_row) AS _first"))
-        .selectExpr(
-            *by,
-            "_slice",
-            f"sum(_size) OVER ({group} ORDER BY _slice) - _size - _first + 1 AS _shift",
-            f"sum(_size) OVER ({group}) AS group_size",
-        )
+        .agg(*exprs(f"sum({value}) AS _own", "min(_row) AS _first_row"))
+        .selectExpr("*", f"sum(_own) OVER ({group} ORDER BY _slice) - _own AS _earlier")
+        .selectExpr("*", f"sum(_own) OVER ({group}) AS _whole")
     )
-    shifted = join_null_safe(numbered, slices, [*by, "_slice"])
-    return shifted.selectExpr(*map(quoted, df.columns), "_row + _shift AS position", "group_size")
+    return join_null_safe(numbered, slices, [*by, "_slice"])
 
 
 def percentile_rows(df: DataFrame, by: Sequence[str], value: str, unique: str, percent: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storymart.embeddings import latent, vectors
 from storymart.embeddings.encoders import HashingEncoder
 from storymart.embeddings.inputs import embedding_inputs, load_inputs, refresh_inputs
-from storymart.embeddings.texts import FULL_FACTS, describing_nodes, group_texts
+from storymart.embeddings.texts import FULL_FACTS, body_parts, describing_nodes, group_texts
 from storymart.functions.times import time_literal, utc_now
 from storymart.functions.vectors import l2_norm
 from storymart.plans import inputs
@@ -28,6 +28,12 @@ def full_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.selectExpr(*FULL_FACTS, "full_body AS body", "full_text AS embedding_text")
 
 
+def full_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's descriptions in ordered parts of about 2,000 characters, however large the group."""
+    _, nodes = inputs.groups_and_nodes(spark, data_dir)
+    return body_parts(nodes)
+
+
 def solution_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's resolution text, with finished tasks first."""
     texts = group_texts(*inputs.groups_and_nodes(spark, data_dir))

@@ -111,5 +111,5 @@ def _inputs_of_first_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     structure = task_structure(tasks)
     anchors = structure.where("task_id = anchor_task_id").selectExpr("task_id AS group_id")
     first = F.broadcast(anchors.orderBy("group_id").limit(benchmark.SAMPLE_SIZE))
-    members = some_members(tasks, inputs.links(spark, data_dir), structure, first)
+    members = some_members(tasks, None, structure, first)
     return materialize(embedding_inputs(group_table(members), node_table(members)))

@@ -40,8 +40,8 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def groups_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The dump's group and node tables, computed on demand from one shared structure."""
-    grouped = members(spark, data_dir)
+    """The dump's group and node tables without assignees, which no text needs, from one shared structure."""
+    grouped = group_members(tasks(spark, data_dir))
     return group_table(grouped), node_table(spread(grouped, "hu_id"))
 
 

@@ -37,7 +37,8 @@ def vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each ticket's hundred most similar groups, from a fraction of the comparisons."""
-    return semantic.approximate_vector_recall(*_tickets_and_vectors(spark, data_dir))
+    tickets, vectors = _tickets_and_vectors(spark, data_dir)
+    return semantic.IndexedVectors(vectors, tickets).recall(tickets)
 
 
 def scoped_vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from storymart.sources.files import Folder
 # A stream publishes once per batch, so listings are shelved in subfolders that stay quick to list.
 LISTINGS_PER_SHELF = 500
 
-# A table is rewritten in one piece when it has gathered more writes than this.
+# A table is compacted when it has gathered more writes than this.
 MOST_WRITES = 32
 
 
@@ -95,11 +95,15 @@ class Store:
             self._drop(table, keys.columns, folder)
         return self._scan(keys.schema, [folder])
 
+    def compact(self, table: str) -> None:
+        """Rewrite the table in one piece, which spares its readers the join against dropped keys."""
+        self.replace(table, self.read(table))
+
     def publish(self) -> None:
         """Show all writes and notes to readers at once. Fails if another writer has published meanwhile."""
         for table, entry in list(self._tables.items()):
             if len({*entry["rows"], *entry["drops"]}) > MOST_WRITES:
-                self.replace(table, self.read(table))
+                self.compact(table)
         listing = {
             "version": self._version + 1,
             "next_write": next(self._write_numbers),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storymart.functions.sql import exprs
 from storymart.runtime import concurrently, materialize, union_all
-from storymart.search.hybrid import DEFAULTS, SUGGESTION_SCHEMA, SUGGESTIONS, SearchSettings, search
+from storymart.search.hybrid import DEFAULTS, SUGGESTION_SCHEMA, SUGGESTIONS, SearchSettings, Vectors, search
 from storymart.sources.store import Store
 from storymart.streaming.sinks import AVAILABLE_NOW, Trigger, start_into_store
 
@@ -31,7 +31,7 @@ OUTCOME_TABLES = {
 def start_ticket_search(
     tickets: DataFrame,
     index: Store,
-    vectors: DataFrame,
+    vectors: Vectors,
     root: str,
     settings: SearchSettings = DEFAULTS,
     trigger: Trigger = AVAILABLE_NOW,

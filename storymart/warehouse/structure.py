@@ -85,7 +85,7 @@ def group_members(
 
 
 def some_members(
-    tasks: DataFrame, links: DataFrame, structure: DataFrame, groups: DataFrame, since: datetime = SCOPE_START
+    tasks: DataFrame, links: DataFrame | None, structure: DataFrame, groups: DataFrame, since: datetime = SCOPE_START
 ) -> DataFrame:
     """`group_members` for just the groups in the column `group_id` of `groups`.
 
@@ -94,7 +94,7 @@ def some_members(
     """
     chosen, _ = lookup_table(structure.join(groups, F.expr("anchor_task_id = group_id"), "left_semi"))
     own_tasks = tasks.join(chosen.selectExpr("task_id AS id"), "id", "left_semi")
-    own_links = links.join(chosen.select("task_id"), "task_id", "left_semi")
+    own_links = None if links is None else links.join(chosen.select("task_id"), "task_id", "left_semi")
     return group_members(own_tasks, own_links, chosen, since)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storymart.operators.joins import lookup_table
-from storymart.operators.ranking import percentile_rows, top_per_group, top_rows, with_position
+from storymart.operators.ranking import percentile_rows, top_per_group, top_rows, with_position, with_running_total
 from tests.building import frame, rows_of
 
 
@@ -26,6 +26,11 @@ def test_positions_run_on_across_slices(sliced_spark):
     assert rows_of(placed, "id", "g", "position", "group_size") == expected
 
 
+def test_running_totals_run_on_across_slices(sliced_spark):
+    totals = with_running_total(sliced_spark.range(500).selectExpr("id > 0 AS g", "id"), ["g"], ["id"], "2 * id")
+    assert rows_of(totals, "id", "running_total") == [(n, n * (n + 1)) for n in range(500)]
+
+
 def test_percentile_is_a_value_at_the_nearest_rank(sliced_spark):
     rows = [(n, float(x), x) for n in (1, 10, 20, 21, 100) for x in range(1, n + 1)]
     rows += [(0, 5.0, x) for x in range(300)] + [(10, None, 99), (-1, None, 1)]

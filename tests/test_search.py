@@ -59,7 +59,7 @@ def test_a_ticket_alone_gets_what_it_gets_among_others(lake, suggestions):
 
 def test_approximate_vector_lists_change_few_suggestions(lake, suggestions):
     tickets, _, index, vectors = lake
-    approximate = hybrid.search(tickets, index, vectors, hybrid.SearchSettings(vector_recall=0.9))
+    approximate = hybrid.search(tickets, index, semantic.IndexedVectors(vectors, tickets, recall=0.9))
     exact = set(rows_of(suggestions, "ticket_id", "group_id"))
     assert len(exact & set(rows_of(approximate, "ticket_id", "group_id"))) >= 0.9 * len(exact)
 

@@ -71,7 +71,8 @@ def test_a_second_writer_and_a_wrong_schema_are_refused(spark, root):
 
 
 def test_csv_survives_hostile_text(harsh_spark, root):
-    texts = [" a ", " ", 'say "hi"', "a,b", "\r", "a\r\nb\r", "\n", "\\", '\\"', "#x", "ñ🙂", "\t", "x" * 300_000, None]
+    texts = [" a ", " ", 'say "hi"', "a,b", "\r", "a\r\nb\r", "\n", "\\", '\\"', "#x", "ñ🙂", "\t", '\0"\0']
+    texts += ["x" * 300_000, None]
     schema = "id bigint, text string, at timestamp_ntz, ids array<bigint>, x double"
     rows = [(2**62 + n, text, datetime(2025, 3, 30, 2, 30, 0, 1), [1, None], 0.1 + 0.2) for n, text in enumerate(texts)]
     df = frame(harsh_spark, schema, *rows).repartition(2)
