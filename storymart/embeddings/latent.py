@@ -32,6 +32,9 @@ TERM_VECTORS = "term_vectors"
 SPARE_DIRECTIONS = 8
 SEED = 7
 
+# Matrices are added up in double precision but travel in single.
+SENT_AS = np.float32
+
 
 @dataclass(frozen=True)
 class LatentModel:
@@ -78,7 +81,7 @@ def train(texts: DataFrame, dim: int = 64, vocabulary_size: int = 1 << 15, passe
     if len(terms):
         learned = np.random.default_rng(SEED).standard_normal((dim + SPARE_DIRECTIONS, len(terms)))
         for _ in range(passes):
-            learned = _orthonormal(_pull(texts, LatentModel(terms, idf, learned)))
+            learned = _orthonormal(_pull(texts, LatentModel(terms, idf, SENT_AS(learned))))
         directions[: len(learned)] = learned[:dim]
     return LatentModel(terms, idf, directions)
 
@@ -120,19 +123,20 @@ def _pull(texts: DataFrame, model: LatentModel) -> np.ndarray:
             for total, direction in zip(sums, model.directions):
                 along = np.bincount(rows, values * direction[columns])
                 total += np.bincount(columns, values * along[rows], len(direction))
-        yield pa.record_batch({"direction": np.arange(len(sums)), "total": [row.tobytes() for row in sums]})
+        yield pa.record_batch({"direction": np.arange(len(sums)), "total": [row.tobytes() for row in SENT_AS(sums)]})
 
     def add_up_direction(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            total += sum(np.frombuffer(part.as_buffer()) for part in batch["total"])
-        yield pa.record_batch({"direction": batch["direction"][:1], "total": [total.tobytes()]})
+            total += sum(np.frombuffer(part.as_buffer(), SENT_AS).astype(np.float64) for part in batch["total"])
+        yield pa.record_batch({"direction": batch["direction"][:1], "total": [SENT_AS(total).tobytes()]})
 
     schema = "direction bigint, total binary"
     # Every task sends a matrix of the model's size, so there are only a few tasks per core.
     few_tasks = texts.select("terms").coalesce(4 * texts.sparkSession.sparkContext.defaultParallelism)
     sums = few_tasks.mapInArrow(add_up_partition, schema).groupBy("direction").applyInArrow(add_up_direction, schema)
-    return np.stack([np.frombuffer(total.as_buffer()) for total in sums.toArrow().sort_by("direction")["total"]])
+    totals = sums.toArrow().sort_by("direction")["total"]
+    return np.array([np.frombuffer(total.as_buffer(), SENT_AS) for total in totals], np.float64)
 
 
 def _orthonormal(directions: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def group_texts(groups: DataFrame, nodes: DataFrame, min_anchor_chars: int = MIN
     with_children = f"length(anchor) < {min_anchor_chars} AND children != ''"
     full_lines = [*_labelled(FULL_FACTS), "full_body", *_labelled(TRACE_IDS, "nullif(array_join({}, ', '), '')")]
     return (
-        groups.join(_member_texts(groups, nodes), "group_id")
+        groups.join(_member_texts(groups, nodes).hint("merge"), "group_id")
         .selectExpr("*", f"{_lines('done', 'open')} AS solution_body")
         .selectExpr(
             "* EXCEPT (done, open, anchor, children)",

@@ -10,7 +10,7 @@ from storymart.embeddings.inputs import embedding_inputs
 from storymart.embeddings.texts import group_texts
 from storymart.evaluation import benchmark, metrics, runs
 from storymart.plans import inputs
-from storymart.runtime import materialize, scratch_folder
+from storymart.runtime import materialize, scratch_folder, spread
 from storymart.sources.store import Store
 from storymart.sources.tables import read_table
 from storymart.warehouse.structure import some_members, task_structure
@@ -34,7 +34,7 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both offline models' two timed answers to every group's full text: the trials of a run without sampling."""
     texts = group_texts(*inputs.groups_and_nodes(spark, data_dir))
     asked = texts.selectExpr("group_id", "project_id", "partner_id", "full_text AS embedding_text")
-    return benchmark.call_models(asked, OFFLINE_MODELS)
+    return benchmark.call_models(spread(asked, "group_id"), OFFLINE_MODELS)
 
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,13 @@ def start_search_outcomes(
         earlier = store.read(OUTCOMES).join(batch.select("search_id").distinct(), "search_id", "left_semi")
         fresh = batch.where("n_shown IS NOT NULL").select(SEARCH_COLUMNS).join(earlier, "search_id", "left_anti")
         searches = materialize(union_all([earlier, fresh]))
-        events = union_all([batch.where("n_shown IS NULL").select(EVENT_COLUMNS), store.read(EARLY_EVENTS)])
+        new_events = batch.where("n_shown IS NULL").select(EVENT_COLUMNS)
+        events = union_all([new_events, store.read(EARLY_EVENTS)])
         concurrently(
             store.spark,
             lambda: store.upsert(OUTCOMES, _with_events(searches, events, within_hours), ["search_id"]),
-            lambda: store.replace(EARLY_EVENTS, events.join(searches, "search_id", "left_anti").distinct()),
+            lambda: store.append(EARLY_EVENTS, new_events.join(searches, "search_id", "left_anti")),
+            lambda: store.drop_keys([EARLY_EVENTS], searches.select("search_id")),
         )
 
     return start_into_store(arrivals, root, OUTCOMES, fold, OUTCOME_TABLES, trigger)

@@ -124,7 +124,7 @@ def group_table(members: DataFrame, now: datetime | None = None) -> DataFrame:
     """One row per group: its `group_facts`, its `group_id_sets` and the audit columns."""
     facts = group_facts(members).drop(*PARTNER_EVIDENCE)
     # Both sides are already partitioned by group, and Spark drops an outer join whose lists nobody reads.
-    return facts.join(group_id_sets(members), "group_id", "left").select("*", *_audit_columns(now))
+    return facts.join(group_id_sets(members).hint("merge"), "group_id", "left").select("*", *_audit_columns(now))
 
 
 def _stored_progress(value: str) -> Column:
