@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymart.operators.joins import lookup_table
 from storymart.operators.ranking import require_positive, with_running_total
-from storymart.runtime import materialize, union_all
+from storymart.runtime import materialize, materialize_measured, union_all
 from storymart.warehouse.tasks import DONE
 
 FULL, SOLUTION, DESCRIPTION = EMBEDDING_TYPES = ("full", "solution", "hu_description")
@@ -18,8 +17,10 @@ FULL, SOLUTION, DESCRIPTION = EMBEDDING_TYPES = ("full", "solution", "hu_descrip
 # An anchor with a shorter description is too poor to stand for its group alone.
 MIN_ANCHOR_CHARS = 80
 
-# Groups with more members are put together from segments that many tasks prepare.
+# Groups with more members are put together from segments that many tasks prepare. Only so many of the largest
+# are treated that way, which bounds their broadcast; none of the rest can hold a thousandth of the rows.
 LARGE_GROUP = 10_000
+MOST_LARGE_GROUPS = 1000
 
 PART_CHARS = 2000
 
@@ -121,12 +122,14 @@ def _member_texts(groups: DataFrame, nodes: DataFrame) -> DataFrame:
         ordered = rows.groupBy(*keys).agg(F.expr("sort_array(collect_list(member)) AS members"))
         return ordered.selectExpr(*keys, *joined)
 
-    large, seen = lookup_table(groups.where(f"node_count > {LARGE_GROUP}").selectExpr("group_id", "true AS is_large"))
+    largest = groups.where(f"node_count > {LARGE_GROUP}").orderBy(F.desc("node_count")).limit(MOST_LARGE_GROUPS)
+    large, seen = materialize_measured(largest.selectExpr("group_id", "true AS is_large"))
     if not seen["n_rows"]:
         return merge(members, "group_id")
 
     segment = "if(is_large, struct(member.depth, to_date(member.create_date)), NULL) AS segment"
-    segments = merge(members.join(large, "group_id", "left").selectExpr("*", segment), "group_id", "segment")
+    segmented = members.join(F.broadcast(large), "group_id", "left").selectExpr("*", segment)
+    segments = merge(segmented, "group_id", "segment")
     stitched = (
         segments.where("segment IS NOT NULL")
         .groupBy("group_id")

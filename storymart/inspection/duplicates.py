@@ -39,18 +39,16 @@ def duplicates(
     repeated = rows.groupBy(*keys).agg(F.expr("count(*) AS n")).where(f"n >= {min_count}")
     shown = [*(f"{key} AS {quoted(name)}" for key, name in zip(keys, by)), "n", "sample"]
     if limit is None:
-        return join_null_safe(repeated, _lowest_locators(rows, keys), keys).selectExpr(*shown)
+        return _with_samples(repeated, rows, keys).selectExpr(*shown)
+    top = top_rows(repeated, [F.desc("n"), *map(F.asc_nulls_last, keys)], limit)
+    return _with_samples(top, rows, keys).orderBy("rank_no").limit(limit).selectExpr("rank_no", *shown)
 
-    top = materialize(top_rows(repeated, [F.desc("n"), *map(F.asc_nulls_last, keys)], limit))
-    samples = _lowest_locators(join_null_safe(rows, F.broadcast(top), keys), top.columns)
-    return samples.orderBy("rank_no").limit(limit).selectExpr("rank_no", *shown)
 
-
-def _lowest_locators(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `sample` of every repeated key. Rows are cut to the sample size before any list is built."""
-    first = top_per_group(rows, keys, ["locator"], SAMPLE_SIZE, rank="copy_no").groupBy(*keys)
-    listed = first.agg(*exprs("sort_array(collect_list(locator)) AS sample", "count(*) > 1 AS is_repeated"))
-    return listed.where("is_repeated").drop("is_repeated")
+def _with_samples(reported: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `sample` of each reported key. Its rows are cut to the sample size before any list is built."""
+    copies = join_null_safe(rows.select(*keys, "locator"), lookup_table(reported)[0], keys)
+    first = top_per_group(copies, keys, ["locator"], SAMPLE_SIZE, rank="copy_no")
+    return first.groupBy(*reported.columns).agg(F.expr("sort_array(collect_list(locator)) AS sample"))
 
 
 def comparison_key(text: Column | str) -> Column:
@@ -85,7 +83,7 @@ def normalized_duplicates(df: DataFrame, by: Sequence[str], locator: str = ROW_L
         .where("n > 1")
     )
     named = [f"{key} AS {quoted(f'{name}_key')}" for key, name in zip(keys, by)]
-    return join_null_safe(repeated, _lowest_locators(rows, keys), keys).selectExpr(*named, "n", "n_spellings", "sample")
+    return _with_samples(repeated, rows, keys).selectExpr(*named, "n", "n_spellings", "sample")
 
 
 def duplicate_clusters(df: DataFrame, identifiers: Sequence[str]) -> DataFrame:

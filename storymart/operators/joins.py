@@ -7,11 +7,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from storymart.functions.sql import quoted
 from storymart.runtime import fits_broadcast, materialize_measured
 
+FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampNTZType, TimestampType)
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on same-named columns, with nulls equal to each other. The left side's keys are kept."""
@@ -21,14 +23,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_table(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Prepare per-key results, in flat columns, to be joined back onto rows whose keys may be hot.
+    """Prepare per-key results to be joined back onto rows whose keys may be hot.
 
     The results are materialized and their bytes measured. If they fit the session's broadcast limit, the
     rows need no shuffle at all. If not, adaptive execution can split the hot keys, which it cannot do while
     one side of a join is still an aggregation. Also returns `n_rows` and the named SQL aggregates.
     """
-    texts = [quoted(field.name) for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = [str(8 * (len(df.columns) + 1)), *(f"coalesce(octet_length({text}), 0)" for text in texts)]
+    varying = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, FIXED_WIDTH)]
+    row_bytes = [str(8 * (len(df.columns) + 1)), *(f"nvl(octet_length(string({name})), 0)" for name in varying)]
     table, measured = materialize_measured(df, n_bytes=f"sum({' + '.join(row_bytes)})", **measures)
     small = fits_broadcast(df.sparkSession, measured["n_bytes"] or 0)
     return F.broadcast(table) if small else table, measured

@@ -20,6 +20,9 @@ EVENT_COLUMNS = ["search_id", "rank_no", "event_kind", "event_at"]
 # Each outcome keeps the distinct ranks that had an event of these kinds.
 RANK_SETS = {"clicked": "click", "useful": "useful", "applied": "apply"}
 
+# One search's events are spread over this many tasks until they have been reduced to those sets.
+SALTS = 16
+
 OUTCOME_TABLES = {
     OUTCOMES: """
         search_id bigint, searched_at timestamp_ntz, n_shown int,
@@ -89,7 +92,8 @@ def _with_events(outcomes: DataFrame, events: DataFrame, within_hours: int) -> D
         for name, kind in RANK_SETS.items()
     )
     news = (
-        events.join(outcomes.select(SEARCH_COLUMNS), "search_id")
+        events.selectExpr("*", f"pmod(hash(event_at), {SALTS}) AS salt")
+        .join(outcomes.selectExpr(*SEARCH_COLUMNS, f"explode(sequence(0, {SALTS - 1})) AS salt"), ["search_id", "salt"])
         .where(f"event_at BETWEEN searched_at AND searched_at + INTERVAL {within_hours} HOURS")
         .groupBy("search_id")
         .agg(*exprs(*new_ranks, "bool_or(event_kind = 'no_relevant') AS new_no_relevant"))
