@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from storymart.functions.numbers import best_first
 from storymart.functions.sql import exprs
@@ -89,8 +91,12 @@ def deal_tiles(rows: DataFrame, by: Sequence[str], n_tasks: int) -> GroupedData:
     """Group rows by `by` and `_tile`, dealing consecutive tiles to consecutive tasks.
 
     Tiles are small in bytes and large in work, so neither hashing nor sizing tasks by bytes would balance them.
+    Null arrays arrive as empty ones.
     """
     n_tasks = min(n_tasks, MOST_TASKS)
+    # The arrays of one side are null on the other, and Arrow takes quadratic time over a run of null arrays.
+    arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    rows = rows.withColumns({name: F.expr(f"nvl({name}, array())") for name in arrays})
     first_task = f"hash({', '.join(by)})" if by else "0"
     dealt = rows.selectExpr("*", f"int(pmod({first_task} + bigint(_tile), {n_tasks})) AS _task")
     return dealt.repartitionById(n_tasks, "_task").groupBy("_task", "_tile", *by)

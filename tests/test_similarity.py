@@ -18,7 +18,7 @@ def tiling(request, monkeypatch):
         monkeypatch.setattr(tiles, "QUERY_BLOCK_ROWS", 200)
         monkeypatch.setattr(tiles, "CORPUS_BLOCK_ROWS", 90)
         monkeypatch.setattr(similarity, "SUMMARY_BLOCK_ROWS", 90)
-        monkeypatch.setattr(cells, "SHARD_ROWS_PER_MATCH", 20)
+        monkeypatch.setattr(cells, "SHARD_ROWS", 150)
 
 
 def awkward_vectors(n: int, dim: int = 6) -> np.ndarray:
