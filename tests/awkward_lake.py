@@ -187,6 +187,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
                     "project_task": '{"es_ES": null, "en_US": "Twin"}',
                     "res.partner": '{"es_ES": "Cortado", "en_US"',
                     "Abstract": None,
+                    "search.log": '{"es_ES": "Sobra"}}',
                     "ir.model": '{"fr_FR": "Mod\\u00e8le"}',
                 }.items()
             )
