@@ -22,15 +22,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def lookup_table(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `per_key` onto `rows` so that a hot key is shared among as many tasks as a shuffle has.
+
+    The rows are salted by the SQL expression `spread_by`, and each row of `per_key` is copied only to the
+    salts that its key really has, so rare keys cost no copies. `rows` is read twice. Null keys match nothing.
+    """
+    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    copies = salted.select(*keys, "_salt").distinct().join(per_key, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_table(df: DataFrame, most_bytes: int = 0, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Prepare per-key results to be joined back onto rows whose keys may be hot.
 
     The results are materialized and their bytes measured. If they fit the session's broadcast limit, the
     rows need no shuffle at all. If not, adaptive execution can split the hot keys, which it cannot do while
     one side of a join is still an aggregation. Also returns `n_rows` and the named SQL aggregates.
+
+    `most_bytes` raises the limit where the rows are costly to shuffle, unless the session forbids broadcasts.
     """
     varying = [quoted(field.name) for field in df.schema if not isinstance(field.dataType, FIXED_WIDTH)]
     row_bytes = [str(8 * (len(df.columns) + 1)), *(f"nvl(octet_length(string({name})), 0)" for name in varying)]
     table, measured = materialize_measured(df, n_bytes=f"sum({' + '.join(row_bytes)})", **measures)
-    small = fits_broadcast(df.sparkSession, measured["n_bytes"] or 0)
+    n_bytes = measured["n_bytes"] or 0
+    small = fits_broadcast(df.sparkSession, 0 if n_bytes <= most_bytes else n_bytes)
     return F.broadcast(table) if small else table, measured
