@@ -41,7 +41,7 @@ def lookup_table(df: DataFrame, most_bytes: int = 0, **measures: str) -> tuple[D
 
     The results are materialized and their bytes measured. If they fit the session's broadcast limit, the
     rows need no shuffle at all. If not, adaptive execution can split the hot keys, which it cannot do while
-    one side of a join is still an aggregation. Also returns `n_rows` and the named SQL aggregates.
+    one side of a join is still an aggregation. Also returns `n_rows`, `is_broadcast` and the named SQL aggregates.
 
     `most_bytes` raises the limit where the rows are costly to shuffle, unless the session forbids broadcasts.
     """
@@ -50,4 +50,14 @@ def lookup_table(df: DataFrame, most_bytes: int = 0, **measures: str) -> tuple[D
     table, measured = materialize_measured(df, n_bytes=f"sum({' + '.join(row_bytes)})", **measures)
     n_bytes = measured["n_bytes"] or 0
     small = fits_broadcast(df.sparkSession, 0 if n_bytes <= most_bytes else n_bytes)
-    return F.broadcast(table) if small else table, measured
+    return F.broadcast(table) if small else table, {**measured, "is_broadcast": small}
+
+
+def join_lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", most_bytes: int = 0
+) -> DataFrame:
+    """Join `per_key` onto `rows` by broadcast where `lookup_table` finds it small, and else by `join_salted`."""
+    per_key, measured = lookup_table(per_key, most_bytes)
+    if measured["is_broadcast"]:
+        return rows.join(per_key, list(keys), how)
+    return join_salted(rows, per_key, keys, spread_by, how)
