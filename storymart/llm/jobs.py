@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 
 from storymart.llm.byte_bpe import ByteBpe
 from storymart.llm.exact_dedup import ExactDedup, normalized_text
+from storymart.llm.html_extraction import extract_main_text
+from storymart.llm.identifiers import DETECTORS
+from storymart.llm.language import train_language_identifier
 from storymart.llm.mixing import cycled_weights, mix_sources
+from storymart.llm.quality import train_quality_classifier
+from storymart.llm.sanitization import TERM_KIND, Sanitizer
 from storymart.llm.simhash import SimHashDedup
+from storymart.llm.toxicity import train_toxicity_classifier
+from storymart.llm.training import in_fold
 from storymart.sources.tables import scan_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Each model is trained without one fold of the documents, on which it can then be judged: (fold, of how many).
+HELD_OUT = {"quality": (2, 4), "toxic": (0, 5), "lang": (2, 4)}
+THRESHOLDS = {"quality": 0.7, "toxic": 0.5}
+
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with sources weighing 5, 2, 1, ..."""
@@ -47,6 +58,61 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good, as `labels.quality` marks it, and the decision at 0.7."""
+    docs = scan_table(spark, sf_dir, "documents")
+    classifier = train_quality_classifier(docs, training_labels(spark, sf_dir, "quality"))
+    return _decisions(docs, classifier.score("text"), "quality")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, as `labels.toxic` marks it, and the decision at 0.5."""
+    docs = scan_table(spark, sf_dir, "documents")
+    classifier = train_toxicity_classifier(docs, training_labels(spark, sf_dir, "toxic"))
+    return _decisions(docs, classifier.score("text"), "toxic")
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeliest language, of those that the `lang` column teaches, and its probability."""
+    docs = scan_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(*HELD_OUT["lang"]))
+    identifier = train_language_identifier(docs.where("NOT held_out"))
+    return identifier.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, the SHA-256 of their spans, and all spans as `kind:start:end`."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    sanitized = Sanitizer().sanitize(scan_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return sanitized.select(
+        "doc_id",
+        *(count(detector.kind) for detector in DETECTORS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TERM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text, and its length."""
+    return extract_main_text(scan_table(spark, sf_dir, "pages")).drop("path")
+
+
+def training_labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    """One column of `labels` as `doc_id` and `label`, without the fold that is held out."""
+    labels = scan_table(spark, sf_dir, "labels").where(~in_fold(*HELD_OUT[column]))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(docs: DataFrame, score: Column, column: str) -> DataFrame:
+    scored = docs.select("doc_id", in_fold(*HELD_OUT[column]).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLDS[column]).cast("int"))
+
+
 def _ids_sha256(token_ids: str) -> Column:
     """The digest of the ids as little-endian unsigned 32-bit integers."""
 
