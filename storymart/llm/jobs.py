@@ -27,6 +27,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 HELD_OUT = {"quality": (2, 4), "toxic": (0, 5), "lang": (2, 4)}
 THRESHOLDS = {"quality": 0.7, "toxic": 0.5}
 
+# What `exact_duplicates` returns, stated for DuckDB. The tests compare the two.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY squeezed) AS group_size,
+       row_number() OVER best = 1 AS kept, sha256(squeezed) AS text_sha256
+FROM (SELECT *, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS squeezed FROM documents)
+WINDOW best AS (PARTITION BY squeezed ORDER BY length(coalesce(text, '')) DESC, doc_id NULLS LAST)
+"""
+
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with sources weighing 5, 2, 1, ..."""
