@@ -22,11 +22,14 @@ from storymart.inspection.constraints import ForeignKey, Unique, enforce
 from storymart.operators.joins import lookup_table
 from storymart.operators.ranking import with_position
 from storymart.runtime import concurrently, materialize, spread, union_all
+from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
 from storymart.warehouse.loads import EMBEDDING_INPUTS
 
 RUNS, ITEMS, METRICS = RUN_TABLES = ("benchmark_runs", "benchmark_items", "benchmark_metrics")
 
+BY_RUN = id_range("run_id", n_ids=1)
+
 # Stored types of the measured values.
 STORED_TYPES = {
     "latency_ms": "decimal(12,3)",
@@ -54,7 +57,11 @@ def record_runs(store: Store, trials: DataFrame, notes: str | None = None) -> No
     """Store every run in `trials` that is not stored yet, and publish."""
     if RUNS in store:
         trials = trials.join(store.read(RUNS).select("run_id"), "run_id", "left_anti")
-    measured = materialize(measure_trials(spread(trials)))
+    record_new_runs(store, materialize(measure_trials(spread(trials))), notes)
+
+
+def record_new_runs(store: Store, measured: DataFrame, notes: str | None = None) -> None:
+    """Store and publish the runs in the result of `measure_trials`, each in a partition of its own."""
     headers = measured.groupBy("run_id").agg(
         *exprs(
             "min(called_at) AS created_at",
@@ -65,11 +72,12 @@ def record_runs(store: Store, trials: DataFrame, notes: str | None = None) -> No
             f"{string_literal(notes)} AS notes",
         )
     )
+    add = store.append if RUNS in store else partial(store.replace, partitioning=BY_RUN)
     added = concurrently(
         store.spark,
-        lambda: store.append(RUNS, headers),
-        lambda: store.append(ITEMS, _with_stored_types(item_stats(measured).selectExpr(*ITEM_COLUMNS))),
-        lambda: store.append(METRICS, _with_stored_types(model_metrics(measured))),
+        lambda: add(RUNS, headers),
+        lambda: add(ITEMS, _with_stored_types(item_stats(measured).selectExpr(*ITEM_COLUMNS))),
+        lambda: add(METRICS, _with_stored_types(model_metrics(measured))),
     )
     # The added runs are new, so their rows can only clash with each other.
     enforce(dict(zip(RUN_TABLES, added)), RUN_RULES)
@@ -108,11 +116,14 @@ def run_expiry(store: Store, keep_days: int = 14) -> DataFrame:
 
 
 def purge_runs(store: Store, run_ids: DataFrame) -> None:
-    """Rewrite the three tables without the runs in the column `run_id`, and publish."""
-    doomed, seen = lookup_table(run_ids.select("run_id"))
+    """Take the runs in the column `run_id` out of the three tables, and publish.
+
+    Their partitions become `unused_folders`, and the files of other runs stay as they are.
+    """
+    doomed, seen = lookup_table(run_ids.select("run_id"), partitions=f"collect_set({BY_RUN})")
     if seen["n_rows"]:
-        kept = {table: store.read(table).join(doomed, "run_id", "left_anti") for table in RUN_TABLES}
-        concurrently(store.spark, *(partial(store.replace, table, rows) for table, rows in kept.items()))
+        purge = partial(store.update, keys=doomed, partitions=seen["partitions"])
+        concurrently(store.spark, *(partial(purge, table) for table in RUN_TABLES))
         store.publish()
 
 

@@ -1,9 +1,10 @@
-"""The output folder of a job: Parquet tables that change together or not at all.
+"""The output folder of a job: partitioned Parquet tables that change together or not at all.
 
-Every write is an ordinary Spark write into a new, numbered subfolder. A small JSON listing says which
-subfolders make up each table, and a job publishes its work by adding the next listing. So a failed job changes
-nothing for readers, and an incremental job writes only the rows that changed. Nothing is ever overwritten or
-deleted; `unused_folders` says what a retention job may remove. A folder has one writer at a time.
+Every write is an ordinary partitioned Spark write into a new, numbered subfolder. A small JSON listing says which
+folders are each table's partitions now, and a job publishes its work by adding the next listing. So a failed job
+changes nothing for readers, a change rewrites only the partitions that it touches, and a read is a plain scan.
+Nothing is ever overwritten or deleted; `unused_folders` says what a retention job may remove. A folder has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storymart.functions.sql import exprs
+from storymart.operators.joins import join_null_safe
+from storymart.runtime import materialize_measured
 from storymart.sources.files import Folder
 
 # A stream publishes once per batch, so listings are shelved in subfolders that stay quick to list.
 LISTINGS_PER_SHELF = 500
 
-# A table is compacted when it has gathered more writes than this.
-MOST_WRITES = 32
+UNPARTITIONED = "0"
 
 
 class Store:
@@ -48,62 +51,79 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows: those of every write, less the keys that a later write dropped."""
-        if table not in self:
-            raise LookupError(f"{self.root} holds no table '{table}'")
-        entry = self._tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        if not (entry["rows"] and entry["drops"]):
-            return self._scan(schema, entry["rows"])
-        rows, drops = (self._scan(schema, entry[side], basePath=self._data).alias(side) for side in ("rows", "drops"))
-        superseded = ["rows._write < drops._write", *(f"rows.{name} <=> drops.{name}" for name in entry["key"])]
-        return rows.join(drops, F.expr(" AND ".join(superseded)), "left_anti").drop("_table", "_write")
-
-    def clear(self, table: str, schema: StructType | str) -> None:
+    def partitioning(self, table: str) -> str:
+        """The SQL expression that gives a row's partition as a whole number."""
+        return self._entry(table)["partitioning"]
+
+    def partitions_of(self, table: str, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` belong in. They need only the columns that the table is partitioned by."""
+        return [number for (number,) in rows.selectExpr(self.partitioning(table)).distinct().collect()]
+
+    def read(self, table: str, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        folders = self._entry(table)["folders"]
+        chosen = folders if partitions is None else map(str, partitions)
+        return self._scan(table, [folder for number in chosen for folder in folders.get(number, ())])
+
+    def read_near(self, table: str, rows: DataFrame) -> DataFrame:
+        """The part of the table that can hold the keys of `rows`. Other partitions are not even listed."""
+        return self.read(table, self.partitions_of(table, rows) if len(self._entry(table)["folders"]) > 1 else None)
+
+    def clear(self, table: str, schema: StructType | str, partitioning: str = UNPARTITIONED) -> None:
         """Make the table empty, creating it if need be."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables[table] = {"schema": schema.jsonValue(), "rows": [], "drops": []}
+        self._tables[table] = {"schema": schema.jsonValue(), "partitioning": partitioning, "folders": {}}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Like the other writes, returns them as read from their files."""
-        folder = self._write(table, rows)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "rows": [folder], "drops": []}
-        return self._scan(rows.schema, [folder])
+    def replace(self, table: str, rows: DataFrame, partitioning: str = UNPARTITIONED) -> DataFrame:
+        """Make `rows` the whole table, and return them as read from their files."""
+        written = self._write(table, rows, partitioning)
+        self.clear(table, rows.schema, partitioning)
+        return self._enlist(table, written)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, whose column names and types they must have."""
+    def append(self, table: str, rows: DataFrame, replacing: Iterable[int] = ()) -> DataFrame:
+        """Add `rows`, which must have the table's columns, and let go of the partitions in `replacing`."""
         if table not in self:
             self.clear(table, rows.schema)
         declared = StructType.fromJson(self._tables[table]["schema"]).simpleString()
         if declared != rows.schema.simpleString():
             raise ValueError(f"Table '{table}' has {declared}, not {rows.schema.simpleString()}")
-        folder = self._write(table, rows)
-        self._tables[table]["rows"].append(folder)
-        return self._scan(rows.schema, [folder])
+        written = self._write(table, rows, self.partitioning(table))
+        for number in replacing:
+            self._tables[table]["folders"].pop(str(number), None)
+        return self._enlist(table, written)
+
+    def update(
+        self, table: str, keys: DataFrame, rows: DataFrame | None = None, partitions: Sequence[int] | None = None
+    ) -> None:
+        """Put `rows`, if any, in place of the rows that equal one of `keys` in its columns, nulls included.
+
+        Only the `partitions` of the keys are rewritten; passing them saves looking them up. `keys` is read more
+        than once, and must hold the key of every row in `rows`.
+        """
+        partitions = self.partitions_of(table, keys) if partitions is None else partitions
+        if partitions:
+            kept = join_null_safe(self.read(table, partitions), keys, keys.columns, "left_anti")
+            self.append(table, kept if rows is None else kept.unionByName(rows), replacing=partitions)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add `rows` in place of all earlier rows with the same `key`. Null is a key like any other."""
-        written = self.append(table, rows)
-        self._drop(table, key, self._tables[table]["rows"][-1])
-        return written
-
-    def drop_keys(self, tables: Iterable[str], keys: DataFrame) -> DataFrame:
-        """Take from each of `tables` the rows that match a row of `keys` in all of its columns."""
-        folder = self._write("dropped_keys", keys)
-        for table in tables:
-            self._drop(table, keys.columns, folder)
-        return self._scan(keys.schema, [folder])
-
-    def compact(self, table: str) -> None:
-        """Rewrite the table in one piece, which spares its readers the join against dropped keys."""
-        self.replace(table, self.read(table))
+        """`update` by the rows' own `key`. The rows are computed once, and returned."""
+        rows, seen = materialize_measured(rows, partitions=f"collect_set({self.partitioning(table)})")
+        self.update(table, rows.select(*key), rows, seen["partitions"])
+        return rows
+
+    def synchronize(self, table: str, rows: DataFrame) -> None:
+        """Make `rows`, which are read twice, the whole table, rewriting the partitions whose checksums differ."""
+        number = F.expr(self.partitioning(table))
+        old, new = (
+            side.select(number.alias("number"), F.expr(f"{sign}CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20))"))
+            for side, sign in ((self.read(table), "-"), (rows, "+"))
+        )
+        balances = old.union(new).toDF("number", "digest").groupBy("number").agg(*exprs("sum(digest) AS balance"))
+        if differing := [row.number for row in balances.where("balance != 0").collect()]:
+            self.append(table, rows.where(number.isin(differing)), replacing=differing)
 
     def publish(self) -> None:
         """Show all writes and notes to readers at once. Fails if another writer has published meanwhile."""
-        for table, entry in list(self._tables.items()):
-            if len({*entry["rows"], *entry["drops"]}) > MOST_WRITES:
-                self.compact(table)
         listing = {
             "version": self._version + 1,
             "next_write": next(self._write_numbers),
@@ -115,14 +135,23 @@ class Store:
         self._version += 1
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no table uses any more: replaced rows and the leftovers of failed jobs."""
-        used = {folder for entry in self._tables.values() for folder in (*entry["rows"], *entry["drops"])}
-        found = (
-            f"{table}/{write}"
-            for table in Folder(self.spark, self._data).names()
-            for write in Folder(self.spark, f"{self._data}/{table}").names()
-        )
-        return [f"{self._data}/{folder}" for folder in found if folder not in used]
+        """Data folders that no table uses any more: replaced partitions and the leftovers of failed jobs."""
+        used = {folder for entry in self._tables.values() for own in entry["folders"].values() for folder in own}
+        partly_used = {folder.rsplit("/", depth)[0] for folder in used for depth in (1, 2)}
+
+        def unused_in(prefix: str) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self._data}/{prefix}").names():
+                if prefix + name in partly_used:
+                    yield from unused_in(f"{prefix}{name}/")
+                elif "=" in name and prefix + name not in used:
+                    yield f"{self._data}/{prefix}{name}"
+
+        return list(unused_in(""))
+
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise LookupError(f"{self.root} holds no table '{table}'")
+        return self._tables[table]
 
     def _latest_listing(self) -> dict:
         for shelf_name in reversed(Folder(self.spark, self._listings).names()):
@@ -131,17 +160,23 @@ class Store:
                 return json.loads(shelf.read_text(published[-1]))
         return {}
 
-    def _write(self, label: str, rows: DataFrame) -> str:
-        folder = f"_table={label}/_write={next(self._write_numbers)}"
-        rows.write.parquet(f"{self._data}/{folder}")
-        return folder
-
-    def _drop(self, table: str, key: Sequence[str], folder: str) -> None:
-        entry = self._tables[table]
-        if entry.setdefault("key", list(key)) != list(key):
-            raise ValueError(f"Table '{table}' is changed by {entry['key']}, not by {list(key)}")
-        entry["drops"].append(folder)
-
-    def _scan(self, schema: StructType, folders: Sequence[str], **options: str) -> DataFrame:
-        paths = (f"{self._data}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+    def _write(self, table: str, rows: DataFrame, partitioning: str) -> dict[str, str]:
+        """Write the rows and return the new folder of each partition that got any."""
+        folder = f"_table={table}/_write={next(self._write_numbers)}"
+        if partitioning == UNPARTITIONED:
+            rows.write.parquet(f"{self._data}/{folder}")
+            return {UNPARTITIONED: folder}
+        # Rebalancing gives a partition few files, and a hot one as many tasks as it needs.
+        numbered = rows.withColumn("_part", F.expr(partitioning)).hint("rebalance", "_part")
+        numbered.write.partitionBy("_part").parquet(f"{self._data}/{folder}")
+        names = Folder(self.spark, f"{self._data}/{folder}").names()
+        return {name.removeprefix("_part="): f"{folder}/{name}" for name in names if name.startswith("_part=")}
+
+    def _enlist(self, table: str, written: dict[str, str]) -> DataFrame:
+        for number, folder in written.items():
+            self._tables[table]["folders"].setdefault(number, []).append(folder)
+        return self._scan(table, written.values())
+
+    def _scan(self, table: str, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders))

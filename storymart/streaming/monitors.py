@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storymart.evaluation.metrics import TRIAL_KEY, trial_measures
 from storymart.functions.sql import exprs, quoted, string_literal
 from storymart.runtime import union_all
+from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
 from storymart.streaming.sinks import AVAILABLE_NOW, Trigger, start_aggregation, start_into_store
 from storymart.warehouse.tasks import DONE
@@ -45,7 +46,8 @@ def start_write_activity(
             )
         )
     )
-    return start_aggregation(counts, root, WRITE_ACTIVITY, ["write_day", "project_id"], state_partitions, trigger)
+    key = ["write_day", "project_id"]
+    return start_aggregation(counts, root, WRITE_ACTIVITY, key, "write_day", state_partitions, trigger)
 
 
 def start_model_health(
@@ -68,7 +70,8 @@ def start_model_health(
             )
         )
     )
-    return start_aggregation(figures, root, MODEL_HEALTH, ["model_id", "hour_start"], state_partitions, trigger)
+    key = ["model_id", "hour_start"]
+    return start_aggregation(figures, root, MODEL_HEALTH, key, "hour_start", state_partitions, trigger)
 
 
 def start_orphan_monitor(
@@ -91,4 +94,5 @@ def start_orphan_monitor(
         )
         store.upsert(ORPHAN_FINDINGS, findings.distinct(), ["change_id", "column_name"])
 
-    return start_into_store(changes, root, ORPHAN_FINDINGS, record_findings, {ORPHAN_FINDINGS: FINDING_SCHEMA}, trigger)
+    tables = {ORPHAN_FINDINGS: (FINDING_SCHEMA, id_range("change_id"))}
+    return start_into_store(changes, root, ORPHAN_FINDINGS, record_findings, tables, trigger)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from storymart.functions.sql import exprs
+from storymart.operators.joins import join_salted, lookup_table
 from storymart.runtime import concurrently, materialize, union_all
 from storymart.search.hybrid import DEFAULTS, SUGGESTION_SCHEMA, SUGGESTIONS, SearchSettings, Vectors, search
+from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
 from storymart.streaming.sinks import AVAILABLE_NOW, Trigger, start_into_store
 
@@ -20,10 +22,8 @@ EVENT_COLUMNS = ["search_id", "rank_no", "event_kind", "event_at"]
 # Each outcome keeps the distinct ranks that had an event of these kinds.
 RANK_SETS = {"clicked": "click", "useful": "useful", "applied": "apply"}
 
-# One search's events are spread over this many tasks until they have been reduced to those sets.
-SALTS = 16
-
-OUTCOME_TABLES = {
+BY_SEARCH = id_range("search_id")
+OUTCOME_SCHEMAS = {
     OUTCOMES: """
         search_id bigint, searched_at timestamp_ntz, n_shown int,
         clicked array<int>, useful array<int>, applied array<int>, no_relevant boolean""",
@@ -44,7 +44,8 @@ def start_ticket_search(
     def suggest(store: Store, batch: DataFrame) -> None:
         store.upsert(SUGGESTIONS, search(batch, index, vectors, settings), ["ticket_id"])
 
-    return start_into_store(tickets, root, SUGGESTIONS, suggest, {SUGGESTIONS: SUGGESTION_SCHEMA}, trigger)
+    tables = {SUGGESTIONS: (SUGGESTION_SCHEMA, id_range("ticket_id"))}
+    return start_into_store(tickets, root, SUGGESTIONS, suggest, tables, trigger)
 
 
 def start_search_outcomes(
@@ -54,26 +55,28 @@ def start_search_outcomes(
 
     A stream-to-stream join without a watermark would have to keep every event for ever. Here an event is
     folded into its search's sets of ranks at once, where a repeat changes nothing, and only the events that
-    are still waiting for their search are kept.
+    are still waiting for their search are kept. A batch reads and rewrites only the ranges of its search ids.
     """
     shown = log.selectExpr("search_id", "searched_at", "greatest(size(suggestions), 0) AS n_shown")
     arrivals = union_all([shown, feedback.select(EVENT_COLUMNS)])
 
     def fold(store: Store, batch: DataFrame) -> None:
         batch = materialize(batch.distinct())
-        earlier = store.read(OUTCOMES).join(batch.select("search_id").distinct(), "search_id", "left_semi")
+        ids, seen = lookup_table(batch.select("search_id").distinct(), partitions=f"collect_set({BY_SEARCH})")
+        touched = seen["partitions"]
+        earlier, waiting = (store.read(table, touched).join(ids, "search_id", "left_semi") for table in OUTCOME_SCHEMAS)
         fresh = batch.where("n_shown IS NOT NULL").select(SEARCH_COLUMNS).join(earlier, "search_id", "left_anti")
         searches = materialize(union_all([earlier, fresh]))
-        new_events = batch.where("n_shown IS NULL").select(EVENT_COLUMNS)
-        events = union_all([new_events, store.read(EARLY_EVENTS)])
+        events = union_all([batch.where("n_shown IS NULL").select(EVENT_COLUMNS), waiting])
+        still_waiting = events.join(searches, "search_id", "left_anti").distinct()
         concurrently(
             store.spark,
-            lambda: store.upsert(OUTCOMES, _with_events(searches, events, within_hours), ["search_id"]),
-            lambda: store.append(EARLY_EVENTS, new_events.join(searches, "search_id", "left_anti")),
-            lambda: store.drop_keys([EARLY_EVENTS], searches.select("search_id")),
+            lambda: store.update(OUTCOMES, ids, _with_events(searches, events, within_hours), touched),
+            lambda: store.update(EARLY_EVENTS, ids, still_waiting, touched),
         )
 
-    return start_into_store(arrivals, root, OUTCOMES, fold, OUTCOME_TABLES, trigger)
+    tables = {table: (schema, BY_SEARCH) for table, schema in OUTCOME_SCHEMAS.items()}
+    return start_into_store(arrivals, root, OUTCOMES, fold, tables, trigger)
 
 
 def search_outcomes(store: Store) -> DataFrame:
@@ -92,8 +95,7 @@ def _with_events(outcomes: DataFrame, events: DataFrame, within_hours: int) -> D
         for name, kind in RANK_SETS.items()
     )
     news = (
-        events.selectExpr("*", f"pmod(hash(event_at), {SALTS}) AS salt")
-        .join(outcomes.selectExpr(*SEARCH_COLUMNS, f"explode(sequence(0, {SALTS - 1})) AS salt"), ["search_id", "salt"])
+        join_salted(events, outcomes.select(SEARCH_COLUMNS), ["search_id"], "event_at")
         .where(f"event_at BETWEEN searched_at AND searched_at + INTERVAL {within_hours} HOURS")
         .groupBy("search_id")
         .agg(*exprs(*new_ranks, "bool_or(event_kind = 'no_relevant') AS new_no_relevant"))

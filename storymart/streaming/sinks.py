@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
 
 Trigger = Mapping[str, object]
@@ -25,20 +26,20 @@ def start_into_store(
     root: str,
     name: str,
     apply_batch: Callable[[Store, DataFrame], object],
-    tables: Mapping[str, StructType | str] | None = None,
+    tables: Mapping[str, tuple[StructType | str, str]] | None = None,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Apply each micro-batch to the store under `root` and publish it as one step.
 
     Progress is kept under `root` by `name`, so starting again resumes. A stop between publishing a batch and
-    recording the progress repeats that batch, so `apply_batch` must write by key. `tables` are created empty
-    if they do not exist. Aggregations pass on only the rows that a batch changed.
+    recording the progress repeats that batch, so `apply_batch` must write by key. `tables`, each a schema and
+    a partitioning, are created if they do not exist. Aggregations pass on only the rows that a batch changed.
     """
     spark = stream.sparkSession
     store = Store(spark, root)
     if absent := [table for table in tables or () if table not in store]:
         for table in absent:
-            store.clear(table, tables[table])
+            store.clear(table, *tables[table])
         store.publish()
 
     def publish_batch(batch: DataFrame, _: int) -> None:
@@ -51,9 +52,9 @@ def start_into_store(
 
 
 def start_aggregation(
-    figures: DataFrame, root: str, table: str, key: list[str], state_partitions: int | None, trigger: Trigger
+    figures: DataFrame, root: str, table: str, key: list[str], day: str, state_partitions: int | None, trigger: Trigger
 ) -> StreamingQuery:
-    """Keep the rows of a streaming aggregation by `key` current in `table`.
+    """Keep the rows of a streaming aggregation by `key` current in `table`, partitioned by weeks of `day`.
 
     The first start fixes the number of `state_partitions` for good, by default to the session's number of
     shuffle partitions. Each costs a file per batch however little it holds, and none is ever merged.
@@ -62,12 +63,13 @@ def start_aggregation(
     def upsert(store: Store, batch: DataFrame) -> None:
         store.upsert(table, batch, key)
 
+    by_week = id_range(f"unix_date(to_date({day}))", n_ids=7)
     # A query copies the session's settings as it starts, so the setting is changed for that moment only.
     conf = figures.sparkSession.conf
     with _starting:
         usual = conf.get(SHUFFLE_PARTITIONS)
         conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
         try:
-            return start_into_store(figures, root, table, upsert, {table: figures.schema}, trigger)
+            return start_into_store(figures, root, table, upsert, {table: (figures.schema, by_week)}, trigger)
         finally:
             conf.set(SHUFFLE_PARTITIONS, usual)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storymart.functions.times import utc_now
 from storymart.operators.joins import lookup_table
 from storymart.runtime import concurrently, materialize, union_all
+from storymart.sources.partitions import id_range, id_spacing
 from storymart.sources.schemas import TASK_COLUMNS
 from storymart.sources.store import Store
 from storymart.streaming.sinks import AVAILABLE_NOW, Trigger, start_into_store
@@ -25,7 +26,8 @@ def seed_tasks(tasks: DataFrame, root: str) -> None:
     """Start the task table under `root` from a dump, unless it has been started already."""
     store = Store(tasks.sparkSession, root)
     if TASKS not in store:
-        store.replace(TASKS, tasks.selectExpr(*TASK_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_deleted"))
+        rows = tasks.selectExpr(*TASK_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_deleted")
+        store.replace(TASKS, rows, id_range("id", id_spacing(tasks, "id")))
         store.publish()
 
 
@@ -38,8 +40,9 @@ def merge_changes(store: Store, changes: DataFrame) -> DataFrame:
     """Apply the changes that are newer than what the table has seen of their task, and return the new rows.
 
     A deleted task leaves a marked row behind, so that an older upsert that comes late cannot bring it back.
+    Only the id ranges that the changes name are read and rewritten.
     """
-    applied = store.read(TASKS).where("last_change_id IS NOT NULL").select("id", "last_change_id")
+    applied = store.read_near(TASKS, changes).where("last_change_id IS NOT NULL").select("id", "last_change_id")
     newer = (
         latest_changes(changes)
         .join(applied, "id", "left")
@@ -67,30 +70,30 @@ def start_warehouse_refresh(
         now = utc_now()
         written = merge_changes(store, batch)
         changed = written.selectExpr("id AS task_id")
-        before = store.read(STRUCTURE)
-        old, _ = concurrently(
-            store.spark, lambda: _touched_trees(before, written), lambda: store.drop_keys([STRUCTURE], changed)
-        )
+        old = _touched_trees(store, written)
         unchanged = old.join(changed, "task_id", "left_anti").selectExpr("task_id AS id", "parent_id", *WORDING_FLAGS)
         placed = place(union_all([unchanged, outline(written.where("NOT is_deleted"), since)]))
         affected = affected_groups(rooted(old), rooted(placed), written.select("id"))
+        nearby = store.read_near(TASKS, placed.selectExpr("task_id AS id")).where("NOT is_deleted")
         concurrently(
             store.spark,
-            lambda: replace_groups(store, affected, live_tasks(store), links, rooted(placed), now, since),
-            lambda: store.upsert(STRUCTURE, placed, ["task_id"]),
+            lambda: replace_groups(store, affected, nearby, links, rooted(placed), now, since),
+            lambda: store.update(STRUCTURE, changed.union(placed.select("task_id")), placed),
         )
 
     return start_into_store(changes, root, "warehouse_refresh", refresh, trigger=trigger)
 
 
-def _touched_trees(placed: DataFrame, written: DataFrame) -> DataFrame:
+def _touched_trees(store: Store, written: DataFrame) -> DataFrame:
     """The stored places of all tasks that the written rows can move.
 
     These are the trees that hold a written task or its new parent, the trees whose root has been waiting for
     a written task as its parent, and the tasks caught by cycles. Together with the written tasks they are
-    closed under both parent and child, so placing them alone gives what placing all tasks would.
+    closed under both parent and child, so placing them alone gives what placing all tasks would. A tree can
+    span any ids, so this is the one step that scans the whole structure, which holds no text.
     """
-    named = written.selectExpr("explode(array(id, parent_id)) AS named").distinct()
+    placed = store.read(STRUCTURE)
+    named, _ = lookup_table(written.selectExpr("explode(array(id, parent_id)) AS named").distinct())
     entrances = placed.where("root_id IS NOT NULL").selectExpr(
         "root_id", "explode(if(depth = 0, array_compact(array(task_id, parent_id)), array(task_id))) AS named"
     )

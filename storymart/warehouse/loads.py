@@ -11,12 +11,15 @@ import logging
 import time
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from storymart.functions.times import utc_now
 from storymart.inspection.constraints import ForeignKey, NotNull, Unique, enforce
-from storymart.runtime import concurrently, observed, spread
+from storymart.operators.joins import lookup_table
+from storymart.runtime import concurrently, spread
+from storymart.sources.partitions import id_range, id_spacing
 from storymart.sources.store import Store
 from storymart.sources.watermarks import read_watermark, write_watermark
 from storymart.warehouse.changes import affected_groups, source_watermark, written_after
@@ -73,6 +76,16 @@ class LoadReport:
         return json.dumps(asdict(self), default=datetime.isoformat)
 
 
+@dataclass(frozen=True)
+class Rebuild:
+    """The `groups` that a load dropped or rebuilt, and the partitions that it rewrote for them."""
+
+    groups: DataFrame
+    partitions: list[int]
+    n_rebuilt: int
+    n_removed: int
+
+
 def load_warehouse(
     tasks: DataFrame,
     links: DataFrame,
@@ -86,29 +99,30 @@ def load_warehouse(
     """Load the warehouse under `root` from the tasks and their assignee links, and log the report as JSON.
 
     'full' replaces groups and nodes and empties the embedding inputs. 'incremental' rebuilds the
-    `affected_groups` from all their members and drops their embedding inputs; other rows are not rewritten.
-    The new watermark comes from the tasks that were loaded, so no edit can slip in between.
+    `affected_groups` from all their members and drops their embedding inputs. The tables are partitioned by
+    ranges of group ids, and ranges without such a group are neither rewritten nor audited again. The new
+    watermark comes from the tasks that were loaded, so no edit can slip in between.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got '{mode}'")
     clock, now = time.monotonic(), now or utc_now()
     store = Store(tasks.sparkSession, root)
-    placed, before, after = concurrently(
+    is_incremental = mode == "incremental" and STRUCTURE in store
+    placed, before, after, spacing = concurrently(
         store.spark,
         lambda: place(outline(tasks, since)),
         lambda: read_watermark(store, process) if mode == "incremental" else None,
         lambda: source_watermark(tasks, since),
+        lambda: None if is_incremental else id_spacing(tasks, "id"),
     )
-    if mode == "incremental" and STRUCTURE in store:
-        n_rebuilt, n_removed = write_affected_groups(store, tasks, links, placed, before, now, since)
+    rebuild = None
+    if is_incremental:
+        rebuild = write_affected_groups(store, tasks, links, placed, before, now, since)
     else:
-        write_all_groups(store, tasks, links, placed, now, since)
-        n_rebuilt, n_removed = None, 0
+        write_all_groups(store, tasks, links, placed, spacing, now, since)
 
     n_rows, _ = concurrently(
-        store.spark,
-        lambda: enforce({table: store.read(table) for table in (GROUPS, NODES)}, WAREHOUSE_RULES),
-        lambda: write_watermark(store, process, after, now),
+        store.spark, lambda: _audit(store, rebuild), lambda: write_watermark(store, process, after, now)
     )
     report = LoadReport(
         mode=mode,
@@ -116,8 +130,8 @@ def load_warehouse(
         elapsed_seconds=round(time.monotonic() - clock, 3),
         watermark_before=before,
         watermark_after=after,
-        groups_rebuilt=n_rows[GROUPS] if n_rebuilt is None else n_rebuilt,
-        groups_removed=n_removed,
+        groups_rebuilt=rebuild.n_rebuilt if rebuild else n_rows[GROUPS],
+        groups_removed=rebuild.n_removed if rebuild else 0,
         group_rows=n_rows[GROUPS],
         node_rows=n_rows[NODES],
     )
@@ -128,17 +142,23 @@ def load_warehouse(
 
 
 def write_all_groups(
-    store: Store, tasks: DataFrame, links: DataFrame, placed: DataFrame, now: datetime, since: datetime = SCOPE_START
+    store: Store,
+    tasks: DataFrame,
+    links: DataFrame,
+    placed: DataFrame,
+    spacing: float,
+    now: datetime,
+    since: datetime = SCOPE_START,
 ) -> None:
-    """The writes of a full load, unpublished. `placed` is what `place` makes of the tasks."""
-    members = group_members(tasks, links, rooted(placed), since)
+    """The writes of a full load, unpublished. `placed` and `spacing` come from `place` and `id_spacing`."""
+    members, by_group = group_members(tasks, links, rooted(placed), since), id_range("group_id", spacing)
     concurrently(
         store.spark,
-        lambda: store.replace(GROUPS, group_table(members, now)),
-        lambda: store.replace(NODES, node_table(spread(members, "hu_id"), now)),
-        lambda: store.replace(STRUCTURE, placed),
+        lambda: store.replace(GROUPS, group_table(members, now), by_group),
+        lambda: store.replace(NODES, node_table(spread(members, "hu_id"), now), by_group),
+        lambda: store.replace(STRUCTURE, placed, id_range("task_id", spacing)),
     )
-    store.clear(EMBEDDING_INPUTS, EMBEDDING_INPUT_SCHEMA)
+    store.clear(EMBEDDING_INPUTS, EMBEDDING_INPUT_SCHEMA, by_group)
 
 
 def write_affected_groups(
@@ -149,16 +169,16 @@ def write_affected_groups(
     watermark: datetime,
     now: datetime,
     since: datetime = SCOPE_START,
-) -> tuple[int, int]:
-    """The writes of an incremental load, unpublished. Returns the numbers of groups rebuilt and removed."""
+) -> Rebuild:
+    """The writes of an incremental load, unpublished."""
     new = rooted(placed)
     affected = affected_groups(rooted(store.read(STRUCTURE)), new, written_after(tasks, watermark))
-    counts, _ = concurrently(
+    rebuild, _ = concurrently(
         store.spark,
         lambda: replace_groups(store, affected, tasks, links, new, now, since),
-        lambda: store.replace(STRUCTURE, placed),
+        lambda: store.synchronize(STRUCTURE, placed),
     )
-    return counts
+    return rebuild
 
 
 def replace_groups(
@@ -169,18 +189,30 @@ def replace_groups(
     structure: DataFrame,
     now: datetime,
     since: datetime = SCOPE_START,
-) -> tuple[int, int]:
-    """Drop all rows of the `affected` groups and add new ones for those that `structure` still holds.
+) -> Rebuild:
+    """Drop all rows of the `affected` groups and add new ones for those that `structure` still holds."""
+    affected, seen = lookup_table(
+        affected, rebuilt="count_if(still_exists)", partitions=f"collect_set({store.partitioning(GROUPS)})"
+    )
+    groups, partitions = affected.select("group_id"), seen["partitions"]
+    if partitions:
+        members = some_members(tasks, links, structure, groups, since)
+        fresh = {GROUPS: group_table(members, now), NODES: node_table(members, now), EMBEDDING_INPUTS: None}
+        concurrently(store.spark, *(partial(store.update, table, groups, fresh[table], partitions) for table in fresh))
+    return Rebuild(groups, partitions, seen["rebuilt"], seen["n_rows"] - seen["rebuilt"])
+
+
+def _audit(store: Store, rebuild: Rebuild | None) -> dict[str, int]:
+    """Enforce the rules on what a load wrote, and return the row counts of the whole tables.
 
-    Returns the numbers of groups rebuilt and removed.
+    A group and its nodes share a partition, so only a rebuilt node's id can clash with a row elsewhere.
     """
-    affected, tally = observed(affected, rebuilt="count_if(still_exists)", removed="count_if(NOT still_exists)")
-    dropped = store.drop_keys([GROUPS, NODES, EMBEDDING_INPUTS], affected.select("group_id"))
-    if tally.get["rebuilt"]:
-        members = some_members(tasks, links, structure, dropped, since)
-        concurrently(
-            store.spark,
-            lambda: store.append(GROUPS, group_table(members, now)),
-            lambda: store.append(NODES, node_table(members, now)),
-        )
-    return tally.get["rebuilt"], tally.get["removed"]
+    whole = {table: store.read(table) for table in (GROUPS, NODES)}
+    if rebuild is None:
+        return enforce(whole, WAREHOUSE_RULES)
+    written = {table: store.read(table, rebuild.partitions) for table in whole}
+    new_ids = written[NODES].join(rebuild.groups, "group_id", "left_semi").select("node_id")
+    written["rebuilt_nodes"] = whole[NODES].join(new_ids, "node_id", "left_semi")
+    rules = (*WAREHOUSE_RULES, Unique("rebuilt_nodes", ("node_id",)))
+    *counts, _ = concurrently(store.spark, whole[GROUPS].count, whole[NODES].count, lambda: enforce(written, rules))
+    return dict(zip(whole, counts))

@@ -60,9 +60,11 @@ def test_runs_are_recorded_once_and_purged_whole(spark, root):
     assert rows_of(runs.row_counts(Store(spark, root))) == [(2, 1, 6, 9), (8, 1, 6, 9)]
     assert rows_of(store.read(runs.ITEMS).where("ordinal = 1"), "string(latency_ms)") == [("0.667",)] * 2
     assert runs.next_run_id(store) == 9
+    kept_files = store.read(runs.ITEMS, [2]).inputFiles()
     for _ in range(2):
         runs.purge_runs(store, runs.run_expiry(store).where("expired"))
         assert rows_of(runs.row_counts(Store(spark, root))) == [(2, 1, 6, 9)]
+    assert store.read(runs.ITEMS).inputFiles() == kept_files
 
 
 def test_a_benchmark_sends_each_sampled_text_exactly_twice(spark, inputs, root):

@@ -11,9 +11,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from storymart.inspection import duplicates, keys, profiles
+from storymart.inspection.texts import text_profile
 from storymart.sources import database, exports
 from storymart.sources import store as store_module
 from storymart.sources.ingest import SchemaMismatch, land_dump
+from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
 from storymart.sources.tables import Lake
 from storymart.sources.watermarks import read_watermark
@@ -45,19 +48,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
     assert rows_of(Store(spark, root).read("t")) == [(1, "a")]
 
 
-def test_later_writes_win_before_and_after_the_table_is_rewritten(spark, root, monkeypatch):
+def test_later_writes_win_and_rewrite_only_their_partitions(spark, root, monkeypatch):
     monkeypatch.setattr(store_module, "LISTINGS_PER_SHELF", 2)
     store = Store(spark, root)
-    store.append("t", frame(spark, PAIRS, (None, "old"), (1, "old"), (2, "old"), (3, "old")))
+    old = frame(spark, PAIRS, (None, "old"), (1, "old"), (2, "old"), (30, "old"), (40, "old"))
+    store.replace("t", old, id_range("k", n_ids=10))
+    untouched = store.read("t", [3]).inputFiles()
     store.upsert("t", frame(spark, PAIRS, (None, "new"), (1, "new")), ["k"])
-    store.drop_keys(["t"], frame(spark, "k int", (1,), (2,)))
+    store.update("t", frame(spark, "k int", (1,), (2,), (40,)))
     store.append("t", frame(spark, PAIRS, (2, "back")))
-    for most_writes in (32, 2, 2):
-        monkeypatch.setattr(store_module, "MOST_WRITES", most_writes)
+    for _ in range(3):
         store.publish()
         store = Store(spark, root)
-        assert rows_of(store.read("t")) == [(None, "new"), (2, "back"), (3, "old")]
-    assert len(store.unused_folders()) == 4
+        assert rows_of(store.read("t")) == [(None, "new"), (2, "back"), (30, "old")]
+    assert len(store.unused_folders()) == 3
+
+    store.synchronize("t", frame(spark, PAIRS, (30, "old"), (50, "added")))
+    assert rows_of(store.read("t")) == [(30, "old"), (50, "added")]
+    assert store.read_near("t", frame(spark, "k int", (31,))).inputFiles() == untouched
 
 
 def test_a_second_writer_and_a_wrong_schema_are_refused(spark, root):
@@ -119,7 +127,7 @@ def test_landing_checks_every_table_before_it_writes(spark, tmp_path, root):
     assert {name: rows_of(df) for name, df in Lake(spark, root).items()} == {"good": [(1, None), (1, None)]}
 
 
-def test_an_incremental_extract_fetches_edits_and_notices_deletes(spark, root):
+def test_an_incremental_extract_fetches_edits_and_imports_and_notices_deletes(spark, root):
     # Derby ships with Spark and runs inside its JVM.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     erp = database.Database("jdbc:derby:memory:extract;create=true", renamed={"site_owner": "owner_id"}, connections=3)
@@ -134,14 +142,36 @@ def test_an_incremental_extract_fetches_edits_and_notices_deletes(spark, root):
     assert read_watermark(Store(spark, root), database.PROCESS) == WRITTEN
 
     unstamped = task(1, description="not fetched", owner_id=5, write_date=CREATED)
-    holds(unstamped, task(2, None, "edited", write_date=LATER), task(4, None, "undated", write_date=None), task(90))
+    edits = [task(2, None, "edited", write_date=LATER), task(4, None, "undated", write_date=None)]
+    holds(unstamped, *edits, task(90), *(task(n, None, "imported", write_date=CREATED) for n in (0, 50)))
     database.extract(spark, erp, root, "incremental")
     store = Store(spark, root)
     assert rows_of(store.read(database.TASKS), "id", "description", "owner_id") == [
+        (0, "imported", None),
         (1, None, 5),
         (2, "edited", None),
         (4, "undated", None),
+        (50, "imported", None),
         (90, None, None),
     ]
-    assert rows_of(store.read(database.LINKS), "task_id") == [(1,), (2,), (4,), (90,)]
+    assert rows_of(store.read(database.LINKS), "task_id") == [(0,), (1,), (2,), (4,), (50,), (90,)]
     assert read_watermark(store, database.PROCESS) == LATER
+
+
+def test_the_reports_accept_any_live_table(spark):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    erp = database.Database("jdbc:derby:memory:inspected;create=true", connections=2)
+    rows = [(1, "a", WRITTEN), (9, "a ", None), (None, "a", LATER), (9, None, None)]
+    frame(spark, "N bigint, Word string, seen timestamp_ntz", *rows).write.jdbc(erp.url, "Things")
+    live = database.LiveTables(spark, erp, "APP")
+    assert list(live) == ["things"] and "absent" not in live
+
+    things = live["things"]
+    assert rows_of(profiles.null_profile(things), "column_name", "n_null") == [("n", 1), ("seen", 2), ("word", 1)]
+    assert rows_of(duplicates.duplicates(things, ["word"], locator="n"), "word", "n") == [("a", 2)]
+    assert rows_of(keys.orphans(things, "word", things.where("word = 'a'"), "word"), "bad_value") == [("a ",)]
+    assert text_profile(things, "word").first().n_total == 4
+    assert profiles.column_profile(things, ["word"]).count() == 3
+    assert profiles.date_profile(things, "seen", ["month"]).count() == 3
+    with pytest.raises(AnalysisException, match="absent"):
+        profiles.column_profile(things, ["absent"])

@@ -12,11 +12,12 @@ from pyspark.errors import PySparkException
 
 from storymart.embeddings.inputs import load_inputs, refresh_inputs
 from storymart.inspection.constraints import ConstraintViolation
+from storymart.sources import partitions
 from storymart.sources.store import Store
 from storymart.sources.tables import read_table
 from storymart.sources.watermarks import WATERMARKS, read_watermark, write_watermark
 from storymart.warehouse.changes import apply_changes, soft_delete_merge
-from storymart.warehouse.loads import EMBEDDING_INPUTS, GROUPS, NODES, PROCESS, load_warehouse
+from storymart.warehouse.loads import EMBEDDING_INPUTS, GROUPS, NODES, PROCESS, STRUCTURE, load_warehouse
 from storymart.warehouse.structure import group_members, outline, task_structure
 from storymart.warehouse.tables import group_table, node_table
 from tests.building import CREATED, LATER, WRITTEN, frame, lake_table, links, rows_of, task, tasks
@@ -156,6 +157,30 @@ def test_an_incremental_load_rebuilds_only_affected_groups(spark, assignees, loa
     assert [refresh_inputs(spark, loaded), refresh_inputs(spark, loaded)] == [3, 0]
 
 
+def test_one_edit_rewrites_only_its_partitions_and_reads_need_no_shuffle(harsh_spark, root, monkeypatch):
+    def files() -> list[set[str]]:
+        return [set(Store(harsh_spark, root).read(table).inputFiles()) for table in (GROUPS, NODES, STRUCTURE)]
+
+    monkeypatch.setattr(partitions, "IDS_PER_PARTITION", 4)
+    rows = [task(n) for n in range(12)]
+    load_warehouse(tasks(harsh_spark, *rows), links(harsh_spark), root)
+    before = files()
+    rows[5] = task(5, 4)
+    report = load_warehouse(tasks(harsh_spark, *rows), links(harsh_spark), root, "incremental")
+    assert (report.group_rows, report.node_rows) == (11, 12)
+    assert [(len(old & new), len(new - old)) for old, new in zip(before, files())] == [(2, 1)] * 3
+    nodes = Store(harsh_spark, root).read(NODES)
+    assert rows_of(nodes.where("node_id != group_id"), "node_id", "group_id") == [(5, 4)]
+    assert nodes._jdf.queryExecution().sparkPlan().nodeName().startswith("Scan")
+
+
+def test_the_group_table_reads_its_members_once(members):
+    def n_scans(df) -> int:
+        return df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+    assert n_scans(group_table(members)) == n_scans(members)
+
+
 def test_a_stopped_or_rejected_load_leaves_the_warehouse_as_it_was(spark, assignees, loaded, monkeypatch):
     def visible() -> list:
         store = Store(spark, loaded)
