@@ -28,7 +28,8 @@ EXACT_TYPE = "decimal(32,20)"
 EXACT_LIMIT = "1e12"
 
 STATE_COUNTS = {"done_nodes": DONE, "in_progress_nodes": IN_PROGRESS, "canceled_nodes": CANCELED}
-LISTED_IDS = ("helpdesk_ticket_id", "sale_order_id", "sale_line_id", "owner_user_id", "assignee_user_id")
+LISTED_IDS = ("helpdesk_ticket_id", "sale_order_id", "sale_line_id", "owner_user_id")
+ID_LISTS = (*(f"{name}s" for name in LISTED_IDS), "assignee_user_ids")
 PARTNER_EVIDENCE = ("partner_source", "n_partners", "n_agreeing")
 
 
@@ -51,8 +52,21 @@ def group_facts(members: DataFrame) -> DataFrame:
     """One fixed-size row per group: whose it is, its size, dates, hours, progress and state counts.
 
     The partner is the anchor's, else the members' most frequent one, the lowest on ties. `partner_source`,
-    `n_partners` and `n_agreeing` show how it was chosen. Members are first summed per group and partner, so
-    the vote needs no table of counts in memory and no second pass.
+    `n_partners` and `n_agreeing` show how it was chosen.
+    """
+    return _rolled_up(members).drop(*ID_LISTS)
+
+
+def group_table(members: DataFrame, now: datetime | None = None) -> DataFrame:
+    """One row per group: its `group_facts`, its distinct linked ids as ascending lists, and the audit columns."""
+    return _rolled_up(members).drop(*PARTNER_EVIDENCE).select("*", *_audit_columns(now))
+
+
+def _rolled_up(members: DataFrame) -> DataFrame:
+    """All that is known of each group, from one pass over the members. Spark skips the lists that nobody reads.
+
+    Members are first summed per group and partner, so the vote needs no table of counts in memory, and repeated
+    ids are removed before either shuffle.
     """
     fits = f"abs(progress) < {EXACT_LIMIT}"
     exact = members.withColumns(
@@ -75,6 +89,8 @@ def group_facts(members: DataFrame) -> DataFrame:
             "count(progress) AS n_progress",
             *(f"count_if(state = '{state}') AS {name}" for name, state in STATE_COUNTS.items()),
             *added,
+            *(f"collect_set({name}) AS {name}s" for name in LISTED_IDS),
+            "array_distinct(flatten(collect_set(distinct_assignee_ids))) AS assignee_user_ids",
         )
     )
     per_group = per_partner.groupBy("group_id").agg(
@@ -88,6 +104,7 @@ def group_facts(members: DataFrame) -> DataFrame:
             "greatest(sum(n_progress), 1) AS n_progress",
             *(f"int(sum({name})) AS {name}" for name in STATE_COUNTS),
             *added,
+            *(f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}" for name in ID_LISTS),
         )
     )
     mean_progress = F.when(F.expr("wild_progress = 0"), _stored_progress("usual_progress / n_progress")).otherwise(
@@ -105,28 +122,10 @@ def group_facts(members: DataFrame) -> DataFrame:
             "n_partners",
             "coalesce(-chosen.lead, 0) AS n_agreeing",
         ),
+        *ID_LISTS,
     )
 
 
-def group_id_sets(members: DataFrame) -> DataFrame:
-    """Per group, its distinct tickets, sale orders, sale lines, owners and assignees as ascending lists.
-
-    Each task removes repeats before the shuffle, so a group never holds more than the ids that it returns.
-    """
-    return (
-        members.selectExpr("*", "explode_outer(distinct_assignee_ids) AS assignee_user_id")
-        .groupBy("group_id")
-        .agg(*exprs(*(f"sort_array(collect_set({name})) AS {name}s" for name in LISTED_IDS)))
-    )
-
-
-def group_table(members: DataFrame, now: datetime | None = None) -> DataFrame:
-    """One row per group: its `group_facts`, its `group_id_sets` and the audit columns."""
-    facts = group_facts(members).drop(*PARTNER_EVIDENCE)
-    # Both sides are already partitioned by group, and Spark drops an outer join whose lists nobody reads.
-    return facts.join(group_id_sets(members).hint("merge"), "group_id", "left").select("*", *_audit_columns(now))
-
-
 def _stored_progress(value: str) -> Column:
     clamped = f"least(greatest({value}, -{PROGRESS_LIMIT}), {PROGRESS_LIMIT})"
     return checked_decimal(f"if(abs({value}) < double('inf'), {clamped}, {value})", PROGRESS_TYPE, "progress")
