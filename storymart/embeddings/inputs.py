@@ -22,7 +22,6 @@ OWN_META = {
     SOLUTION: ("done_nodes", "in_progress_nodes", "canceled_nodes"),
     DESCRIPTION: ("group_id AS anchor_task_id", "group_id AS anchor_hu_id", "description_source"),
 }
-TEXT_COLUMNS = {FULL: "full_text", SOLUTION: "solution_text", DESCRIPTION: "description_text"}
 
 _REQUIRED = ("group_id", "embedding_type", "embedding_text", "embedded_at", "meta", "created_at", "updated_at")
 INPUT_RULES = (
@@ -37,15 +36,13 @@ def embedding_inputs(
     groups: DataFrame, nodes: DataFrame, now: datetime | None = None, min_anchor_chars: int = MIN_ANCHOR_CHARS
 ) -> DataFrame:
     """Three rows per group, one for each embedding type, stamped with `now`."""
-    texts = group_texts(groups, nodes, min_anchor_chars).withColumn("embedded_at", time_literal(now or utc_now()))
-    typed = [
-        F.struct(
-            *exprs(f"'{embedding_type}' AS embedding_type", f"{text} AS embedding_text"),
-            F.to_json(F.struct(*exprs(*COMMON_META, *OWN_META[embedding_type])), JSON_OPTIONS).alias("meta"),
-        )
-        for embedding_type, text in TEXT_COLUMNS.items()
-    ]
-    return texts.select("*", F.inline(F.array(*typed))).selectExpr(
+    texts = group_texts(groups, nodes, min_anchor_chars=min_anchor_chars)
+    metas = (
+        F.when(F.col("embedding_type") == name, F.to_json(F.struct(*exprs(*COMMON_META, *own)), JSON_OPTIONS))
+        for name, own in OWN_META.items()
+    )
+    stamped = texts.withColumn("embedded_at", time_literal(now or utc_now()))
+    return stamped.withColumn("meta", F.coalesce(*metas)).selectExpr(
         "group_id",
         "embedding_type",
         "embedding_text",
@@ -61,22 +58,25 @@ def embedding_inputs(
 def load_inputs(spark: SparkSession, root: str, now: datetime | None = None, **options) -> None:
     """Replace the embedding inputs of the warehouse under `root` with those of all its groups."""
     store = Store(spark, root)
-    store.replace(EMBEDDING_INPUTS, embedding_inputs(store.read(GROUPS), store.read(NODES), now, **options))
-    _check_and_publish(store)
+    rows = embedding_inputs(store.read(GROUPS), store.read(NODES), now, **options)
+    _check_and_publish(store, store.replace(EMBEDDING_INPUTS, rows, store.partitioning(GROUPS)), store.read(GROUPS))
 
 
 def refresh_inputs(spark: SparkSession, root: str, now: datetime | None = None, **options) -> int:
     """Add the inputs of the groups that have none, as after an incremental load. Returns how many groups."""
     store = Store(spark, root)
     covered = store.read(EMBEDDING_INPUTS).select("group_id")
-    lacking, seen = lookup_table(store.read(GROUPS).select("group_id").join(covered, "group_id", "left_anti"))
+    uncovered = store.read(GROUPS).select("group_id").join(covered, "group_id", "left_anti")
+    lacking, seen = lookup_table(uncovered, partitions=f"collect_set({store.partitioning(GROUPS)})")
     if seen["n_rows"]:
-        groups, nodes = (store.read(table).join(lacking, "group_id", "left_semi") for table in (GROUPS, NODES))
-        store.append(EMBEDDING_INPUTS, embedding_inputs(groups, nodes, now, **options))
-        _check_and_publish(store)
+        nearby = (store.read(table, seen["partitions"]) for table in (GROUPS, NODES))
+        groups, nodes = (rows.join(lacking, "group_id", "left_semi") for rows in nearby)
+        # These groups had no inputs, so the added rows can only clash with each other.
+        added = store.append(EMBEDDING_INPUTS, embedding_inputs(groups, nodes, now, **options))
+        _check_and_publish(store, added, groups)
     return seen["n_rows"]
 
 
-def _check_and_publish(store: Store) -> None:
-    enforce({table: store.read(table) for table in (EMBEDDING_INPUTS, GROUPS)}, INPUT_RULES)
+def _check_and_publish(store: Store, added: DataFrame, groups: DataFrame) -> None:
+    enforce({EMBEDDING_INPUTS: added, GROUPS: groups}, INPUT_RULES)
     store.publish()

@@ -5,11 +5,15 @@ Indexing is neutral: every text is whole and in a stable order. Weights and cuts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storymart.functions.sql import exprs
+from storymart.operators.joins import join_salted, lookup_table
 from storymart.operators.ranking import require_positive, with_running_total
-from storymart.runtime import materialize, materialize_measured, union_all
+from storymart.runtime import materialize, union_all
 from storymart.warehouse.tasks import DONE
 
 FULL, SOLUTION, DESCRIPTION = EMBEDDING_TYPES = ("full", "solution", "hu_description")
@@ -17,10 +21,23 @@ FULL, SOLUTION, DESCRIPTION = EMBEDDING_TYPES = ("full", "solution", "hu_descrip
 # An anchor with a shorter description is too poor to stand for its group alone.
 MIN_ANCHOR_CHARS = 80
 
-# Groups with more members are put together from segments that many tasks prepare. Only so many of the largest
-# are treated that way, which bounds their broadcast; none of the rest can hold a thousandth of the rows.
-LARGE_GROUP = 10_000
-MOST_LARGE_GROUPS = 1000
+# A group's members are sorted and merged in segments of about this many bytes, each by its own task.
+SEGMENT_BYTES = 1 << 22
+BYTES_PER_MEMBER = 64
+
+MEMBER_ORDER = ("depth", "create_date", "node_id")
+
+# Each body has a head and a tail. These conditions on a member `m` say whose descriptions they are made of.
+SECTIONS = {
+    FULL: ("true", "false"),
+    SOLUTION: ("m.is_done", "NOT m.is_done"),
+    DESCRIPTION: ("m.is_anchor", "m.is_child"),
+}
+MEMBER = f"""
+    struct({", ".join(MEMBER_ORDER)}, state <=> '{DONE}' AS is_done, node_id = group_id AS is_anchor,
+           parent_id <=> group_id AS is_child, description_clean AS text) AS m"""
+
+LENGTH_LIMITS = tuple(256 << doublings for doublings in range(8))
 
 PART_CHARS = 2000
 
@@ -43,33 +60,90 @@ SOLUTION_FACTS = {
 }
 
 
-def group_texts(groups: DataFrame, nodes: DataFrame, min_anchor_chars: int = MIN_ANCHOR_CHARS) -> DataFrame:
-    """The groups with their three texts, all from one shuffle of the members' descriptions.
+def group_texts(
+    groups: DataFrame,
+    nodes: DataFrame,
+    types: Sequence[str] = EMBEDDING_TYPES,
+    min_anchor_chars: int = MIN_ANCHOR_CHARS,
+) -> DataFrame:
+    """A row per group and `embedding_type`: the group's columns, its `body` and the `embedding_text` around it.
 
-    `full_text` has the group's facts, `full_body` (all descriptions by depth, creation and id) and its trace
-    ids. `solution_text` has the state counts and `solution_body` (the same, finished tasks first).
-    `description_text` is the anchor's description, and its children's too if `description_source` says so.
+    'full' has the group's facts, all descriptions by depth, creation and id, and its trace ids. 'solution' has
+    the state counts and the same descriptions, finished tasks first. 'hu_description' is the anchor's
+    description, and its children's too if `description_source` says so.
     """
-    with_children = f"length(anchor) < {min_anchor_chars} AND children != ''"
-    full_lines = [*_labelled(FULL_FACTS), "full_body", *_labelled(TRACE_IDS, "nullif(array_join({}, ', '), '')")]
-    return (
-        groups.join(_member_texts(groups, nodes).hint("merge"), "group_id")
-        .selectExpr("*", f"{_lines('done', 'open')} AS solution_body")
-        .selectExpr(
-            "* EXCEPT (done, open, anchor, children)",
-            f"{_lines(*full_lines)} AS full_text",
-            f"{_lines(*_labelled(SOLUTION_FACTS), 'solution_body')} AS solution_text",
-            f"if({with_children}, 'anchor_plus_children', 'anchor_only') AS description_source",
-            f"if({with_children}, {_lines('anchor', 'children')}, anchor) AS description_text",
-        )
+    with_children = f"length(head) < {min_anchor_chars} AND tail != ''"
+    framed = {
+        FULL: _lines(*_labelled(FULL_FACTS), "body", *_labelled(TRACE_IDS, "nullif(array_join({}, ', '), '')")),
+        SOLUTION: _lines(*_labelled(SOLUTION_FACTS), "body"),
+        DESCRIPTION: "body",
+    }
+    bodies = _sections(with_segments(nodes), types).selectExpr(
+        "group_id",
+        "embedding_type",
+        f"if({with_children}, 'anchor_plus_children', 'anchor_only') AS description_source",
+        f"if(embedding_type != '{DESCRIPTION}' OR {with_children}, {_lines('head', 'tail')}, head) AS body",
     )
+    by_type = " ".join(f"WHEN '{name}' THEN {framed[name]}" for name in types)
+    joined = groups.join(bodies.hint("merge"), "group_id")
+    return joined.selectExpr("*", f"CASE embedding_type {by_type} END AS embedding_text")
+
+
+def with_segments(nodes: DataFrame) -> DataFrame:
+    """Add the `segment` in which each description starts, by the running size of its group's ordered members.
+
+    It is null in the groups that fit one segment. Only sizes are sorted, never texts.
+    """
+    size = f"nvl(octet_length(description_raw), 0) + {BYTES_PER_MEMBER} AS size"
+    sizes = nodes.selectExpr("group_id", *MEMBER_ORDER, size)
+    totals = sizes.groupBy("group_id").agg(F.expr("sum(size) AS total"))
+    oversized, seen = lookup_table(totals.where(f"total > {SEGMENT_BYTES}").select("group_id"))
+    if not seen["n_rows"]:
+        return nodes.withColumn("segment", F.expr("bigint(NULL)"))
+    members = materialize(sizes.join(oversized, "group_id", "left_semi"))
+    starts = with_running_total(members, ["group_id"], MEMBER_ORDER, "size")
+    segments, _ = lookup_table(starts.selectExpr("node_id", f"(running_total - size) DIV {SEGMENT_BYTES} AS segment"))
+    return nodes.join(segments, "node_id", "left")
+
 
+def limit_curve(
+    nodes: DataFrame, limits: Sequence[int] = LENGTH_LIMITS, min_anchor_chars: int = MIN_ANCHOR_CHARS
+) -> DataFrame:
+    """What cutting the bodies of each `embedding_type` at each `limit_chars` would cost. No text is composed.
 
-def describing_nodes(nodes: DataFrame, min_anchor_chars: int = MIN_ANCHOR_CHARS) -> DataFrame:
-    """The nodes that `description_text` is made of. A job that wants no other text need pass no others."""
-    anchors = nodes.where("node_id = group_id")
-    poor = anchors.where(f"length(description_clean) < {min_anchor_chars}").select("group_id")
-    return anchors.unionByName(nodes.where("parent_id = group_id").join(poor, "group_id", "left_semi"))
+    Of `n_texts` bodies with `n_chars` in all, `n_over` are longer and lose `chars_lost`. `n_tasks_cut`
+    descriptions would lose their end or more, `n_done_cut` of them of finished tasks.
+    """
+    members = nodes.selectExpr("group_id", MEMBER, "length(description_clean) AS n")
+    members = materialize(members.withColumn("m", F.col("m").dropFields("text")).where("n > 0 OR m.is_anchor"))
+    poor = members.where(f"m.is_anchor AND n < {min_anchor_chars}").selectExpr("group_id", "true AS is_poor")
+    sections = (f"'{name}', CASE WHEN {head} THEN 0 WHEN {tail} THEN 1 END" for name, (head, tail) in SECTIONS.items())
+    pieces = (
+        join_salted(members, poor, ["group_id"], "m.node_id", "left")
+        .selectExpr("*", "m.*", f"stack({len(SECTIONS)}, {', '.join(sections)}) AS (embedding_type, section)")
+        .where(f"section = 0 OR section = 1 AND (embedding_type != '{DESCRIPTION}' OR is_poor)")
+        .drop("m")
+    )
+    # A piece accounts for its own characters and for the line break before it, unless it comes first.
+    placed = with_running_total(pieces, ["embedding_type", "group_id"], ["section", *MEMBER_ORDER], "n + int(n > 0)")
+    placed = placed.selectExpr("*", "running_total - 1 AS last", "greatest(running_total - n - 2, 0) AS before")
+    all_types = nodes.sparkSession.range(1).selectExpr(f"explode(array{EMBEDDING_TYPES}) AS embedding_type")
+    is_cut = "n > 0 AND last > limit_chars"
+    return (
+        union_all([placed, all_types])
+        .withColumn("limit_chars", F.explode(F.lit(sorted(set(limits)))))
+        .groupBy("embedding_type", "limit_chars")
+        .agg(
+            *exprs(
+                "count_if(is_anchor) AS n_texts",
+                f"count_if({is_cut} AND before <= limit_chars) AS n_over",
+                "sum(if(n > 0, last - before, 0)) AS n_chars",
+                f"sum(if({is_cut}, last - greatest(before, limit_chars), 0)) AS chars_lost",
+                f"count_if({is_cut}) AS n_tasks_cut",
+                f"count_if({is_cut} AND is_done) AS n_done_cut",
+            )
+        )
+    )
 
 
 def body_parts(nodes: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
@@ -80,8 +154,8 @@ def body_parts(nodes: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """
     require_positive(part_chars=part_chars)
     described = nodes.where("description_clean != ''")
-    sizes = described.selectExpr("group_id", "depth", "create_date", "node_id", "length(description_clean) + 1 AS size")
-    starts = with_running_total(materialize(sizes), ["group_id"], ["depth", "create_date", "node_id"], "size")
+    sizes = described.selectExpr("group_id", *MEMBER_ORDER, "length(description_clean) + 1 AS size")
+    starts = with_running_total(materialize(sizes), ["group_id"], MEMBER_ORDER, "size")
     return (
         described.join(starts.selectExpr("node_id", "running_total - size AS start"), "node_id")
         .groupBy("group_id", F.expr(f"start DIV {part_chars}"))
@@ -95,46 +169,30 @@ def body_parts(nodes: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     )
 
 
-def _member_texts(groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per group, the ordered descriptions of all, of the done and the open members, the anchor and its children.
+def _sections(nodes: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The `head` and the `tail` of each group's body of each type, from one shuffle of the descriptions.
 
-    A group's text is one value, so one task has to hold it in the end. For a large group that task only
-    joins finished segments, one per depth and day, and the members are sorted and merged elsewhere.
+    A body is one value, so one task has to hold it in the end. For a group of several segments that task only
+    strings together the finished segments of one type.
     """
-    texts = {
-        "full_body": "true",
-        "done": "m.is_done",
-        "open": "NOT m.is_done",
-        "anchor": "m.is_anchor",
-        "children": "m.is_child",
-    }
-    members = nodes.selectExpr(
-        "group_id",
-        f"""struct(depth, create_date, node_id, state <=> '{DONE}' AS is_done, node_id = group_id AS is_anchor,
-                   parent_id <=> group_id AS is_child, description_clean AS text) AS member""",
-    )
 
-    def merge(rows: DataFrame, *keys: str) -> DataFrame:
-        joined = (
-            f"array_join(filter(members, m -> m.text != '' AND {selected}).text, '\\n') AS {name}"
-            for name, selected in texts.items()
-        )
-        ordered = rows.groupBy(*keys).agg(F.expr("sort_array(collect_list(member)) AS members"))
-        return ordered.selectExpr(*keys, *joined)
+    def joined(selected: str) -> str:
+        return f"array_join(filter(members, m -> m.text != '' AND {selected}).text, '\\n')"
 
-    largest = groups.where(f"node_count > {LARGE_GROUP}").orderBy(F.desc("node_count")).limit(MOST_LARGE_GROUPS)
-    large, seen = materialize_measured(largest.selectExpr("group_id", "true AS is_large"))
-    if not seen["n_rows"]:
-        return merge(members, "group_id")
-
-    segment = "if(is_large, struct(member.depth, to_date(member.create_date)), NULL) AS segment"
-    segmented = members.join(F.broadcast(large), "group_id", "left").selectExpr("*", segment)
-    segments = merge(segmented, "group_id", "segment")
+    typed = ", ".join(f"'{name}', {', '.join(map(joined, SECTIONS[name]))}" for name in types)
+    segments = (
+        nodes.selectExpr("group_id", "segment", MEMBER)
+        .where(" OR ".join(condition for name in types for condition in SECTIONS[name]))
+        .groupBy("group_id", "segment")
+        .agg(F.expr("sort_array(collect_list(m)) AS members"))
+        .selectExpr("group_id", "segment", f"stack({len(types)}, {typed}) AS (embedding_type, head, tail)")
+    )
+    strung = (f"array_join(array_remove(parts.{name}, ''), '\\n') AS {name}" for name in ("head", "tail"))
     stitched = (
         segments.where("segment IS NOT NULL")
-        .groupBy("group_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(segment, {', '.join(texts)}))) AS parts"))
-        .selectExpr("group_id", *(f"array_join(array_remove(parts.{name}, ''), '\\n') AS {name}" for name in texts))
+        .groupBy("group_id", "embedding_type")
+        .agg(F.expr("sort_array(collect_list(struct(segment, head, tail))) AS parts"))
+        .selectExpr("group_id", "embedding_type", *strung)
     )
     return union_all([segments.where("segment IS NULL").drop("segment"), stitched])
 

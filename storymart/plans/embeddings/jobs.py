@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storymart.embeddings import latent, vectors
 from storymart.embeddings.encoders import HashingEncoder
 from storymart.embeddings.inputs import embedding_inputs, load_inputs, refresh_inputs
-from storymart.embeddings.texts import FULL_FACTS, body_parts, describing_nodes, group_texts
+from storymart.embeddings.texts import DESCRIPTION, FULL, FULL_FACTS, SOLUTION, body_parts, group_texts, limit_curve
 from storymart.functions.times import time_literal, utc_now
 from storymart.functions.vectors import l2_norm
 from storymart.plans import inputs
@@ -24,8 +24,8 @@ OWNERS = ("group_id", "project_id", "partner_id")
 
 def full_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's facts, all its descriptions and its trace ids as one text."""
-    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir))
-    return texts.selectExpr(*FULL_FACTS, "full_body AS body", "full_text AS embedding_text")
+    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir), [FULL])
+    return texts.select(*FULL_FACTS, "body", "embedding_text")
 
 
 def full_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,29 +36,32 @@ def full_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solution_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's resolution text, with finished tasks first."""
-    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir))
-    return texts.selectExpr(
-        *OWNERS, *STATE_COUNTS, "max_write_date", "solution_body AS body", "solution_text AS embedding_text"
-    )
+    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir), [SOLUTION])
+    return texts.select(*OWNERS, *STATE_COUNTS, "max_write_date", "body", "embedding_text")
 
 
 def description_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's intent: the anchor's description, and its children's if that is poor."""
-    groups, nodes = inputs.groups_and_nodes(spark, data_dir)
-    texts = group_texts(groups, describing_nodes(nodes))
-    return texts.selectExpr(*OWNERS, "max_write_date", "description_source", "description_text AS embedding_text")
+    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir), [DESCRIPTION])
+    return texts.select(*OWNERS, "max_write_date", "description_source", "embedding_text")
+
 
+def text_limit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each length limit from 256 to 32,768 characters would cut from the three texts, so as to choose one."""
+    _, nodes = inputs.groups_and_nodes(spark, data_dir)
+    return limit_curve(nodes)
 
-def embedding_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def embedding_input_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a warehouse, fill its embedding-input table and return that."""
-    root = inputs.loaded_warehouse(spark, data_dir)
+    root = inputs.loaded_warehouse(spark, data_dir, output)
     load_inputs(spark, root)
     return Store(spark, root).read(EMBEDDING_INPUTS)
 
 
-def embedding_input_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_input_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the embedding inputs that an incremental load dropped and return all, marking the `refreshed`."""
-    root, current = inputs.warehouse_and_current_tasks(spark, data_dir)
+    root, current = inputs.warehouse_and_current_tasks(spark, data_dir, output)
     load_inputs(spark, root)
     load_warehouse(current, inputs.links(spark, data_dir), root, "incremental")
     now = utc_now()
@@ -76,10 +79,10 @@ def embedding_input_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode every embedding text with the offline model and return the stored vectors."""
     texts = embedding_inputs(*inputs.groups_and_nodes(spark, data_dir))
-    stored = vectors.build_vector_index(texts, HashingEncoder(64), scratch_folder(spark, "vectors"))
+    stored = vectors.build_vector_index(texts, HashingEncoder(64), output or scratch_folder(spark, "vectors"))
     return stored.select(
         *vectors.VECTOR_KEY,
         "project_id",
@@ -90,21 +93,22 @@ def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vector_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_index_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the vector store with the groups, keep what is fresh and list what must be embedded again."""
     groups = group_facts(group_members(inputs.tasks(spark, data_dir)))
     stored = read_table(spark, data_dir, "group_vector")
-    return vectors.sync_vector_index(groups, stored, scratch_folder(spark, "vectors"))
+    return vectors.sync_vector_index(groups, stored, output or scratch_folder(spark, "vectors"))
 
 
-def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Divide the stored full vectors into sixteen themes."""
-    return vectors.cluster_vectors(read_table(spark, data_dir, "group_vector"), scratch_folder(spark, "clusters"))
+    stored = read_table(spark, data_dir, "group_vector")
+    return vectors.cluster_vectors(stored, output or scratch_folder(spark, "clusters"))
 
 
-def learned_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_text_encoder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store an encoder from all task descriptions, and encode each of them with it."""
     texts = materialize(latent.with_terms(inputs.tasks(spark, data_dir), "description")).where("size(terms) > 0")
     model = latent.train(texts)
-    latent.save(spark, model, scratch_folder(spark, "text_encoder"))
+    latent.save(spark, model, output or scratch_folder(spark, "text_encoder"))
     return latent.encode(texts, model)
