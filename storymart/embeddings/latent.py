@@ -2,7 +2,8 @@
 
 It is latent semantic analysis (Deerwester et al., 1990): texts are TF-IDF vectors, and the model is their
 leading directions, found by randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Training
-makes a few passes over all texts. Only the model, whose size is fixed by its parameters, leaves the cluster.
+makes a few passes over all texts. Every term counts: terms are hashed into a fixed number of slots, so the model,
+which alone leaves the cluster, has a fixed size however large the vocabulary is.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from storymart.sources.store import Store
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TERM_VECTORS = "term_vectors"
+TERM_SLOTS = 1 << 16
 
 # Directions followed beyond those that are kept, which makes the kept ones converge sooner.
 SPARE_DIRECTIONS = 8
@@ -38,7 +40,7 @@ SENT_AS = np.float32
 
 @dataclass(frozen=True)
 class LatentModel:
-    """The known `terms`, their `idf`, and one row of `directions` per dimension with a weight for each term."""
+    """The slots of the known `terms`, their `idf`, and per dimension a row of `directions` with their weights."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -61,19 +63,19 @@ class LatentModel:
 
 
 def with_terms(df: DataFrame, column: str, keep: tuple[str, ...] = ("id",)) -> DataFrame:
-    """The `keep` columns and `terms`, the terms of the text in `column` without its markup."""
-    return spread(df.select(*keep, column)).select(*keep, terms_of(plain_text(column)).alias("terms"))
+    """The `keep` columns and `terms`, the slot of each term of the text in `column` without its markup."""
+    slots = F.transform(terms_of(plain_text(column)), lambda term: F.pmod(F.xxhash64(term), TERM_SLOTS).cast("int"))
+    return spread(df.select(*keep, column)).select(*keep, slots.alias("terms"))
 
 
-def train(texts: DataFrame, dim: int = 64, vocabulary_size: int = 1 << 15, passes: int = 3) -> LatentModel:
-    """Learn `dim` directions from the `terms` of all `texts`, over the terms that most texts hold.
+def train(texts: DataFrame, dim: int = 64, passes: int = 3) -> LatentModel:
+    """Learn `dim` directions from all `terms` of all `texts`.
 
     `texts` is read once for the vocabulary and once per pass, so it should be materialized.
     """
     # Every text also holds the null term, whose count is thus the number of texts.
-    held = texts.selectExpr("explode(array_append(array_distinct(terms), string(NULL))) AS term")
-    commonest = held.groupBy("term").count().orderBy(F.desc("count"), F.asc_nulls_first("term"))
-    vocabulary = commonest.limit(vocabulary_size + 1).toArrow()
+    held = texts.selectExpr("explode(array_append(array_distinct(terms), int(NULL))) AS term")
+    vocabulary = held.groupBy("term").count().toArrow().sort_by("term", null_placement="at_start")
     counts = vocabulary["count"].to_numpy()
     terms, idf = vocabulary["term"].combine_chunks()[1:], np.log((counts[:1] + 1) / counts[1:])
 
@@ -97,7 +99,7 @@ def encode(texts: DataFrame, model: LatentModel) -> DataFrame:
 
 
 def save(spark: SparkSession, model: LatentModel, root: str) -> None:
-    """Store the model under `root` as a table with one row per term."""
+    """Store the model under `root` as a table with one row per known slot."""
     store = Store(spark, root)
     table = pa.table({"term": model.terms, "idf": model.idf, "vector": vector_column(model.directions.T)})
     store.replace(TERM_VECTORS, spark.createDataFrame(table))
