@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
 TEXTS_PER_CALL = 64
-TRIGRAMS_AT_ONCE = 1 << 13
+TRIGRAMS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -34,17 +35,23 @@ class HashingEncoder:
 
     dim: int = 64
 
+    @property
+    def model(self) -> str:
+        return f"hashing-{self.dim}"
+
     def __call__(self, texts: list[str]) -> np.ndarray:
-        vectors = np.zeros((len(texts), self.dim))
-        for vector, text in zip(vectors, texts):
-            padded = np.frombuffer(f"\x02\x02{text}\x03".encode(), np.uint8)
-            for start in range(0, len(padded) - 2, TRIGRAMS_AT_ONCE):
-                data = padded[start : start + TRIGRAMS_AT_ONCE + 2].astype(np.uint64)
-                hashes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * 0x9E3779B97F4A7C15
-                # Weights are real numbers rather than signs, so the trigrams of a text do not cancel to zero.
-                weights = (hashes >> 16 & 0xFFFFFF) - 0xFFFFFF / 2
-                vector += np.bincount((hashes >> 40).astype(np.int64) % self.dim, weights, self.dim)
-        return unit_length(vectors)
+        padded = pc.binary_join_element_wise("\x02\x02", pa.array(texts, pa.string()), "\x03", "")
+        ends = pc.binary_length(padded).to_numpy().cumsum()
+        stream = np.frombuffer(padded.buffers()[2], np.uint8, ends[-1])
+        cells = np.zeros(len(texts) * self.dim)
+        for start in range(0, len(stream) - 2, TRIGRAMS_AT_ONCE):
+            data = stream[start : start + TRIGRAMS_AT_ONCE + 2].astype(np.uint64)
+            owner = np.arange(len(texts)).repeat(np.diff(ends.clip(start, start + len(data)), prepend=start))
+            hashes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * 0x9E3779B97F4A7C15
+            # Weights are real numbers rather than signs, so the trigrams of a text do not cancel to zero.
+            weights = ((hashes >> 16 & 0xFFFFFF) - 0xFFFFFF / 2) * (owner[:-2] == owner[2:])
+            cells += np.bincount(owner[2:] * self.dim + (hashes >> 40).astype(np.int64) % self.dim, weights, len(cells))
+        return unit_length(cells.reshape(len(texts), self.dim))
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,11 @@ class ServedEncoder:
         return answer.get("embeddings") or [answer.get("embedding")]
 
 
+def model_name(encoder: Encoder) -> str:
+    """What a model is known by in a vector index: its attribute `model`, else the name of its function or class."""
+    return getattr(encoder, "model", None) or getattr(encoder, "__qualname__", type(encoder).__qualname__)
+
+
 def encode_checked(encoder: Encoder, texts: list[str]) -> np.ndarray:
     """The model's answer as a matrix. Anything but one finite vector per text, all of one size, is an error."""
     answer = encoder(texts)

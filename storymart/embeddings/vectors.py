@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymart.embeddings.encoders import Encoder, embedding_of
+from storymart.embeddings.encoders import Encoder, embedding_of, model_name
 from storymart.embeddings.texts import EMBEDDING_TYPES, FULL
 from storymart.operators.cells import SEED, unit_features
-from storymart.runtime import concurrently, local_rows, materialize, observed, scratch_folder
-from storymart.sources.files import Folder
+from storymart.runtime import concurrently, local_rows, materialize, materialize_measured, scratch_folder
+from storymart.sources.partitions import id_range, id_spacing
 from storymart.sources.store import Store
 
 VECTORS = "vectors"
@@ -25,42 +25,80 @@ VECTOR_KEY = ["group_id", "embedding_type"]
 CENTRE_SCHEMA = "cluster_no int, centre array<double>"
 
 # A stop costs at most the model calls of one instalment.
-TEXTS_PER_INSTALMENT = 50_000_000
-TEXTS_PER_FILE = 50_000
+TEXTS_PER_INSTALMENT = 100_000
+LEAST_TEXTS_PER_TASK = 256
+
+
+class ModelMismatch(ValueError):
+    """Vectors of two models, which cannot be compared, would meet in one index."""
 
 
 def build_vector_index(
-    inputs: DataFrame, encoder: Encoder, root: str, texts_per_instalment: int = TEXTS_PER_INSTALMENT
+    inputs: DataFrame,
+    encoder: Encoder,
+    root: str,
+    texts_per_instalment: int = TEXTS_PER_INSTALMENT,
+    reencode: bool = False,
 ) -> DataFrame:
     """Encode the embedding inputs that have text but no vector under `root`, and return all stored vectors.
 
     The work is published in instalments, so a job that was stopped goes on where it left off. A vector keeps
-    its input's `embedded_at`, the moment up to which it reflects the group.
+    its input's `embedded_at`, the moment up to which it reflects the group. The index remembers its model's
+    name and size and refuses another, unless `reencode` allows it to start afresh with the new model.
     """
     store = Store(inputs.sparkSession, root)
-    pending = inputs.where("embedding_text != ''").select(
-        *VECTOR_KEY, "project_id", "partner_id", "embedded_at", "embedding_text"
-    )
+    if VECTORS in store and reencode and store.notes.get("model") != model_name(encoder):
+        store.clear(VECTORS, store.read(VECTORS).schema, store.partitioning(VECTORS))
+        store.notes.update(model=model_name(encoder), dim=None)
+    pending = texts_to_encode(inputs)
+    if VECTORS in store:
+        _require_model(store, encoder)
+        pending = pending.join(store.read(VECTORS), VECTOR_KEY, "left_anti")
+    pending, seen = materialize_measured(pending, as_table=True)
+    spacing = id_spacing(pending, "group_id")
     if VECTORS not in store:
         columns = pending.selectExpr("* EXCEPT (embedding_text)", "CAST(NULL AS array<double>) AS embedding")
-        store.clear(VECTORS, columns.schema)
-    stored = store.read(VECTORS)
-    embedding = embedding_of("embedding_text", encoder).cast(dict(stored.dtypes)["embedding"])
+        store.clear(VECTORS, columns.schema, id_range("group_id", spacing))
+        store.notes.update(model=model_name(encoder), dim=None)
 
-    for instalment in _instalments(pending.join(stored, VECTOR_KEY, "left_anti"), texts_per_instalment):
-        store.append(VECTORS, instalment.withColumn("embedding", embedding).drop("embedding_text"))
+    n_texts = min(seen["n_rows"], texts_per_instalment)
+    fits_one = n_texts == seen["n_rows"]
+    for instalment in [pending] if fits_one else _instalments(pending, id_range("group_id", spacing, n_texts)):
+        store.append(VECTORS, encode_for(store, instalment, n_texts, encoder))
         store.publish()
     return store.read(VECTORS)
 
 
-def _instalments(rows: DataFrame, most_rows: int) -> list[DataFrame]:
-    """Write `rows` once and deal the files into instalments of about `most_rows` each."""
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "pending")
-    counted, tally = observed(rows, n_rows="count(*)")
-    counted.write.option("maxRecordsPerFile", min(most_rows, TEXTS_PER_FILE)).parquet(folder)
-    files = [f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".parquet")]
-    n_instalments = max(1, math.ceil(tally.get["n_rows"] / most_rows))
-    return [spark.read.schema(rows.schema).parquet(*files[i::n_instalments]) for i in range(n_instalments)]
+def texts_to_encode(inputs: DataFrame) -> DataFrame:
+    """The embedding inputs that have a text, with the columns that a vector keeps."""
+    columns = (*VECTOR_KEY, "project_id", "partner_id", "embedded_at", "embedding_text")
+    return inputs.where("embedding_text != ''").select(*columns)
+
+
+def encode_for(store: Store, texts: DataFrame, n_texts: int, encoder: Encoder) -> DataFrame:
+    """About `n_texts` of the `texts_to_encode` as rows for the store's index, whose model must be `encoder`."""
+    _require_model(store, encoder)
+    embedding = embedding_of("embedding_text", encoder).cast(dict(store.read(VECTORS, []).dtypes)["embedding"])
+    n_tasks = min(1 + n_texts // LEAST_TEXTS_PER_TASK, store.spark.sparkContext.defaultParallelism)
+    encoded = texts.repartition(n_tasks, *VECTOR_KEY).withColumn("embedding", embedding).drop("embedding_text")
+    encoded, seen = materialize_measured(encoded, sizes="collect_set(size(embedding))")
+    sizes = {*seen["sizes"], store.notes.get("dim")} - {None}
+    if len(sizes) > 1:
+        raise ModelMismatch(f"The vectors of '{model_name(encoder)}' would have the sizes {sorted(sizes)}")
+    store.notes["dim"] = next(iter(sizes), None)
+    return encoded
+
+
+def _require_model(store: Store, encoder: Encoder) -> None:
+    if store.notes.get("model") != model_name(encoder):
+        raise ModelMismatch(f"{store.root} holds vectors of '{store.notes.get('model')}', not '{model_name(encoder)}'")
+
+
+def _instalments(rows: DataFrame, partitioning: str) -> Iterator[DataFrame]:
+    """`rows` one partition at a time, written once so that no instalment reads another's texts."""
+    scratch = Store(rows.sparkSession, scratch_folder(rows.sparkSession, "pending"))
+    written = scratch.replace(WORK_LIST, rows, partitioning)
+    return (scratch.read(WORK_LIST, [number]) for number in sorted(scratch.partitions_of(WORK_LIST, written)))
 
 
 def vector_status(groups: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -78,16 +116,23 @@ def vector_status(groups: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def sync_vector_index(groups: DataFrame, vectors: DataFrame, root: str) -> DataFrame:
+def sync_vector_index(groups: DataFrame, vectors: DataFrame, root: str, model: str | None = None) -> DataFrame:
     """Store only the fresh vectors under `root`, with the keys to embed again, and return the `vector_status`.
 
-    `build_vector_index` on the same folder then encodes just that work list.
+    `build_vector_index` on the same folder then encodes just that work list. Where `vectors` come from
+    elsewhere, name their `model`, or nothing can be added to them.
     """
     store = Store(groups.sparkSession, root)
     status = materialize(vector_status(groups, vectors))
     fresh = vectors.join(status.where("status = 'fresh'"), VECTOR_KEY, "left_semi")
     work = status.where("status IN ('missing', 'stale')").select(*VECTOR_KEY, "status")
-    concurrently(store.spark, lambda: store.replace(VECTORS, fresh), lambda: store.replace(WORK_LIST, work))
+    stored, _ = concurrently(
+        store.spark,
+        lambda: store.replace(VECTORS, fresh, id_range("group_id", id_spacing(status, "group_id"))),
+        lambda: store.replace(WORK_LIST, work),
+    )
+    (dim,) = stored.select(F.size("embedding")).first() or [None]
+    store.notes.update(model=model or store.notes.get("model"), dim=dim)
     store.publish()
     return status
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storymart.embeddings.encoders import Encoder, encode_checked
+from storymart.embeddings.encoders import TEXTS_PER_CALL, Encoder, encode_checked
 from storymart.embeddings.texts import FULL
-from storymart.evaluation.runs import next_run_id, record_runs, run_summary
+from storymart.evaluation.metrics import trial_measures
+from storymart.evaluation.runs import next_run_id, record_new_runs, run_summary
 from storymart.functions.times import time_literal, utc_now
-from storymart.operators.joins import lookup_table
+from storymart.operators.arrays import vector_column
 from storymart.operators.ranking import top_rows
-from storymart.runtime import materialize
+from storymart.runtime import materialize_measured
 from storymart.sources.store import Store
 
 SAMPLE_SIZE = 10
@@ -33,38 +34,37 @@ ANSWER_SCHEMA = """
 def evaluation_sample(inputs: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """The first `size` non-empty full texts by group id, numbered in `ordinal`. Too few are an error.
 
-    Nothing is random, so runs on the same warehouse are comparable. Only ids are sorted, never texts.
+    Nothing is random, so runs on the same warehouse are comparable. Each task passes on `size` texts at most.
     """
-    texts = inputs.where(f"embedding_type = '{FULL}' AND embedding_text != ''")
-    chosen, seen = lookup_table(top_rows(texts.select("group_id"), ["group_id"], size, rank="ordinal"))
-    if seen["n_rows"] < size:
-        raise ValueError(f"Too few full texts for the sample: asked for {size}, found {seen['n_rows']}")
-    return texts.join(chosen, "group_id").selectExpr(
-        "ordinal", "group_id AS hu_group_id", "project_id", "partner_id", "embedding_text"
-    )
+    sample, seen = materialize_measured(_first_texts(inputs, size))
+    _require_full_sample(size, seen["n_rows"])
+    return sample.withColumnRenamed("group_id", "hu_group_id")
 
 
-def call_models(texts: DataFrame, models: Mapping[str, Encoder]) -> DataFrame:
-    """Send each `embedding_text` twice to each model, alone in its call, and add both answers and their times.
+def call_models(
+    texts: DataFrame, models: Mapping[str, Encoder], texts_per_call: int = TEXTS_PER_CALL
+) -> tuple[DataFrame, int]:
+    """Send each `embedding_text` twice to each model, and add both answers and the text's share of their times.
 
-    The result is materialized, so that reading it never calls a model again.
+    The result is materialized, so that reading it never calls a model again. Also returns the number of texts.
     """
     if not models:
         raise ValueError("Name at least one model")
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in (batch[i : i + texts_per_call] for batch in batches for i in range(0, len(batch), texts_per_call)):
+            asked = rows["embedding_text"].to_pylist()
             for model_id, encoder in models.items():
-                answers = {"vector_1": [], "latency_1_ms": [], "vector_2": [], "latency_2_ms": []}
-                for text in batch["embedding_text"].to_pylist():
-                    for attempt in (1, 2):
-                        started = time.perf_counter()
-                        answers[f"vector_{attempt}"].append(encode_checked(encoder, [text])[0])
-                        answers[f"latency_{attempt}_ms"].append(1000 * (time.perf_counter() - started))
-                own = dict(zip(batch.schema.names, batch.columns))
-                yield pa.record_batch({**own, "model_id": [model_id] * len(batch), **answers})
+                answers = {**dict(zip(rows.schema.names, rows.columns)), "model_id": [model_id] * len(rows)}
+                for attempt in (1, 2):
+                    started = time.perf_counter()
+                    answers[f"vector_{attempt}"] = vector_column(encode_checked(encoder, asked))
+                    answers[f"latency_{attempt}_ms"] = [1000 * (time.perf_counter() - started) / len(rows)] * len(rows)
+                yield pa.record_batch(answers)
 
-    return materialize(texts.mapInArrow(call, StructType([*texts.schema, *StructType.fromDDL(ANSWER_SCHEMA)])))
+    schema = StructType([*texts.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
+    answered, seen = materialize_measured(texts.mapInArrow(call, schema))
+    return answered, seen["n_rows"] // len(models)
 
 
 def run_benchmark(
@@ -78,8 +78,21 @@ def run_benchmark(
     """Compare `models` on a sample of the embedding inputs, add the run under `root` and return its summary."""
     started = time_literal(now or utc_now())
     store = Store(inputs.sparkSession, root)
-    sample = evaluation_sample(inputs, sample_size).withColumnRenamed("hu_group_id", "group_id")
-    answers = call_models(sample.repartition(math.ceil(sample_size / TEXTS_PER_TASK), "group_id"), models)
+    sample = _first_texts(inputs, sample_size).repartition(math.ceil(sample_size / TEXTS_PER_TASK), "group_id")
+    answers, n_texts = call_models(sample, models, texts_per_call=1)
+    _require_full_sample(sample_size, n_texts)
     run_id = next_run_id(store)
-    record_runs(store, answers.withColumns({"run_id": F.lit(run_id).cast("bigint"), "called_at": started}), notes)
+    trials = answers.withColumns({"run_id": F.lit(run_id).cast("bigint"), "called_at": started})
+    record_new_runs(store, trial_measures(trials), notes)
     return run_summary(store, run_id)
+
+
+def _first_texts(inputs: DataFrame, size: int) -> DataFrame:
+    texts = inputs.where(f"embedding_type = '{FULL}' AND embedding_text != ''")
+    texts = texts.select("group_id", "project_id", "partner_id", "embedding_text")
+    return top_rows(texts, ["group_id"], size, rank="ordinal")
+
+
+def _require_full_sample(size: int, n_found: int) -> None:
+    if n_found < size:
+        raise ValueError(f"Too few full texts for the sample: asked for {size}, found {n_found}")

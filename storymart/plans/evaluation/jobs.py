@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storymart.embeddings.encoders import HashingEncoder
-from storymart.embeddings.inputs import embedding_inputs
-from storymart.embeddings.texts import group_texts
+from storymart.embeddings.texts import FULL, group_texts
 from storymart.evaluation import benchmark, metrics, runs
 from storymart.plans import inputs
 from storymart.runtime import materialize, scratch_folder, spread
@@ -24,17 +23,18 @@ def evaluation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark.evaluation_sample(_inputs_of_first_groups(spark, data_dir))
 
 
-def embedding_benchmark_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_benchmark_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the two offline models on the sample, store the run and return its summary."""
-    texts, root = _inputs_of_first_groups(spark, data_dir), scratch_folder(spark, "benchmark")
+    texts, root = _inputs_of_first_groups(spark, data_dir), output or scratch_folder(spark, "benchmark")
     return benchmark.run_benchmark(texts, OFFLINE_MODELS, root, notes="Offline stand-in models")
 
 
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both offline models' two timed answers to every group's full text: the trials of a run without sampling."""
-    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir))
-    asked = texts.selectExpr("group_id", "project_id", "partner_id", "full_text AS embedding_text")
-    return benchmark.call_models(spread(asked, "group_id"), OFFLINE_MODELS)
+    texts = group_texts(*inputs.groups_and_nodes(spark, data_dir), [FULL])
+    asked = texts.select("group_id", "project_id", "partner_id", "embedding_text")
+    answers, _ = benchmark.call_models(spread(asked, "group_id"), OFFLINE_MODELS)
+    return answers
 
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +73,14 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.model_summary(shown).drop("n_metrics")
 
 
-def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every run with its items and metrics, and list the history."""
-    return runs.run_history(_recorded(spark, data_dir))
+    return runs.run_history(_recorded(spark, data_dir, output))
 
 
-def purge_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Purge the runs more than two weeks older than the newest, and count what is left of each run."""
-    store = _recorded(spark, data_dir)
+    store = _recorded(spark, data_dir, output)
     before = runs.run_expiry(store)
     runs.purge_runs(store, before.where("expired"))
     return before.join(runs.row_counts(store), "run_id", "left").selectExpr(
@@ -99,8 +99,8 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_measured(spark, data_dir).select(*metrics.TRIAL_KEY, "project_id", "failed", "vector"))
 
 
-def _recorded(spark: SparkSession, data_dir: str) -> Store:
-    store = Store(spark, scratch_folder(spark, "benchmark"))
+def _recorded(spark: SparkSession, data_dir: str, output: str | None = None) -> Store:
+    store = Store(spark, output or scratch_folder(spark, "benchmark"))
     runs.record_runs(store, read_table(spark, data_dir, "embedding_trial"))
     return store
 
@@ -112,4 +112,4 @@ def _inputs_of_first_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = structure.where("task_id = anchor_task_id").selectExpr("task_id AS group_id")
     first = F.broadcast(anchors.orderBy("group_id").limit(benchmark.SAMPLE_SIZE))
     members = some_members(tasks, None, structure, first)
-    return materialize(embedding_inputs(group_table(members), node_table(members)))
+    return group_texts(group_table(members), node_table(members), [FULL])

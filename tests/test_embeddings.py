@@ -6,26 +6,26 @@ import io
 import json
 import random
 import urllib.request
-from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from storymart.embeddings import latent, texts
 from storymart.embeddings.encoders import HashingEncoder, ServedEncoder, encode_checked
-from storymart.embeddings.vectors import VECTORS, WORK_LIST, build_vector_index, sync_vector_index
+from storymart.embeddings.vectors import VECTORS, WORK_LIST, ModelMismatch, build_vector_index, sync_vector_index
 from storymart.sources.store import Store
 from storymart.warehouse.loads import EMBEDDING_INPUT_SCHEMA
 from storymart.warehouse.structure import group_members
 from storymart.warehouse.tables import group_table, node_table
 from tests.building import CREATED, LATER, WRITTEN, frame, rows_of, task, tasks
 
-TEXTS = ("group_id", "full_body", "solution_body", "description_source", "description_text")
-
 
 def texts_of(spark, *rows: dict, **options) -> list[tuple]:
+    """Per group: its id, its full and its solution body, and the source and body of its description."""
     members = group_members(tasks(spark, *rows))
-    return rows_of(texts.group_texts(group_table(members), node_table(members), **options), *TEXTS)
+    composed = texts.group_texts(group_table(members), node_table(members), **options)
+    typed = rows_of(composed, "group_id", "embedding_type", "description_source", "body")
+    return [(full[0], full[3], solution[3], *intent[2:]) for full, intent, solution in zip(*[iter(typed)] * 3)]
 
 
 def inputs_of(spark, n: int):
@@ -43,15 +43,15 @@ def test_texts_follow_depth_creation_and_id(spark):
     ]
 
 
-def test_a_large_group_is_stitched_into_the_same_texts(spark, monkeypatch):
+def test_a_group_of_one_depth_and_one_day_is_stitched_from_many_segments(harsh_spark, monkeypatch):
     rng = random.Random(5)
     rows = [task(0, None, "top"), task(500, None, "small group")]
-    for n in range(1, 120):
-        values = {"state": rng.choice([None, "1_done"]), "create_date": CREATED + timedelta(hours=rng.randrange(99))}
-        rows.append(task(n, rng.choice([0, rng.randrange(n)]), rng.choice(["", f"text {n}"]), **values))
-    in_one_piece = texts_of(spark, *rows)
-    monkeypatch.setattr(texts, "LARGE_GROUP", 10)
-    assert texts_of(spark, *rows) == in_one_piece
+    rows += [task(n, 0, rng.choice(["", f"text {n}"]), state=rng.choice([None, "1_done"])) for n in range(1, 120)]
+    in_one_piece = texts_of(harsh_spark, *rows)
+    monkeypatch.setattr(texts, "SEGMENT_BYTES", 500)
+    assert texts_of(harsh_spark, *rows) == in_one_piece
+    segmented = texts.with_segments(node_table(group_members(tasks(harsh_spark, *rows))))
+    assert max(n for _, n in rows_of(segmented.groupBy("segment").count())) <= 8
 
 
 def test_the_offline_model_reads_whole_texts():
@@ -97,6 +97,19 @@ def test_a_stopped_index_build_encodes_only_what_is_missing(spark, root, monkeyp
     assert encoded.value == 12
 
 
+def test_another_model_is_refused_or_replaces_every_vector(spark, root):
+    def impostor(batch):
+        return np.ones((len(batch), 3))
+
+    impostor.model = "hashing-8"
+    build_vector_index(inputs_of(spark, 2), HashingEncoder(8), root)
+    for other in (HashingEncoder(16), impostor):
+        with pytest.raises(ModelMismatch):
+            build_vector_index(inputs_of(spark, 3), other, root)
+    stored = build_vector_index(inputs_of(spark, 3), HashingEncoder(16), root, reencode=True)
+    assert rows_of(stored, "size(embedding)") == [(16,)] * 3
+
+
 def test_a_sync_keeps_fresh_vectors_and_the_next_build_fills_the_gaps(spark, root):
     stored = build_vector_index(inputs_of(spark, 3), HashingEncoder(8), root)
     groups = frame(spark, "group_id bigint, max_write_date timestamp_ntz", (0, WRITTEN), (1, LATER))
@@ -118,3 +131,10 @@ def test_a_stored_latent_model_puts_unseen_texts_near_their_theme(spark, root):
     encoded = latent.encode(latent.with_terms(held_out, "t"), latent.load(spark, root))
     invoice, other_invoice, stock, unknown = (np.array(row[1]) for row in rows_of(encoded, "id", "embedding"))
     assert invoice @ other_invoice > 0.95 and abs(invoice @ stock) < 0.2 and not unknown.any()
+
+
+def test_every_term_of_a_huge_vocabulary_counts(spark):
+    corpus = spark.range(240_000).selectExpr("id", "concat('term', id DIV 2) AS t")
+    terms = latent.with_terms(corpus.coalesce(2), "t")
+    encoded = latent.encode(terms, latent.train(terms, dim=4, passes=2))
+    assert encoded.where("array_max(embedding) = 0 AND array_min(embedding) = 0").count() == 0
