@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
 from storymart.functions.numbers import SCORE_SCALE
@@ -20,8 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Scores are computed about this many at a time, so that they are still in cache when the best are picked.
 SCORES_AT_ONCE = 1 << 21
 
-# Some rows of a block, and one query's scores for them.
-Candidates = tuple[np.ndarray, np.ndarray]
+# Query numbers, rows of a block and their scores. All candidates of one query come together.
+Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def unit_length(matrix: np.ndarray) -> np.ndarray:
@@ -45,17 +45,23 @@ def vector_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def contenders(scores: np.ndarray, k: int, slack: float = 2 / SCORE_SCALE, above: float = -np.inf) -> np.ndarray:
-    """The positions of a few scores greater than `above`, among them all within `slack` of the `k` best."""
-    n_stripes = 8 * max(k, 32)
-    if len(scores) >= 2 * n_stripes:
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in several ranges, one range after another."""
+    return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
+
+
+def contenders(
+    scores: np.ndarray, k: int, slack: float = 2 / SCORE_SCALE, above: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a few scores greater than `above`, among them all within `slack` of a row's `k` best."""
+    n_stripes, (n_rows, width) = 8 * max(k, 32), scores.shape
+    maxima, bars = scores, np.full(n_rows, above, scores.dtype)
+    if width >= 2 * n_stripes:
         # The k-th best of the stripes' maxima is a cheap lower bound that rules out nearly everything.
-        maxima = scores[: len(scores) // n_stripes * n_stripes].reshape(-1, n_stripes).max(axis=0)
-    else:
-        maxima = scores
-    if len(maxima) > k:
-        above = max(above, np.partition(maxima, -k)[-k] - slack)
-    return np.flatnonzero(scores > above)
+        maxima = scores[:, : width // n_stripes * n_stripes].reshape(n_rows, -1, n_stripes).max(axis=1)
+    if maxima.shape[1] > k:
+        bars = np.maximum(bars, np.partition(maxima, -k, axis=1)[:, -k] - slack)
+    return np.divmod(np.flatnonzero(scores > bars[:, None]), width)
 
 
 def best_of(candidates: Iterable[Candidates], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,14 +69,13 @@ def best_of(candidates: Iterable[Candidates], k: int) -> tuple[np.ndarray, np.nd
 
     Scores tie as in `best_first`, and ties go to the lowest row.
     """
-    rows, scores = [np.empty(0, np.int64)], [np.empty(0)]
-    for own_rows, own_scores in candidates:
-        best = np.lexsort((own_rows, -np.rint(own_scores * SCORE_SCALE)))[:k]
-        rows.append(own_rows[best])
-        scores.append(own_scores[best])
-    queries = np.arange(len(rows) - 1).repeat([len(own_rows) for own_rows in rows[1:]])
-    ranks = np.arange(len(queries)) - np.searchsorted(queries, queries) + 1
-    return queries, np.concatenate(rows), np.concatenate(scores), ranks.astype(np.int32)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))]
+    for queries, rows, scores in candidates:
+        order = np.lexsort((rows, -np.rint(scores * SCORE_SCALE), queries))
+        ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) + 1
+        best = order[ranks <= k]
+        found.append((queries[best], rows[best], scores[best], ranks[ranks <= k].astype(np.int32)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def first_copies(matrix: np.ndarray, k: int) -> np.ndarray:
@@ -94,30 +99,41 @@ def compare_all(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candida
     coarse = np.empty((min(len(left), max(16, SCORES_AT_ONCE // len(right))), len(right)), np.float32)
     for start in range(0, len(left), len(coarse)):
         chunk = left[start : start + len(coarse)]
-        for query, scores in zip(chunk, np.matmul(chunk.astype(np.float32), coarse_right, out=coarse[: len(chunk)])):
-            rows = contenders(scores, k, slack) if query.any() else np.arange(min(k, len(right)))
-            yield eligible[rows], right[rows] @ query
+        scores = np.matmul(chunk.astype(np.float32), coarse_right, out=coarse[: len(chunk)])
+        # An all-zero query ties with everything, so the first rows win.
+        scores[~chunk.any(axis=1), k:] = -np.inf
+        asking, rows = contenders(scores, k, slack)
+        parts = np.array_split(np.arange(len(rows)), 1 + len(rows) * right.shape[1] // SCORES_AT_ONCE)
+        cosines = [np.einsum("ij,ij->i", chunk[asking[part]], right[rows[part]]) for part in parts]
+        yield start + asking, eligible[rows], np.concatenate(cosines)
 
 
 def compare_in_cells(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candidates]:
-    """Like `compare_all`, among the corpus rows whose `cell` is one of the query's `_cells`."""
-    left, right, cells = unit_rows(queries["vector"]), unit_rows(corpus["vector"]), corpus["cell"].to_numpy()
-    present, sizes = np.unique(cells, return_counts=True)
-    members = dict(zip(present.tolist(), np.split(np.argsort(cells, kind="stable"), sizes.cumsum())))
-    blocks = {cell: right[rows].T for cell, rows in members.items()}
-    probed = [[cell for cell in own if cell in members] for own in queries["_cells"].to_pylist()]
-    step = max(1, SCORES_AT_ONCE // max(1 + sum(len(members[cell]) for cell in own) for own in probed))
-    for start in range(0, len(left), step):
-        visitors = defaultdict(list)
-        for query, own in enumerate(probed[start : start + step], start):
-            for cell in own:
-                visitors[cell].append(query)
-        products = {cell: iter(left[own] @ blocks[cell]) for cell, own in visitors.items()}
-        for own in probed[start : start + step]:
-            rows = np.concatenate([np.empty(0, np.int64), *(members[cell] for cell in own)])
-            scores = np.concatenate([np.empty(0), *(next(products[cell]) for cell in own)])
-            close = contenders(scores, k)
-            yield rows[close], scores[close]
+    """Like `compare_all`, among the corpus rows whose `cell` is one of the query's `_cells`.
+
+    A cell is multiplied with all its visitors at once, and each visitor's row of scores holds its cells end to end.
+    """
+    by_cell = np.argsort(corpus["cell"].to_numpy(), kind="stable")
+    cells, firsts, sizes = np.unique(corpus["cell"].to_numpy()[by_cell], return_index=True, return_counts=True)
+    left, right = unit_rows(queries["vector"]), unit_rows(corpus["vector"])[by_cell]
+    probed = pc.list_flatten(queries["_cells"]).to_numpy()
+    is_here = np.isin(probed, cells)
+    visitors = pc.list_parent_indices(queries["_cells"]).to_numpy()[is_here]
+    visited = np.searchsorted(cells, probed[is_here])
+    passed = sizes[visited].cumsum() - sizes[visited]
+    offsets = passed - passed[np.searchsorted(visitors, visitors)]
+    width = (offsets + sizes[visited]).max(initial=1)
+    for start in range(0, len(left), step := max(16, SCORES_AT_ONCE // width)):
+        own = slice(*np.searchsorted(visitors, [start, start + step]))
+        visitor, cell, place = visitors[own], visited[own], (visitors[own] - start) * width + offsets[own]
+        scores = np.full(min(step, len(left) - start) * width, -np.inf)
+        for number in np.unique(cell):
+            visits, members = np.flatnonzero(cell == number), right[firsts[number] : firsts[number] + sizes[number]]
+            sliding_window_view(scores, len(members), writeable=True)[place[visits]] = left[visitor[visits]] @ members.T
+        asking, column = contenders(scores.reshape(-1, width), k)
+        found = asking * width + column
+        visit = np.searchsorted(place, found, "right") - 1
+        yield start + asking, by_cell[firsts[cell[visit]] + found - place[visit]], scores[found]
 
 
 def count_shared(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candidates]:
@@ -134,9 +150,9 @@ def count_shared(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candid
     edges = np.searchsorted(cells, own_cells, "left"), np.searchsorted(cells, own_cells, "right")
     spans = map(slice, *(np.searchsorted(held, sought * np.int64(n_rows) + edge.repeat(n_sought)) for edge in edges))
     holders = held % n_rows
-    for first, end, n_values in zip(*edges, n_sought):
+    for query, (first, end, n_values) in enumerate(zip(*edges, n_sought)):
         met = np.concatenate([holders[:0], *(holders[span] for span in islice(spans, n_values))])
         counts = np.bincount(met - first, minlength=end - first)
         bar = np.partition(counts, -k)[-k] if len(counts) > k else 0
         rows = np.concatenate([np.flatnonzero(counts > bar), np.flatnonzero(counts == bar)[:k]])
-        yield first + rows, counts[rows]
+        yield np.full(len(rows), query), first + rows, counts[rows]

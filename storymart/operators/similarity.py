@@ -22,7 +22,8 @@ def nearest(
     queries: DataFrame, corpus: DataFrame, k: int, by: Sequence[str] = (), exclude_self: bool = False
 ) -> DataFrame:
     """The `best_matches` by `cosine` of the vectors, exactly. An all-zero vector has cosine 0 with every other."""
-    return best_matches(queries, corpus, compare_all, k, by, exclude_self).withColumnRenamed("score", "cosine")
+    matches = best_matches(queries, corpus, compare_all, k, by, exclude_self, equal_sizes=True)
+    return matches.withColumnRenamed("score", "cosine")
 
 
 def pairwise_cosine(vectors: DataFrame, by: Sequence[str]) -> DataFrame:

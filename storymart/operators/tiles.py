@@ -31,7 +31,7 @@ BLOCK_VALUES = 1 << 24
 SMALLEST_TILE = 1 << 20
 MOST_TASKS = 1 << 18
 
-# Takes a tile's queries, its corpus rows and k. Yields per query the rows that can be among its k best.
+# Takes a tile's queries, its corpus rows and k. Yields the rows that can be among a query's k best.
 Comparison = Callable[[pa.Table, pa.Table, int], Iterator[Candidates]]
 
 
@@ -42,6 +42,7 @@ def best_matches(
     k: int,
     by: Sequence[str] = (),
     exclude_self: bool = False,
+    equal_sizes: bool = False,
 ) -> DataFrame:
     """For each query, the `k` corpus rows that `compare` scores highest among those with its `by` values.
 
@@ -50,7 +51,8 @@ def best_matches(
     with ties going to the lowest `match_id`. With `exclude_self`, no query matches the row with its own id.
 
     Every scope of `by` is cut into as many blocks as its own size calls for, so a hot scope becomes many tiles
-    and a small one stays whole. The inputs are read twice, first to size the scopes.
+    and a small one stays whole. The inputs are read twice, first to size the scopes. With `equal_sizes`, a
+    scope's vectors are all as long as its queries', so that first pass reads no vector of the corpus.
     """
     require_positive(k=k)
     from_query = [name for name in queries.columns if name != "vector" and not name.startswith("_")]
@@ -63,16 +65,16 @@ def best_matches(
         stored = tile.filter(pc.invert(tile["_is_query"])).sort_by("match_id")
         candidates = compare(asking, stored, k + exclude_self) if len(asking) and len(stored) else ()
         if exclude_self:
-            match_ids = stored["match_id"].to_numpy()
-            candidates = (
-                (found[match_ids[found] != own_id], scores[match_ids[found] != own_id])
-                for own_id, (found, scores) in zip(asking["query_id"].to_numpy(), candidates)
-            )
+            query_ids, match_ids = asking["query_id"].to_numpy(), stored["match_id"].to_numpy()
+            candidates = ([part[query_ids[found[0]] != match_ids[found[1]]] for part in found] for found in candidates)
         query, match, *ranking = best_of(candidates, k)
         columns = [*asking.select(from_query).take(query).columns, *stored.select(from_match).take(match).columns]
         return pa.table([*columns, *ranking], names=schema.names)
 
-    tiles, most_corpus_blocks = _tiles(rows, by)
+    extents = queries.selectExpr(*by, "true AS _is_query", "size(vector) AS size").union(
+        corpus.selectExpr(*by, "false", "0" if equal_sizes else "size(vector)")
+    )
+    tiles, most_corpus_blocks = _tiles(rows, extents, by)
     matches = tiles.applyInArrow(search, schema)
     return merge_matches(matches, k, by) if most_corpus_blocks > 1 else matches
 
@@ -102,17 +104,17 @@ def deal_tiles(rows: DataFrame, by: Sequence[str], n_tasks: int) -> GroupedData:
     return dealt.repartitionById(n_tasks, "_task").groupBy("_task", "_tile", *by)
 
 
-def _tiles(rows: DataFrame, by: Sequence[str]) -> tuple[GroupedData, int]:
+def _tiles(rows: DataFrame, extents: DataFrame, by: Sequence[str]) -> tuple[GroupedData, int]:
     """Copy each query into its row of its scope's grid of tiles, and each corpus row into its column.
 
     Also returns the number of columns of the widest grid.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = exprs("count_if(_is_query) AS asking", "count_if(NOT _is_query) AS held", "max(size(vector)) AS dim")
+    sizes = exprs("count_if(_is_query) AS asking", "count_if(NOT _is_query) AS held", "max(size) AS dim")
     across, down = block_count("held", "dim", CORPUS_BLOCK_ROWS), block_count("asking", "dim", QUERY_BLOCK_ROWS)
     pairs = "double(asking) * held"
     grids = (
-        rows.groupBy(*by)
+        extents.groupBy(*by)
         .agg(*sizes)
         .where("asking > 0 AND held > 0")
         .selectExpr(
