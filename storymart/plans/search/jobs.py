@@ -7,22 +7,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storymart.embeddings.encoders import HashingEncoder
+from storymart.embeddings.inputs import load_inputs, refresh_inputs
+from storymart.embeddings.texts import FULL, group_texts
+from storymart.embeddings.vectors import VECTORS, build_vector_index
+from storymart.functions.sql import exprs
 from storymart.functions.times import period_start, time_literal
 from storymart.plans import inputs
-from storymart.runtime import materialize, scratch_folder
+from storymart.runtime import materialize, scratch_folder, union_all
 from storymart.search import evidence, fallback, hybrid, kpis, learning, lexical, offline, rerank, semantic
 from storymart.sources.store import Store
 from storymart.sources.tables import read_table
+from storymart.warehouse.loads import EMBEDDING_INPUTS, GROUPS, NODES, load_warehouse
 from storymart.warehouse.structure import group_members
-from storymart.warehouse.tables import node_table
+from storymart.warehouse.tables import group_table, node_table
 
 # The pilot's reranker learns from what was known before this moment and is judged on the searches after it.
 TRAINING_END = datetime(2026, 3, 30)
 
 
-def lexical_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexical_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the word index over groups and return its term statistics."""
-    return _word_index(spark, data_dir).read(lexical.TERMS)
+    return _word_index(spark, data_dir, output).read(lexical.TERMS)
 
 
 def lexical_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all of each ticket's hundred most similar groups, from a fraction of the comparisons."""
     tickets, vectors = _tickets_and_vectors(spark, data_dir)
-    return semantic.IndexedVectors(vectors, tickets).recall(tickets)
+    return semantic.IndexedVectors.build(vectors, tickets).recall(tickets)
 
 
 def scoped_vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +70,11 @@ def rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hybrid_ticket_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_ticket_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the five most relevant past story groups for every ticket."""
     tickets, vectors = _tickets_and_vectors(spark, data_dir)
     _, index = inputs.nodes_and_search_index(spark, data_dir)
-    return hybrid.write_suggestions(tickets, index, vectors, scratch_folder(spark, "suggestions"))
+    return hybrid.write_suggestions(tickets, index, vectors, output or scratch_folder(spark, "suggestions"))
 
 
 def evidence_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +85,48 @@ def evidence_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticket's twelve shortlisted groups, reranked by the groups' own language models."""
+    """Each ticket's twelve shortlisted groups, reranked by a model that reads the ticket with the group's text."""
     tickets, vectors = _tickets_and_vectors(spark, data_dir)
-    _, index = inputs.nodes_and_search_index(spark, data_dir)
-    return rerank.rerank_by_likelihood(hybrid.shortlists(tickets, index, vectors), tickets, index)
+    members = group_members(inputs.tasks(spark, data_dir))
+    groups, nodes = group_table(members), node_table(members)
+    index = hybrid.build_search_index(groups, nodes, scratch_folder(spark, "search_index"))
+    shortlisted = hybrid.shortlists(tickets, index, vectors)
+    return rerank.rerank_by_model(shortlisted, tickets, group_texts(groups, nodes, [FULL]))
+
+
+def search_index_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the dump's warehouse, load the changes, reindex the groups affected, and show each group's entries."""
+    warehouse, current = inputs.warehouse_and_current_tasks(spark, data_dir)
+    root, encoder = output or scratch_folder(spark, "indexes"), HashingEncoder(64)
+    load_inputs(spark, warehouse)
+    dumped = Store(spark, warehouse)
+    hybrid.build_search_index(dumped.read(GROUPS), dumped.read(NODES), root)
+    build_vector_index(dumped.read(EMBEDDING_INPUTS), encoder, root)
+
+    load_warehouse(current, inputs.links(spark, data_dir), warehouse, "incremental")
+    refresh_inputs(spark, warehouse)
+    changed = hybrid.refresh_search_index(Store(spark, warehouse), root, encoder)
+
+    index = Store(spark, root)
+    entries = [
+        index.read(lexical.LENGTHS),
+        index.read(lexical.POSTINGS).join(index.read(lexical.TERMS), "term").select("group_id", "idf"),
+        index.read(VECTORS).select("group_id", "embedding_type"),
+        changed.selectExpr("group_id", "true AS changed"),
+    ]
+    return (
+        union_all(entries)
+        .groupBy("group_id")
+        .agg(
+            *exprs("count(changed) > 0 AS refreshed", "sum(length) AS n_terms", "count(idf) AS n_distinct_terms"),
+            *exprs("nvl(sum(idf), 0) AS idf_sum", "int(count(embedding_type)) AS n_vectors"),
+        )
+        .where("n_terms IS NOT NULL")
+    )
 
 
 def search_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five answers for every ticket: its suggestions if one is convincing, else recent work close to it."""
+    """Every ticket's suggestions, followed by recent work close to it where none of them is convincing."""
     tickets, vectors = _tickets_and_vectors(spark, data_dir)
     _, index = inputs.nodes_and_search_index(spark, data_dir)
     return fallback.answer_with_fallback(hybrid.boost(hybrid.shortlists(tickets, index, vectors)), tickets, index)
@@ -126,19 +166,19 @@ def approx_search_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.estimated_daily_latency(read_table(spark, data_dir, "search_log"))
 
 
-def learned_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_reranker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store a reranker from the earlier searches, and rerank the later ones with it."""
     log, feedback = _log_and_feedback(spark, data_dir)
-    root = scratch_folder(spark, "reranker")
+    root = output or scratch_folder(spark, "reranker")
     learning.save_reranker(spark, learning.train_reranker(log, feedback, TRAINING_END), root)
     later = kpis.labelled_suggestions(log.where(F.col("searched_at") >= time_literal(TRAINING_END)), feedback)
     reranked = learning.rerank(later, learning.load_reranker(spark, root))
     return reranked.select("search_id", "rank_no", "new_rank", "p_useful", "useful")
 
 
-def _word_index(spark: SparkSession, data_dir: str) -> Store:
+def _word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> Store:
     nodes = node_table(group_members(inputs.tasks(spark, data_dir)))
-    index = Store(spark, scratch_folder(spark, "word_index"))
+    index = Store(spark, output or scratch_folder(spark, "word_index"))
     lexical.write_lexical_index(index, nodes)
     index.publish()
     return index

@@ -6,14 +6,18 @@ from datetime import datetime
 
 import pytest
 
-from storymart.operators import tiles
+from storymart.embeddings.encoders import HashingEncoder
+from storymart.embeddings.inputs import load_inputs, refresh_inputs
+from storymart.embeddings.vectors import ModelMismatch, build_vector_index
+from storymart.operators import cells, tiles
 from storymart.plans.inputs import nodes_and_search_index
 from storymart.runtime import materialize
 from storymart.search import evidence, hybrid, learning, lexical, rerank, semantic
 from storymart.search.kpis import labelled_suggestions
+from storymart.sources.store import Store
 from storymart.sources.tables import read_table
-from storymart.warehouse.loads import EMBEDDING_INPUT_SCHEMA
-from tests.building import frame, lake_table, rows_of
+from storymart.warehouse.loads import EMBEDDING_INPUT_SCHEMA, EMBEDDING_INPUTS, GROUPS, NODES, load_warehouse
+from tests.building import LATER, frame, lake_table, links, rows_of, task, tasks
 from tests.comparing import assert_matches_definition
 
 
@@ -35,12 +39,18 @@ def suggestions(lake):
     return materialize(hybrid.search(tickets, index, vectors))
 
 
-def test_word_search_is_the_same_in_many_tiles(lake, data_dir, monkeypatch):
-    tickets, _, index, _ = lake
+def test_word_search_is_the_same_in_many_tiles_and_reads_only_its_terms(spark, lake, data_dir, root, monkeypatch):
+    tickets, nodes, _, _ = lake
     monkeypatch.setattr(lexical, "TICKETS_PER_BLOCK", 30)
     monkeypatch.setattr(lexical, "POSTINGS_PER_BLOCK", 2000)
+    monkeypatch.setattr(lexical, "POSTINGS_PER_PARTITION", 10_000)
+    index = Store(spark, root)
+    lexical.write_lexical_index(index, nodes)
     assert_matches_definition(lexical.lexical_recall(tickets, index).toArrow(), "lexical_recall", data_dir)
 
+    one_term = lake_table(spark, "helpdesk_ticket", {"id": 1, "ticket_text": index.read(lexical.LISTS).first().term})
+    assert len(lexical.lexical_recall(one_term, index).inputFiles()) == 1 < len(index.read(lexical.LISTS).inputFiles())
+
 
 def test_evidence_is_the_same_when_groups_span_many_tiles(lake, suggestions, data_dir, monkeypatch):
     tickets, nodes, index, _ = lake
@@ -57,9 +67,12 @@ def test_a_ticket_alone_gets_what_it_gets_among_others(lake, suggestions):
     assert rows_of(alone) == rows_of(suggestions.where(f"ticket_id = {ticket_id}"))
 
 
-def test_approximate_vector_lists_change_few_suggestions(lake, suggestions):
+def test_a_stored_approximate_index_changes_few_suggestions(spark, lake, suggestions, root, monkeypatch):
     tickets, _, index, vectors = lake
-    approximate = hybrid.search(tickets, index, semantic.IndexedVectors(vectors, tickets, recall=0.9))
+    monkeypatch.setattr(cells, "SHARD_ROWS", 200)
+    semantic.IndexedVectors.build(vectors, tickets, recall=0.9).save(Store(spark, root))
+    monkeypatch.delattr(cells, "KMeans")
+    approximate = hybrid.search(tickets, index, semantic.IndexedVectors.load(Store(spark, root)))
     exact = set(rows_of(suggestions, "ticket_id", "group_id"))
     assert len(exact & set(rows_of(approximate, "ticket_id", "group_id"))) >= 0.9 * len(exact)
 
@@ -76,6 +89,7 @@ def test_without_boosts_the_fused_order_stands(lake):
 
 def test_a_callers_model_reads_the_ticket_with_the_whole_group_text(spark):
     shortlist = frame(spark, "ticket_id bigint, group_id bigint, fused_rank int", (1, 10, 1), (1, 11, 2), (1, 12, 3))
+    shortlist = shortlist.selectExpr("*", "0.02D AS fused_score", "0.5D AS full_score", "NULL AS solution_score")
     tickets = lake_table(spark, "helpdesk_ticket", {"id": 1, "ticket_text": "needle"})
     texts = [(10, "full", "hay"), (10, "solution", "needle"), (12, "full", "hay " * 50_000 + "needle")]
     ranked = rerank.rerank_by_model(
@@ -92,6 +106,41 @@ def test_a_project_with_one_vector_can_be_predicted(spark):
     assert rows_of(predicted) == [(1, 2, 1), (2, 1, None)]
 
 
+def test_the_majority_wins_among_rows_that_share_a_vector(spark):
+    shared = [{"group_id": n, "project_id": 2 if n % 3 else 1, "embedding": [1, 0]} for n in range(1000)]
+    lone = [{"group_id": -n, "project_id": 1, "embedding": [1, n / 100]} for n in range(1, 10)]
+    asked = lake_table(spark, "helpdesk_ticket", {"id": 1, "embedding": [1, 0.09]})
+    predicted = semantic.predict_projects(asked, lake_table(spark, "group_vector", *shared, *lone))
+    assert rows_of(predicted) == [(1, 2, None)]
+
+
+def test_a_refresh_is_whole_or_nothing_and_equals_a_fresh_build(spark, tmp_path):
+    warehouse, root, encoder = str(tmp_path / "warehouse"), str(tmp_path / "indexes"), HashingEncoder(4)
+
+    def build(folder: str) -> str:
+        stored = Store(spark, warehouse)
+        hybrid.build_search_index(stored.read(GROUPS), stored.read(NODES), folder)
+        build_vector_index(stored.read(EMBEDDING_INPUTS), encoder, folder)
+        return folder
+
+    def contents(folder: str) -> dict[str, list]:
+        return {table: rows_of(Store(spark, folder).read(table)) for table in Store(spark, folder)}
+
+    staying = [task(1, None, "first story"), task(2, None, "second story")]
+    load_warehouse(tasks(spark, *staying, task(3, None, "old words"), task(4, None, "gone")), links(spark), warehouse)
+    load_inputs(spark, warehouse)
+    before = contents(build(root))
+    current = tasks(spark, *staying, task(3, None, "new words", write_date=LATER))
+    load_warehouse(current, links(spark), warehouse, "incremental")
+    refresh_inputs(spark, warehouse)
+    with pytest.raises(ModelMismatch):
+        hybrid.refresh_search_index(Store(spark, warehouse), root, HashingEncoder(8))
+    assert contents(root) == before
+    assert rows_of(hybrid.refresh_search_index(Store(spark, warehouse), root, encoder)) == [(3,), (4,)]
+    assert hybrid.refresh_search_index(Store(spark, warehouse), root, encoder).isEmpty()
+    assert contents(root) == contents(build(str(tmp_path / "fresh")))
+
+
 def test_later_feedback_never_reaches_the_reranker(spark, data_dir):
     log, feedback = (read_table(spark, data_dir, name) for name in ("search_log", "search_feedback"))
     until = datetime(2026, 3, 1)
