@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import datetime
 
@@ -15,10 +16,12 @@ from storymart.embeddings.vectors import VECTORS, build_vector_index, sync_vecto
 from storymart.evaluation.benchmark import SAMPLE_SIZE, run_benchmark
 from storymart.evaluation.runs import purge_runs, run_expiry, run_history
 from storymart.inspection import census, duplicates, keys, profiles, texts
-from storymart.search.hybrid import SearchSettings, build_search_index, write_suggestions
+from storymart.inspection.constraints import ForeignKey
+from storymart.search.hybrid import SearchSettings, build_search_index, refresh_search_index, write_suggestions
 from storymart.search.semantic import IndexedVectors, encode_tickets
 from storymart.session import build_session
 from storymart.sources import exports
+from storymart.sources.database import Database, LiveTables, extract
 from storymart.sources.ingest import land_dump
 from storymart.sources.store import Store
 from storymart.sources.tables import Lake
@@ -27,6 +30,11 @@ from storymart.warehouse.tasks import SCOPE_START
 
 SHOWN_ROWS = 200
 
+# The environment variables that hold the login for --database, which keeps it out of the process list.
+LOGIN_VARIABLES = {"user": "STORYMART_DB_USER", "password": "STORYMART_DB_PASSWORD"}
+
+Tables = Mapping[str, DataFrame]
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A table that it returns is shown, or exported whole with `--csv` or `--json`."""
@@ -37,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.csv or args.json:
         print(exports.write_csv(result, args.csv) if args.csv else exports.write_json(result, args.json))
     else:
-        result.show(SHOWN_ROWS, truncate=100)
+        result.show(args.rows, truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -45,6 +53,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return census.row_census(land_dump(spark, args.dump, args.lake))
 
 
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy tasks and assignee links from the ERP database, a JDBC URL, into the lake."""
+    extract(spark, _database(args.database), args.lake, args.mode)
+    return census.table_census(Lake(spark, args.lake))
+
+
 def _load(spark: SparkSession, args: Namespace) -> str:
     """Load the warehouse and print the report as JSON."""
     lake = Lake(spark, args.lake)
@@ -61,13 +75,14 @@ def _texts(spark: SparkSession, args: Namespace) -> str:
 
 
 def _embed(spark: SparkSession, args: Namespace) -> str:
-    """Drop outdated vectors and encode the texts that have none."""
+    """Drop outdated vectors and encode the texts that have none. A change of model needs --reencode."""
     warehouse, index = Store(spark, args.warehouse), Store(spark, args.vectors)
     if VECTORS in index:
         # A move or a delete rebuilds a group without a newer write date, so the load's own time decides.
         groups = warehouse.read(GROUPS).selectExpr("group_id", "updated_at AS max_write_date")
         sync_vector_index(groups, index.read(VECTORS), args.vectors)
-    stored = build_vector_index(warehouse.read(EMBEDDING_INPUTS), _encoder(args.model, args.url), args.vectors)
+    inputs, encoder = warehouse.read(EMBEDDING_INPUTS), _encoder(args.model, args.url)
+    stored = build_vector_index(inputs, encoder, args.vectors, reencode=args.reencode)
     return f"The index holds {stored.count()} vectors"
 
 
@@ -93,17 +108,52 @@ def _index(spark: SparkSession, args: Namespace) -> str:
     return f"The index holds {index.notes['n_groups']} groups"
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> str:
+    """Reindex the groups that loads have changed, in a folder that holds both the word index and the vectors."""
+    changed = refresh_search_index(Store(spark, args.warehouse), args.index, _encoder(args.model, args.url))
+    return f"Reindexed {changed.count()} groups"
+
+
+def _cells(spark: SparkSession, args: Namespace) -> str:
+    """Store an approximate index of the vectors, tuned on the lake's tickets, for search --cells."""
+    tickets, vectors = _tickets_and_vectors(spark, args)
+    indexed = IndexedVectors.build(vectors, tickets, args.list_size, recall=args.recall, probes=args.probes)
+    indexed.save(Store(spark, args.cells))
+    return ", ".join(f"{name}: {probes} of {len(index.sizes)} cells" for name, index, probes in indexed.indexes)
+
+
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store suggestions for all tickets of the lake. With --model, the tickets are encoded anew."""
+    tickets, vectors = _tickets_and_vectors(spark, args)
+    settings = SearchSettings(**{setting.name: getattr(args, setting.name) for setting in fields(SearchSettings)})
+    if args.cells:
+        vectors = IndexedVectors.load(Store(spark, args.cells))
+    return write_suggestions(tickets, Store(spark, args.index), vectors, args.suggestions, settings)
+
+
+def _tickets_and_vectors(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     lake = Lake(spark, args.lake)
     tickets = lake["helpdesk_ticket"]
     if args.model:
         tickets = encode_tickets(tickets, _encoder(args.model, args.url))
-    vectors = Store(spark, args.vectors).read(VECTORS) if args.vectors else lake["group_vector"]
-    settings = SearchSettings(**{setting.name: getattr(args, setting.name) for setting in fields(SearchSettings)})
-    if args.vector_recall < 1:
-        vectors = IndexedVectors(vectors, tickets, settings.list_size, recall=args.vector_recall)
-    return write_suggestions(tickets, Store(spark, args.index), vectors, args.suggestions, settings)
+    return tickets, Store(spark, args.vectors).read(VECTORS) if args.vectors else lake["group_vector"]
+
+
+def _database(url: str) -> Database:
+    return Database(url, {option: os.environ[name] for option, name in LOGIN_VARIABLES.items() if name in os.environ})
+
+
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    if bool(args.lake) == bool(args.database):
+        raise SystemExit("Name either --lake or --database")
+    return Lake(spark, args.lake) if args.lake else LiveTables(spark, _database(args.database), args.schema)
+
+
+def _declared_keys(args: Namespace) -> Sequence[ForeignKey]:
+    if args.relations is None:
+        return keys.ERP_KEYS
+    reader, path = SparkSession.active().read, args.relations
+    return keys.read_keys(reader.csv(path, header=True) if path.endswith(".csv") else reader.parquet(path))
 
 
 def _encoder(model: str, url: str | None) -> Encoder:
@@ -114,10 +164,14 @@ def _encoder(model: str, url: str | None) -> Encoder:
     return ServedEncoder(url, model)
 
 
-def _orphans(lake: Lake, args: Namespace) -> DataFrame:
+def _locator(args: Namespace) -> str:
+    return args.locator or (duplicates.ROW_LOCATOR if args.lake else "to_json(struct(*))")
+
+
+def _orphans(lake: Tables, args: Namespace) -> DataFrame:
     if args.ref_table:
         return keys.orphans(lake[args.table], args.column, lake[args.ref_table], args.ref_column, args.sample)
-    return keys.declared_orphans(lake, args.table, args.column, args.sample)
+    return keys.declared_orphans(lake, args.table, args.column, args.sample, keys=_declared_keys(args))
 
 
 def _parser() -> ArgumentParser:
@@ -134,6 +188,7 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{option}", required=True)
         for option, spec in optional.items():
             command.add_argument(f"--{option.replace('_', '-')}", **spec)
+        command.add_argument("--rows", type=int, default=SHOWN_ROWS, help=f"rows to show; default: {SHOWN_ROWS}")
         export = command.add_mutually_exclusive_group()
         for form in ("csv", "json"):
             export.add_argument(f"--{form}", metavar="FOLDER", help=f"export the resulting table as {form.upper()}")
@@ -144,20 +199,28 @@ def _parser() -> ArgumentParser:
 
     job(_ingest, "dump", "lake")
     since = {"type": datetime.fromisoformat, "default": SCOPE_START}
-    job(_load, "lake", "warehouse", mode={"choices": MODES, "default": "full"}, since=since)
+    mode = {"choices": MODES, "default": "full"}
+    job(_extract, "database", "lake", mode=mode)
+    job(_load, "lake", "warehouse", mode=mode, since=since)
     job(_texts, "warehouse", all=switch)
-    job(_embed, "warehouse", "vectors", "model", url={})
+    job(_embed, "warehouse", "vectors", "model", url={}, reencode=switch)
     models = {"nargs": "+", "required": True}
     job(_benchmark, "warehouse", "runs", models=models, url={}, sample_size=number(SAMPLE_SIZE), notes={})
     job(_runs, "runs", keep_days={"type": int})
     job(_index, "warehouse", "index")
     funnel = {setting.name: number(setting.default) for setting in fields(SearchSettings)}
-    job(_search, "lake", "index", "suggestions", vectors={}, vector_recall=number(1.0), model={}, url={}, **funnel)
+    job(_refresh, "warehouse", "index", "model", url={})
+    encoding = {"vectors": {}, "model": {}, "url": {}}
+    job(_cells, "lake", "cells", recall=number(0.96), probes={"type": int}, list_size=funnel["list_size"], **encoding)
+    job(_search, "lake", "index", "suggestions", cells={}, **encoding, **funnel)
 
     reports = commands.add_parser("inspect", help="Read-only reports.").add_subparsers(required=True, metavar="report")
 
-    def report(name: str, summary: str, build: Callable[[Lake, Namespace], DataFrame], *required, **optional) -> None:
-        add(reports, name, summary, lambda spark, a: build(Lake(spark, a.lake), a), "lake", *required, **optional)
+    source = {"lake": {}, "database": {"help": "a JDBC URL, in place of --lake"}, "schema": {"default": "public"}}
+    relations = {"help": "a Parquet or .csv table of declared keys; default: those of the task tables"}
+
+    def report(name: str, summary: str, build: Callable[[Tables, Namespace], DataFrame], *required, **optional) -> None:
+        add(reports, name, summary, lambda spark, a: build(_tables(spark, a), a), *required, **source, **optional)
 
     listing = {"like": {"default": "%"}, "limit": number(50)}
     report(
@@ -178,9 +241,23 @@ def _parser() -> ArgumentParser:
     report(
         "keys",
         "A table's declared foreign keys with their dangling rows.",
-        lambda lake, a: keys.foreign_keys(lake, a.table, a.direction),
+        lambda lake, a: keys.foreign_keys(lake, a.table, a.direction, _declared_keys(a)),
         "table",
         direction={"choices": keys.DIRECTIONS, "default": "both"},
+        relations=relations,
+    )
+    report(
+        "all-keys",
+        "Every declared key's dangling rows, counted, and stored whole under --findings.",
+        lambda lake, a: keys.audit_keys(lake, _declared_keys(a), a.findings),
+        "findings",
+        relations=relations,
+    )
+    report(
+        "summary",
+        "Nulls, distinct values and the commonest value or the time range of every column.",
+        lambda lake, a: census.column_summaries(lake, a.like).orderBy("table_name", "ord"),
+        like=listing["like"],
     )
     report(
         "models",
@@ -198,10 +275,10 @@ def _parser() -> ArgumentParser:
     report(
         "duplicates",
         "The most repeated values of one or more columns.",
-        lambda lake, a: duplicates.duplicates(lake[a.table], a.by, a.locator, a.min_count, a.limit),
+        lambda lake, a: duplicates.duplicates(lake[a.table], a.by, _locator(a), a.min_count, a.limit),
         "table",
         by={"nargs": "+", "required": True},
-        locator={"default": duplicates.ROW_LOCATOR},
+        locator={"help": "SQL that identifies a row; default: its file position, or in a database the row itself"},
         min_count=number(2),
         limit=number(50),
     )
@@ -214,6 +291,7 @@ def _parser() -> ArgumentParser:
         ref_table={},
         ref_column={"default": "id"},
         sample=number(10),
+        relations=relations,
     )
     report(
         "column",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +54,9 @@ def _with_samples(reported: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 def comparison_key(text: Column | str) -> Column:
     """A text without accents, in lower case and with single spaces. Null stays null."""
 
-    @F.pandas_udf("string")
-    def decompose(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
+    @F.arrow_udf("string")
+    def decompose(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
 
     unaccented = F.regexp_replace(decompose(text), r"\p{Mn}", "")
     return F.trim(F.regexp_replace(lower_case(unaccented), r"\s+", " "))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from storymart.functions.sql import exprs, quoted, string_literal
 from storymart.functions.times import JSON_OPTIONS
 from storymart.inspection.constraints import ForeignKey, audit
+from storymart.operators.joins import lookup_table
 from storymart.operators.ranking import require_positive, top_rows
-from storymart.runtime import local_rows, materialize_measured, union_all
+from storymart.runtime import local_rows, materialize, materialize_measured, union_all
+from storymart.sources.store import Store
 
-# The keys that the ERP database declares. A dump to files loses them.
+# The keys of the task tables, for callers without a relations table. A dump to files loses them.
 ERP_KEYS = (
     ForeignKey("project_task", ("parent_id",), "project_task", ("id",), on_delete="n"),
     ForeignKey("project_task", ("partner_id",), "res_partner", ("id",), on_delete="n"),
@@ -22,6 +24,9 @@ ERP_KEYS = (
     ForeignKey("project_task_user_rel", ("task_id",), "project_task", ("id",), on_delete="c"),
 )
 
+RELATION_COLUMNS = ("table_name", "key_columns", "ref_table", "ref_columns")
+FINDINGS = "key_findings"
+
 DIRECTIONS = ("outbound", "inbound", "both")
 KEY_LABELS = (
     "direction",
@@ -35,6 +40,86 @@ KEY_LABELS = (
 )
 
 
+def read_keys(relations: DataFrame) -> list[ForeignKey]:
+    """The keys that a relations table declares, one per row, in its `RELATION_COLUMNS`.
+
+    The columns of a composite key are joined by commas. `on_delete` and `on_update` are optional.
+    """
+
+    def key(row: dict) -> ForeignKey:
+        columns, ref_columns = (tuple(map(str.strip, row[side].split(","))) for side in ("key_columns", "ref_columns"))
+        actions = {name: row[name] for name in ("on_delete", "on_update") if row.get(name)}
+        return ForeignKey(row["table_name"], columns, row["ref_table"], ref_columns, **actions)
+
+    return list(dict.fromkeys(key(row.asDict()) for row in relations.collect()))
+
+
+def audit_keys(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], root: str) -> DataFrame:
+    """Per key, its table's `n_rows`, those with a null in it, its orphans and their distinct values.
+
+    Every orphan row is published whole, as JSON with the key that it breaks, in the findings under `root`. A key
+    with an unknown table or column fails before that. All keys share one shuffle of counted values, and rows
+    are only joined against the dangling ones.
+    """
+    if not keys:
+        raise ValueError("An audit needs at least one key")
+    tables = {name: tables[name] for name in {name for key in keys for name in (key.table, key.ref_table)}}
+    values = [_key_values(tables, key) for key in keys]
+    store = Store(tables[keys[0].table].sparkSession, root)
+    names = ((key.table, ",".join(key.columns), key.ref_table, ",".join(key.ref_columns)) for key in keys)
+    labels = [F.lit(list(own))[F.col("key_no")].alias(name) for name, own in zip(RELATION_COLUMNS, zip(*names))]
+
+    def keyed(table: str, sides: Sequence[int]) -> DataFrame:
+        ends = [
+            f"{key_no}, {side}, {values[key_no][side]}"
+            for key_no, key in enumerate(keys)
+            for side in sides
+            if (key.table, key.ref_table)[side] == table
+        ]
+        stacked = f"stack({len(ends)}, {', '.join(ends)}) AS (key_no, side, value)"
+        return tables[table].selectExpr("struct(*) AS row", stacked)
+
+    counted = (
+        union_all(keyed(table, (0, 1)).drop("row") for table in tables)
+        .groupBy("key_no", "value")
+        .agg(*exprs("count_if(side = 0) AS n", "value IS NOT NULL AND max(side) = 0 AS dangles"))
+        .groupBy("key_no", *exprs("value IS NULL AS is_null", "if(dangles, value, NULL) AS bad_value"))
+        .agg(F.expr("sum(n) AS n"))
+        .transform(materialize)
+    )
+    dangling, _ = lookup_table(counted.selectExpr("key_no", "bad_value AS value").dropna())
+    findings = union_all(
+        keyed(table, (0,))
+        .join(dangling, ["key_no", "value"], "left_semi")
+        .select(*labels, F.col("value").alias("bad_value"), F.to_json("row", JSON_OPTIONS).alias("row_data"))
+        for table in sorted({key.table for key in keys})
+    )
+    store.replace(FINDINGS, findings)
+    store.publish()
+
+    totals = {"n_rows": "n > 0", "n_null": "is_null", "n_orphans": "bad_value IS NOT NULL"}
+    sums = (f"sum(if({which}, n, 0)) AS {name}" for name, which in totals.items())
+    every_key = store.spark.range(len(keys)).selectExpr("int(id) AS key_no")
+    per_key = union_all([counted, every_key]).groupBy("key_no").agg(*exprs(*sums, "count(bad_value) AS n_bad_values"))
+    return per_key.select(*labels, *totals, "n_bad_values")
+
+
+def _key_values(tables: Mapping[str, DataFrame], key: ForeignKey) -> list[str]:
+    """SQL for the key's value at either end, as texts of the ends' common types; null if any column is."""
+    ends = ((key.table, key.columns), (key.ref_table, key.ref_columns))
+    for table, columns in ends:
+        if unknown := set(columns) - set(tables[table].columns):
+            raise KeyError(f"{key.name} names the unknown columns {sorted(unknown)} of '{table}'")
+    referring, target = (tables[table].select(*map(quoted, columns)) for table, columns in ends)
+    common = referring.union(target).dtypes
+
+    def value(columns: Sequence[str]) -> str:
+        texts = (f"string(CAST({quoted(name)} AS {data_type}))" for name, (_, data_type) in zip(columns, common))
+        return f"if({' OR '.join(f'{quoted(name)} IS NULL' for name in columns)}, NULL, array({', '.join(texts)}))"
+
+    return [value(columns) for _, columns in ends]
+
+
 def foreign_keys(
     tables: Mapping[str, DataFrame], table: str, direction: str = "both", keys: Sequence[ForeignKey] = ERP_KEYS
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 
 from storymart.embeddings.texts import EMBEDDING_TYPES
@@ -9,11 +12,14 @@ from storymart.functions.times import period_start
 from storymart.inspection import census, duplicates, keys, profiles, texts
 from storymart.inspection.constraints import Check, ForeignKey, NotNull, Unique, audit
 from storymart.plans import inputs
+from storymart.runtime import scratch_folder
 from storymart.sources.schemas import LAKE_SCHEMAS
 from storymart.sources.tables import read_table, scan_table, scan_tables
 from storymart.warehouse.tables import PROGRESS_LIMIT
 from storymart.warehouse.tasks import in_scope
 
+LAKE_RELATIONS = Path(__file__).with_name("lake_relations.csv")
+
 LAKE_RULES = (
     Unique("project_task", ("id",)),
     NotNull("project_task", "create_date"),
@@ -55,6 +61,15 @@ def foreign_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.foreign_keys(lake, "project_task")
 
 
+def lake_key_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, relations: DataFrame | None = None
+) -> DataFrame:
+    """Count the dangling rows of every key in `relations`, by default `LAKE_RELATIONS`, and store them whole."""
+    relations = spark.createDataFrame(csv.read_csv(LAKE_RELATIONS)) if relations is None else relations
+    lake = _read_tables(spark, data_dir, *LAKE_SCHEMAS)
+    return keys.audit_keys(lake, keys.read_keys(relations), output or scratch_folder(spark, "key_findings"))
+
+
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten tasks whose parent does not exist, and how many there are."""
     tasks = inputs.tasks(spark, data_dir)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from storymart.cli import main
+from storymart.plans.inspection.jobs import LAKE_RELATIONS
 
 
 @pytest.fixture
@@ -29,6 +30,8 @@ def test_from_a_dump_to_suggestions(run):
     assert "[hashing-8]" in run("runs --runs {out}/runs --keep-days 0")
     assert f"{report['group_rows']} groups" in run("index --warehouse {out}/wh --index {out}/index")
     search = "search --lake {out}/lake --index {out}/index --vectors {out}/vectors --suggestions {out}/found"
+    assert "full: 3 of" in run("cells --lake {out}/lake --vectors {out}/vectors --cells {out}/cells --probes 3")
+    search += " --cells {out}/cells"
     exported = Path(run(f"{search} --model hashing-32 --top-k 2 --json {{out}}/export").strip())
     lines = [line for path in exported.glob("*.json") for line in path.read_text().splitlines()]
     assert {json.loads(line)["rank_no"] for line in lines} == {1, 2}
@@ -41,6 +44,7 @@ def test_from_a_dump_to_suggestions(run):
         ("columns --table res_partner --only-used", "boolean"),
         ("keys --table res_partner --direction inbound", "helpdesk_ticket_partner_id_fkey"),
         ("models --like project.task", "project_task"),
+        ("summary --like ir_module%", "installed"),
         ("nulls --table project_task --threshold 0.5", "date_deadline"),
         ("duplicates --table project_task --by state priority --limit 1", "project_task.parquet#"),
         ("orphans --table project_task --column parent_id", "ref_table"),
@@ -52,3 +56,11 @@ def test_from_a_dump_to_suggestions(run):
 )
 def test_reports(run, report, shown):
     assert shown in run(f"inspect {report} --lake {{dump}}")
+
+
+@pytest.mark.parametrize(
+    "report",
+    ["keys --table search_log", "orphans --table search_log --column ticket_id", "all-keys --findings {out}/findings"],
+)
+def test_keys_may_come_from_a_relations_table(run, report):
+    assert "helpdesk_ticket" in run(f"inspect {report} --lake {{dump}} --relations {LAKE_RELATIONS}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from storymart.functions.numbers import readable_size
 from storymart.functions.text import terms_of, word_count
 from storymart.inspection import census, duplicates, keys, profiles, texts
 from storymart.inspection.constraints import Check, ForeignKey, NotNull, Unique, audit
+from storymart.sources.store import Store
 from storymart.sources.tables import Lake, catalog_tables
 from tests.building import frame, rows_of
 
@@ -83,6 +85,7 @@ def test_column_census_repeats_what_the_schema_declares(spark):
 def test_table_census_filters_by_name_and_leaves_sizes_out_unless_asked(spark, data_root):
     lake = Lake(spark, str(data_root / "sf0.001"))
     chosen = {**{name: lake[name] for name in ("ir_model", "ir_model_data", "res_partner")}, "ir_none": spark.range(0)}
+    chosen["never_opened"] = None
     listed = census.table_census(chosen, like=r"ir\_%", non_empty=True)
     assert rows_of(listed, "table_name", "total_size") == [("ir_model", None), ("ir_model_data", None)]
 
@@ -130,6 +133,19 @@ def test_a_composite_key_is_listed_once_per_column_pair(tables):
     assert keys.foreign_keys(tables, "heads", "outbound", [COMPOSITE]).isEmpty()
 
 
+def test_keys_from_a_relations_table_are_audited_and_their_orphans_kept(spark, tables, root):
+    schema = ", ".join(f"{name} string" for name in (*keys.RELATION_COLUMNS, "on_delete"))
+    declared = keys.read_keys(frame(spark, schema, ("lines", "a, b", "heads", "x,y", "c")))
+    assert declared == [COMPOSITE]
+    for unknown in (ForeignKey("lines", ("a",), "absent", ("x",)), ForeignKey("lines", ("absent",), "heads", ("x",))):
+        with pytest.raises(KeyError, match="absent"):
+            keys.audit_keys(tables, [*declared, unknown], root)
+    assert not Path(root).exists()
+    assert rows_of(keys.audit_keys(tables, declared, root)) == [("lines", "a,b", "heads", "x,y", 6, 3, 2, 1)]
+    findings = rows_of(Store(spark, root).read(keys.FINDINGS), "key_columns", "bad_value", "row_data")
+    assert findings == [("a,b", ["1", "y"], '{"a":1,"b":"y"}')] * 2
+
+
 @pytest.mark.parametrize(
     ("declared", "complaint"),
     [([], "0 declared keys"), ([COMPOSITE] * 2, "2 declared keys"), ([COMPOSITE], "composite")],
