@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of lake tables, one package per area.
 
 Each job in an area's `jobs` module takes `(spark, data_dir)` and returns a DataFrame. It wires the library's
-functions to the standard tables with the standard parameters. A job that writes does so in a new folder under
-`spark.checkpoint.dir` and returns what it stored; to keep the output somewhere else, call the function that
-it wraps. Beside most jobs lies a `.sql` file that states the same result for DuckDB.
+functions to the standard tables with the standard parameters. A job that writes does so under its optional
+`output`, else in a new folder under `spark.checkpoint.dir`, and returns what it stored. Beside most jobs lies a
+`.sql` file that states the same result for DuckDB.
 """

@@ -45,17 +45,19 @@ def groups_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return group_table(grouped), node_table(spread(grouped, "hu_id"))
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> str:
+def loaded_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
     """The folder of a new warehouse, fully loaded from the dump."""
-    root = scratch_folder(spark, "warehouse")
+    root = output or scratch_folder(spark, "warehouse")
     load_warehouse(tasks(spark, data_dir), links(spark, data_dir), root)
     return root
 
 
-def warehouse_and_current_tasks(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def warehouse_and_current_tasks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> tuple[str, DataFrame]:
     """Where an incremental load starts: the `loaded_warehouse` and the `current_tasks`."""
     root, current = concurrently(
-        spark, lambda: loaded_warehouse(spark, data_dir), lambda: current_tasks(spark, data_dir)
+        spark, lambda: loaded_warehouse(spark, data_dir, output), lambda: current_tasks(spark, data_dir)
     )
     return root, current
 

@@ -16,34 +16,34 @@ from storymart.streaming.backfill import backfill
 from storymart.warehouse.loads import GROUPS
 
 
-def stream_task_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_task_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The task table as kept current by the stream of changes."""
-    root = scratch_folder(spark, "tasks")
+    root = output or scratch_folder(spark, "tasks")
     tasks.seed_tasks(inputs.tasks(spark, data_dir), root)
     backfill(partial(tasks.start_task_upserts, root=root), inputs.changes(spark, data_dir))
     return tasks.live_tasks(Store(spark, root))
 
 
-def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The group table as kept current by the stream of changes."""
-    root = inputs.loaded_warehouse(spark, data_dir)
+    root = inputs.loaded_warehouse(spark, data_dir, output)
     tasks.seed_tasks(inputs.tasks(spark, data_dir), root)
     start = partial(tasks.start_warehouse_refresh, links=inputs.links(spark, data_dir), root=root)
     backfill(start, inputs.changes(spark, data_dir))
     return Store(spark, root).read(GROUPS)
 
 
-def stream_write_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_write_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live daily histogram of task edits per project."""
-    root = scratch_folder(spark, "write_activity")
+    root = output or scratch_folder(spark, "write_activity")
     start = partial(monitors.start_write_activity, root=root, state_partitions=spark.sparkContext.defaultParallelism)
     backfill(start, inputs.changes(spark, data_dir))
     return Store(spark, root).read(monitors.WRITE_ACTIVITY)
 
 
-def stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orphan_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The incoming changes that name a customer or ticket that the lake does not hold."""
-    root = scratch_folder(spark, "orphan_findings")
+    root = output or scratch_folder(spark, "orphan_findings")
     targets = {
         "partner_id": read_table(spark, data_dir, "res_partner"),
         "helpdesk_ticket_id": read_table(spark, data_dir, "helpdesk_ticket"),
@@ -52,26 +52,26 @@ def stream_orphan_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, root).read(monitors.ORPHAN_FINDINGS)
 
 
-def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Failed calls, latency and stability of each embedding model, hour by hour."""
-    root = scratch_folder(spark, "model_health")
+    root = output or scratch_folder(spark, "model_health")
     start = partial(monitors.start_model_health, root=root, state_partitions=spark.sparkContext.defaultParallelism)
     backfill(start, read_table(spark, data_dir, "embedding_trial"))
     return Store(spark, root).read(monitors.MODEL_HEALTH)
 
 
-def stream_ticket_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The suggestions stored for tickets as they arrived."""
-    root = scratch_folder(spark, "suggestions")
+    root = output or scratch_folder(spark, "suggestions")
     tickets, vectors = (read_table(spark, data_dir, name) for name in ("helpdesk_ticket", "group_vector"))
     _, index = inputs.nodes_and_search_index(spark, data_dir)
     backfill(partial(search.start_ticket_search, index=index, vectors=vectors, root=root), tickets)
     return Store(spark, root).read(SUGGESTIONS)
 
 
-def stream_search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_search_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What became of each search within a day, from the live log and the live feedback."""
-    root = scratch_folder(spark, "search_outcomes")
+    root = output or scratch_folder(spark, "search_outcomes")
     log, feedback = (read_table(spark, data_dir, name) for name in ("search_log", "search_feedback"))
     backfill(partial(search.start_search_outcomes, root=root), log, feedback)
     return search.search_outcomes(Store(spark, root))

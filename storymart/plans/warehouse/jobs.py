@@ -22,9 +22,9 @@ from storymart.warehouse import changes, reports, structure, tables, tasks
 from storymart.warehouse.loads import GROUPS, NODES, PROCESS, LoadReport, load_warehouse, write_affected_groups
 
 
-def source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the dumped ERP tables under their declared schemas and count what was stored."""
-    return row_census(land_dump(spark, data_dir, scratch_folder(spark, "lake")))
+    return row_census(land_dump(spark, data_dir, output or scratch_folder(spark, "lake")))
 
 
 def assignee_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +87,16 @@ def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subtree_rollup(tables.node_table(structure.group_members(inputs.tasks(spark, data_dir))))
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the raw view as CSV and read the files back."""
-    raw, target = raw_tasks(spark, data_dir), scratch_folder(spark, "raw_tasks_csv")
+    raw, target = raw_tasks(spark, data_dir), output or scratch_folder(spark, "raw_tasks_csv")
     exports.write_csv(raw, target)
     return exports.read_csv(spark, target, raw.schema)
 
 
-def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the group table as JSON records and read the files back."""
-    groups, target = group_table(spark, data_dir), scratch_folder(spark, "groups_json")
+    groups, target = group_table(spark, data_dir), output or scratch_folder(spark, "groups_json")
     exports.write_json(groups, target)
     return exports.read_json(spark, target, groups.schema)
 
@@ -119,7 +119,7 @@ def affected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.affected_groups(old, new, changes.written_after(current, watermark))
 
 
-def node_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_soft_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the current nodes into those of the dump, keeping vanished ones as logically deleted rows."""
 
     def traceable_nodes(source: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def node_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
         return nodes.select("node_id", "group_id", "parent_id", "depth", "state", "write_date")
 
     dumped = inputs.tasks(spark, data_dir)
-    store = Store(spark, scratch_folder(spark, "node_history"))
+    store = Store(spark, output or scratch_folder(spark, "node_history"))
     stored, fresh = concurrently(
         spark,
         lambda: store.replace(NODES, traceable_nodes(dumped)),
@@ -138,25 +138,25 @@ def node_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(NODES)
 
 
-def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a warehouse from the dump and report the load."""
-    root = scratch_folder(spark, "warehouse")
+    root = output or scratch_folder(spark, "warehouse")
     report = load_warehouse(inputs.tasks(spark, data_dir), inputs.links(spark, data_dir), root)
     return local_rows(spark, [asdict(report)], LoadReport.SCHEMA).selectExpr(
         "mode", "group_rows", "node_rows", "watermark_after AS watermark", "elapsed_seconds"
     )
 
 
-def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the dump's warehouse up to date and return its groups, marking the `rebuilt` ones."""
-    root, current = inputs.warehouse_and_current_tasks(spark, data_dir)
+    root, current = inputs.warehouse_and_current_tasks(spark, data_dir, output)
     report = load_warehouse(current, inputs.links(spark, data_dir), root, "incremental")
     return _mark_rebuilt(Store(spark, root).read(GROUPS), report)
 
 
-def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: abandon an incremental load after it has written its rows, then run it again."""
-    root, current = inputs.warehouse_and_current_tasks(spark, data_dir)
+    root, current = inputs.warehouse_and_current_tasks(spark, data_dir, output)
     links = inputs.links(spark, data_dir)
     abandoned, placed = Store(spark, root), structure.place(structure.outline(current))
     write_affected_groups(abandoned, current, links, placed, read_watermark(abandoned, PROCESS), utc_now())
@@ -164,10 +164,10 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_rebuilt(Store(spark, root).read(NODES), report)
 
 
-def warehouse_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_weekly_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A full load, then an incremental load for every calendar week in which changes arrived."""
     dumped, links, feed = (read(spark, data_dir) for read in (inputs.tasks, inputs.links, inputs.changes))
-    root = scratch_folder(spark, "warehouse")
+    root = output or scratch_folder(spark, "warehouse")
     mondays = sorted(day for (day,) in feed.select(period_start("received_at", "week")).distinct().collect())
 
     def tasks_after_week(monday: date) -> DataFrame:
@@ -186,9 +186,9 @@ def warehouse_weekly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The nodes that an incremental load left outdated because their edits did not pass the watermark."""
-    root, current = inputs.warehouse_and_current_tasks(spark, data_dir)
+    root, current = inputs.warehouse_and_current_tasks(spark, data_dir, output)
     links = inputs.links(spark, data_dir)
     _, members = concurrently(
         spark,

@@ -5,6 +5,7 @@ Each check is named after its job and takes the job's result and the folder of t
 
 from __future__ import annotations
 
+import csv
 import json
 import re
 from datetime import datetime
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 
 from storymart.plans.definitions import definition
 from storymart.plans.evaluation.jobs import OFFLINE_MODELS
+from storymart.plans.inspection.jobs import LAKE_RELATIONS
 from storymart.sources.schemas import LAKE_SCHEMAS, TASK_TYPES
 from tests.comparing import assert_same_rows, query
 
@@ -380,3 +382,51 @@ def learned_reranker(result, data_dir):
         area = (np.sign(chances[useful][:, None] - chances[~useful]).mean() + 1) / 2
         assert area >= 0.73
         return area
+
+
+@check
+def lake_key_audit(result, data_dir):
+    def values(name: str, columns: str) -> list[tuple]:
+        return list(zip(*table(data_dir, name).select(columns.split(",")).to_pydict().values()))
+
+    expected = []
+    for key in list(csv.reader(LAKE_RELATIONS.read_text().splitlines()))[1:]:
+        rows, present = values(*key[:2]), set(values(*key[2:]))
+        orphans = [row for row in rows if None not in row and row not in present]
+        expected.append((*key, len(rows), sum(None in row for row in rows), len(orphans), len(set(orphans))))
+    assert sorted(zip(*result.to_pydict().values())) == sorted(expected)
+
+
+def linked_quality(ranked: pa.Table, order: str, data_dir: str) -> tuple[int, float, float]:
+    """How many tickets have tasks, and for these the hit rate and mean reciprocal rank of the first five groups."""
+    statement = f"""
+        SELECT count(*), coalesce(avg((place IS NOT NULL)::INT), 0), coalesce(avg(coalesce(1 / place, 0)), 0)
+        FROM (
+            SELECT min(place) AS place
+            FROM ({definition("node_table")}) AS nodes
+            JOIN helpdesk_ticket ON id = helpdesk_ticket_id
+            LEFT JOIN (
+                SELECT ticket_id, group_id, row_number() OVER (PARTITION BY ticket_id ORDER BY {order}) AS place
+                FROM ranked QUALIFY place <= 5
+            ) AS shown ON ticket_id = id AND shown.group_id = nodes.group_id
+            GROUP BY id
+        )"""
+    return tuple(query(statement, data_dir, ranked=ranked).to_pylist()[0].values())
+
+
+@check
+def semantic_rerank(result, data_dir):
+    rows = result.sort_by([("ticket_id", "ascending"), ("rank_no", "ascending")]).to_pylist()
+    for above, below in zip(rows, rows[1:]):
+        if above["ticket_id"] == below["ticket_id"]:
+            assert below["rank_no"] == above["rank_no"] + 1 and below["score"] <= above["score"] + 1e-9
+    n_tickets, _, reranked = linked_quality(result, "rank_no", data_dir)
+    if n_tickets >= 50:
+        assert reranked >= linked_quality(result, "fused_rank", data_dir)[2]
+
+
+@check
+def search_fallback(result, data_dir):
+    plain = query(definition("hybrid_ticket_search"), data_dir)
+    assert linked_quality(result, "rank_no", data_dir)[1] >= linked_quality(plain, "rank_no", data_dir)[1]
+    assert set(result["ticket_id"].to_pylist()) == set(table(data_dir, "helpdesk_ticket")["id"].to_pylist())
