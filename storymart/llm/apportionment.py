@@ -42,12 +42,11 @@ def shard_quotas(sources: DataFrame, n_seats: int, seats_per_shard: int) -> Data
 
     Returns `shard`, `source`, its `quota` of seats there and the `first_seat` of those.
     """
-    n_sources, all_votes = sources.selectExpr("count(*)", "sum(votes)").first()
-    # Rounding costs each source half a seat at most, which bounds how many claims can win.
-    seats_per_vote = (n_seats + n_sources / 2) / (all_votes or 1)
+    running = sources.where("votes > 0 AND most_seats > 0").selectExpr("*", "votes AS weight", "most_seats AS capacity")
     claims = (
-        sources.where("votes > 0 AND most_seats > 0")
-        .withColumn("last", F.expr(f"least(most_seats - 1, ceil(votes * {seats_per_vote!r}D))"))
+        # Rounding costs each source half a seat at most, which bounds how many of its claims can win.
+        capped_targets(running, n_seats + running.count() / 2)
+        .withColumn("last", F.expr("least(most_seats - 1, ceil(target))"))
         .withColumn("first", F.expr(f"explode(sequence(0, last, {CLAIMS_PER_ROW}))"))
         .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "first")
         .withColumn("seat", F.expr(f"explode(sequence(first, least(first + {CLAIMS_PER_ROW - 1}, last)))"))
