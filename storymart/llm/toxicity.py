@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from storymart.functions.sql import exprs
 from storymart.llm.ngrams import Counts, HashedNgrams
 from storymart.llm.training import SampleBound, labelled_texts, sigmoid
+from storymart.runtime import local_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -103,9 +105,9 @@ def train_toxicity_classifier(
 
 def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
     """Each `sentence` of `text` that names a group, in lower case, `swapped` for every other group of the kind."""
-    swaps = [(term, other) for kind in identity_terms for term in kind for other in kind if other != term]
-    swaps = docs.sparkSession.createDataFrame(pa.table(list(zip(*swaps)), names=["term", "other"]))
-    all_terms = F.lit(sorted({term for kind in identity_terms for term in kind}))
+    pairs = [{"term": a, "other": b} for kind in identity_terms for a, b in permutations(kind, 2)]
+    swaps = local_rows(docs.sparkSession, pairs, "term string, other string")
+    all_terms = F.lit(sorted({term for kind in identity_terms for term in kind})).cast("array<string>")
 
     sentences = docs.select(F.explode(F.split(F.lower("text"), r"(?<=[.!?])\s+|\n")).alias("sentence"))
     named = F.array_intersect(F.split("sentence", f"[^{WORD_CHARACTER}]+"), all_terms)
