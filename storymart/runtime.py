@@ -89,12 +89,20 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 def input_bytes(df: DataFrame) -> int:
     """The size of the files of the largest table that `df` reads, which Spark knows from listing them."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    sizes = (int(table.stats().sizeInBytes()) for table in tables)
+    sizes = (size for kind, size in _input_sizes(df) if kind == "LogicalRelation")
     return max((size for size in sizes if size < UNKNOWN_SIZE), default=0)
 
 
+def has_modest_inputs(df: DataFrame) -> bool:
+    """Whether all that `df` reads, checkpoints included, is known to be too little for many tasks."""
+    return sum(size for _, size in _input_sizes(df)) < SPREAD_BYTES.stop
+
+
+def _input_sizes(df: DataFrame) -> list[tuple[str, int]]:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [(leaf.nodeName(), int(leaf.stats().sizeInBytes())) for leaf in map(leaves.apply, range(leaves.size()))]
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Share a modest input among several tasks before costly per-row work. A large one is shared already."""
     if input_bytes(df) not in SPREAD_BYTES:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from storymart.functions.sql import exprs
 from storymart.operators.joins import join_null_safe
-from storymart.runtime import materialize_measured
+from storymart.runtime import has_modest_inputs, materialize_measured
 from storymart.sources.files import Folder
 
 # A stream publishes once per batch, so listings are shelved in subfolders that stay quick to list.
@@ -166,8 +166,10 @@ class Store:
         if partitioning == UNPARTITIONED:
             rows.write.parquet(f"{self._data}/{folder}")
             return {UNPARTITIONED: folder}
-        # Rebalancing gives a partition few files, and a hot one as many tasks as it needs.
-        numbered = rows.withColumn("_part", F.expr(partitioning)).hint("rebalance", "_part")
+        numbered = rows.withColumn("_part", F.expr(partitioning))
+        if not has_modest_inputs(rows):
+            # This gives a partition a few files rather than one per task, and a hot one as many tasks as it needs.
+            numbered = numbered.hint("rebalance", "_part")
         numbered.write.partitionBy("_part").parquet(f"{self._data}/{folder}")
         names = Folder(self.spark, f"{self._data}/{folder}").names()
         return {name.removeprefix("_part="): f"{folder}/{name}" for name in names if name.startswith("_part=")}

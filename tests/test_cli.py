@@ -60,7 +60,7 @@ def test_reports(run, report, shown):
 
 @pytest.mark.parametrize(
     "report",
-    ["keys --table search_log", "orphans --table search_log --column ticket_id", "all-keys --findings {out}/findings"],
+    ["keys --table group_vector", "orphans --table group_vector --column group_id", "all-keys --findings {out}/found"],
 )
 def test_keys_may_come_from_a_relations_table(run, report):
-    assert "helpdesk_ticket" in run(f"inspect {report} --lake {{dump}} --relations {LAKE_RELATIONS}")
+    assert "project_task" in run(f"inspect {report} --lake {{dump}} --relations {LAKE_RELATIONS}")

@@ -49,7 +49,11 @@ def test_word_search_is_the_same_in_many_tiles_and_reads_only_its_terms(spark, l
     assert_matches_definition(lexical.lexical_recall(tickets, index).toArrow(), "lexical_recall", data_dir)
 
     one_term = lake_table(spark, "helpdesk_ticket", {"id": 1, "ticket_text": index.read(lexical.LISTS).first().term})
-    assert len(lexical.lexical_recall(one_term, index).inputFiles()) == 1 < len(index.read(lexical.LISTS).inputFiles())
+    read, stored = (
+        {path.rpartition("/")[0] for path in df.inputFiles()}
+        for df in (lexical.lexical_recall(one_term, index), index.read(lexical.LISTS))
+    )
+    assert len(read) == 1 and read < stored
 
 
 def test_evidence_is_the_same_when_groups_span_many_tiles(lake, suggestions, data_dir, monkeypatch):

@@ -158,17 +158,18 @@ def test_an_incremental_load_rebuilds_only_affected_groups(spark, assignees, loa
 
 
 def test_one_edit_rewrites_only_its_partitions_and_reads_need_no_shuffle(harsh_spark, root, monkeypatch):
-    def files() -> list[set[str]]:
-        return [set(Store(harsh_spark, root).read(table).inputFiles()) for table in (GROUPS, NODES, STRUCTURE)]
+    def folders() -> list[set[str]]:
+        tables = map(Store(harsh_spark, root).read, (GROUPS, NODES, STRUCTURE))
+        return [{path.rpartition("/")[0] for path in table.inputFiles()} for table in tables]
 
     monkeypatch.setattr(partitions, "IDS_PER_PARTITION", 4)
     rows = [task(n) for n in range(12)]
     load_warehouse(tasks(harsh_spark, *rows), links(harsh_spark), root)
-    before = files()
+    before = folders()
     rows[5] = task(5, 4)
     report = load_warehouse(tasks(harsh_spark, *rows), links(harsh_spark), root, "incremental")
     assert (report.group_rows, report.node_rows) == (11, 12)
-    assert [(len(old & new), len(new - old)) for old, new in zip(before, files())] == [(2, 1)] * 3
+    assert [(len(old & new), len(new - old)) for old, new in zip(before, folders())] == [(2, 1)] * 3
     nodes = Store(harsh_spark, root).read(NODES)
     assert rows_of(nodes.where("node_id != group_id"), "node_id", "group_id") == [(5, 4)]
     assert nodes._jdf.queryExecution().sparkPlan().nodeName().startswith("Scan")
