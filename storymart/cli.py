@@ -63,7 +63,8 @@ def _load(spark: SparkSession, args: Namespace) -> str:
     """Load the warehouse and print the report as JSON."""
     lake = Lake(spark, args.lake)
     tasks, links = lake["project_task"], lake["project_task_user_rel"]
-    return load_warehouse(tasks, links, args.warehouse, args.mode, since=args.since).to_json()
+    options = {"since": args.since, "check_assignees": args.check_assignees}
+    return load_warehouse(tasks, links, args.warehouse, args.mode, **options).to_json()
 
 
 def _texts(spark: SparkSession, args: Namespace) -> str:
@@ -201,7 +202,7 @@ def _parser() -> ArgumentParser:
     since = {"type": datetime.fromisoformat, "default": SCOPE_START}
     mode = {"choices": MODES, "default": "full"}
     job(_extract, "database", "lake", mode=mode)
-    job(_load, "lake", "warehouse", mode=mode, since=since)
+    job(_load, "lake", "warehouse", mode=mode, since=since, check_assignees=switch)
     job(_texts, "warehouse", all=switch)
     job(_embed, "warehouse", "vectors", "model", url={}, reencode=switch)
     models = {"nargs": "+", "required": True}

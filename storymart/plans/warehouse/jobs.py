@@ -154,6 +154,14 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output: str |
     return _mark_rebuilt(Store(spark, root).read(GROUPS), report)
 
 
+def assignee_change_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the changes to assignees, which the watermark cannot see, and return each group's users afterwards."""
+    root = inputs.loaded_warehouse(spark, data_dir, output)
+    links = changes.apply_link_changes(inputs.links(spark, data_dir), read_table(spark, data_dir, "assignee_change"))
+    report = load_warehouse(inputs.tasks(spark, data_dir), links, root, "incremental", check_assignees=True)
+    return _mark_rebuilt(Store(spark, root).read(GROUPS), report).select("group_id", "assignee_user_ids", "rebuilt")
+
+
 def warehouse_load_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: abandon an incremental load after it has written its rows, then run it again."""
     root, current = inputs.warehouse_and_current_tasks(spark, data_dir, output)

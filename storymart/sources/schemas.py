@@ -66,3 +66,10 @@ LAKE_SCHEMAS = {
         event_id bigint, search_id bigint, rank_no int, event_kind string, user_id bigint,
         event_at timestamp_ntz, received_at timestamp_ntz""",
 }
+
+# All tables that jobs read by name: the lake, and the feed of writes to assignee links.
+TABLE_SCHEMAS = {
+    **LAKE_SCHEMAS,
+    "assignee_change": """
+        change_id bigint, change_kind string, received_at timestamp_ntz, task_id bigint, user_id bigint""",
+}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storymart.functions.sql import quoted
 from storymart.runtime import concurrently
 from storymart.sources.files import Folder
-from storymart.sources.schemas import LAKE_SCHEMAS
+from storymart.sources.schemas import TABLE_SCHEMAS
 from storymart.sources.store import Store
 
 SUFFIX = ".parquet"
@@ -18,7 +18,7 @@ SUFFIX = ".parquet"
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The lake table `<folder>/<name>.parquet`, a file or a folder of files, under its declared schema."""
-    return spark.read.schema(LAKE_SCHEMAS[name]).parquet(f"{folder}/{name}{SUFFIX}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}{SUFFIX}")
 
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

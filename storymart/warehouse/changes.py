@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
 from storymart.functions.times import time_literal
+from storymart.operators.joins import join_null_safe
 from storymart.operators.ranking import top_per_group
 from storymart.runtime import union_all
 from storymart.sources.watermarks import BEGINNING
@@ -31,6 +32,20 @@ def apply_changes(tasks: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all(part.selectExpr(*tasks.columns) for part in (untouched, written))
 
 
+def apply_link_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The current assignee links. The latest change to a link leaves one row of it or none; others stay as they are."""
+    link = ["task_id", "user_id"]
+    latest = changes.groupBy(*link).agg(F.expr("max_by(change_kind, change_id) != 'delete' AS is_linked"))
+    return join_null_safe(links, latest, link, "left_anti").unionByName(latest.where("is_linked").select(link))
+
+
+def reassigned_tasks(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The `id` of the tasks whose `links` are not their stored assignees. Such a change moves no `write_date`."""
+    stored = nodes.selectExpr("node_id AS id", "explode(assignee_user_ids) AS user_id", "-1 AS sign")
+    both = stored.union(links.selectExpr("task_id", "user_id", "1"))
+    return both.groupBy("id", "user_id").agg(F.expr("sum(sign) AS balance")).where("balance != 0").select("id")
+
+
 def source_watermark(tasks: DataFrame, since: datetime = SCOPE_START) -> datetime:
     """The latest `write_date` among the tasks in scope."""
     return tasks.where(in_scope(since)).selectExpr("max(write_date)").first()[0] or BEGINNING

@@ -22,7 +22,7 @@ from storymart.runtime import concurrently, spread
 from storymart.sources.partitions import id_range, id_spacing
 from storymart.sources.store import Store
 from storymart.sources.watermarks import read_watermark, write_watermark
-from storymart.warehouse.changes import affected_groups, source_watermark, written_after
+from storymart.warehouse.changes import affected_groups, reassigned_tasks, source_watermark, written_after
 from storymart.warehouse.structure import group_members, outline, place, rooted, some_members
 from storymart.warehouse.tables import STATE_COUNTS, group_table, node_table
 from storymart.warehouse.tasks import SCOPE_START
@@ -95,13 +95,15 @@ def load_warehouse(
     now: datetime | None = None,
     since: datetime = SCOPE_START,
     process: str = PROCESS,
+    check_assignees: bool = False,
 ) -> LoadReport:
     """Load the warehouse under `root` from the tasks and their assignee links, and log the report as JSON.
 
     'full' replaces groups and nodes and empties the embedding inputs. 'incremental' rebuilds the
     `affected_groups` from all their members and drops their embedding inputs. The tables are partitioned by
     ranges of group ids, and ranges without such a group are neither rewritten nor audited again. The new
-    watermark comes from the tasks that were loaded, so no edit can slip in between.
+    watermark comes from the tasks that were loaded, so no edit can slip in between. With `check_assignees`, a
+    task whose links have changed counts as edited too.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got '{mode}'")
@@ -117,7 +119,7 @@ def load_warehouse(
     )
     rebuild = None
     if is_incremental:
-        rebuild = write_affected_groups(store, tasks, links, placed, before, now, since)
+        rebuild = write_affected_groups(store, tasks, links, placed, before, now, since, check_assignees)
     else:
         write_all_groups(store, tasks, links, placed, spacing, now, since)
 
@@ -169,10 +171,13 @@ def write_affected_groups(
     watermark: datetime,
     now: datetime,
     since: datetime = SCOPE_START,
+    check_assignees: bool = False,
 ) -> Rebuild:
     """The writes of an incremental load, unpublished."""
-    new = rooted(placed)
-    affected = affected_groups(rooted(store.read(STRUCTURE)), new, written_after(tasks, watermark))
+    new, edited = rooted(placed), written_after(tasks, watermark)
+    if check_assignees:
+        edited = edited.union(reassigned_tasks(store.read(NODES), links)).distinct()
+    affected = affected_groups(rooted(store.read(STRUCTURE)), new, edited)
     rebuild, _ = concurrently(
         store.spark,
         lambda: replace_groups(store, affected, tasks, links, new, now, since),

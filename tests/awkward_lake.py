@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from storymart.sources.schemas import LAKE_SCHEMAS
+from storymart.sources.schemas import TABLE_SCHEMAS
 
 FRAGMENTS = (
     *("login", "LOGIN", "factura", "Año", "año", "pedido42", "数据", "stock", "informe", "correo", "a_b", "𝐀given"),
@@ -39,7 +39,7 @@ DUMPED_AT = datetime(2026, 3, 30)
 def write_lake(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every lake table under its declared schema; tables and columns that are not given stay empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in LAKE_SCHEMAS.items():
+    for name, schema in TABLE_SCHEMAS.items():
         rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
@@ -203,4 +203,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for n in range(40)
         ],
         "ir_module_module": [{"name": "base", "state": "installed"}, {"name": "sale", "state": None}],
+        "assignee_change": repeated(
+            [
+                {
+                    "change_id": n,
+                    "change_kind": pick("upsert", "delete"),
+                    "task_id": pick(777, *ids[:30]),
+                    "user_id": pick(None, 1, 2, 4),
+                }
+                for n in range(150)
+            ]
+        ),
     }

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 
 from storymart.plans.definitions import definition, omitted_columns
-from storymart.sources.schemas import LAKE_SCHEMAS
+from storymart.sources.schemas import TABLE_SCHEMAS
 
 # A deviation near 0 is the root of a difference, so it has only half the digits of other results.
 TOLERANCES = {"std_pairwise_cosine": 1e-7, "metric_value": 1e-7}
@@ -17,7 +17,7 @@ TOLERANCES = {"std_pairwise_cosine": 1e-7, "metric_value": 1e-7}
 def query(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """The result of `sql` over the lake tables in `data_dir` and the given Arrow tables."""
     with duckdb.connect() as connection:
-        for name in LAKE_SCHEMAS:
+        for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         for name, table in tables.items():
             connection.register(name, table)

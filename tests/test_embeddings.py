@@ -17,7 +17,7 @@ from storymart.sources.store import Store
 from storymart.warehouse.loads import EMBEDDING_INPUT_SCHEMA
 from storymart.warehouse.structure import group_members
 from storymart.warehouse.tables import group_table, node_table
-from tests.building import CREATED, LATER, WRITTEN, frame, rows_of, task, tasks
+from tests.building import LATER, WRITTEN, frame, rows_of, task, tasks
 
 
 def texts_of(spark, *rows: dict, **options) -> list[tuple]:
