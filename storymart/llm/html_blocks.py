@@ -30,8 +30,8 @@ ENDS_ON_START = {
 
 # What is never article text, by tag, by ARIA role, or by a word in the class or id.
 FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script select style svg "
-    "template textarea title video".split()
+    "aside audio button canvas dialog footer header iframe menu nav noscript object script select style svg template "
+    "textarea title video".split()
 )
 FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 FURNITURE_WORDS = set(
@@ -47,6 +47,9 @@ VARYING_NUMBER = re.compile(r"(?<=[-_])(?<!col-)(?<!-(?:xs|sm|md|lg|xl)-)[a-f]*\
 # Deeper containers count as part of their ancestor, so unclosed tags cannot make paths grow without end.
 DEEPEST_PATH = 24
 
+# With this much text, an element that looks like furniture but holds a page's only text is a layout wrapper.
+WRAPPED_ARTICLE_CHARS = 500
+
 
 class _Element(NamedTuple):
     tag: str
@@ -56,10 +59,15 @@ class _Element(NamedTuple):
 
 
 class BlockReader(HTMLParser):
-    """Gathers `paths`, which numbers the containers, and `blocks`: (container, text, characters in links)."""
+    """Gathers `paths`, which numbers the containers, and `blocks`: (container, text, characters in links).
+
+    `n_elements` counts the elements with each path, and `titled` holds the paths with a headline of their own.
+    Unless `trust_names`, forms and elements with the class or id of furniture are read like any other.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, trust_names: bool = True):
         super().__init__()
+        self.n_elements, self.titled, self._trust_names = Counter(), set(), trust_names
         self.paths: dict[str, int] = {"/": 0}
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._n_open = [_Element("", 0, "/", False)], Counter()
@@ -101,19 +109,23 @@ class BlockReader(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
         classes, ids = (_stable_names(attrs.get(name)) for name in ("class", "id"))
+        words = (word for name in classes + ids for word in re.findall("[a-z]+", name))
         is_furniture = tag not in ("html", "body", "main") and (
             parent.is_furniture
             or tag in FURNITURE_TAGS
             or attrs.get("role") in FURNITURE_ROLES
             or "hidden" in attrs
             or "display:none" in (attrs.get("style") or "").replace(" ", "")
-            or any(word in FURNITURE_WORDS for name in classes + ids for word in re.findall("[a-z]+", name))
+            or (self._trust_names and (tag == "form" or not FURNITURE_WORDS.isdisjoint(words)))
         )
         is_container = tag in ("article", "div", "main") or (tag in ("section", "td") and (classes or ids))
         path = parent.path
         if is_container and not is_furniture and not self._n_open["article"] and path.count("/") <= DEEPEST_PATH:
             path += ".".join([tag, *(classes or ids)]) + "/"
             self.paths.setdefault(path, len(self.paths))
+            self.n_elements[path] += 1
+        if tag == "h1" and not is_furniture:
+            self.titled.add(path)
         return _Element(tag, len(self._open) if tag in BLOCK_TAGS else parent.block_depth, path, is_furniture)
 
     def _close_from(self, depth: int) -> None:
@@ -130,6 +142,15 @@ class BlockReader(HTMLParser):
         self._parts, self._linked, self._after_break = [], 0, False
 
 
+def read_page(html: str) -> BlockReader:
+    """The page's blocks, also where the whole page lies in a form or in a wrapper named like `sidebar-left`."""
+    page = BlockReader(html)
+    if page.blocks or any("/article" in path or "/main" in path for path in page.paths):
+        return page
+    unwrapped = BlockReader(html, trust_names=False)
+    return unwrapped if sum(len(text) for _, text, _ in unwrapped.blocks) >= WRAPPED_ARTICLE_CHARS else page
+
+
 def _stable_names(attribute: str | None) -> list[str]:
     if not attribute:
         return []

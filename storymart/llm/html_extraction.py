@@ -9,14 +9,14 @@ broadcast.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storymart.llm.html_blocks import BlockReader
+from storymart.llm.html_blocks import BlockReader, read_page
 from storymart.llm.rows import LOOKUP_BYTES
 from storymart.operators.joins import join_lookup
 from storymart.operators.ranking import top_per_group
@@ -68,14 +68,22 @@ def winning_paths(outlines: DataFrame, min_votes: int) -> DataFrame:
     return leading.groupBy("host").agg(F.expr(in_order))
 
 
-def best_container(paths: Sequence[str], blocks: Sequence[tuple[int, str, int]]) -> str | None:
-    """The path with the most text outside links, or None for a page without text. Parents precede children."""
-    scores = dict.fromkeys(paths, 0.0)
-    for container, text, n_linked in blocks:
+def best_container(page: BlockReader) -> str | None:
+    """The path with the most text outside links, or None for a page without text.
+
+    A container inherits in full where its only text-bearing child is part of it: one of several elements with the
+    same path, or the body under its headline.
+    """
+    paths, scores, children = list(page.paths), dict.fromkeys(page.paths, 0.0), defaultdict(list)
+    for container, text, n_linked in page.blocks:
         scores[paths[container]] += max(len(text) - n_linked, 1)
-    for path in reversed(paths[1:]):
-        scores[path[: path.rindex("/", 0, -1) + 1]] += INHERITED_SHARE * scores[path]
-    return max(paths, key=scores.get) if blocks else None
+    for path in reversed(paths):
+        inner = children[path]
+        is_whole = len(inner) == 1 and path != "/" and (path in page.titled or page.n_elements[inner[0]] > 1)
+        scores[path] += (1 if is_whole else INHERITED_SHARE) * sum(map(scores.get, inner))
+        if scores[path]:
+            children[path[: path.rfind("/", 0, -1) + 1]].append(path)
+    return max(paths, key=scores.get) if page.blocks else None
 
 
 def _outline(html: str) -> Column:
@@ -83,9 +91,9 @@ def _outline(html: str) -> Column:
     def outlines(pages: pa.Array) -> pa.Array:
         best, paths, blocks = [], [], []
         for page in pages:
-            reader = BlockReader(page.as_py() or "")
+            reader = read_page(page.as_py() or "")
             paths.append(list(reader.paths))
-            best.append(best_container(paths[-1], reader.blocks))
+            best.append(best_container(reader))
             blocks.append([block[:2] for block in reader.blocks])
         block_type = pa.list_(pa.struct({"container": pa.int32(), "text": pa.string()}))
         columns = [pa.array(best, pa.string()), pa.array(paths, pa.list_(pa.string())), pa.array(blocks, block_type)]

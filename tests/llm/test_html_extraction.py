@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from storymart.llm.html_blocks import BlockReader
+from storymart.llm.html_blocks import read_page
 from storymart.llm.html_extraction import best_container, extract_main_text
 from tests.building import frame, rows_of
 from tests.llm.corpora import LONG_TEXT, in_order, prose, with_clashes
@@ -40,13 +40,27 @@ def page(number: int, article: str, talk: str, template: str = "story") -> str:
     ids=lambda value: str(value)[:20],
 )
 def test_blocks(html, blocks):
-    assert [text for _, text, _ in BlockReader(html).blocks] == blocks
+    assert [text for _, text, _ in read_page(html).blocks] == blocks
 
 
 @given(st.lists(st.sampled_from(MARKUP), max_size=25).map("".join))
 def test_any_markup_can_be_read_and_scored(html):
-    reader = BlockReader(html)
-    assert (best_container(list(reader.paths), reader.blocks) is None) == (not reader.blocks)
+    reader = read_page(html)
+    assert (best_container(reader) is None) == (not reader.blocks)
+
+
+@pytest.mark.parametrize(
+    ("layout", "path"),
+    [
+        ('<div class="post"><h1>Title</h1><div class="body">{0}</div></div><div>aside</div>', "/div.post/"),
+        ('<div class="post"><div class="part">{0}</div><h2>Then</h2><div class="part">{0}</div></div>', "/div.post/"),
+        ('<div class="page"><div class="body">{0}</div><p>small print</p></div>', "/div.page/div.body/"),
+        ('<form><div class="sidebar-left"><div id="story">{0}</div></div></form>', "/div.sidebar-left/div.story/"),
+        ('<article></article><div class="ad">{0}</div>', None),
+    ],
+)
+def test_the_best_container_holds_the_whole_article_and_no_more(layout, path):
+    assert best_container(read_page(layout.format(prose(1, 200)))) == path
 
 
 def test_the_hosts_vote_overrules_a_misleading_page(any_spark):
