@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storymart.llm.texts import windows
+from storymart.llm.texts import use_small_batches, windows
 from storymart.llm.vocabulary import read_ranks
 from storymart.operators.ranking import require_positive
 
@@ -37,6 +37,7 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None, part_chars: int = 1 << 15):
         require_positive(part_chars=part_chars)
+        use_small_batches(spark)
         self._part_chars = part_chars
         vocabulary = {"mergeable_ranks": read_ranks(rank_file), "special_tokens": {}}
         self._of_texts = spark.sparkContext.broadcast(tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, **vocabulary))

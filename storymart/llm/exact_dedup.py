@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
 from storymart.llm.rows import LOOKUP_BYTES, ROW_KEY, carried, keep_rows
-from storymart.llm.texts import SPACE
+from storymart.llm.texts import SPACE, use_small_batches
 from storymart.operators.joins import join_salted, lookup_table
 from storymart.runtime import materialize, materialize_measured
 
@@ -63,6 +63,7 @@ class ExactDedup:
         return keep_rows(docs, self._verdicts(docs, []))
 
     def _verdicts(self, docs: DataFrame, carry: list[str]) -> DataFrame:
+        use_small_batches(docs.sparkSession)
         extras = f"struct({', '.join(['true AS _present', *carry])}) AS carried"
         texts = docs.selectExpr(ROW_KEY, "text", extras)
         rows = materialize(self._fingerprints(texts), as_table=True)

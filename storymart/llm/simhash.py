@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storymart.functions.sql import exprs
 from storymart.llm.bk_trees import BITS, hamming_links
 from storymart.llm.rows import ROW_KEY, keep_rows
-from storymart.llm.texts import windows
+from storymart.llm.texts import use_small_batches, windows
 from storymart.operators.components import connected_components
 from storymart.operators.joins import join_salted
 from storymart.operators.ranking import require_positive
@@ -87,6 +87,7 @@ class SimHashDedup:
         return keep_rows(docs, verdicts)
 
     def _with_keepers(self, docs: DataFrame) -> DataFrame:
+        use_small_batches(docs.sparkSession)
         rows = docs.select(*exprs(ROW_KEY), simhash("text", self.shingle_words).alias("fingerprint"))
         rows = materialize(rows, as_table=True)
         distinct, seen = materialize_measured(rows.select("fingerprint").distinct(), as_table=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
 from storymart.llm.rows import LOOKUP_BYTES
+from storymart.llm.texts import use_small_batches
 from storymart.operators.joins import lookup_table
 from storymart.runtime import materialize
 
@@ -32,6 +33,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null ids, other labels and ids with contradictory labels are left out. A repeated label counts once.
     """
+    use_small_batches(docs.sparkSession)
     given = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
     agreed = given.agg(*exprs("int(min(label)) AS label", "max(label) AS highest")).where("label = highest")
     agreed, _ = lookup_table(agreed.drop("highest"), LOOKUP_BYTES)
