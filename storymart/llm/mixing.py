@@ -20,7 +20,10 @@ from storymart.operators.joins import join_null_safe, lookup_table
 from storymart.operators.ranking import require_positive, with_position, with_running_total
 from storymart.runtime import materialize, materialize_measured
 
-MIX_KEY = "struct(doc_id, xxhash64(source IS NULL, source, text) AS content_hash) AS row_key"
+# The key has the type that it comes back with from Parquet, or a join would cast it and shuffle the texts again.
+MIX_KEY = """
+    CAST(struct(doc_id, xxhash64(source IS NULL, source, text)) AS struct<doc_id: bigint, content_hash: bigint>)
+    AS row_key"""
 
 USUAL_BLOCK_WORDS = 2048
 
