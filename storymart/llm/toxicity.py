@@ -86,7 +86,7 @@ def train_toxicity_classifier(
     `sparsity` scales the L1 penalty. No other column is read. Without labels every text scores just under 0.5,
     and with one class only, every text leans towards that class.
     """
-    examples = sample.draw(labelled_texts(docs, labels))
+    examples = sample.draw(labelled_texts(docs, labels, most_per_class=sample.n_rows))
     features, evidence = _telling_features(examples, n_features)
 
     texts = examples.select("label", "draw", _sparse_row("text", features).alias("row")).toArrow()

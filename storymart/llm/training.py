@@ -28,14 +28,18 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, most_per_class: int | None = None) -> DataFrame:
     """The `text` (empty for null) and `label` of the rows of `docs` that `labels` marks 0 or 1 by `doc_id`.
 
     Null ids, other labels and ids with contradictory labels are left out. A repeated label counts once.
+    `most_per_class` picks so many ids by their hash before the join, which then needs no shuffle of the texts.
     """
     use_small_batches(docs.sparkSession)
     given = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
     agreed = given.agg(*exprs("int(min(label)) AS label", "max(label) AS highest")).where("label = highest")
+    if most_per_class is not None:
+        zeros, ones = (agreed.where(f"label = {label}").orderBy(F.xxhash64("doc_id")) for label in (0, 1))
+        agreed = zeros.limit(most_per_class).union(ones.limit(most_per_class))
     agreed, _ = lookup_table(agreed.drop("highest"), LOOKUP_BYTES)
     examples = docs.selectExpr("doc_id", "nvl(text, '') AS text").join(agreed, "doc_id")
     examples = examples.selectExpr("text", "label", "xxhash64(text) AS draw", "octet_length(text) AS n_bytes")
