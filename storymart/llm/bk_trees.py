@@ -18,8 +18,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storymart.operators.joins import lookup_table
-from storymart.runtime import fits_broadcast, materialize_measured
+from storymart.operators.components import connected_components
+from storymart.operators.joins import join_lookup
+from storymart.runtime import fits_broadcast, materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,37 +31,39 @@ EDGES = BITS + 1
 USUAL_BUCKET = 64
 MOST_AGREEING_BLOCKS = 4
 
+# A shard first searches this many others of its bucket, and each further pass reaches this many times as far.
+REACH = 16
+
 PAIRS_AT_ONCE = 1 << 16
 LINKS_AT_ONCE = 1 << 20
 
 Links = tuple[np.ndarray, np.ndarray]
 
 
-def hamming_links(fingerprints: DataFrame, n_fingerprints: int, radius: int, shard_size: int = 512) -> DataFrame:
-    """Edges `a`, `b` that connect the distinct values of `fingerprint` just as all pairs within `radius` would.
+def hamming_components(fingerprints: DataFrame, n_fingerprints: int, radius: int, shard_size: int = 512) -> DataFrame:
+    """The `connected_components` that all pairs within `radius` would give the distinct values of `fingerprint`.
+
+    The executors build the trees. These are broadcast if their measured size fits the session's limit, and else
+    shuffled to their probes.
 
-    A task passes on a spanning forest of the pairs that it finds, so a dense cluster costs edges in proportion
-    to its size. The trees are built by the executors. They are broadcast if their measured size fits the
-    session's limit, and else each is shuffled to the shards of its bucket.
+    A huge group of near copies makes a bucket of many shards, but searching a few of them connects most of it.
+    Only the fingerprints that are still outside the bucket's largest component search on, in the end through all
+    its shards. No link is missed, since two fingerprints that both stopped are connected already.
     """
     shards = _shards(fingerprints, bucket_masks(radius, n_fingerprints), shard_size)
     grown = shards.withColumn("slots", F.arrow_udf(_grow_trees, "array<int>")("nodes"))
-    shards, seen = materialize_measured(grown, as_table=True, n_bytes="sum(96 + 12 * size(nodes))")
-
+    shards, seen = materialize_measured(grown, True, n_bytes="sum(96 + 12 * size(nodes))", widest="max(n_shards)")
     trees = shards.select("bucket", "shard", "nodes", "slots")
-    probes = shards.selectExpr("bucket", "explode(sequence(0, shard)) AS shard", "nodes AS probes")
     if fits_broadcast(trees.sparkSession, seen["n_bytes"] or 0):
         trees = F.broadcast(trees)
-    # A row is little data and much work, so the number of tasks is fixed, lest they be coalesced.
-    n_tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    searches = probes.repartition(n_tasks, "bucket", "shard").join(trees, ["bucket", "shard"])
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (links for batch in batches for links in _search_trees(batch, radius))
-        for links in _spanning_forests(found):
-            yield pa.record_batch(list(links), names=["a", "b"])
-
-    return searches.select("probes", "nodes", "slots").mapInArrow(search, "a long, b long")
+    reach = REACH
+    components = connected_components(_links(shards, trees, radius, behind=reach, ahead=0))
+    while reach + 1 < (seen["widest"] or 0):
+        strays = _strays(shards.where(f"n_shards > {reach + 1}"), components)
+        reach *= REACH
+        components = connected_components(_links(strays, trees, radius, behind=reach, ahead=reach).union(components))
+    return components
 
 
 def bucket_masks(radius: int, n_fingerprints: int) -> list[int]:
@@ -78,15 +81,46 @@ def _shards(fingerprints: DataFrame, masks: list[int], shard_size: int) -> DataF
     buckets = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(mask)) for i, mask in enumerate(masks)]
     members = fingerprints.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {shard_size}) AS n_shards"))
-    crowded, _ = lookup_table(sizes.where("n_shards > 1"))
     return (
-        members.join(crowded, "bucket", "left")
+        join_lookup(members, sizes.where("n_shards > 1"), ["bucket"], "fingerprint", "left")
         .groupBy("bucket", "n_shards", F.expr("pmod(xxhash64(fingerprint), nvl(n_shards, 1)) AS shard"))
         .agg(F.expr("sort_array(collect_list(fingerprint)) AS nodes"))
         .where("size(nodes) > 1 OR n_shards > 1")
     )
 
 
+def _links(probes: DataFrame, trees: DataFrame, radius: int, behind: int, ahead: int) -> DataFrame:
+    """Edges `a`, `b` from searching the trees around each probing shard for its `nodes`.
+
+    A task passes on a spanning forest of the pairs that it finds, so a dense cluster makes no row per pair.
+    """
+    targets = f"explode(sequence(greatest(shard - {behind}, 0), least(shard + {ahead}, n_shards - 1))) AS shard"
+    # A row is little data and much work, so the number of tasks is fixed, lest they be coalesced.
+    n_tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searches = probes.selectExpr("bucket", targets, "nodes AS probes").repartition(n_tasks, "bucket", "shard")
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (links for batch in batches for links in _search_trees(batch, radius))
+        for links in _spanning_forests(found):
+            yield pa.record_batch(list(links), names=["a", "b"])
+
+    return searches.join(trees, ["bucket", "shard"]).drop("bucket", "shard").mapInArrow(search, "a long, b long")
+
+
+def _strays(shards: DataFrame, components: DataFrame) -> DataFrame:
+    """The shards with only those `nodes` that lie outside the largest component of their bucket."""
+    members = shards.selectExpr("bucket", "n_shards", "shard", "explode(nodes) AS id").join(components, "id", "left")
+    members = materialize(members.withColumn("component_id", F.coalesce("component_id", "id")), as_table=True)
+    sizes = members.groupBy("bucket", "component_id").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, component_id)).component_id AS largest"))
+    return (
+        join_lookup(members, largest, ["bucket"], "id")
+        .where("component_id != largest")
+        .groupBy("bucket", "n_shards", "shard")
+        .agg(F.collect_list("id").alias("nodes"))
+    )
+
+
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The values of all lists end to end, where each list starts, and its length."""
     sizes = lists.value_lengths().to_numpy().astype(np.int64)

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
-from storymart.llm.bk_trees import BITS, hamming_links
+from storymart.llm.bk_trees import BITS, hamming_components
 from storymart.llm.rows import ROW_KEY, keep_rows
 from storymart.llm.texts import use_small_batches, windows
-from storymart.operators.components import connected_components
 from storymart.operators.joins import join_salted
 from storymart.operators.ranking import require_positive
 from storymart.runtime import materialize, materialize_measured
@@ -91,10 +90,9 @@ class SimHashDedup:
         rows = docs.select(*exprs(ROW_KEY), simhash("text", self.shingle_words).alias("fingerprint"))
         rows = materialize(rows, as_table=True)
         distinct, seen = materialize_measured(rows.select("fingerprint").distinct(), as_table=True)
-        links = hamming_links(distinct, seen["n_rows"], self.max_distance, self.shard_size)
-        linked = connected_components(links).toDF("fingerprint", "component")
+        linked = hamming_components(distinct, seen["n_rows"], self.max_distance, self.shard_size)
 
-        rows = join_salted(rows, linked, ["fingerprint"], "row_key", "left")
+        rows = join_salted(rows, linked.toDF("fingerprint", "component"), ["fingerprint"], "row_key", "left")
         rows = materialize(rows.withColumn("component", F.coalesce("component", "fingerprint")), as_table=True)
         first = "min(struct(row_key.doc_id IS NULL, row_key)).row_key AS keeper"
         keepers = rows.groupBy("component").agg(*exprs(first, "count(*) AS n_members")).where("n_members > 1")

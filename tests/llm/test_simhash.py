@@ -12,7 +12,8 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from storymart.llm.bk_trees import EDGES, _grow_trees, bucket_masks, hamming_links
+from storymart.llm import bk_trees
+from storymart.llm.bk_trees import EDGES, _grow_trees, bucket_masks, hamming_components
 from storymart.llm.simhash import SimHashDedup
 from tests.building import frame, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose
@@ -74,7 +75,8 @@ def test_dropping_keeps_the_first_row_of_each_group(harsh_spark, expected):
 
 
 @pytest.mark.parametrize(("radius", "shard_size", "assumed_size"), [(4, 16, 500), (3, 512, 1 << 30)])
-def test_links_connect_dense_clusters_and_long_chains(any_spark, radius, shard_size, assumed_size):
+def test_links_connect_dense_clusters_and_long_chains(any_spark, monkeypatch, radius, shard_size, assumed_size):
+    monkeypatch.setattr(bk_trees, "REACH", 3)
     chance = random.Random(radius)
 
     def flipped(value: int, n_bits: int) -> int:
@@ -84,7 +86,7 @@ def test_links_connect_dense_clusters_and_long_chains(any_spark, radius, shard_s
     for _ in range(200):
         values.append(flipped(values[-1], chance.choice([radius] * 9 + [radius + 1])))
     distinct = frame(any_spark, "fingerprint bigint", *zip(set(values)))
-    links = hamming_links(distinct, assumed_size, radius, shard_size).collect()
+    links = hamming_components(distinct, assumed_size, radius, shard_size).collect()
     assert components(values, links) == all_pairs(set(values), radius)
 
 
