@@ -81,6 +81,9 @@ class ByteBpe:
         return bpe_decode(token_ids)
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
-        """Every row of `docs`, repeated ones too, with `token_ids` and `n_tokens` in place of any namesakes."""
+        """Every row of `docs`, repeated ones too, with `token_ids` and `n_tokens` in place of any namesakes.
+
+        Only `text` is read, so nulls elsewhere pass through, and an empty table gives no rows.
+        """
         encoded = docs.withColumn("token_ids", self.encode("text"))
         return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

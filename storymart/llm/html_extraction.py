@@ -41,9 +41,10 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     The text is the container's blocks in page order, one per line, with character references decoded and white
     space reduced to single spaces. Menus, forms, notices, comments and the like are left out even inside it.
 
-    Null and empty pages give an empty text, and broken markup is read as far as it goes. A page without a host,
-    or whose host has no path with `min_votes`, decides for itself. Ties go to the earlier container of a page and
-    to the path that sorts first. Repeated rows all vote and are all returned; other columns are ignored.
+    Null and empty pages give an empty text, and any other is read to its end, however long or broken. A page
+    without a host, or whose host has no path with `min_votes`, decides for itself. Ties go to the earlier container
+    of a page and to the path that sorts first. Repeated rows all vote and are all returned, ids may be null, other
+    columns are ignored, and an empty table gives no rows.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     outlines = pages.select("page_id", "url", host.alias("host"), _outline("html").alias("outline"))

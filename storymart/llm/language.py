@@ -59,7 +59,8 @@ class LanguageIdentifier:
         """Every row of `docs` with the likeliest `lang_pred` of its whole `text`, and its posterior as `score`.
 
         A text that is null or has no letter gets `und` and 0, as does any text if no language was learned.
-        A tie goes to the language that sorts first. Repeated rows stay, and the results replace any namesakes.
+        A tie goes to the language that sorts first. Repeated rows stay, the results replace any namesakes, and
+        an empty table gives no rows.
         """
 
         @F.arrow_udf("lang_pred string, score double")

@@ -44,7 +44,11 @@ def piecewise_hash(text: Column | str) -> Column:
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Every row of `docs`, repeated ones too, with its text's `fingerprint` in place of any namesake."""
+    """Every row of `docs`, repeated ones too, with its text's `fingerprint` in place of any namesake.
+
+    Only `text` is read, so equal texts get equal fingerprints, nulls elsewhere pass through, and an empty table
+    gives no rows.
+    """
     return docs.withColumn("fingerprint", piecewise_hash("text"))
 
 

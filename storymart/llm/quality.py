@@ -39,7 +39,11 @@ class QualityClassifier:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for the whole text. Null and empty texts get that of the intercept."""
+        """The probability of label 1 for the whole text. Null and empty texts get that of the intercept.
+
+        Equal texts get equal scores. An n-gram counts once however often it occurs, so a very long text with
+        signs of both classes gets a middling score.
+        """
 
         @F.arrow_udf("double")
         def quality_scores(texts: pa.Array) -> pa.Array:
@@ -58,8 +62,9 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Learn from the `text` of `docs` and the `label` of `labels`, joined as `labelled_texts` says.
 
-    `cost` weighs the hinge loss against the weights' size. No other column is read. Without labels every text
-    scores 0.5, and with one class only, every text leans towards that class.
+    `cost` weighs the hinge loss against the weights' size. No other column is read. Repeated rows all count in
+    the ratios and once in the sample. If either table is empty every text scores 0.5, and with one class only,
+    every text leans towards that class.
     """
     examples = labelled_texts(docs, labels)
     counts = _class_counts(examples)

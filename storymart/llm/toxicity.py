@@ -59,7 +59,7 @@ class ToxicityClassifier:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for the whole text. Null and empty texts get the lowest there is."""
+        """The probability of label 1 for the whole text, equal for equal texts. Null and empty ones get the least."""
 
         @F.arrow_udf("double")
         def toxicity_scores(texts: pa.Array) -> pa.Array:
@@ -83,8 +83,8 @@ def train_toxicity_classifier(
 
     The model is fitted on a bounded `sample`, with the `n_features` n-grams that point to label 1 most surely.
     `pairing` weighs the mean squared counterfactual change against the mean log loss, and 0 turns it off.
-    `sparsity` scales the L1 penalty. No other column is read. Without labels every text scores just under 0.5,
-    and with one class only, every text leans towards that class.
+    `sparsity` scales the L1 penalty. No other column is read, and copies of a text count once. If either table is
+    empty every text scores just under 0.5, and with one class only, every text leans towards that class.
     """
     examples = sample.draw(labelled_texts(docs, labels, most_per_class=sample.n_rows))
     features, evidence = _telling_features(examples, n_features)
