@@ -60,7 +60,11 @@ def test_reports(run, report, shown):
 
 @pytest.mark.parametrize(
     "report",
-    ["keys --table group_vector", "orphans --table group_vector --column group_id", "all-keys --findings {out}/found"],
+    [
+        "keys --table search_feedback",
+        "orphans --table search_feedback --column search_id",
+        "all-keys --findings {out}/found",
+    ],
 )
 def test_keys_may_come_from_a_relations_table(run, report):
-    assert "project_task" in run(f"inspect {report} --lake {{dump}} --relations {LAKE_RELATIONS}")
+    assert "search_log" in run(f"inspect {report} --lake {{dump}} --relations {LAKE_RELATIONS}")
