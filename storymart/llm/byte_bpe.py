@@ -64,7 +64,8 @@ class ByteBpe:
             ids = [np.concatenate([np.array(part, np.int32) for part in of_text]) for of_text in parts]
             return pa.array(ids, pa.list_(pa.int32()))
 
-        return bpe_encode(text)
+        # Stops the optimizer from copying the call into each use of the ids, which would encode the text again.
+        return bpe_encode.asNondeterministic()(text)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The raw bytes that the ids spell, which may end inside a character. Null gives no bytes.
