@@ -48,7 +48,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, root):
     assert rows_of(Store(spark, root).read("t")) == [(1, "a")]
 
 
-def test_later_writes_win_and_rewrite_only_their_partitions(spark, root, monkeypatch):
+@pytest.mark.parametrize("is_modest", [True, False])
+def test_later_writes_win_and_rewrite_only_their_partitions(spark, root, monkeypatch, is_modest):
+    monkeypatch.setattr(store_module, "has_modest_inputs", lambda _: is_modest)
     monkeypatch.setattr(store_module, "LISTINGS_PER_SHELF", 2)
     store = Store(spark, root)
     old = frame(spark, PAIRS, (None, "old"), (1, "old"), (2, "old"), (30, "old"), (40, "old"))
