@@ -78,13 +78,17 @@ def train_toxicity_classifier(
     sparsity: float = 1.0,
     n_features: int = 8192,
     sample: SampleBound = SampleBound(),
+    balanced: bool = True,
 ) -> ToxicityClassifier:
     """Learn from the `text` of `docs` and the `label` of `labels`, joined as `labelled_texts` says.
 
     The model is fitted on a bounded `sample`, with the `n_features` n-grams that point to label 1 most surely.
     `pairing` weighs the mean squared counterfactual change against the mean log loss, and 0 turns it off.
-    `sparsity` scales the L1 penalty. No other column is read, and copies of a text count once. If either table is
-    empty every text scores just under 0.5, and with one class only, every text leans towards that class.
+    `sparsity` scales the elastic net penalty. If `balanced`, both classes weigh the same in all, as they do in a
+    full sample. With few labels, that finds more abuse and raises a few more false alarms.
+
+    No other column is read, and copies of a text count once. If either table is empty every text scores just under
+    0.5, and with one class only, every text leans towards that class.
     """
     examples = sample.draw(labelled_texts(docs, labels, most_per_class=sample.n_rows))
     features, evidence = _telling_features(examples, n_features)
@@ -92,12 +96,15 @@ def train_toxicity_classifier(
     texts = examples.select("label", "draw", _sparse_row("text", features).alias("row")).toArrow()
     texts = texts.sort_by([("label", "ascending"), ("draw", "ascending")])
     changes = _feature_changes(counterfactual_pairs(examples, identity_terms), features).toArrow().sort_by("draw")
-    n_pairs = changes["count"].to_numpy()
+    n_pairs, classes = changes["count"].to_numpy(), texts["label"].to_numpy()
+    class_sizes = np.bincount(classes, minlength=2)
+    text_costs = class_sizes.max() / class_sizes[classes] if balanced else np.ones(len(classes))
     weights, intercept = fit_paired_logistic(
         _Columns(texts["row"], len(features)),
-        texts["label"].to_numpy(),
+        classes,
+        text_costs,
         _Columns(changes["row"], len(features)),
-        pairing * len(texts) * n_pairs / max(n_pairs.sum(), 1),
+        pairing * text_costs.sum() * n_pairs / max(n_pairs.sum(), 1),
         sparsity / evidence,
     )
     return ToxicityClassifier(features[weights > 0], weights[weights > 0], intercept)
@@ -135,30 +142,38 @@ class _Columns:
 
 
 def fit_paired_logistic(
-    texts: _Columns, classes: np.ndarray, changes: _Columns, change_costs: np.ndarray, weight_costs: np.ndarray
+    texts: _Columns,
+    classes: np.ndarray,
+    text_costs: np.ndarray,
+    changes: _Columns,
+    change_costs: np.ndarray,
+    weight_costs: np.ndarray,
 ) -> tuple[np.ndarray, float]:
-    """Minimize log loss + `change_costs` @ (change of logit) ** 2 + `weight_costs` @ weights, for weights >= 0.
+    """Minimize `text_costs` @ log loss + `change_costs` @ (change of logit) ** 2 + `weight_costs` @ (w + w ** 2 / 2).
 
+    The weights w are never negative, and the square shares them among insults that occur together.
     It takes a Newton step of at most 1 on one weight after another, skipping the zeros that would stay zero.
     """
     weights, logits, gaps = np.zeros(len(weight_costs)), np.zeros(len(classes)), np.zeros(len(change_costs))
     # Starting from the smoothed class ratio keeps an unlabelled or one-sided sample finite.
     intercept = np.log((classes.sum() + 0.99) / (len(classes) - classes.sum() + 1))
     for _ in range(MOST_SWEEPS if len(weights) else 0):
-        pull = texts.column_sums(classes - sigmoid(logits + intercept)) - changes.column_sums(2 * change_costs * gaps)
+        errors = text_costs * (classes - sigmoid(logits + intercept))
+        pull = texts.column_sums(errors) - changes.column_sums(2 * change_costs * gaps)
         largest = 0.0
         for feature in np.flatnonzero((weights > 0) | (pull > weight_costs)):
             (rows, values), (pairs, deltas) = texts.column(feature), changes.column(feature)
             predicted, stiffness = sigmoid(logits[rows] + intercept), 2 * change_costs[pairs] * deltas
-            slope = values @ (predicted - classes[rows]) + stiffness @ gaps[pairs] + weight_costs[feature]
-            curvature = values**2 @ (predicted * (1 - predicted)) + stiffness @ deltas + 1e-9
+            costly, cost = text_costs[rows] * values, weight_costs[feature]
+            slope = costly @ (predicted - classes[rows]) + stiffness @ gaps[pairs] + cost * (1 + weights[feature])
+            curvature = (costly * values) @ (predicted * (1 - predicted)) + stiffness @ deltas + cost + 1e-9
             step = min(max(-slope / curvature, -weights[feature], -1), 1)
             weights[feature] += step
             logits[rows] += step * values
             gaps[pairs] += step * deltas
             largest = max(largest, abs(step))
         predicted = sigmoid(logits + intercept)
-        step = np.clip((classes - predicted).sum() / ((predicted * (1 - predicted)).sum() + 1e-9), -1, 1)
+        step = np.clip(text_costs @ (classes - predicted) / (text_costs @ (predicted * (1 - predicted)) + 1e-9), -1, 1)
         intercept += step
         if max(largest, abs(step)) < TOLERANCE:
             break
@@ -217,6 +232,7 @@ def _sparse_row(text: str, features: np.ndarray) -> Column:
 def _feature_changes(pairs: DataFrame, features: np.ndarray) -> DataFrame:
     """The distinct differences between the two sides' vectors, with the `count` of pairs that have each."""
     before, after = (F.map_from_entries(_sparse_row(side, features)) for side in ("sentence", "swapped"))
-    deltas = F.map_zip_with(before, after, lambda _, a, b: F.zeroifnull(a) - F.zeroifnull(b))
+    # With an integer zero, the type of the difference, and so the order of the rows, would depend on ANSI mode.
+    deltas = F.map_zip_with(before, after, lambda _, a, b: F.nvl(a, F.lit(0.0)) - F.nvl(b, F.lit(0.0)))
     change = F.sort_array(F.map_entries(F.map_filter(deltas, lambda _, delta: delta != 0)))
     return pairs.select(change.alias("row")).groupBy("row").count().withColumn("draw", F.xxhash64("row"))

@@ -123,6 +123,15 @@ def test_harmless_text_neither_raises_nor_hides_toxicity(harsh_spark):
     assert min(scores(harsh_spark, classifier, [f"{LONG_TEXT} snarfle", "Blatherwick."])) > 0.5
 
 
+def test_balancing_finds_an_insult_that_few_labels_show(spark):
+    toxic = [(f"{prose(i, 30)} grumbox", 1) for i in range(2)]
+    docs, labels = labelled(spark, toxic + [(prose(i, 30), 0) for i in range(600)])
+    texts = ["You grumbox!", *(prose(i, 30) for i in range(700, 750))]
+    insult, *harmless = scores(spark, train_toxicity_classifier(docs, labels), texts)
+    assert insult > 0.9 and max(harmless) < 0.5
+    assert scores(spark, train_toxicity_classifier(docs, labels, balanced=False), texts)[0] < insult
+
+
 @pytest.mark.parametrize("train", TRAINERS)
 def test_a_model_depends_on_the_examples_alone(spark, harsh_spark, train):
     examples = biased_sentences()
