@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-PROSE_TAGS = set("article blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | set("article blockquote p pre".split())
 BLOCK_TAGS = PROSE_TAGS | set(
     "address aside body caption center dd details dialog div dl dt fieldset figcaption figure footer form header hr "
     "html li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
@@ -40,14 +42,20 @@ FURNITURE_WORDS = set(
     "replies share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Words that name an article, and so tell its own header from the site's.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
 # Classes that tell a page's state or subject, and numbers that tell its identity, vary within one template.
-VARYING_CLASS = re.compile(r"(?:^|[-_])(?:has|is|no|with)[-_]|^(?:author|category|format|lang|status|tag)[-_]")
+VARYING_CLASS = re.compile(
+    r"(?:^|[-_])(?:has|is|no|with)[-_]|^(?:author|category|format|lang|status|tag)[-_]|[-_](?:closed|open)$"
+)
 VARYING_NUMBER = re.compile(r"(?<=[-_])(?<!col-)(?<!-(?:xs|sm|md|lg|xl)-)[a-f]*\d[\da-f]*|\d{3,}")
+CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 
 # Deeper containers count as part of their ancestor, so unclosed tags cannot make paths grow without end.
 DEEPEST_PATH = 24
 
-# With this much text, an element that looks like furniture but holds a page's only text is a layout wrapper.
+# With this much text, an element that is only named like furniture can be a layout wrapper.
 WRAPPED_ARTICLE_CHARS = 500
 
 
@@ -55,22 +63,29 @@ class _Element(NamedTuple):
     tag: str
     block_depth: int  # where the nearest block element, maybe this one, stands among the open elements
     path: str
-    is_furniture: bool
+    is_furniture: bool = False  # for certain: by the tag, role or style of this element or one around it
+    cover: int = 0  # the number of the nearest form or element named like furniture, maybe this one, or else 0
+    is_lead: bool = False  # in an article's own header, of which only the headline counts
+
+    @property
+    def is_shown(self) -> bool:
+        return not (self.is_furniture or self.cover or self.is_lead)
 
 
 class BlockReader(HTMLParser):
     """Gathers `paths`, which numbers the containers, and `blocks`: (container, text, characters in links).
 
     `n_elements` counts the elements with each path, and `titled` holds the paths with a headline of their own.
-    Unless `trust_names`, forms and elements with the class or id of furniture are read like any other.
+    Forms and elements with the class or id of furniture are skipped, except for the `wrappers` among them.
     """
 
-    def __init__(self, html: str, trust_names: bool = True):
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__()
-        self.n_elements, self.titled, self._trust_names = Counter(), set(), trust_names
+        self.n_elements, self.titled, self._wrappers = Counter(), set(), wrappers
+        self._outer_covers, self._covered_chars, self._titled_covers = [0], Counter(), set()
         self.paths: dict[str, int] = {"/": 0}
         self.blocks: list[tuple[int, str, int]] = []
-        self._open, self._n_open = [_Element("", 0, "/", False)], Counter()
+        self._open, self._n_open = [_Element("", 0, "/")], Counter()
         self._parts, self._linked, self._after_break = [], 0, False
         # Python refuses to read a number of thousands of digits, which names no character anyway.
         self.feed(re.sub(r"&#\d{1000,};?", "\ufffd", html.removeprefix("\ufeff")))
@@ -97,36 +112,71 @@ class BlockReader(HTMLParser):
             self._close_from(next(i for i in reversed(range(len(self._open))) if self._open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_furniture:
+        if self._open[-1].is_shown:
             self._parts.append(data)
             self._linked += len(data.strip()) if self._n_open["a"] else 0
             self._after_break = self._after_break and data.isspace()
+        elif self._open[-1].cover and not self._open[-1].is_furniture and not self._n_open["a"]:
+            self._covered_chars[self._open[-1].cover] += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read `<![...>` as browsers do. The base class raises on the forms that it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def find_wrappers(self) -> set[int]:
+        """The skipped elements around an article: most of the page's text, with its only headline or its only text."""
+        least = max(WRAPPED_ARTICLE_CHARS, sum(len(text) for _, text, _ in self.blocks))
+        is_bare = not self.blocks and not any("/article" in path or "/main" in path for path in self.paths)
+        suspects = self._covered_chars if is_bare else () if self.titled else sorted(self._titled_covers)
+        cover = max(suspects, key=self._covered_chars.__getitem__, default=0)
+        wrappers = set()
+        if self._covered_chars[cover] >= least:
+            while cover:
+                wrappers.add(cover)
+                cover = self._outer_covers[cover]
+        return wrappers
+
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
         classes, ids = (_stable_names(attrs.get(name)) for name in ("class", "id"))
-        words = (word for name in classes + ids for word in re.findall("[a-z]+", name))
-        is_furniture = tag not in ("html", "body", "main") and (
+        # A heading's id is made from its text, and the classes in code are those of its syntax.
+        names = [] if self._n_open["pre"] or self._n_open["code"] else classes if tag in HEADINGS else classes + ids
+        depth = len(self._open) if tag in BLOCK_TAGS else parent.block_depth
+        element = _Element(tag, depth, parent.path, *self._standing(tag, attrs, _words(" ".join(names))))
+        if not element.is_shown:
+            return element
+        if tag == "h1":
+            self.titled.add(element.path)
+        is_container = tag in ("article", "div", "main") or (tag in ("section", "td") and (classes or ids))
+        if not is_container or self._n_open["article"] or element.path.count("/") > DEEPEST_PATH:
+            return element
+        path = element.path + ".".join([tag, *(classes or ids)]) + "/"
+        self.paths.setdefault(path, len(self.paths))
+        self.n_elements[path] += 1
+        return element._replace(path=path)
+
+    def _standing(self, tag: str, attrs: dict[str, str | None], words: set[str]) -> tuple[bool, int, bool]:
+        """A new element's `is_furniture`, `cover` and `is_lead`."""
+        parent = self._open[-1]
+        if tag in ("html", "body", "main"):
+            return False, 0, False
+        is_header = tag == "header" or "header" in words
+        opens_lead = is_header and bool(ARTICLE_WORDS & (words | _words(parent.path.split("/")[-2])))
+        is_furniture = (
             parent.is_furniture
-            or tag in FURNITURE_TAGS
+            or (tag in FURNITURE_TAGS and not (opens_lead and tag == "header"))
             or attrs.get("role") in FURNITURE_ROLES
             or "hidden" in attrs
             or "display:none" in (attrs.get("style") or "").replace(" ", "")
-            or (self._trust_names and (tag == "form" or not FURNITURE_WORDS.isdisjoint(words)))
         )
-        is_container = tag in ("article", "div", "main") or (tag in ("section", "td") and (classes or ids))
-        path = parent.path
-        if is_container and not is_furniture and not self._n_open["article"] and path.count("/") <= DEEPEST_PATH:
-            path += ".".join([tag, *(classes or ids)]) + "/"
-            self.paths.setdefault(path, len(self.paths))
-            self.n_elements[path] += 1
-        if tag == "h1" and not is_furniture:
-            self.titled.add(path)
-        return _Element(tag, len(self._open) if tag in BLOCK_TAGS else parent.block_depth, path, is_furniture)
+        in_lead, cover = opens_lead or parent.is_lead, parent.cover
+        if tag == "form" or FURNITURE_WORDS & (words - {"header"} if in_lead else words):
+            number = len(self._outer_covers)
+            self._outer_covers.append(cover)
+            cover = cover if number in self._wrappers else number
+        if tag == "h1" and cover and not is_furniture:
+            self._titled_covers.add(cover)
+        return is_furniture, cover, in_lead and tag != "h1"
 
     def _close_from(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth:
@@ -143,16 +193,18 @@ class BlockReader(HTMLParser):
 
 
 def read_page(html: str) -> BlockReader:
-    """The page's blocks, also where the whole page lies in a form or in a wrapper named like `sidebar-left`."""
+    """The page's blocks, also where the article lies in a form or in a wrapper named like `sidebar-left`."""
     page = BlockReader(html)
-    if page.blocks or any("/article" in path or "/main" in path for path in page.paths):
-        return page
-    unwrapped = BlockReader(html, trust_names=False)
-    return unwrapped if sum(len(text) for _, text, _ in unwrapped.blocks) >= WRAPPED_ARTICLE_CHARS else page
+    wrappers = page.find_wrappers()
+    return BlockReader(html, wrappers) if wrappers else page
+
+
+def _words(names: str) -> set[str]:
+    return set(re.findall("[a-z]+", names))
 
 
 def _stable_names(attribute: str | None) -> list[str]:
     if not attribute:
         return []
-    names = attribute.lower().replace("/", "-").split()
+    names = CAMEL_HUMP.sub("-", attribute).lower().replace("/", "-").split()
     return sorted({VARYING_NUMBER.sub("#", name) for name in names if not VARYING_CLASS.search(name)})

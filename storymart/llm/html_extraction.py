@@ -40,6 +40,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
 
     The text is the container's blocks in page order, one per line, with character references decoded and white
     space reduced to single spaces. Menus, forms, notices, comments and the like are left out even inside it.
+    Of the article's own header, only the headline is kept.
 
     Null and empty pages give an empty text, and any other is read to its end, however long or broken. A page
     without a host, or whose host has no path with `min_votes`, decides for itself. Ties go to the earlier container

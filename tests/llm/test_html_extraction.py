@@ -33,6 +33,13 @@ def page(number: int, article: str, talk: str, template: str = "story") -> str:
         ('<p class="cookie-notice">no<p>yes <span class="ad">no</span>too', ["yes too"]),
         ('<div id="comments"><div><article>no</article></div>no</div><form>no</form><p hidden>no</p>yes', ["yes"]),
         ('<ul><li><a href="/">menu</a></ul><p><a href="/">a cited link</a></p>', ["a cited link"]),
+        ("<header><h1>Site</h1></header><article><header><h1>A <i>b</i></h1>by me</header>c</article>", ["A b", "c"]),
+        ('<div class="post-header"><h1 class="post-header__title">Title</h1><p>today</div>text', ["Title", "text"]),
+        ('<div class="page"><div class="header"><h1>Site</h1></div>text</div>', ["text"]),
+        ('<div id="comments"><article><header><h1>no</h1></header></article></div>yes', ["yes"]),
+        ('<article class="comments-open"><h2 id="related-work">Related work</h2></article>', ["Related work"]),
+        ('<pre>x = 1 <span class="token comment"># why</span></pre>', ["x = 1 # why"]),
+        ('<div id="commentList">no</div><div class="shareBar">no</div><div class="hasSidebar">yes</div>', ["yes"]),
         ("<nav>never closed<main>text</main>", ["text"]),
         ("<![odd]>a &#" + "9" * 5000 + '; b<div class="cut', ["a \ufffd b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
@@ -63,6 +70,21 @@ def test_the_best_container_holds_the_whole_article_and_no_more(layout, path):
     assert best_container(read_page(layout.format(prose(1, 200)))) == path
 
 
+@pytest.mark.parametrize(
+    ("layout", "blocks"),
+    [
+        ('Skip<div class="sidebar-left"><h1>Title</h1>{0}<p class="sidebar">no</div>', ["Skip", "Title", "{0}"]),
+        ('<form><div class="sidebar-left"><p>{0}<p class="ad">no<p class="comment">no</div></form>', ["{0}"]),
+        ('<h1>Title</h1><div class="cookie-notice"><h1>Cookies</h1>{0}</div>', ["Title"]),
+        ('<p>Brief</p><div class="comments">{0}</div>', ["Brief"]),
+        ('<div class="menu"><a href="/">{0}</a></div>', []),
+    ],
+)
+def test_a_wrapper_named_like_furniture_is_read_without_the_furniture_in_it(layout, blocks):
+    found = [text for _, text, _ in read_page(layout.format(prose(1, 200))).blocks]
+    assert found == [block.format(prose(1, 200)) for block in blocks]
+
+
 def test_the_hosts_vote_overrules_a_misleading_page(any_spark):
     long, short = prose(1, 90), prose(2, 20)
     cases = [(i, f"https://News.example:80/{i}", page(i, long, short), long) for i in range(6)]
