@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Scores are computed about this many at a time, so that they are still in cache when the best are picked.
 SCORES_AT_ONCE = 1 << 21
+COUNTS_AT_ONCE = 1 << 16
 
 # Query numbers, rows of a block and their scores. All candidates of one query come together.
 Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -139,20 +140,34 @@ def compare_in_cells(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Ca
 def count_shared(queries: pa.Table, corpus: pa.Table, k: int) -> Iterator[Candidates]:
     """Per query, the `k` rows of its `_cell` whose `vector`, a list of distinct values, shares most with its own.
 
-    The corpus must be in order of `cell`.
+    The corpus must be in order of `cell`. Many queries are counted at once, with their cells' rows end to end.
     """
     values, n_rows = pc.list_flatten(corpus["vector"]).combine_chunks().dictionary_encode(), len(corpus)
     # Sorted by value and then row, the rows of one cell that hold one value lie together.
     held = np.sort(values.indices.to_numpy() * np.int64(n_rows) + pc.list_parent_indices(corpus["vector"]).to_numpy())
     sought = pc.index_in(pc.list_flatten(queries["vector"]), values.dictionary).fill_null(-1).to_numpy()
-    n_sought = pc.list_value_length(queries["vector"]).to_numpy()
+    seekers, holders = pc.list_parent_indices(queries["vector"]).to_numpy(), held % n_rows
     cells, own_cells = corpus["cell"].to_numpy(), queries["_cell"].to_numpy()
-    edges = np.searchsorted(cells, own_cells, "left"), np.searchsorted(cells, own_cells, "right")
-    spans = map(slice, *(np.searchsorted(held, sought * np.int64(n_rows) + edge.repeat(n_sought)) for edge in edges))
-    holders = held % n_rows
-    for query, (first, end, n_values) in enumerate(zip(*edges, n_sought)):
-        met = np.concatenate([holders[:0], *(holders[span] for span in islice(spans, n_values))])
-        counts = np.bincount(met - first, minlength=end - first)
-        bar = np.partition(counts, -k)[-k] if len(counts) > k else 0
-        rows = np.concatenate([np.flatnonzero(counts > bar), np.flatnonzero(counts == bar)[:k]])
-        yield np.full(len(rows), query), first + rows, counts[rows]
+    firsts, ends = np.searchsorted(cells, own_cells, "left"), np.searchsorted(cells, own_cells, "right")
+    starts, stops = (np.searchsorted(held, sought * np.int64(n_rows) + edge[seekers]) for edge in (firsts, ends))
+    widths, n_holders = ends - firsts, stops - starts
+
+    work = np.cumsum(widths + np.bincount(seekers, n_holders, len(queries)))
+    for low, high in pairwise([0, *np.flatnonzero(np.diff(work // COUNTS_AT_ONCE)) + 1, len(queries)]):
+        own, width = slice(*np.searchsorted(seekers, [low, high])), widths[low:high]
+        shifts = width.cumsum() - ends[low:high]
+        met = holders[spans(starts[own], n_holders[own])] + shifts[seekers[own] - low].repeat(n_holders[own])
+        counts = np.bincount(met, minlength=width.sum())
+        places = _highest_in_runs(counts, width[width > 0], k)
+        asking = np.searchsorted(width.cumsum(), places, "right")
+        yield low + asking, places - shifts[asking], counts[places]
+
+
+def _highest_in_runs(counts: np.ndarray, lengths: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the `k` highest counts in each of some consecutive runs. Ties go to the first."""
+    keys, found = counts * len(counts) - np.arange(len(counts)), [np.empty(0, np.int64)]
+    for n_taken in range(min(k, lengths.max(initial=0))):
+        best = np.maximum.reduceat(keys, lengths.cumsum() - lengths)[lengths > n_taken]
+        found.append(-best % len(counts))
+        keys[found[-1]] = -len(counts)
+    return np.concatenate(found)

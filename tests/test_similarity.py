@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from storymart.functions.vectors import cosine
-from storymart.operators import cells, similarity, tiles
+from storymart.operators import arrays, cells, similarity, tiles
 from storymart.operators.arrays import unit_length
 from tests.building import frame, rows_of
 
@@ -90,3 +95,22 @@ def test_vectors_of_different_sizes_are_an_error(spark):
         similarity.nearest(queries, corpus, 1).collect()
     with pytest.raises(PySparkException, match="differ in size"):
         frame(spark, "a array<float>, b array<float>", ([1.0], [1.0, 2.0])).select(cosine("a", "b")).collect()
+
+
+SETS_IN_CELLS = st.lists(st.tuples(st.integers(0, 3), st.lists(st.sampled_from("abcde"), unique=True)), min_size=1)
+
+
+@settings(deadline=None)
+@given(SETS_IN_CELLS, SETS_IN_CELLS.map(sorted), st.integers(1, 4), st.sampled_from([1, 7, 1000]))
+def test_shared_values_are_counted_as_by_comparing_sets(asked, held, k, at_once):
+    def table(rows: list[tuple], cell: str) -> pa.Table:
+        return pa.table(list(zip(*rows)), pa.schema({cell: pa.int64(), "vector": pa.list_(pa.string())}))
+
+    expected = []
+    for query, (cell, values) in enumerate(asked):
+        shared = {row: len(set(values) & set(others)) for row, (own, others) in enumerate(held) if own == cell}
+        best = sorted(shared, key=lambda row: -shared[row])[:k]
+        expected += [(query, row, shared[row], rank) for rank, row in enumerate(best, 1)]
+    with patch.object(arrays, "COUNTS_AT_ONCE", at_once):
+        found = arrays.best_of(arrays.count_shared(table(asked, "_cell"), table(held, "cell"), k), k)
+    assert list(zip(*found)) == expected
