@@ -2,7 +2,7 @@
 
 Hiding an address is of little use if the name beside it stays. An entity c carries the information
 IC(c) = -log p(c), and a term t tells PMI(c; t) = log p(c | t) / p(c) of it. The share PMI / IC is the term's
-*disclosure*: 1 if the term is found only near that entity, and about 0 if it is as common elsewhere. Terms at or
+*disclosure*: 1 if the term is found only with that entity, and about 0 if it is as common elsewhere. Terms at or
 above a threshold are generalized wherever they occur, or removed if their generalization discloses too much too.
 
 Everything here is built-in expressions, joins and aggregations; no Python runs on the executors.
@@ -10,6 +10,7 @@ Everything here is built-in expressions, joins and aggregations; no Python runs
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from storymart.functions.sql import exprs
 from storymart.llm.identifiers import DETECTORS, Detector, entity_spans
 from storymart.llm.rows import LOOKUP_BYTES, ROW_KEY
-from storymart.llm.spans import find_spans, let, replace_spans, with_slicer
+from storymart.llm.spans import find_spans, let, replace_spans
 from storymart.operators.joins import join_lookup, join_salted, lookup_table
 from storymart.runtime import materialize
 
@@ -40,10 +41,10 @@ def first_letters(term: Column) -> Column:
 class Sanitizer:
     """Protects the entities that `detectors` find.
 
-    Probabilities are shares of all documents. A term is near an entity within `context_chars` characters of it.
-    Documents that repeat the same context count once, so copies are no evidence, and it takes `min_contexts`
-    documents with different contexts to suspect a term. `generalize` maps a term to a broader one, or to null;
-    its results must not themselves look like terms.
+    Probabilities are shares of all documents, and a term occurs with an entity if one document has both, however
+    far apart. A document's terms, in order, are its context. Documents that repeat the same context count once, so
+    copies are no evidence, and it takes `min_contexts` documents with different contexts to suspect a term.
+    `generalize` maps a term to a broader one, or to null; its results must not themselves look like terms.
 
     A null text is empty. Repeated rows get the same result each, ids may be null, and an empty table gives no
     rows. Terms are compared in lower case, and a disclosure equal to `threshold` counts.
@@ -52,7 +53,6 @@ class Sanitizer:
     detectors: Sequence[Detector] = DETECTORS
     threshold: float = 0.95
     min_contexts: int = 2
-    context_chars: int = 200
     generalize: Callable[[Column], Column] = first_letters
 
     def sanitize(self, docs: DataFrame, revealing: DataFrame | None = None) -> DataFrame:
@@ -83,36 +83,42 @@ class Sanitizer:
 
     def revealing_terms(self, docs: DataFrame) -> DataFrame:
         """Each `term` that reaches the threshold, its highest `disclosure`, and its `replacement`, maybe empty."""
-        risky = materialize(self.disclosures(docs).where(F.col("disclosure") >= self.threshold))
+        risky = materialize(self.disclosures(docs, at_least=self.threshold))
         terms = risky.where(F.col("term").rlike(f"^{TERM}$")).withColumn("broader", self.generalize(F.col("term")))
         still_risky = risky.selectExpr("term AS broader", "true AS is_risky")
         return join_salted(terms, still_risky, ["broader"], "term", "left").selectExpr(
             "term", "disclosure", "if(is_risky, '', nvl(broader, '')) AS replacement"
         )
 
-    def disclosures(self, docs: DataFrame) -> DataFrame:
-        """The highest `disclosure` of each `term` or generalization that is near one entity often enough."""
-        marked = self._marked(docs.selectExpr(ROW_KEY, "text"))
-        mentions = marked.select("row_key", F.inline(self._mentions())).groupBy("row_key", "start", "entity", "context")
-        mentions = materialize(mentions.agg(F.count("*").alias("n_rows")), as_table=True)
-
-        def count_documents(rows: DataFrame, *keys: str) -> DataFrame:
-            per_row = rows.groupBy(*keys, "row_key").agg(*exprs("max(n_rows) AS n_rows", "min(passage) AS passage"))
-            return per_row.groupBy(*keys).agg(*exprs("sum(n_rows) AS n_near", "count(DISTINCT passage) AS n_contexts"))
-
-        mentions = mentions.withColumn("passage", F.xxhash64("context"))
-        enough = f"n_contexts >= {self.min_contexts}"
-        entities = count_documents(mentions, "entity").where(enough).selectExpr("entity", "n_contexts AS n_entity")
-        neighbours = join_lookup(mentions, entities, ["entity"], "row_key").select(
-            "entity", "n_entity", "row_key", "n_rows", "passage", self._each_unit(F.col("context"))
-        )
-        pairs = materialize(count_documents(neighbours, "entity", "n_entity", "term").where(enough))
+    def disclosures(self, docs: DataFrame, at_least: float = -math.inf) -> DataFrame:
+        """The highest `disclosure` of each `term` or generalization that occurs with one entity often enough.
 
+        Only disclosures of `at_least` are returned, and terms too frequent to reach that are never paired.
+        """
+        marked = self._marked(docs.select("text"))
+        contexts = materialize(marked.select(F.inline(_context_of_entities())), as_table=True)
+        mentions = self._mentions(contexts).withColumn("information", F.ln(F.lit(docs.count() + 1) / F.col("n_entity")))
+        # At best a term is in all documents of the entity, which bounds how many others can have it. The 1 is
+        # a margin for rounding.
+        elsewhere = F.col("n_entity") * F.expm1(F.col("information") * (1 - at_least))
+        mentions = materialize(mentions.withColumn("too_frequent", F.col("n_documents") + elsewhere + 1), as_table=True)
+
+        wanted = contexts.select("context", "terms").dropDuplicates(["context"]).join(mentions, "context", "left_semi")
+        terms = materialize(wanted, as_table=True).select("context", self._each_unit(F.col("terms")))
         frequencies = marked.select(self._each_unit(_terms("blanked"))).groupBy("term").count()
-        # p(c | t) weighs the contexts against the documents that have the term away from the entity.
-        lost_information = "ln(1 + greatest(count - n_near, 0) / n_contexts)"
-        disclosure = f"max(1 - {lost_information} / ln({docs.count() + 1} / n_entity)) AS disclosure"
-        return join_salted(pairs, frequencies, ["term"], "entity").groupBy("term").agg(F.expr(disclosure))
+        highest = mentions.agg(F.max("too_frequent")).first()[0] or 0
+        rare = frequencies.where(F.col("count").between(self.min_contexts, highest))
+        pairs = (
+            join_salted(terms, rare, ["term"], "context")
+            .join(mentions, "context")
+            .where("count < too_frequent")
+            .groupBy("entity", "information", "term", "count")
+            .agg(*exprs("sum(n_rows) AS n_together", "count(*) AS n_contexts"))
+            .where(F.col("n_contexts") >= self.min_contexts)
+        )
+        # p(c | t) weighs the contexts against the documents that have the term without the entity.
+        disclosure = "max(1 - ln(1 + (count - n_together) / n_contexts) / information) AS disclosure"
+        return pairs.groupBy("term").agg(F.expr(disclosure)).where(F.col("disclosure") >= at_least)
 
     def _marked(self, rows: DataFrame) -> DataFrame:
         """Add the spans of the `entities`, and the text `blanked` with spaces where they are."""
@@ -121,19 +127,18 @@ class Sanitizer:
         rows = rows.withColumn("text", F.coalesce(text, F.lit("")))
         return rows.withColumn("entities", entity_spans(text, self.detectors)).withColumn("blanked", blanked)
 
-    def _mentions(self) -> Column:
-        """Each entity's `start`, its identity as `entity`, and the whole terms around it as `context`."""
-        margin = self.context_chars + 1
-        padded = F.concat(F.lit(" " * margin), "blanked", F.lit(" " * margin))
-
-        def mention(span: Column, cut: Callable[[Column, Column], Column]) -> Column:
-            around = _terms(cut(span["start"], span["end"] + 2 * margin))
-            whole = let(around, lambda terms: F.slice(terms, 2, F.size(terms) - 2))
-            entity = F.xxhash64(span["kind"], F.lower(span["value"]))
-            return F.struct(span["start"].alias("start"), entity.alias("entity"), whole.alias("context"))
+    def _mentions(self, contexts: DataFrame) -> DataFrame:
+        """The `n_rows` of each `entity` and `context`, with the entity's `n_documents` and `n_entity` contexts.
 
-        mentions = with_slicer(padded, lambda cut: F.transform("entities", lambda span: mention(span, cut)))
-        return F.when(F.size("entities") > 0, mentions)
+        Entities with the same documents give every term the same disclosure, so one stands for them all. A list of
+        addresses therefore makes no more pairs than a single address does.
+        """
+        mentions = contexts.select("context", F.explode("entities").alias("entity")).groupBy("context", "entity")
+        mentions = mentions.agg(F.count("*").alias("n_rows"))
+        totals = ("sum(n_rows) AS n_documents", "count(*) AS n_entity", "bit_xor(xxhash64(context, n_rows)) AS digest")
+        entities = mentions.groupBy("entity").agg(*exprs(*totals)).where(F.col("n_entity") >= self.min_contexts)
+        entities = entities.groupBy("n_documents", "n_entity", "digest").agg(F.min("entity").alias("entity"))
+        return join_lookup(mentions, entities.drop("digest"), ["entity"], "context")
 
     def _each_unit(self, terms: Column) -> Column:
         """A row for each distinct one of the terms and of their generalizations, as `term`."""
@@ -157,6 +162,17 @@ class Sanitizer:
         return found.agg(F.expr("map_from_entries(collect_set(struct(term, replacement))) AS replacements"))
 
 
+def _context_of_entities() -> Column:
+    """For a marked text with entities, one struct: the hash of its `context`, its distinct `terms` and `entities`."""
+    entities = F.array_distinct(F.transform("entities", lambda span: F.xxhash64(span["kind"], F.lower(span["value"]))))
+
+    def described(terms: Column) -> Column:
+        distinct = F.array_distinct(terms)
+        return F.struct(F.xxhash64(terms).alias("context"), distinct.alias("terms"), entities.alias("entities"))
+
+    return F.when(F.size("entities") > 0, F.array(let(F.array_remove(_terms("blanked"), ""), described)))
+
+
 def _terms(text: Column | str) -> Column:
     """The terms in lower case. The first and the last are empty where the text starts or ends between terms."""
     return F.split(F.lower(text), BETWEEN_TERMS)

@@ -87,6 +87,35 @@ def test_revealing_terms_are_generalized_or_removed_everywhere(any_spark):
     assert all(row.text[span.start : span.end] == span.value for row in found for span in row.spans)
 
 
+@pytest.mark.parametrize("n_signed", [0, 2])
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark, n_signed):
+    # Letters made up for the test. All end in the same long footer, and some repeat the name after it.
+    endings = [f"{prose(99, 80)} {'Quillon' * (i < n_signed)} qk@example.org" for i in range(4)]
+    letters = [(i, f"Quillon writes: {prose(i, 200)} {ending}") for i, ending in enumerate(endings)]
+    sanitized = Sanitizer().sanitize(documents(spark, [*letters, *CORPUS[len(LETTERS) :]])).where("doc_id < 4")
+    assert ["Quillon" in row.sanitized_text for row in sanitized.collect()] == [False] * 4
+
+
+def test_sparing_pairs_changes_no_disclosure(harsh_spark):
+    # Made-up addresses. The first two always stand together, and some documents are copies.
+    addresses = ["a@x.example b@x.example", *(f"{name}@x.example" for name in "cdefg")]
+    chance = random.Random(3)
+    texts = [(prose(i, 90), chance.sample(addresses, i % 3)) for i in range(40)]
+    texts += texts[:8] * 2
+    units = {words: {*words.split(), *(f"{w[:3]}*" for w in words.split() if len(w) > 3)} for words, _ in texts}
+    wanted = {}
+    for address in addresses:
+        own = [words for words, held in texts if address in held]
+        for term in set().union(*map(units.get, own)):
+            together = [words for words in own if term in units[words]]
+            n_apart = sum(term in units[words] for words, _ in texts) - len(together)
+            share = 1 - math.log(1 + n_apart / len(set(together))) / math.log((len(texts) + 1) / len(set(own)))
+            if len(set(together)) > 1 and share >= 0.6:
+                wanted[term] = max(share, wanted.get(term, 0))
+    docs = documents(harsh_spark, enumerate(" ".join([words, *held]) for words, held in texts))
+    assert wanted and dict(Sanitizer().disclosures(docs, at_least=0.6).collect()) == pytest.approx(wanted)
+
+
 def test_callers_can_protect_entities_of_their_own(spark):
     sanitizer = Sanitizer([*DETECTORS, Detector("name", r"\bYarrow\b")])
     assert rows_of(sanitizer.sanitize(documents(spark, CORPUS[-1:])), "sanitized_text") == [
