@@ -2,8 +2,8 @@
 
 One page can mislead: its comments may be longer than its article. But a host's pages share a few templates. So each
 page scores its containers and votes for the path of the best, the votes are counted per host, and every page is
-then read by its host's winning path. Pages are parsed once, and only votes are shuffled while the winners fit a
-broadcast.
+then read by that of its paths which has the most votes. Pages are parsed once, and only paths are shuffled while
+the overruled layouts fit a broadcast.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from storymart.llm.html_blocks import BlockReader, read_page
 from storymart.llm.rows import LOOKUP_BYTES
 from storymart.operators.joins import join_lookup
-from storymart.operators.ranking import top_per_group
 from storymart.runtime import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,9 +28,6 @@ HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A container gets this share of the scores of those inside it, so a wrapper does not beat the article in it.
 INHERITED_SHARE = 0.5
 
-# A page uses its own best path where it has none of this many leading paths of its host.
-TEMPLATES_PER_HOST = 8
-
 OUTLINE = "best_path string, paths array<string>, blocks array<struct<container: int, text: string>>"
 
 
@@ -43,31 +39,37 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     Of the article's own header, only the headline is kept.
 
     Null and empty pages give an empty text, and any other is read to its end, however long or broken. A page
-    without a host, or whose host has no path with `min_votes`, decides for itself. Ties go to the earlier container
+    without a host, or without a path that has `min_votes` there, decides for itself. Ties go to the earlier container
     of a page and to the path that sorts first. Repeated rows all vote and are all returned, ids may be null, other
     columns are ignored, and an empty table gives no rows.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit(""))
     outlines = pages.select("page_id", "url", host.alias("host"), _outline("html").alias("outline"))
     outlines = materialize(outlines.select("page_id", "url", "host", "outline.*"), as_table=True)
+    outlines = outlines.withColumn("layout", F.xxhash64("best_path", "paths"))
 
-    advised = join_lookup(outlines, winning_paths(outlines, min_votes), ["host"], "page_id, url", "left", LOOKUP_BYTES)
+    overruled = overruled_layouts(outlines, min_votes)
+    advised = join_lookup(outlines, overruled, ["host", "layout"], "page_id, url", "left", LOOKUP_BYTES)
     inside = "filter(blocks, block -> startswith(paths[block.container], path))"
     return (
-        advised.withColumn("path", F.expr("coalesce(get(array_intersect(winners, paths), 0), best_path)"))
+        advised.withColumn("path", F.coalesce("winner", "best_path"))
         .withColumn("text", F.array_join(F.expr(f"{inside}.text"), "\n"))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
     )
 
 
-def winning_paths(outlines: DataFrame, min_votes: int) -> DataFrame:
-    """For each `host`, the `winners` among its pages' `best_path`, with the most votes first."""
-    votes = outlines.dropna(subset=["host", "best_path"]).groupBy("host", "best_path").count()
-    leading = top_per_group(
-        votes.where(F.col("count") >= min_votes), ["host"], [F.desc("count"), "best_path"], TEMPLATES_PER_HOST
+def overruled_layouts(outlines: DataFrame, min_votes: int) -> DataFrame:
+    """Each `host` and `layout` whose path with the most votes, the `winner`, is not its own `best_path`."""
+    hosted = outlines.dropna(subset=["host"])
+    votes = hosted.groupBy("host", F.col("best_path").alias("path")).count().where(F.col("count") >= min_votes)
+    candidates = hosted.select("host", "layout", "best_path", F.explode("paths").alias("path")).distinct()
+    return (
+        join_lookup(candidates, votes, ["host", "path"], "layout")
+        .groupBy("host", "layout", "best_path")
+        .agg(F.expr("min_by(path, struct(-count, path)) AS winner"))
+        .where("winner IS DISTINCT FROM best_path")
+        .drop("best_path")
     )
-    in_order = "sort_array(collect_list(struct(rank_no, best_path))).best_path AS winners"
-    return leading.groupBy("host").agg(F.expr(in_order))
 
 
 def best_container(page: BlockReader) -> str | None:

@@ -103,6 +103,15 @@ def test_the_hosts_vote_overrules_a_misleading_page(any_spark):
     assert found == in_order((page_id, url, text, len(text)) for page_id, url, _, text in cases)
 
 
+def test_every_template_of_a_host_corrects_its_pages(any_spark):
+    long, short = prose(1, 90), prose(2, 20)
+    texts = [(long, short), (long, short), (short, long)]
+    cases = [(f"story{letter}", *both) for letter in "abcdefghijkl" for both in texts]
+    layout = '<div class="{0}"><p>{1}</p></div><div class="under{0}"><p>{2}</p></div>'
+    pages = frame(any_spark, SCHEMA, *((i, "//a.example", layout.format(*case)) for i, case in enumerate(cases)))
+    assert rows_of(extract_main_text(pages), "page_id", "text") == [(i, case[1]) for i, case in enumerate(cases)]
+
+
 def test_a_tied_vote_goes_to_the_first_path(spark):
     texts = [("long article", "talk"), ("article", "much longer talk")] * 2
     pages = frame(spark, SCHEMA, *((i, "//a.example", page(i, *both)) for i, both in enumerate(texts)))
