@@ -89,7 +89,8 @@ def mix_sources(
 
     The mix has `budget` times the words of the corpus, and takes no word more than `max_epochs` times. Each
     source ends within about a block of its target. The default block has 2,048 words, or fewer where that would
-    be coarse for the smallest target. The result depends on the rows and the seed, not on their order or files.
+    be coarse for the smallest target. A target that is still under one block is met by a short block; all other
+    blocks are full. The result depends on the rows and the seed, not on their order or files.
 
     A null source is a source like any other. A source without a positive weight gives nothing, nor do null,
     empty and blank texts. Repeated rows are separate documents, ids may be null, other columns are passed on
@@ -114,8 +115,14 @@ def mix_sources(
     total = targets["total"] or 0
     block_words = block_words or _fitting_block(total, targets["smallest"] or 0, seen["n_rows"])
 
-    votes = sources.selectExpr("source", "target AS votes", f"capacity DIV {block_words} AS most_seats")
-    quotas = shard_quotas(votes, round(total / block_words), blocks_per_shard)
+    # A whole block's worth of votes always wins a seat, so no target is rounded away.
+    votes = sources.where("target > 0").selectExpr(
+        "source",
+        f"greatest(target, {block_words}) AS votes",
+        f"if(target < {block_words}, 1, capacity DIV {block_words}) AS most_seats",
+    )
+    n_votes = votes.selectExpr("bigint(round(sum(CAST(votes AS DECIMAL(38, 6)))))").first()[0] or 0
+    quotas = shard_quotas(votes, round(n_votes / block_words), blocks_per_shard)
     drawn = _draw_blocks(join_null_safe(quotas, sources, ["source"]), block_words, seed)
 
     shuffled = with_running_total(rows, ["source"], [F.xxhash64(F.lit(seed), "row_key"), "row_key"], "size")
@@ -151,12 +158,14 @@ def _draw_blocks(quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
 def _cut_into_blocks(layout: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """A row for each block that a document lies in, in each epoch, with the document's words in that block."""
     blocks = f"sequence(offset DIV {block_words}, (offset + size - 1) DIV {block_words})"
+    room = f"least(greatest(bigint(round(target)), 1), {block_words})"
     return (
         layout.where("size > 0")
         .withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
         .withColumn("offset", F.expr("epoch * source_size + start"))
         .withColumn("block", F.expr(f"explode({blocks})"))
         .withColumn("first_word", F.expr(f"greatest(block * {block_words} - offset, 0)"))
-        .withColumn("n_words", F.expr(f"least((block + 1) * {block_words} - offset, size) - first_word"))
+        .withColumn("n_words", F.expr(f"least(block * {block_words} + {room} - offset, size) - first_word"))
+        .where("n_words > 0")
         .select("row_key", "source", "size", "start", "epoch", "block", "first_word", "n_words")
     )

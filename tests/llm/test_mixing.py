@@ -102,6 +102,19 @@ def test_the_seed_decides_and_the_order_of_rows_does_not(harsh_spark, usage):
     assert rows_of(mixed(harsh_spark, ROWS, block_words=BLOCK, seed=1).usage()) != usage
 
 
+def test_small_sources_and_small_targets_fill_a_short_block(spark):
+    sizes = {"large": 20_000, "light": 20_000, "small": 100, "tiny": 5}
+    docs = frame(spark, SCHEMA, *((i, prose(i, size), name) for i, (name, size) in enumerate(sizes.items())))
+    weights = frame(spark, "source string, weight double", *(dict.fromkeys(sizes, 1.0) | {"light": 0.001}).items())
+    mix = mix_sources(docs, weights, block_words=380)
+    taken = dict(rows_of(mix.usage(), "source", "taken"))
+    assert taken == {"large": pytest.approx(39_750, abs=380), "light": 40, "small": 300, "tiny": 15}
+    found = Counter()
+    for source, text in mix.documents().select("source", "text").collect():
+        found[source] += n_words(text)
+    assert found == taken
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
     assert rows_of(mixed(spark, rows).usage(), "target", "taken") == [(0, 0)] * len(rows)
