@@ -2,12 +2,15 @@
 
 A rolling hash over the last seven bytes decides where pieces end, so an edit moves no boundary but those next to
 it. Each piece gives one character of a signature, and signatures are compared by edit distance (Kornblum, 2006).
+A piece that lies between the same two contexts as an earlier one is joined to the next, so a repeated word or line
+is hashed in full but cannot use up the signature.
 """
 
 from __future__ import annotations
 
 import string
 import sys
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -32,8 +35,8 @@ SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 def piecewise_hash(text: Column | str) -> Column:
     """The fingerprint `<block size>:<signature>:<signature at twice that size>` of the whole text in UTF-8.
 
-    The block size is the smallest of 3, 6, 12, ... that cuts the text into 64 pieces at most, so the pieces
-    cover a text of any length evenly and nothing is cut off. Null and empty texts give `3::`.
+    The block size is the smallest of 3, 6, 12, ... that gives both signatures 64 pieces at most, so the pieces
+    cover a text of any length and nothing is cut off. Null and empty texts give `3::`.
     """
 
     @F.arrow_udf("string")
@@ -74,33 +77,43 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def _fingerprint(buffer: pa.Buffer) -> str:
     data = memoryview(buffer)
-    ends, hashes = _strongest_triggers(data)
-    # A piece ends where the rolling hash is below 2 ** 64 / block size. The weakest candidate must not fire.
+    # The hashes of a text of many windows are rolled again for each block size, which bounds the memory.
+    kept = list(_rolling_hashes(data)) if len(data) <= BYTES_AT_ONCE else None
+
+    def boundaries(size: int) -> np.ndarray:
+        return _boundaries(kept or _rolling_hashes(data), size)
+
+    def signature(ends: np.ndarray) -> str:
+        cuts = [0, *np.sort(ends).tolist(), len(data)] if len(data) else []
+        return "".join([ALPHABET[xxhash.xxh32_intdigest(data[start:end]) % 64] for start, end in pairwise(cuts)])
+
     block_size = LEAST_BLOCK_SIZE
-    weakest = int(hashes.max()) if len(hashes) == MOST_PIECES else 1 << 64
-    while weakest < (1 << 64) // block_size:
+    fine, coarse = boundaries(block_size), boundaries(2 * block_size)
+    while max(len(fine), len(coarse)) >= MOST_PIECES:
         block_size *= 2
+        fine, coarse = coarse, boundaries(2 * block_size)
+    return f"{block_size}:{signature(fine)}:{signature(coarse)}"
 
-    def signature(size: int) -> str:
-        cuts = [0, *np.sort(ends[hashes < (1 << 64) // size]).tolist(), len(data)] if len(data) else []
-        return "".join([ALPHABET[xxhash.xxh32_intdigest(data[start:end]) % 64] for start, end in pairwise(cuts)])
 
-    return f"{block_size}:{signature(block_size)}:{signature(2 * block_size)}"
+def _boundaries(windows: Iterable[tuple[int, np.ndarray]], block_size: int) -> np.ndarray:
+    """The inner positions where pieces end, in no order. The search stops once they are too many for a signature."""
+    ends, pairs, triggers = np.empty(0, np.int64), np.empty(0, np.uint64), np.zeros(1, np.uint64)
+    for position, hashes in windows:
+        fired = np.flatnonzero(hashes < (1 << 64) // block_size)
+        triggers = np.concatenate([triggers[-1:], hashes[fired]])
+        pairs, first = np.unique(np.concatenate([pairs, triggers[:-1] * SCRAMBLE + triggers[1:]]), return_index=True)
+        ends = np.concatenate([ends, position + fired])[first]
+        if len(ends) >= MOST_PIECES:
+            break
+    return ends
 
 
-def _strongest_triggers(data: memoryview) -> tuple[np.ndarray, np.ndarray]:
-    """The `MOST_PIECES` inner positions with the lowest rolling hash, and those hashes."""
-    ends, lowest = np.empty(0, np.int64), np.empty(0, np.uint64)
+def _rolling_hashes(data: memoryview) -> Iterator[tuple[int, np.ndarray]]:
+    """Window by window, the first inner position and the rolling hashes from there on."""
     padded = bytes(CONTEXT_BYTES) + data
     for start in range(0, len(data) - 1, BYTES_AT_ONCE):
         count = min(BYTES_AT_ONCE, len(data) - 1 - start)
         # Shifting each byte into a register and the oldest out gives these overlapping big-endian words.
         registers = np.ndarray(count, ">u8", padded, start, strides=1) << np.uint64(8)
         hashes = (registers + np.uint64(1)) * SCRAMBLE
-        hashes = (hashes ^ hashes >> np.uint64(32)) * SCRAMBLE
-        ends = np.concatenate([ends, np.arange(start + 1, start + 1 + count)])
-        lowest = np.concatenate([lowest, hashes])
-        if len(lowest) > MOST_PIECES:
-            best = np.argpartition(lowest, MOST_PIECES)[:MOST_PIECES]
-            ends, lowest = ends[best], lowest[best]
-    return ends, lowest
+        yield start + 1, (hashes ^ hashes >> np.uint64(32)) * SCRAMBLE

@@ -22,12 +22,17 @@ def rolled(text: str | None) -> str:
 
     def cuts(size: int) -> list[int]:
         bar = 2**64 // size
-        return [0, *(i + 1 for i, value in enumerate(hashes) if value < bar), len(data)] if data else []
+        ends, previous = {}, None
+        for i, value in enumerate(hashes):
+            if value < bar:
+                ends.setdefault((previous, value), i + 1)
+                previous = value
+        return [0, *ends.values(), len(data)] if data else []
 
     def signature(size: int) -> str:
         return "".join(ALPHABET[xxhash.xxh32_intdigest(data[start:end]) % 64] for start, end in pairwise(cuts(size)))
 
-    size = next(3 << level for level in range(64) if len(cuts(3 << level)) <= 65)
+    size = next(3 << level for level in range(64) if len(cuts(3 << level)) <= 65 and len(cuts(6 << level)) <= 65)
     return f"{size}:{signature(size)}:{signature(2 * size)}"
 
 
@@ -53,6 +58,14 @@ def test_likeness_falls_with_the_share_of_text_that_changed(spark):
     assert same == 1 and shifted > 0.9 and 0.3 < spliced < 0.7 and 0.3 < halved < 0.7 and unrelated < 0.2
 
 
+def test_repetitive_texts_stay_alike_after_a_small_edit(spark):
+    texts = [f"{prose(i, 12)}\n" * 300 for i in range(5)] + [prose(5, 20) + " over and" * 500]
+    edits = [(text, f"{text[:2000]} edit {text[2000:]}") for text in texts]
+    pairs = frame(spark, "a string, b string", *edits, *pairwise(texts))
+    for a, b, found in pairs.select("a", "b", likeness(piecewise_hash("a"), piecewise_hash("b"))).collect():
+        assert 0.7 < found < 1 if (a, b) in edits else found < 0.3
+
+
 def test_only_signatures_of_one_block_size_are_compared(spark):
     cases = [("3::", "3::", 1), ("3:AB:C", "6:CD:E", 0.5), ("3:AB:AB", "12:AB:AB", 0), ("3:A:A", "3::", 0)]
     pairs = frame(spark, "a string, b string, wanted double", *cases, ("3::", None, None))
