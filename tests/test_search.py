@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from storymart.embeddings.encoders import HashingEncoder
@@ -118,6 +119,17 @@ def test_the_majority_wins_among_rows_that_share_a_vector(spark):
     assert rows_of(predicted) == [(1, 2, None)]
 
 
+@pytest.mark.parametrize(("settings", "n_wanted"), [({}, 100), ({"recall": 0.99}, 95)])
+def test_the_nearest_vector_votes_wherever_it_lies(spark, settings, n_wanted):
+    points = np.random.default_rng(1).normal(size=(2100, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    stored = [{"group_id": n, "project_id": n, "embedding": point} for n, point in enumerate(points[100:].tolist())]
+    asked = [{"id": n, "embedding": point} for n, point in enumerate(points[:100].tolist())]
+    tickets, vectors = lake_table(spark, "helpdesk_ticket", *asked), lake_table(spark, "group_vector", *stored)
+    predicted = [row[1] for row in rows_of(semantic.predict_projects(tickets, vectors, k=1, **settings))]
+    assert sum((points[:100] @ points[100:].T).argmax(axis=1) == predicted) >= n_wanted
+
+
 def test_a_refresh_is_whole_or_nothing_and_equals_a_fresh_build(spark, tmp_path):
     warehouse, root, encoder = str(tmp_path / "warehouse"), str(tmp_path / "indexes"), HashingEncoder(4)
 
