@@ -13,7 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storymart.llm.texts import use_small_batches, windows
+from storymart.llm.texts import windows
+from storymart.runtime import use_small_batches
 from storymart.llm.vocabulary import read_ranks
 from storymart.operators.ranking import require_positive
 

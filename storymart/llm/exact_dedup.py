@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
 from storymart.llm.rows import LOOKUP_BYTES, ROW_KEY, carried, keep_rows
-from storymart.llm.texts import SPACE, use_small_batches
+from storymart.llm.texts import SPACE
 from storymart.operators.joins import join_salted, lookup_table
-from storymart.runtime import materialize, materialize_measured
+from storymart.runtime import materialize, materialize_measured, use_small_batches
 
 # Bases and prime moduli. Below 2 ** 31, the sum over a chunk of up to 2 ** 24 bytes fits 64 bits.
 POLYNOMIALS = ((1_103_515_245, 2_147_483_647), (998_244_353, 2_147_483_629))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from storymart.functions.sql import exprs
 from storymart.llm.bk_trees import BITS, hamming_components
 from storymart.llm.rows import ROW_KEY, keep_rows
-from storymart.llm.texts import use_small_batches, windows
+from storymart.llm.texts import windows
 from storymart.operators.joins import join_salted
 from storymart.operators.ranking import require_positive
-from storymart.runtime import materialize, materialize_measured
+from storymart.runtime import materialize, materialize_measured, use_small_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

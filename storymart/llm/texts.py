@@ -7,7 +7,6 @@ import sys
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
 
 # Modules with task code travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,18 +17,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_CHARS = 1 << 18
 BEFORE_SPACE = re.compile(SPACE)
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python 2 MB at a time, unless its owner has chosen a size.
-
-    Spark's default is 64 MB. A batch is held several times over, and idle workers keep what they once needed.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
 
 def windows(text: str, size: int = WINDOW_CHARS, boundary: re.Pattern = BEFORE_SPACE) -> Iterator[str]:
     """The whole text in consecutive parts, each ending at the first `boundary` after `size` characters."""

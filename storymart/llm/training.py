@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
 from storymart.llm.rows import LOOKUP_BYTES
-from storymart.llm.texts import use_small_batches
 from storymart.operators.joins import lookup_table
-from storymart.runtime import materialize
+from storymart.runtime import materialize, use_small_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
