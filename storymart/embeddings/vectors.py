@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.ml.clustering import KMeans
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from storymart.embeddings.encoders import Encoder, embedding_of, model_name
 from storymart.embeddings.texts import EMBEDDING_TYPES, FULL
 from storymart.operators.cells import SEED, unit_features
-from storymart.runtime import concurrently, local_rows, materialize, materialize_measured, scratch_folder
-from storymart.sources.partitions import id_range, id_spacing
+from storymart.runtime import concurrently, is_plain_scan, local_rows, materialize, materialize_measured, scratch_folder
+from storymart.sources.partitions import IDS_PER_PARTITION, id_range, id_spacing
 from storymart.sources.store import Store
 
 VECTORS = "vectors"
@@ -54,17 +55,24 @@ def build_vector_index(
     if VECTORS in store:
         _require_model(store, encoder)
         pending = pending.join(store.read(VECTORS), VECTOR_KEY, "left_anti")
-    pending, seen = materialize_measured(pending, as_table=True)
-    spacing = id_spacing(pending, "group_id")
+    if is_plain_scan(inputs) and VECTORS not in store:
+        ids, seen = materialize_measured(pending.select("group_id"))
+    else:
+        pending, seen = materialize_measured(pending, as_table=True)
+        ids = pending
+    spacing = id_spacing(ids, "group_id")
     if VECTORS not in store:
         columns = pending.selectExpr("* EXCEPT (embedding_text)", "CAST(NULL AS array<double>) AS embedding")
         store.clear(VECTORS, columns.schema, id_range("group_id", spacing))
         store.notes.update(model=model_name(encoder), dim=None)
 
     n_texts = min(seen["n_rows"], texts_per_instalment)
-    fits_one = n_texts == seen["n_rows"]
-    for instalment in [pending] if fits_one else _instalments(pending, id_range("group_id", spacing, n_texts)):
-        store.append(VECTORS, encode_for(store, instalment, n_texts, encoder))
+    instalments = [pending]
+    if n_texts < seen["n_rows"]:
+        instalments = _instalments(pending, id_range("group_id", spacing, n_texts), math.ceil(seen["n_rows"] / n_texts))
+    for instalment in instalments:
+        encoded = encode_for(store, instalment, n_texts, encoder)
+        store.append(VECTORS, encoded, n_partitions=1 + math.ceil(n_texts / IDS_PER_PARTITION))
         store.publish()
     return store.read(VECTORS)
 
@@ -80,7 +88,8 @@ def encode_for(store: Store, texts: DataFrame, n_texts: int, encoder: Encoder) -
     _require_model(store, encoder)
     embedding = embedding_of("embedding_text", encoder).cast(dict(store.read(VECTORS, []).dtypes)["embedding"])
     n_tasks = min(1 + n_texts // LEAST_TEXTS_PER_TASK, store.spark.sparkContext.defaultParallelism)
-    encoded = texts.repartition(n_tasks, *VECTOR_KEY).withColumn("embedding", embedding).drop("embedding_text")
+    # A group's texts largely repeat each other, so they compress well when they travel together.
+    encoded = texts.repartition(n_tasks, "group_id").withColumn("embedding", embedding).drop("embedding_text")
     encoded, seen = materialize_measured(encoded, sizes="collect_set(size(embedding))")
     sizes = {*seen["sizes"], store.notes.get("dim")} - {None}
     if len(sizes) > 1:
@@ -94,10 +103,10 @@ def _require_model(store: Store, encoder: Encoder) -> None:
         raise ModelMismatch(f"{store.root} holds vectors of '{store.notes.get('model')}', not '{model_name(encoder)}'")
 
 
-def _instalments(rows: DataFrame, partitioning: str) -> Iterator[DataFrame]:
+def _instalments(rows: DataFrame, partitioning: str, n_partitions: int) -> Iterator[DataFrame]:
     """`rows` one partition at a time, written once so that no instalment reads another's texts."""
     scratch = Store(rows.sparkSession, scratch_folder(rows.sparkSession, "pending"))
-    written = scratch.replace(WORK_LIST, rows, partitioning)
+    written = scratch.replace(WORK_LIST, rows, partitioning, n_partitions)
     return (scratch.read(WORK_LIST, [number]) for number in sorted(scratch.partitions_of(WORK_LIST, written)))
 
 

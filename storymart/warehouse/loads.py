@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from storymart.functions.times import utc_now
 from storymart.inspection.constraints import ForeignKey, NotNull, Unique, enforce
-from storymart.operators.joins import lookup_table
+from storymart.operators.joins import IdSet, lookup_table
 from storymart.runtime import concurrently, spread
 from storymart.sources.partitions import id_range, id_spacing
 from storymart.sources.store import Store
@@ -34,6 +34,8 @@ MODES = ("full", "incremental")
 # The name under which the load keeps its watermark.
 PROCESS = "hu_index_v1"
 
+FEW_TASKS = 1 << 17
+
 GROUPS = "groups"
 NODES = "nodes"
 STRUCTURE = "structure"
@@ -153,12 +155,16 @@ def write_all_groups(
     since: datetime = SCOPE_START,
 ) -> None:
     """The writes of a full load, unpublished. `placed` and `spacing` come from `place` and `id_spacing`."""
-    members, by_group = group_members(tasks, links, rooted(placed), since), id_range("group_id", spacing)
+    members = group_members(tasks, links, rooted(placed), since)
+    by_group, by_task = id_range("group_id", spacing), id_range("task_id", spacing)
+    n_tasks, n_partitions = placed.selectExpr("count(*)", f"size(collect_set({by_task}))").first()
+    # Many tasks reach their structure by a shuffle, which shares them out already.
+    shared = spread(members, "hu_id") if n_tasks < FEW_TASKS else members
     concurrently(
         store.spark,
-        lambda: store.replace(GROUPS, group_table(members, now), by_group),
-        lambda: store.replace(NODES, node_table(spread(members, "hu_id"), now), by_group),
-        lambda: store.replace(STRUCTURE, placed, id_range("task_id", spacing)),
+        lambda: store.replace(GROUPS, group_table(members, now), by_group, n_partitions),
+        lambda: store.replace(NODES, node_table(shared, now), by_group, n_partitions),
+        lambda: store.replace(STRUCTURE, placed, by_task, n_partitions),
     )
     store.clear(EMBEDDING_INPUTS, EMBEDDING_INPUT_SCHEMA, by_group)
 
@@ -217,7 +223,7 @@ def _audit(store: Store, rebuild: Rebuild | None) -> dict[str, int]:
         return enforce(whole, WAREHOUSE_RULES)
     written = {table: store.read(table, rebuild.partitions) for table in whole}
     new_ids = written[NODES].join(rebuild.groups, "group_id", "left_semi").select("node_id")
-    written["rebuilt_nodes"] = whole[NODES].join(new_ids, "node_id", "left_semi")
+    written["rebuilt_nodes"] = IdSet.of(new_ids, "node_id").keep(whole[NODES], "node_id")
     rules = (*WAREHOUSE_RULES, Unique("rebuilt_nodes", ("node_id",)))
     *counts, _ = concurrently(store.spark, whole[GROUPS].count, whole[NODES].count, lambda: enforce(written, rules))
     return dict(zip(whole, counts))
