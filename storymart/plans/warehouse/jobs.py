@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import date, datetime, time, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,14 +179,11 @@ def warehouse_weekly_loads(spark: SparkSession, data_dir: str, output: str | Non
 
     def tasks_after_week(monday: date) -> DataFrame:
         week_end = time_literal(datetime.combine(monday + timedelta(weeks=1), time()))
-        return materialize(changes.apply_changes(dumped, feed.where(F.col("received_at") < week_end)), as_table=True)
+        return changes.apply_changes(dumped, feed.where(F.col("received_at") < week_end))
 
-    first, *sources = concurrently(
-        spark, lambda: load_warehouse(dumped, links, root), *(partial(tasks_after_week, day) for day in mondays)
-    )
-    loads = [{"load_no": 0, "week_start": None, **asdict(first)}]
-    for monday, source in zip(mondays, sources):
-        report = load_warehouse(source, links, root, "incremental")
+    loads = [{"load_no": 0, "week_start": None, **asdict(load_warehouse(dumped, links, root))}]
+    for monday in mondays:
+        report = load_warehouse(tasks_after_week(monday), links, root, "incremental")
         loads.append({"load_no": len(loads), "week_start": monday, **asdict(report)})
     return local_rows(spark, loads, f"load_no int, week_start date, {LoadReport.SCHEMA}").selectExpr(
         "load_no", "mode", "week_start", "* EXCEPT (load_no, mode, week_start, started_at, elapsed_seconds)"

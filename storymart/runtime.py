@@ -115,16 +115,25 @@ def is_plain_scan(df: DataFrame) -> bool:
     return df._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
 
 
-def _input_sizes(df: DataFrame) -> list[tuple[str, int]]:
+def _leaves(df: DataFrame) -> list[Any]:
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return [(leaf.nodeName(), int(leaf.stats().sizeInBytes())) for leaf in map(leaves.apply, range(leaves.size()))]
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
+def _input_sizes(df: DataFrame) -> list[tuple[str, int]]:
+    return [(leaf.nodeName(), int(leaf.stats().sizeInBytes())) for leaf in _leaves(df)]
 
 
 def spread(df: DataFrame, *key: str) -> DataFrame:
-    """Share a modest input among several tasks before costly per-row work. A large one is shared already."""
-    if input_bytes(df) not in SPREAD_BYTES:
+    """Share a modest input among several tasks before costly per-row work.
+
+    A large one is shared already, and so is one with files for more than half of the tasks.
+    """
+    n_bytes, n_tasks = input_bytes(df), min(df.sparkSession.sparkContext.defaultParallelism, MOST_SPREAD_TASKS)
+    if n_bytes not in SPREAD_BYTES:
         return df
-    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, MOST_SPREAD_TASKS), *key)
+    largest = _leaves(df)[_input_sizes(df).index(("LogicalRelation", n_bytes))]
+    return df if 2 * len(largest.relation().inputFiles()) > n_tasks else df.repartition(n_tasks, *key)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

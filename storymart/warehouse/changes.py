@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
 from storymart.functions.times import time_literal
-from storymart.operators.joins import join_null_safe
+from storymart.operators.joins import IdSet, join_null_safe
 from storymart.operators.ranking import top_per_group
 from storymart.runtime import union_all
 from storymart.sources.watermarks import BEGINNING
@@ -27,7 +27,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(tasks: DataFrame, changes: DataFrame) -> DataFrame:
     """The current tasks: each task's latest change replaces its whole row, adds it or deletes it."""
-    untouched = tasks.join(changes.select("id").distinct(), "id", "left_anti")
+    untouched = IdSet.of(changes.where("id IS NOT NULL"), "id").drop(tasks, "id")
     written = latest_changes(changes).where("change_kind != 'delete'")
     return union_all(part.selectExpr(*tasks.columns) for part in (untouched, written))
 

@@ -8,9 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from storymart.operators.joins import IdSet
+from storymart.runtime import spread
 from storymart.sources import store as store_module
 from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
+from storymart.warehouse.changes import apply_changes
 from tests.building import frame, rows_of
 
 N_ROWS, TEXT, TEXT_BYTES = 20_000, "sha2(string(id), 512) AS text", 128
@@ -53,6 +55,16 @@ def test_an_update_of_many_keys_does_not_shuffle_the_rows_that_stay(spark, root,
     assert moved < N_ROWS * TEXT_BYTES / 20
 
 
+def test_applying_many_changes_does_not_shuffle_the_other_tasks(spark):
+    session = with_tiny_broadcasts(spark)
+    tasks = session.range(N_ROWS).selectExpr("id", TEXT)
+    changes = session.range(0, N_ROWS, 10).selectExpr("id", "'' AS text", "id AS change_id", "'delete' AS change_kind")
+    left = []
+    moved = shuffled_bytes(spark, lambda: left.extend(apply_changes(tasks, changes).toArrow()["id"].to_pylist()))
+    assert sorted(left) == [n for n in range(N_ROWS) if n % 10]
+    assert moved < N_ROWS * TEXT_BYTES / 20
+
+
 def test_repeated_updates_do_not_pile_up_files(spark, root, monkeypatch):
     monkeypatch.setattr(store_module, "has_modest_inputs", lambda _: False)
     monkeypatch.setattr(store_module, "MOST_FILES_PER_PARTITION", 3)
@@ -60,3 +72,10 @@ def test_repeated_updates_do_not_pile_up_files(spark, root, monkeypatch):
     assert len(store.replace("t", spark.range(0, 40, 1, 4), id_range("id"), n_partitions=1).inputFiles()) == 4
     store.upsert("t", spark.range(39, 41), ["id"])
     assert (store.read("t").count(), len(store.read("t").inputFiles())) == (41, 1)
+
+
+def test_only_a_table_of_few_files_is_spread(spark, root):
+    rows = spark.range(0, N_ROWS, 1, spark.sparkContext.defaultParallelism).selectExpr("id", TEXT)
+    store = Store(spark, root)
+    many, one = store.replace("many", rows), store.replace("one", rows.coalesce(1))
+    assert spread(many) is many and spread(one) is not one
