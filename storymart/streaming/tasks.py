@@ -27,7 +27,8 @@ def seed_tasks(tasks: DataFrame, root: str) -> None:
     store = Store(tasks.sparkSession, root)
     if TASKS not in store:
         rows = tasks.selectExpr(*TASK_COLUMNS, "bigint(NULL) AS last_change_id", "false AS is_deleted")
-        store.replace(TASKS, rows, id_range("id", id_spacing(tasks, "id")))
+        by_id = id_range("id", id_spacing(tasks, "id"))
+        store.replace(TASKS, rows, by_id, tasks.selectExpr(by_id).distinct().count())
         store.publish()
 
 
