@@ -65,3 +65,16 @@ def test_a_tile_compares_its_corpus_piece_by_piece(any_spark):
     corpus = any_spark.range(100).selectExpr("id AS match_id", "array(1D, id) AS vector", "string(id) AS label")
     found = tiles.best_matches(queries, corpus, compare, 2, rows_at_once=16)
     assert rows_of(found, "query_id", "rank_no", "label") == [(1, 1, "0"), (1, 2, "1"), (2, 1, "99"), (2, 2, "98")]
+
+
+def test_probing_many_cells_takes_no_more_memory_for_more_queries():
+    rng = np.random.default_rng(0)
+    corpus = pa.table({"vector": arrays.vector_column(rng.standard_normal((200, 4))), "cell": np.arange(200)})
+    probed = arrays.vector_column(np.tile(np.arange(200), (10_000, 1)))
+    queries = pa.table({"vector": arrays.vector_column(rng.standard_normal((10_000, 4))), "_cells": probed})
+
+    def search(n_queries: int, compare=arrays.compare_in_cells) -> list[int]:
+        return arrays.best_of(compare(queries[:n_queries], corpus, 1), 1)[1].tolist()
+
+    assert search(1000) == search(1000, arrays.compare_all)
+    assert peak_bytes(lambda: search(10_000)) < 1.5 * peak_bytes(lambda: search(1000))
