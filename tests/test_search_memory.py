@@ -67,6 +67,12 @@ def test_a_tile_compares_its_corpus_piece_by_piece(any_spark):
     assert rows_of(found, "query_id", "rank_no", "label") == [(1, 1, "0"), (1, 2, "1"), (2, 1, "99"), (2, 2, "98")]
 
 
+def test_vectors_that_cannot_beat_the_best_so_far_are_not_scored_again():
+    vectors = pa.table({"vector": arrays.vector_column(np.random.default_rng(0).standard_normal((500, 32)))})
+    queries, rows, _, _ = arrays.best_of(arrays.compare_all(vectors, vectors, 10, np.full(500, 0.99)), 10)
+    assert list(queries) == list(rows) == list(range(500))
+
+
 def test_probing_many_cells_takes_no_more_memory_for_more_queries():
     rng = np.random.default_rng(0)
     corpus = pa.table({"vector": arrays.vector_column(rng.standard_normal((200, 4))), "cell": np.arange(200)})
