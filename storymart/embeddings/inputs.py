@@ -11,7 +11,7 @@ from storymart.embeddings.texts import DESCRIPTION, EMBEDDING_TYPES, FULL, MIN_A
 from storymart.functions.sql import exprs
 from storymart.functions.times import JSON_OPTIONS, time_literal, utc_now
 from storymart.inspection.constraints import Check, ForeignKey, NotNull, Unique, enforce
-from storymart.operators.joins import lookup_table
+from storymart.operators.joins import IdSet, lookup_table
 from storymart.sources.store import Store
 from storymart.warehouse.loads import EMBEDDING_INPUTS, GROUPS, NODES
 
@@ -59,7 +59,8 @@ def load_inputs(spark: SparkSession, root: str, now: datetime | None = None, **o
     """Replace the embedding inputs of the warehouse under `root` with those of all its groups."""
     store = Store(spark, root)
     rows = embedding_inputs(store.read(GROUPS), store.read(NODES), now, **options)
-    _check_and_publish(store, store.replace(EMBEDDING_INPUTS, rows, store.partitioning(GROUPS)), store.read(GROUPS))
+    written = store.replace(EMBEDDING_INPUTS, rows, store.partitioning(GROUPS), store.n_partitions(GROUPS))
+    _check_and_publish(store, written, store.read(GROUPS))
 
 
 def refresh_inputs(spark: SparkSession, root: str, now: datetime | None = None, **options) -> int:
@@ -70,9 +71,11 @@ def refresh_inputs(spark: SparkSession, root: str, now: datetime | None = None,
     lacking, seen = lookup_table(uncovered, partitions=f"collect_set({store.partitioning(GROUPS)})")
     if seen["n_rows"]:
         nearby = (store.read(table, seen["partitions"]) for table in (GROUPS, NODES))
-        groups, nodes = (rows.join(lacking, "group_id", "left_semi") for rows in nearby)
+        ids = IdSet.of(lacking, "group_id")
+        groups, nodes = (ids.keep(rows, "group_id") for rows in nearby)
+        fresh = embedding_inputs(groups, nodes, now, **options)
         # These groups had no inputs, so the added rows can only clash with each other.
-        added = store.append(EMBEDDING_INPUTS, embedding_inputs(groups, nodes, now, **options))
+        added = store.append(EMBEDDING_INPUTS, fresh, n_partitions=len(seen["partitions"]))
         _check_and_publish(store, added, groups)
     return seen["n_rows"]
 

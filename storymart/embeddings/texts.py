@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymart.functions.sql import exprs
-from storymart.operators.joins import join_salted, lookup_table
+from storymart.operators.joins import NARROW_BYTES, join_salted, lookup_table
 from storymart.operators.ranking import require_positive, with_running_total
 from storymart.runtime import materialize, union_all
 from storymart.warehouse.tasks import DONE
@@ -78,14 +78,15 @@ def group_texts(
         SOLUTION: _lines(*_labelled(SOLUTION_FACTS), "body"),
         DESCRIPTION: "body",
     }
-    bodies = _sections(with_segments(nodes), types).selectExpr(
+    body = (
         "group_id",
         "embedding_type",
         f"if({with_children}, 'anchor_plus_children', 'anchor_only') AS description_source",
         f"if(embedding_type != '{DESCRIPTION}' OR {with_children}, {_lines('head', 'tail')}, head) AS body",
     )
     by_type = " ".join(f"WHEN '{name}' THEN {framed[name]}" for name in types)
-    joined = groups.join(bodies.hint("merge"), "group_id")
+    sections = _sections(with_segments(nodes), types)
+    joined = union_all(groups.join(part.selectExpr(*body).hint("merge"), "group_id") for part in sections)
     return joined.selectExpr("*", f"CASE embedding_type {by_type} END AS embedding_text")
 
 
@@ -102,8 +103,8 @@ def with_segments(nodes: DataFrame) -> DataFrame:
         return nodes.withColumn("segment", F.expr("bigint(NULL)"))
     members = materialize(sizes.join(oversized, "group_id", "left_semi"))
     starts = with_running_total(members, ["group_id"], MEMBER_ORDER, "size")
-    segments, _ = lookup_table(starts.selectExpr("node_id", f"(running_total - size) DIV {SEGMENT_BYTES} AS segment"))
-    return nodes.join(segments, "node_id", "left")
+    segments = starts.selectExpr("node_id", f"(running_total - size) DIV {SEGMENT_BYTES} AS segment")
+    return nodes.join(lookup_table(segments, NARROW_BYTES)[0], "node_id", "left")
 
 
 def limit_curve(
@@ -169,32 +170,33 @@ def body_parts(nodes: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     )
 
 
-def _sections(nodes: DataFrame, types: Sequence[str]) -> DataFrame:
+def _sections(nodes: DataFrame, types: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The `head` and the `tail` of each group's body of each type, from one shuffle of the descriptions.
 
     A body is one value, so one task has to hold it in the end. For a group of several segments that task only
-    strings together the finished segments of one type.
+    strings together the finished segments of one type. Those groups come second and apart, so that all others
+    stay partitioned by group and meet its row without another shuffle.
     """
 
     def joined(selected: str) -> str:
         return f"array_join(filter(members, m -> m.text != '' AND {selected}).text, '\\n')"
 
     typed = ", ".join(f"'{name}', {', '.join(map(joined, SECTIONS[name]))}" for name in types)
-    segments = (
-        nodes.selectExpr("group_id", "segment", MEMBER)
-        .where(" OR ".join(condition for name in types for condition in SECTIONS[name]))
-        .groupBy("group_id", "segment")
-        .agg(F.expr("sort_array(collect_list(m)) AS members"))
-        .selectExpr("group_id", "segment", f"stack({len(types)}, {typed}) AS (embedding_type, head, tail)")
-    )
+    members = nodes.selectExpr("group_id", "segment", MEMBER)
+    members = members.where(" OR ".join(condition for name in types for condition in SECTIONS[name]))
+
+    def composed(chosen: str, *keys: str) -> DataFrame:
+        gathered = members.where(chosen).groupBy(*keys).agg(F.expr("sort_array(collect_list(m)) AS members"))
+        return gathered.selectExpr(*keys, f"stack({len(types)}, {typed}) AS (embedding_type, head, tail)")
+
     strung = (f"array_join(array_remove(parts.{name}, ''), '\\n') AS {name}" for name in ("head", "tail"))
     stitched = (
-        segments.where("segment IS NOT NULL")
+        composed("segment IS NOT NULL", "group_id", "segment")
         .groupBy("group_id", "embedding_type")
         .agg(F.expr("sort_array(collect_list(struct(segment, head, tail))) AS parts"))
         .selectExpr("group_id", "embedding_type", *strung)
     )
-    return union_all([segments.where("segment IS NULL").drop("segment"), stitched])
+    return composed("segment IS NULL", "group_id"), stitched
 
 
 def _lines(*texts: str) -> str:
