@@ -168,3 +168,12 @@ def test_later_feedback_never_reaches_the_reranker(spark, data_dir):
 
     untrained = learning.rerank(labelled_suggestions(log, feedback), learning.train_reranker(log, hindsight, until))
     assert rows_of(untrained.selectExpr("p_useful", "new_rank = rank_no").distinct()) == [(0.5, True)]
+
+
+def test_word_search_is_the_same_when_a_ticket_meets_several_tiles(spark, lake, data_dir, root, monkeypatch):
+    tickets, nodes, _, _ = lake
+    monkeypatch.setattr(lexical, "POSTINGS_PER_BLOCK", 2000)
+    monkeypatch.setattr(lexical, "BLOCKS_PER_TILE", 3)
+    index = Store(spark, root)
+    lexical.write_lexical_index(index, nodes)
+    assert_matches_definition(lexical.lexical_recall(tickets, index).toArrow(), "lexical_recall", data_dir)
