@@ -84,3 +84,26 @@ def test_probing_many_cells_takes_no_more_memory_for_more_queries():
 
     assert search(1000) == search(1000, arrays.compare_all)
     assert peak_bytes(lambda: search(10_000)) < 1.5 * peak_bytes(lambda: search(1000))
+
+
+def test_long_tickets_meet_their_postings_a_few_at_a_time():
+    terms, rows = np.arange(2000).repeat(20), np.arange(40_000) % 1000
+    postings, (seekers, sought) = (terms, rows, 1 + rows / 10), np.divmod(np.arange(200 * 2000), 2000)
+
+    def search(n_tickets: int) -> list[int]:
+        asked = seekers[: n_tickets * 2000], sought[: n_tickets * 2000]
+        return arrays.best_of(arrays.add_weights(asked, postings, 1, np.full(n_tickets, -np.inf)), 1)[1].tolist()
+
+    assert search(3) == [999] * 3
+    assert peak_bytes(lambda: search(200)) < 1.5 * peak_bytes(lambda: search(50))
+
+
+def test_weights_are_added_in_the_order_asked_whether_their_terms_are_common_or_rare(monkeypatch):
+    monkeypatch.setattr(arrays, "SCORES_AT_ONCE", 5000)
+    rng = np.random.default_rng(0)
+    weights = rng.random((60, 400)) * (rng.random((60, 400)) < rng.choice([0, 0.02, 0.5], (60, 1)))
+    asks = rng.random((30, 60)) < np.linspace(0, 0.5, 30)[:, None]
+    sums = np.array([sum(weights[own], np.zeros(400)) for own in asks])
+    found = arrays.add_weights(asks.nonzero(), (*weights.nonzero(), weights[weights > 0]), 7, np.full(30, -np.inf))
+    expected = arrays.best_of([(*sums.nonzero(), sums[sums > 0])], 7)
+    assert [*map(list, arrays.best_of(found, 7))] == [*map(list, expected)]
