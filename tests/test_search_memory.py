@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tracemalloc
 from collections.abc import Callable, Iterator
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from storymart.operators import arrays, tiles
 from storymart.search import lexical
+from storymart.sources.store import Store
 from tests.building import frame, rows_of
 
 
@@ -31,6 +34,22 @@ def word_tile(n_blocks: int, n_groups: int = 20_000) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"block": [block, block], "term": ["a", "b"], **lists})
 
 
+def dealt_rows(monkeypatch, module, step: Callable[[], object]) -> DataFrame:
+    """The rows, each with its `_tile`, that a search in `module` hands to its tasks."""
+    spy = Mock(wraps=tiles.map_tiles)
+    monkeypatch.setattr(module, "map_tiles", spy)
+    step()
+    return spy.call_args.args[0]
+
+
+def word_index(spark, root: str, n_groups: int, text: str) -> Store:
+    """An index of groups of one task each, whose made-up text is an SQL expression of its `id`."""
+    index = Store(spark, root)
+    nodes = spark.range(n_groups).selectExpr("id AS node_id", "id AS group_id", f"{text} AS description_raw")
+    lexical.write_lexical_index(index, nodes)
+    return index
+
+
 def test_word_search_holds_one_block_of_postings_at_a_time():
     def search(n_blocks: int) -> dict:
         return pa.Table.from_batches(lexical._tile_scorer(50)(word_tile(n_blocks))).to_pydict()
@@ -107,3 +126,11 @@ def test_weights_are_added_in_the_order_asked_whether_their_terms_are_common_or_
     found = arrays.add_weights(asks.nonzero(), (*weights.nonzero(), weights[weights > 0]), 7, np.full(30, -np.inf))
     expected = arrays.best_of([(*sums.nonzero(), sums[sums > 0])], 7)
     assert [*map(list, arrays.best_of(found, 7))] == [*map(list, expected)]
+
+
+def test_a_tile_holds_fewer_tickets_when_they_are_long(spark, root, monkeypatch):
+    index = word_index(spark, root, 1000, "string(id)")
+    tickets = spark.range(600).selectExpr("id", "array_join(sequence(0, 999), ' ') AS ticket_text")
+    rows = dealt_rows(monkeypatch, lexical, lambda: lexical.lexical_recall(tickets, index))
+    sizes = [n for _, n in rows.where("ticket_id IS NOT NULL").groupBy("_tile").count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 1 << 19
