@@ -134,3 +134,13 @@ def test_a_tile_holds_fewer_tickets_when_they_are_long(spark, root, monkeypatch)
     rows = dealt_rows(monkeypatch, lexical, lambda: lexical.lexical_recall(tickets, index))
     sizes = [n for _, n in rows.where("ticket_id IS NOT NULL").groupBy("_tile").count().collect()]
     assert sum(sizes) == 600_000 and max(sizes) < 1 << 19
+
+
+def test_comparing_vectors_takes_no_more_memory_for_more_queries():
+    vectors = pa.table({"vector": arrays.vector_column(np.random.default_rng(0).standard_normal((30_000, 64)))})
+
+    def search(n_queries: int) -> list[int]:
+        return arrays.best_of(arrays.compare_all(vectors[:n_queries], vectors[:2000], 1), 1)[1].tolist()
+
+    assert search(2000) == list(range(2000))
+    assert peak_bytes(lambda: search(30_000)) < 1.5 * peak_bytes(lambda: search(3000))
