@@ -144,3 +144,16 @@ def test_comparing_vectors_takes_no_more_memory_for_more_queries():
 
     assert search(2000) == list(range(2000))
     assert peak_bytes(lambda: search(30_000)) < 1.5 * peak_bytes(lambda: search(3000))
+
+
+def test_long_corpus_rows_are_compared_fewer_at_a_time(spark):
+    def compare(queries, corpus, k, bars):
+        if corpus.nbytes > 8 << 20:
+            raise MemoryError(corpus.nbytes)
+        return count_shared(queries, corpus, k, bars)
+
+    count_shared = arrays.count_shared
+    queries = frame(spark, "query_id bigint, _cell int, vector array<bigint>", (1, 0, [0, 1]), (2, 0, [3997, 3998]))
+    corpus = spark.range(3000).selectExpr("id AS match_id", "0 AS cell", "sequence(id, id + 999) AS vector")
+    found = rows_of(tiles.best_matches(queries, corpus, compare, 2), "query_id", "rank_no", "match_id", "score")
+    assert found == [(1, 1, 0, 2), (1, 2, 1, 1), (2, 1, 2999, 2), (2, 2, 2998, 1)]
