@@ -157,3 +157,22 @@ def test_long_corpus_rows_are_compared_fewer_at_a_time(spark):
     corpus = spark.range(3000).selectExpr("id AS match_id", "0 AS cell", "sequence(id, id + 999) AS vector")
     found = rows_of(tiles.best_matches(queries, corpus, compare, 2), "query_id", "rank_no", "match_id", "score")
     assert found == [(1, 1, 0, 2), (1, 2, 1, 1), (2, 1, 2999, 2), (2, 2, 2998, 1)]
+
+
+def test_a_tile_holds_fewer_queries_when_their_lists_are_long(spark, monkeypatch):
+    queries = spark.range(1000).selectExpr("id AS query_id", "array(1D, id) AS vector")
+    corpus = queries.withColumnRenamed("query_id", "match_id")
+    monkeypatch.setattr(tiles, "BLOCK_MATCHES", 100_000, raising=False)
+    rows = dealt_rows(monkeypatch, tiles, lambda: tiles.best_matches(queries, corpus, arrays.compare_all, 500))
+    sizes = [n for _, n in rows.where("_is_query").groupBy("_tile").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 250
+
+
+def test_scopes_share_the_cores_rather_than_each_copying_its_corpus_to_all(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    queries = spark.range(40_000).selectExpr("id AS query_id", "id % 2 AS scope", "array(1D, id) AS vector")
+    corpus = queries.withColumnRenamed("query_id", "match_id")
+    rows = dealt_rows(monkeypatch, tiles, lambda: tiles.best_matches(queries, corpus, arrays.compare_all, 5, ["scope"]))
+    copies = (cores + 1) // 2
+    found = rows_of(rows.where("NOT _is_query").groupBy("_tile").count())
+    assert found == [(tile, 20_000) for tile in range(2 * copies)]
