@@ -176,3 +176,12 @@ def test_scopes_share_the_cores_rather_than_each_copying_its_corpus_to_all(spark
     copies = (cores + 1) // 2
     found = rows_of(rows.where("NOT _is_query").groupBy("_tile").count())
     assert found == [(tile, 20_000) for tile in range(2 * copies)]
+
+
+def test_a_tile_holds_fewer_tickets_when_their_lists_are_long(spark, root, monkeypatch):
+    index = word_index(spark, root, 100, "string(id)")
+    tickets = spark.range(1000).selectExpr("id", "string(id % 100) AS ticket_text")
+    monkeypatch.setattr(lexical, "BLOCK_MATCHES", 100_000, raising=False)
+    rows = dealt_rows(monkeypatch, lexical, lambda: lexical.lexical_recall(tickets, index, 500))
+    sizes = [n for _, n in rows.where("ticket_id IS NOT NULL").groupBy("_tile").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 250
