@@ -22,6 +22,10 @@ SCORES_AT_ONCE = 1 << 20
 COUNTS_AT_ONCE = 1 << 16
 LEADERS_AT_ONCE = 1 << 15
 
+# Vectors are multiplied in panels of this many, which stay in the fastest cache while the queries pass by.
+PANEL_ROWS = 1 << 7
+QUERIES_AT_ONCE = 120
+
 # A term in more than this share of the rows is cheaper to add as one whole line than posting by posting.
 COMMON_SHARE = 1 / 40
 
@@ -197,18 +201,40 @@ def compare_all(queries: pa.Table, corpus: pa.Table, k: int, bars: np.ndarray |
     right = right[eligible]
     slack = 2 * (right.shape[1] + 2) * SINGLE_ERROR
     above = np.full(len(queries), -np.inf) if bars is None else bars - slack
-    coarse_right = right.T.astype(np.float32, order="C")
-    coarse = np.empty((min(len(queries), max(16, SCORES_AT_ONCE // max(right.shape))), len(right)), np.float32)
-    for start, chunk in _unit_chunks(queries["vector"], len(coarse), right.shape[1]):
-        scores = np.matmul(chunk.astype(np.float32), coarse_right, out=coarse[: len(chunk)])
+    padded = np.pad(right.astype(np.float32), [(0, -len(right) % PANEL_ROWS), (0, 0)])
+    panels = padded.reshape(len(padded) // PANEL_ROWS, PANEL_ROWS, right.shape[1]).transpose(0, 2, 1).copy()
+    n_at_once = min(len(queries), max(16, min(QUERIES_AT_ONCE, SCORES_AT_ONCE // len(right))))
+    coarse = np.empty((len(panels), n_at_once, PANEL_ROWS), np.float32)
+    for start, chunk in _unit_chunks(queries["vector"], n_at_once, right.shape[1]):
+        scores = np.matmul(chunk.astype(np.float32), panels, out=coarse[:, : len(chunk)])
+        bar = above[start : start + len(chunk)].astype(np.float32)
         # An all-zero query ties with everything, so the first rows win.
-        scores[~chunk.any(axis=1), k:] = -np.inf
-        asking, rows = contenders(scores, k, slack, above[start : start + len(chunk)])
+        for blank in np.flatnonzero(~chunk.any(axis=1)):
+            bar[blank] = np.inf
+            yield np.full_like(eligible[:k], start + blank), eligible[:k], np.zeros(len(eligible[:k]))
+        asking, rows = _panel_contenders(scores, len(right), k, slack, bar)
         parts = np.array_split(np.arange(len(rows)), 1 + len(rows) * right.shape[1] // COUNTS_AT_ONCE)
         cosines = [np.einsum("ij,ij->i", chunk[asking[part]], right[rows[part]]) for part in parts]
         yield start + asking, eligible[rows], np.concatenate(cosines)
 
 
+def _panel_contenders(
+    scores: np.ndarray, width: int, k: int, slack: float, above: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`contenders` for scores by panel, query and place in the panel, of which a query's first `width` count.
+
+    Once the queries have good matches, one maximum over all panels rules out most places.
+    """
+    open_places = np.flatnonzero(scores.max(axis=0) > above[:, None])
+    if 4 * len(open_places) > scores[0].size:
+        return contenders(scores.transpose(1, 0, 2).reshape(len(above), -1)[:, :width], k, slack, above)
+    asking, places = np.divmod(open_places, PANEL_ROWS)
+    passing = scores.reshape(len(scores), -1).take(open_places, axis=1) > above[asking]
+    panels, found = np.divmod(true_places(passing), max(1, len(asking)))
+    rows = panels * PANEL_ROWS + places[found]
+    return asking[found][rows < width], rows[rows < width]
+
+
 def _unit_chunks(vectors: pa.ChunkedArray, n_rows: int, dim: int) -> Iterator[tuple[int, np.ndarray]]:
     """The `unit_rows`, `n_rows` at a time, each time with the first row's number. Few exist at once."""
     step = n_rows * max(1, COUNTS_AT_ONCE // max(1, n_rows * dim))
