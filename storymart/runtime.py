@@ -26,6 +26,9 @@ MOST_SPREAD_TASKS = 64
 
 UNKNOWN_SIZE = (1 << 63) - 1
 
+# Tables are mostly text, which this codec packs much tighter than Spark's default.
+COMPRESSION = "zstd"
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 
@@ -71,7 +74,7 @@ def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
         shared_folder(spark)
         return df.checkpoint()
     path = scratch_folder(spark, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from storymart.functions.sql import exprs
 from storymart.operators.joins import IdSet, join_null_safe
-from storymart.runtime import has_modest_inputs, materialize_measured
+from storymart.runtime import COMPRESSION, has_modest_inputs, materialize_measured
 from storymart.sources.files import Folder
 
 # A stream publishes once per batch, so listings are shelved in subfolders that stay quick to list.
@@ -196,10 +196,10 @@ class Store:
         """Write the rows and return the new folder of each partition that got any."""
         folder = f"_table={table}/_write={next(self._write_numbers)}"
         if partitioning == UNPARTITIONED:
-            rows.write.parquet(f"{self._data}/{folder}")
+            rows.write.parquet(f"{self._data}/{folder}", compression=COMPRESSION)
             return {UNPARTITIONED: folder}
         numbered = _gathered(rows, partitioning, n_partitions).withColumn("_part", F.expr(partitioning))
-        numbered.write.partitionBy("_part").parquet(f"{self._data}/{folder}")
+        numbered.write.partitionBy("_part").parquet(f"{self._data}/{folder}", compression=COMPRESSION)
         names = Folder(self.spark, f"{self._data}/{folder}").names()
         return {name.removeprefix("_part="): f"{folder}/{name}" for name in names if name.startswith("_part=")}
 

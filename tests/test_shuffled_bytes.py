@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from storymart.operators.joins import IdSet
-from storymart.runtime import spread
+from storymart.runtime import input_bytes, materialize, spread
 from storymart.sources import store as store_module
 from storymart.sources.partitions import id_range
 from storymart.sources.store import Store
@@ -79,3 +79,11 @@ def test_only_a_table_of_few_files_is_spread(spark, root):
     store = Store(spark, root)
     many, one = store.replace("many", rows), store.replace("one", rows.coalesce(1))
     assert spread(many) is many and spread(one) is not one
+
+
+def test_texts_are_packed_tightly_when_stored_rewritten_or_kept_between_steps(spark, root):
+    rows, store = spark.range(N_ROWS).selectExpr("id", TEXT), Store(spark, root)
+    written = [store.replace("whole", rows), store.replace("t", rows, id_range("id")), materialize(rows, as_table=True)]
+    store.upsert("t", rows.where("id = 0"), ["id"])
+    for table in (*written, store.read("t")):
+        assert table.count() == N_ROWS and 0 < input_bytes(table) < 0.7 * N_ROWS * TEXT_BYTES
