@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from storymart.operators import arrays
+from storymart.search import lexical
+from tests.building import rows_of
+from tests.test_search_memory import word_index
 
 
 @pytest.mark.parametrize("offset", [0, 3])
@@ -22,3 +28,20 @@ def test_later_vectors_are_ruled_out_without_sifting_every_score(monkeypatch, of
     asking, rows, scores, ranks = arrays.best_of(found, 3)
     assert list(rows[np.lexsort((ranks, asking))]) == list(np.argsort(-cosines, kind="stable")[:, :3].flat)
     assert np.allclose(scores, cosines[asking, rows], rtol=0, atol=1e-14)
+
+
+def test_postings_become_lists_before_they_are_joined(harsh_spark, root, monkeypatch):
+    monkeypatch.setattr(lexical, "POSTINGS_PER_BLOCK", 20)
+    index = word_index(harsh_spark, root, 30, "concat('all ', repeat(concat('w', id % 5, ' '), int(1 + id % 3)))")
+    expected = []
+    for group in range(30):
+        tf = 1 + group % 3
+        weight = math.log(24.5 / 6.5) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * (tf + 1) / 3))
+        expected.append((group, pytest.approx(weight, abs=1e-12), f"w{group % 5}"))
+    assert rows_of(index.read(lexical.LISTS), "inline(arrays_zip(group_ids, weights))", "term") == expected
+
+    monkeypatch.setattr(index, "replace", Mock())
+    lexical._write_lists(index)
+    plan = index.replace.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    # The postings, the finished lists and the terms are shuffled once each.
+    assert plan.count("Exchange") == 3
