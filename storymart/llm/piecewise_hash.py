@@ -32,34 +32,39 @@ BYTES_AT_ONCE = 1 << 20
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def piecewise_hash(text: Column | str) -> Column:
+def piecewise_hash(text: Column | str, extended: bool = False) -> Column:
     """The fingerprint `<block size>:<signature>:<signature at twice that size>` of the whole text in UTF-8.
 
     The block size is the smallest of 3, 6, 12, ... that gives both signatures 64 pieces at most, so the pieces
     cover a text of any length and nothing is cut off. Null and empty texts give `3::`.
+
+    A repetitive text has few pieces, and so a block size too small to compare with a more varied version of itself.
+    `extended` appends a signature for each further doubling, until 64 blocks cover the text's length. Where such a
+    size gives more than 64 pieces, its signature is empty and matches nothing.
     """
 
     @F.arrow_udf("string")
     def piecewise_hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_buffer()) for text in texts.fill_null("")], pa.string())
+        return pa.array([_fingerprint(text.as_buffer(), extended) for text in texts.fill_null("")], pa.string())
 
     return piecewise_hashes(text)
 
 
-def with_fingerprints(docs: DataFrame) -> DataFrame:
+def with_fingerprints(docs: DataFrame, extended: bool = False) -> DataFrame:
     """Every row of `docs`, repeated ones too, with its text's `fingerprint` in place of any namesake.
 
     Only `text` is read, so equal texts get equal fingerprints, nulls elsewhere pass through, and an empty table
     gives no rows.
     """
-    return docs.withColumn("fingerprint", piecewise_hash("text"))
+    return docs.withColumn("fingerprint", piecewise_hash("text", extended))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """How alike two fingerprints are: 1 less the edit distance of their signatures over the longer one's length.
 
-    Signatures are comparable only at the same block size, and the better of two such pairs counts. Equal
-    fingerprints give 1, fingerprints without a common block size 0, and a null fingerprint null.
+    Signatures are comparable only at the same block size. The larger of the fingerprints' sizes is used; if the two
+    are equal, so is twice that size, and the better pair counts. Equal fingerprints give 1, fingerprints without a
+    common block size 0, and a null fingerprint null.
     """
     a, b = F.split(left, ":"), F.split(right, ":")
     size_a, size_b = a[0].cast("long"), b[0].cast("long")
@@ -67,15 +72,18 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     def compare(x: Column, y: Column) -> Column:
         return 1 - F.levenshtein(x, y) / F.greatest(F.length(x), F.length(y), F.lit(1))
 
+    def across(finer: Column, coarser: Column, ratio: Column) -> Column:
+        doublings = F.round(F.log2(ratio)).cast("int")
+        return F.coalesce(compare(F.get(finer, 1 + doublings), coarser[1]), F.lit(0.0))
+
     return (
         F.when(size_a == size_b, F.greatest(compare(a[1], b[1]), compare(a[2], b[2])))
-        .when(size_a == 2 * size_b, compare(a[1], b[2]))
-        .when(2 * size_a == size_b, compare(a[2], b[1]))
-        .when(size_a != size_b, 0.0)
+        .when(size_a < size_b, across(a, b, size_b / size_a))
+        .when(size_a > size_b, across(b, a, size_a / size_b))
     )
 
 
-def _fingerprint(buffer: pa.Buffer) -> str:
+def _fingerprint(buffer: pa.Buffer, extended: bool = False) -> str:
     data = memoryview(buffer)
     # The hashes of a text of many windows are rolled again for each block size, which bounds the memory.
     kept = list(_rolling_hashes(data)) if len(data) <= BYTES_AT_ONCE else None
@@ -92,7 +100,12 @@ def _fingerprint(buffer: pa.Buffer) -> str:
     while max(len(fine), len(coarse)) >= MOST_PIECES:
         block_size *= 2
         fine, coarse = coarse, boundaries(2 * block_size)
-    return f"{block_size}:{signature(fine)}:{signature(coarse)}"
+    parts, size = [str(block_size), signature(fine), signature(coarse)], 2 * block_size
+    while extended and size * MOST_PIECES < len(data):
+        size *= 2
+        ends = boundaries(size)
+        parts.append(signature(ends) if len(ends) < MOST_PIECES else "")
+    return ":".join(parts)
 
 
 def _boundaries(windows: Iterable[tuple[int, np.ndarray]], block_size: int) -> np.ndarray:

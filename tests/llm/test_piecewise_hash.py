@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from storymart.llm import piecewise_hash as module
 from storymart.llm.piecewise_hash import ALPHABET, SCRAMBLE, likeness, piecewise_hash, with_fingerprints
@@ -72,5 +73,33 @@ def test_only_signatures_of_one_block_size_are_compared(spark):
     assert all(found == wanted for found, wanted in pairs.select(likeness("a", "b"), "wanted").collect())
 
 
+def test_extended_fingerprints_only_append_signatures_up_to_the_size_for_the_length(spark):
+    docs = with_fingerprints(documents(spark, [*ODD_ROWS, (10, "over and " * 500)]))
+    for text, plain, extended in docs.select("text", "fingerprint", piecewise_hash("text", extended=True)).collect():
+        size, *signatures = extended.split(":")
+        assert [size, *signatures[:2]] == plain.split(":")
+        covering = (n for n in range(2, 64) if 64 * int(size) * 2 ** (n - 1) >= len((text or "").encode()))
+        assert len(signatures) == next(covering)
+
+
+def test_an_extended_fingerprint_finds_a_repetitive_text_in_a_varied_one(spark):
+    shared = prose(1, 60)
+    variants = [f"{shared} {prose(2, 400)}", prose(3, 460)]
+    rows = ((i, shared + " over and" * 400, variant) for i, variant in enumerate(variants))
+    pairs = frame(spark, "i int, a string, b string", *rows)
+    a, b = piecewise_hash("a", extended=True), piecewise_hash("b")
+    found = rows_of(pairs.select("i", likeness(a, b), likeness(b, a), likeness(piecewise_hash("a"), b)))
+    assert all(there == back and plain == 0 for _, there, back, plain in found)
+    related, unrelated = (row[1] for row in found)
+    assert related > 0.1 > unrelated
+
+
+def test_appended_signatures_are_compared_at_their_own_block_size(spark):
+    cases = [("6:BX:", 0.5), ("12:CD:", 1), ("24:CD:", 0), ("48:EX:", 0.5), ("96:EF:", 0)]
+    pairs = frame(spark, "other string, wanted double", *cases)
+    compared = pairs.select(likeness(F.lit("3:A:B:CD::EF"), "other"), "wanted")
+    assert all(found == wanted for found, wanted in compared.collect())
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert with_fingerprints(documents(spark, [])).collect() == []
